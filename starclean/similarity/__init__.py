@@ -1,0 +1 @@
+"""Similarity joins over names, and the grouping of names that they make possible."""

@@ -1,0 +1,28 @@
+"""A cosine join that trades a measured share of the pairs for speed.
+
+The exact join spends most of its work on pairs that share only fairly common grams, yet nearly
+all similar names share a rare one. How rare is a property of the data, so it is measured: a few
+thousand names are searched for exactly, and their pairs show how far the join must look to reach
+the wanted recall. Every pair that is returned is a true one, with its exact cosine.
+"""
+
+from dataclasses import replace
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from starclean.operators.staging import Staged
+from starclean.similarity.cosine import CosineIndex
+
+
+def approximate_pairs(names: Staged, threshold: float, recall: float = 0.96, probes: int = 4_000) -> DataFrame:
+    """About ``recall`` of the pairs that ``CosineIndex.pairs`` finds, over all names.
+
+    ``probes`` names, chosen by hash, calibrate the search. With no more names than that, it is exact.
+    """
+    index = CosineIndex.build(names, threshold)
+    if names.rows <= probes:
+        return index.pairs()
+    probing = replace(index, profiles=index.profiles.where(f"pmod(xxhash64(name), {names.rows}) < {probes}"))
+    found = probing.matches(index).where("a_first_id != b_first_id")
+    return index.pairs(least_reach=found.agg(F.percentile_approx("reach", 1 - recall)).first()[0])

@@ -1,0 +1,152 @@
+"""An exact join of names on the cosine of their TF-IDF vectors.
+
+Call a gram's squared weight its mass; a name's masses sum to 1. By Cauchy-Schwarz, the squared
+cosine of two names is at most the product of the masses that they have on shared grams. Two
+filters follow from that, and neither can lose a pair:
+
+* Prefix filter (Bayardo, Ma and Srikant 2007; Anastasiu and Karypis 2014). A gram's *reach* is
+  its own mass plus that of the name's commoner grams. The reaches of a pair's rarest shared gram
+  bound the shared masses, so names need only be joined on their few rarest grams.
+* Bitmap filter. Each of those grams carries a bitmap of the hashed grams in its reach and, in a
+  few bit planes, their masses rounded down. Counting bits gives a mass that the other name
+  surely lacks, which rejects nearly all remaining candidates inside the join.
+
+A pair that passes both is scored once, at its rarest shared gram.
+"""
+
+import math
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from starclean.operators.joins import signature_join
+from starclean.operators.staging import Staged, materialize
+from starclean.session import concurrently
+from starclean.similarity.names import NAME, PAIR, ordered_pairs
+from starclean.similarity.tfidf import THIS_AND_COMMONER, WHOLE_NAME, fit_vocabulary, gram_scores
+
+# Cosines are compared after rounding, and the filters leave a margin for that.
+_DECIMALS = 9
+_MARGIN = 1e-8
+
+# A bitmap has _WORDS words of 64 bits. The planes count squared TF-IDF in units of _STEP.
+_WORDS = 4
+_PLANES = 4
+_STEP = 2.0
+
+
+@dataclass(frozen=True)
+class CosineIndex:
+    """Names prepared for joins at one threshold: a row per name, of which there are at most ``size``."""
+
+    profiles: DataFrame
+    size: int
+    threshold: float
+
+    @classmethod
+    def build(cls, names: Staged, threshold: float, vocabulary: Staged | None = None) -> "CosineIndex":
+        """Index names under their own vocabulary, or under that of the names they will be joined to."""
+        if not 0 < threshold <= 1:
+            raise ValueError(f"the cosine threshold must lie in (0, 1], not {threshold}")
+        scores = gram_scores(names, vocabulary or fit_vocabulary(names))
+        return cls(materialize(_profiles(scores, threshold)), names.rows, threshold)
+
+    def pairs(self, least_reach: float | None = None) -> DataFrame:
+        """Every two distinct names that reach the threshold, with their ``cosine``.
+
+        ``least_reach`` skips pairs whose two reaches have a smaller product. It loses none up to
+        the squared threshold, which is its default.
+        """
+        least = least_reach or self.threshold**2
+        # The greater of a pair's two reaches is at least the root of their product, so its side is shorter.
+        left, right = self._postings(least), self._postings(math.sqrt(least))
+        once = "a_reach < b_reach OR a_reach = b_reach AND a_first_id < b_first_id"
+        return ordered_pairs(self._scored(left, right, least, once, self.size), "cosine")
+
+    def matches(self, other: "CosineIndex") -> DataFrame:
+        """Every name here (``a``) with every name of ``other`` (``b``) that reaches the threshold.
+
+        Besides their ``cosine``, pairs have the product of their two reaches as ``reach``.
+        """
+        least = self.threshold**2
+        return self._scored(self._postings(least), other._postings(least), least, "true", max(self.size, other.size))
+
+    def _postings(self, least_reach: float) -> DataFrame:
+        columns = (*NAME, "vector", "prefix.signature AS signatures", "inline(prefix)")
+        return self.profiles.selectExpr(*columns).where(f"reach >= {least_reach - _MARGIN}D")
+
+    def _scored(self, left: DataFrame, right: DataFrame, least_reach: float, wanted: str, size: int) -> DataFrame:
+        filters = f"""a_reach * b_reach >= {least_reach - _MARGIN}D AND ({wanted})
+            AND {_shared_mass_bound("a", "b")} * {_shared_mass_bound("b", "a")} >= {self.threshold**2 - _MARGIN}D
+            AND get(array_intersect(a_signatures, b_signatures), 0) = signature"""
+        cosine = f"round(sum(a_vector[gram] * b_vector[gram]), {_DECIMALS}) AS cosine"
+        return (
+            signature_join(left, right, F.expr(filters), size)
+            .selectExpr("*", "explode(array_intersect(map_keys(a_vector), map_keys(b_vector))) AS gram")
+            .groupBy(*PAIR)
+            .agg(F.expr(cosine), F.expr("max(a_reach * b_reach) AS reach"))
+            .where(f"cosine >= {self.threshold}D")
+        )
+
+
+def _profiles(scores: DataFrame, threshold: float) -> DataFrame:
+    """One row per name with its ``vector`` and its ``prefix``: the grams to join it on, rarest first."""
+    hashed = scores.selectExpr(
+        "*",
+        f"pmod(xxhash64(gram), {_WORDS}) AS word",
+        "shiftleft(1L, pmod(hash(gram), 64)) AS bit",
+        f"least(floor(tfidf * tfidf / {_STEP}D), {2**_PLANES - 1}) AS level",
+    )
+    in_bitmap = {f"grams{word}": f"word = {word}" for word in range(_WORDS)} | {
+        f"plane{plane}_{word}": f"word = {word} AND getbit(level, {plane}) = 1"
+        for plane in range(_PLANES)
+        for word in range(_WORDS)
+    }
+    summed = hashed.selectExpr(
+        *NAME,
+        "tfidf",
+        # A gram's one or two code points, packed into a number without loss.
+        "shiftleft(bigint(ascii(gram)), 22) + ascii(substr(gram, 2)) + length(gram) AS signature",
+        f"sum(tfidf * tfidf) {WHOLE_NAME} AS total",
+        f"sum(tfidf * tfidf) {THIS_AND_COMMONER} AS reached",
+        *(f"bit_or(if({test}, bit, 0)) {THIS_AND_COMMONER} AS {name}" for name, test in in_bitmap.items()),
+    )
+    # Columns that cannot be null keep the generated join small enough for the JVM to compile.
+    bitmaps = ", ".join(f"coalesce({name}, 0) AS {name}" for name in in_bitmap)
+    posting = f"struct(reached / total AS reach, signature, {_STEP}D / total AS step, {bitmaps})"
+    in_prefix = f"reached / total >= {threshold**2 - _MARGIN}D"
+    return summed.groupBy(*NAME).agg(
+        F.expr("map_from_entries(sort_array(collect_list(struct(signature, tfidf / sqrt(total))))) AS vector"),
+        F.expr(f"sort_array(collect_list({posting}) FILTER (WHERE {in_prefix}), false) AS prefix"),
+    )
+
+
+def _shared_mass_bound(own: str, other: str) -> str:
+    """SQL for the most mass that side ``own`` of a candidate pair can have on shared grams."""
+
+    def absent(plane: int) -> str:
+        return " + ".join(f"bit_count({own}_plane{plane}_{word} & ~{other}_grams{word})" for word in range(_WORDS))
+
+    steps = " + ".join(f"{2**plane} * ({absent(plane)})" for plane in range(_PLANES))
+    return f"({own}_reach - {own}_step * ({steps}))"
+
+
+def best_matches(names: Staged, known: Staged, threshold: float) -> DataFrame:
+    """For each ``name``, the ``match_id`` and ``cosine`` of the most similar known name.
+
+    Grams are weighted by the known names alone. Ties go to the smallest id, and both columns are
+    null where no known name reaches the threshold.
+    """
+    vocabulary = fit_vocabulary(known)
+    sought, catalogue = concurrently(
+        names.frame.sparkSession,
+        lambda: CosineIndex.build(names, threshold, vocabulary),
+        lambda: CosineIndex.build(known, threshold, vocabulary),
+    )
+    best = (
+        sought.matches(catalogue)
+        .groupBy(F.col("a_name").alias("name"))
+        .agg(F.expr("min_by(b_first_id, struct(-cosine, b_first_id)) AS match_id"), F.max("cosine").alias("cosine"))
+    )
+    return names.frame.select("name").join(best, "name", "left")

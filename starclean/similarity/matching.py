@@ -1,0 +1,155 @@
+"""Deciding which names match, by rules and scores, and grouping rows by their names."""
+
+from dataclasses import dataclass, replace
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from starclean.domain import TOKEN_SET_SCORE
+from starclean.functions.text import padded_words, rule_key
+from starclean.operators.graphs import connected_components, follow_leaders
+from starclean.operators.joins import lookup, signature_join
+from starclean.operators.remap import remap
+from starclean.operators.staging import Staged, materialize, stage, union_all
+from starclean.session import concurrently
+from starclean.similarity.cosine import CosineIndex
+from starclean.similarity.names import NAME, PAIR, distinct_names
+from starclean.similarity.token_set import TokenSetIndex, token_set
+from starclean.tuning import FIRST_WAVE_NAMES
+
+# What can be said about two names, strongest first. All but a block make them match.
+REASONS = ("block", "force", "cosine", "token_set")
+_WAVE_GROWTH = 4
+
+
+@dataclass(frozen=True)
+class RuleIndex:
+    """The names that hand-written rules cover, once for each rule and side of it."""
+
+    profiles: DataFrame
+    size: int
+
+    @classmethod
+    def build(cls, names: Staged, rules: DataFrame) -> "RuleIndex":
+        known = rules.where("kind IN ('block', 'force')")
+        both_ways = known.selectExpr("stack(2, a, b, b, a) AS (own_key, other_key)", "kind").distinct()
+        keyed = names.frame.select(*NAME, rule_key("name").alias("own_key"))
+        covered = stage(lookup(keyed, both_ways, "own_key", "inner", spread_by=NAME))
+        return cls(covered.frame, covered.rows)
+
+    def pairs(self) -> DataFrame:
+        return self.matches(self).where("a_name < b_name")
+
+    def matches(self, other: "RuleIndex") -> DataFrame:
+        left = self.profiles.selectExpr(*NAME, "kind", "array(own_key, other_key, kind) AS signature")
+        right = other.profiles.selectExpr(*NAME, "array(other_key, own_key, kind) AS signature")
+        joined = signature_join(left, right, F.expr("a_name != b_name"), max(self.size, other.size))
+        return joined.selectExpr(*PAIR, "a_kind AS kind")
+
+
+@dataclass(frozen=True)
+class NameMatcher:
+    """Distinct names with the indexes that decide their matches.
+
+    ``indexes`` maps SQL for the reason that an index's pairs give to that index.
+    """
+
+    names: Staged
+    indexes: dict[str, RuleIndex | CosineIndex | TokenSetIndex]
+
+    @classmethod
+    def build(
+        cls, names: Staged, rules: DataFrame | None, cosine: float | None, token_set_score: int = TOKEN_SET_SCORE
+    ) -> "NameMatcher":
+        """Index the names. Without ``rules`` or a ``cosine`` threshold, those play no part."""
+        builders = {"'token_set'": lambda: TokenSetIndex.build(names, token_set_score)}
+        if cosine is not None:
+            builders["'cosine'"] = lambda: CosineIndex.build(names, cosine)
+        if rules is not None:
+            builders["kind"] = lambda: RuleIndex.build(names, rules)
+        return cls(names, dict(zip(builders, concurrently(names.frame.sparkSession, *builders.values()))))
+
+    def only(self, names: Staged) -> "NameMatcher":
+        """The matcher for some of the names. Their weights remain those of all names."""
+        wanted = names.frame.select("first_id")
+        indexes = {
+            reason: replace(index, profiles=index.profiles.join(wanted, "first_id", "left_semi"), size=names.rows)
+            for reason, index in self.indexes.items()
+        }
+        return NameMatcher(names, indexes)
+
+    def verdicts(self, other: "NameMatcher | None" = None) -> DataFrame:
+        """All pairs with a ``reason``, and whether they are ``matched``: here, or from here to ``other``."""
+        reasons = "array({})".format(", ".join(f"'{reason}'" for reason in REASONS))
+
+        def ranked(reason: str) -> DataFrame:
+            index = self.indexes[reason]
+            pairs = index.pairs() if other is None else index.matches(other.indexes[reason])
+            return pairs.selectExpr(*PAIR, f"int(array_position({reasons}, {reason})) AS rank")
+
+        strongest = union_all(map(ranked, self.indexes)).groupBy(*PAIR).agg(F.min("rank").alias("rank"))
+        return strongest.selectExpr(*PAIR, f"element_at({reasons}, rank) AS reason", "rank > 1 AS matched")
+
+    def edges(self, other: "NameMatcher | None" = None) -> DataFrame:
+        """The ``first_id`` values of all matching pairs."""
+        return self.verdicts(other).where("matched").select("a_first_id", "b_first_id")
+
+    def followers(self) -> DataFrame:
+        """``first_id`` and ``leader_id`` of every name that does not lead a group.
+
+        Many names are decided in growing waves, in id order. The leaders of a wave claim their
+        followers among all later names before those are compared with each other. So a large
+        family of near-copies costs one pair per member once its leader is known, not all pairs.
+        """
+        found, undecided = [], self
+        wave_size = FIRST_WAVE_NAMES.of(self.names.frame.sparkSession)
+        while undecided.names.rows > wave_size:
+            names = undecided.names.frame
+            last_id = names.agg(F.percentile_approx("first_id", wave_size / undecided.names.rows)).first()[0]
+            wave, later = stage(names.where(f"first_id <= {last_id}")), stage(names.where(f"first_id > {last_id}"))
+            led = materialize(follow_leaders(self.only(wave).edges()).toDF("first_id", "leader_id"))
+            leaders = self.only(stage(wave.frame.join(led, "first_id", "left_anti")))
+            claims = leaders.edges(self.only(later)).groupBy("b_first_id").agg(F.min("a_first_id"))
+            claimed = materialize(claims.toDF("first_id", "leader_id"))
+            found += [led, claimed]
+            undecided = self.only(stage(later.frame.join(claimed, "first_id", "left_anti")))
+            wave_size *= _WAVE_GROWTH
+        return union_all([*found, follow_leaders(undecided.edges()).toDF("first_id", "leader_id")])
+
+    def loners(self) -> DataFrame:
+        """``first_id`` of the names that do not match themselves: blank ones, or by a rule."""
+        scores = padded_words("name").isNotNull() if "'cosine'" in self.indexes else F.size(token_set("name")) > 0
+        evidence = self.names.frame.where(~scores).selectExpr("first_id", "'no score' AS kind")
+        if "kind" in self.indexes:
+            own_rules = self.indexes["kind"].profiles.where("own_key = other_key")
+            evidence = evidence.union(own_rules.select("first_id", "kind"))
+        alone = F.expr("any(kind = 'block') OR NOT any(kind = 'force') AS alone")
+        return evidence.groupBy("first_id").agg(alone).where("alone")
+
+
+def with_leader(
+    rows: DataFrame, name: Column, rules: DataFrame | None, cosine: float | None, order: str = "id"
+) -> DataFrame:
+    """Group rows with matching names, and add the ``order`` value of each row's leader as ``leader_id``.
+
+    In ascending ``order``, a row leads unless an earlier leader matches it, and then it joins the
+    earliest one that does. Matching is not transitive. Rows of one name share a fate, unless that
+    name leads and does not match itself; then each of its rows leads.
+    """
+    matcher = NameMatcher.build(distinct_names(rows, name, order), rules, cosine)
+    leaders = (
+        matcher.names.frame.join(matcher.followers(), "first_id", "left")
+        .join(matcher.loners(), "first_id", "left")
+        .selectExpr("name AS _name", "coalesce(leader_id, if(alone, NULL, first_id)) AS _leader_id")
+    )
+    led = lookup(rows.withColumn("_name", name), leaders, "_name", spread_by=[order])
+    return led.selectExpr(*rows.columns, f"coalesce(_leader_id, {order}) AS leader_id")
+
+
+def name_components(matcher: NameMatcher) -> DataFrame:
+    """Each ``name`` with the smallest name, ``name_count`` and ``row_count`` of its chain of matches."""
+    names = remap(matcher.names.frame, {"first_id": connected_components(matcher.edges())}, spread_by=["name"])
+    components = names.groupBy("first_id").agg(
+        F.min("name").alias("component"), F.count("*").alias("name_count"), F.sum("row_count").alias("row_count")
+    )
+    return lookup(names.select(*NAME), components, "first_id", "inner", spread_by=["name"]).drop("first_id")

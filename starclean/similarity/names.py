@@ -1,0 +1,48 @@
+"""The distinct names of a table: what all similarity joins work on.
+
+A join yields pairs with the columns in ``PAIR``. In a self-join, side ``a`` has the smaller name.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from starclean.operators.staging import Staged, stage
+
+NAME = ("first_id", "name")
+PAIR = ("a_first_id", "a_name", "b_first_id", "b_name")
+
+# Taking a name apart costs far more than reading it, so few names already fill a task.
+_NAMES_PER_TASK = 400
+
+
+def distinct_names(rows: DataFrame, name: Column, order: str = "id") -> Staged:
+    """Collapse rows to one per name, so that copies of a name are never compared with each other.
+
+    The result has ``name``, the smallest ``order`` value that bears it as ``first_id``, and
+    ``row_count``. ``order`` must be unique. The metric ``total_rows`` is the sum of the counts.
+    """
+    names = rows.groupBy(name.alias("name")).agg(
+        F.expr(f"bigint(min({order})) AS first_id"), F.expr("count(*) AS row_count")
+    )
+    return stage(names, total_rows=F.expr("coalesce(sum(row_count), 0)"))
+
+
+def spread(names: Staged) -> DataFrame:
+    """The names, partitioned so that all later work per name runs without another shuffle."""
+    return names.spread("name", _NAMES_PER_TASK)
+
+
+def ordered_pairs(pairs: DataFrame, *columns: str) -> DataFrame:
+    """Put the smaller name of each pair on side ``a``, and keep the symmetric ``columns``."""
+    return pairs.selectExpr(
+        "if(a_name < b_name, a_first_id, b_first_id) AS a_first_id",
+        "least(a_name, b_name) AS a_name",
+        "if(a_name < b_name, b_first_id, a_first_id) AS b_first_id",
+        "greatest(a_name, b_name) AS b_name",
+        *columns,
+    )
+
+
+def named_pairs(pairs: DataFrame) -> DataFrame:
+    """Pairs for reports: ``name_a`` and ``name_b``, without the ids."""
+    return pairs.selectExpr("a_name AS name_a", "b_name AS name_b", f"* EXCEPT ({', '.join(PAIR)})")

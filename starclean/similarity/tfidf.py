@@ -1,0 +1,43 @@
+"""TF-IDF weights of the one- and two-character grams of names."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from starclean.functions.text import letter_pairs, padded_words
+from starclean.operators.joins import lookup
+from starclean.operators.staging import Staged, stage
+from starclean.similarity.names import NAME, spread
+
+# Windows over the grams of one name, commonest first. All names share this order, so equal
+# vectors are summed alike and get equal weights down to the last bit.
+_GRAMS_OF_NAME = "PARTITION BY first_id, name ORDER BY df DESC, gram ROWS BETWEEN UNBOUNDED PRECEDING AND"
+WHOLE_NAME = f"OVER ({_GRAMS_OF_NAME} UNBOUNDED FOLLOWING)"
+THIS_AND_COMMONER = f"OVER ({_GRAMS_OF_NAME} CURRENT ROW)"
+
+
+def _grams(names: Staged) -> DataFrame:
+    padded = spread(names).withColumn("padded", padded_words("name"))
+    return padded.withColumn("grams", F.concat(F.split("padded", ""), letter_pairs("padded")))
+
+
+def fit_vocabulary(names: Staged) -> Staged:
+    """Every ``gram`` with ``df``, the number of rows that have it, and its smoothed ``idf``."""
+    occurrences = _grams(names).selectExpr("explode(array_distinct(grams)) AS gram", "row_count")
+    frequencies = occurrences.groupBy("gram").agg(F.sum("row_count").alias("df"))
+    return stage(frequencies.selectExpr("*", f"ln({1 + names.metrics['total_rows']}D / (1 + df)) + 1 AS idf"))
+
+
+def gram_scores(names: Staged, vocabulary: Staged) -> DataFrame:
+    """One row per name and ``gram`` with ``tf``, ``df`` and the unscaled ``tfidf``.
+
+    Grams that the vocabulary lacks are ignored.
+    """
+    counts = _grams(names).selectExpr(*NAME, "explode(grams) AS gram").groupBy(*NAME, "gram").count()
+    known = lookup(counts, vocabulary, "gram", "inner", spread_by=NAME)
+    return known.selectExpr(*NAME, "gram", "count AS tf", "df", "count * idf AS tfidf")
+
+
+def gram_weights(names: Staged, vocabulary: Staged) -> DataFrame:
+    """``gram_scores`` with a ``weight`` that is scaled to give each name's vector unit length."""
+    weight = f"tfidf / sqrt(sum(tfidf * tfidf) {WHOLE_NAME}) AS weight"
+    return gram_scores(names, vocabulary).selectExpr(*NAME, "gram", "tf", "df", weight)

@@ -1,0 +1,149 @@
+"""An exact join of names on their token-set score.
+
+Let I be two names' shared tokens, sorted and joined by spaces, and let A and B be I followed by
+either name's other tokens. The score is the best of ratio(I, A), ratio(I, B) and ratio(A, B),
+where a ratio is twice the longest common subsequence over the summed lengths, in percent. So a
+pair can only score high in one of two ways, and each gives signatures that such a pair must share:
+
+* One name is nearly contained in the other. Then one of its rarest tokens is in the other name.
+* A and B are few deletions apart. A deletion destroys at most two letter pairs, whatever the
+  order of the tokens, so the names share one of their rarest letter pairs.
+
+Bitmaps of letters and letter pairs reject most candidates inside the join; the rest are scored.
+"""
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from starclean.functions.text import common_subsequence_length, letter_pairs, padded_words
+from starclean.operators.joins import lookup, signature_join
+from starclean.operators.staging import Staged, evaluate_once, materialize
+from starclean.similarity.names import NAME, PAIR, ordered_pairs, spread
+
+_PAIR_WORDS = 2
+_MARGIN = 1e-9
+
+
+def token_set(name: Column | str) -> Column:
+    """A name's distinct tokens in order. The score is defined to ignore code points 128 to 255."""
+    kept = F.regexp_replace(name, r"[\x80-\xff]", "")
+    return F.sort_array(F.array_distinct(F.regexp_extract_all(kept, F.lit(r"[\p{L}\p{N}_]+"), 0)))
+
+
+@dataclass(frozen=True)
+class _Tolerance:
+    """How much two names may differ and still reach a score, as shares of their lengths."""
+
+    score: int
+
+    @property
+    def deletions(self) -> float:
+        """Deletions that make A and B equal, per character of both. Scores are rounded."""
+        return 1 - (self.score - 0.5) / 100 + _MARGIN
+
+    @property
+    def own_deletions(self) -> float:
+        """Deletions from one text, per character of it. This also bounds what A has beyond I."""
+        return 2 * self.deletions / (1 + self.deletions)
+
+    @property
+    def lost_pairs(self) -> float:
+        """Letter pairs that one text loses, per character of it. Its own deletions cost the most."""
+        return 2 * self.own_deletions
+
+
+@dataclass(frozen=True)
+class TokenSetIndex:
+    """Names prepared for joins at one score: a row per signature of at most ``size`` names."""
+
+    profiles: DataFrame
+    size: int
+    threshold: int
+
+    @classmethod
+    def build(cls, names: Staged, threshold: int) -> "TokenSetIndex":
+        # Below two thirds, names that share no letter pair could reach the score.
+        if not 68 <= threshold <= 100:
+            raise ValueError(f"the token-set threshold must lie between 68 and 100, not {threshold}")
+        return cls(materialize(_profiles(names, _Tolerance(threshold))), names.rows, threshold)
+
+    def pairs(self) -> DataFrame:
+        """Every two distinct names that reach the threshold, with their ``score``."""
+        candidates = self._candidates(self, "if(a_is_token, a_first_id != b_first_id, a_first_id < b_first_id)")
+        tokens = ("least(a_tokens, b_tokens) AS a_tokens", "greatest(a_tokens, b_tokens) AS b_tokens")
+        return self._scored(ordered_pairs(candidates, *tokens))
+
+    def matches(self, other: "TokenSetIndex") -> DataFrame:
+        """The pairs of a name here (``a``) and a name of ``other`` (``b``), two parts of one index."""
+        contained_here = other._candidates(self, "a_is_token")
+        mirrored = contained_here.toDF(*({"a": "b", "b": "a"}[c[0]] + c[1:] for c in contained_here.columns))
+        return self._scored(self._candidates(other, "true").unionByName(mirrored))
+
+    def _candidates(self, other: "TokenSetIndex", wanted: str) -> DataFrame:
+        tolerance = _Tolerance(self.threshold)
+        deletions = f"{tolerance.deletions}D * (a_length + b_length)"
+        only_in_a = " + ".join(f"bit_count(a_pairs{word} & ~b_pairs{word})" for word in range(_PAIR_WORDS))
+        not_in_both = " + ".join(f"bit_count(a_pairs{word} ^ b_pairs{word})" for word in range(_PAIR_WORDS))
+        filters = f"""({wanted}) AND if(
+            a_is_token,
+            {only_in_a} <= {tolerance.own_deletions}D * a_length,
+            abs(a_length - b_length) <= {deletions}
+                AND bit_count(a_letters ^ b_letters) <= {deletions}
+                AND {not_in_both} <= 3 * {deletions})"""
+        size = max(self.size, other.size)
+        joined = signature_join(self.profiles.where("is_rare"), other.profiles, F.expr(filters), size)
+        return joined.select(*PAIR, "a_tokens", "b_tokens")
+
+    def _scored(self, candidates: DataFrame) -> DataFrame:
+        parts = evaluate_once(
+            candidates.distinct().selectExpr("*", "split(a_tokens, ' ') AS a_set", "split(b_tokens, ' ') AS b_set"),
+            shared=F.expr("length(array_join(array_intersect(a_set, b_set), ' '))"),
+            a_rest=F.expr("array_join(array_except(a_set, b_set), ' ')"),
+            b_rest=F.expr("array_join(array_except(b_set, a_set), ' ')"),
+        )
+        # A and B both start with I and a space, so only their rests need to be aligned.
+        deletions = f"int({_Tolerance(self.threshold).deletions}D * (length(a_tokens) + length(b_tokens)))"
+        close = F.expr(f"a_rest != '' AND b_rest != '' AND levenshtein(a_rest, b_rest, {deletions}) >= 0")
+        aligned = parts.withColumn("aligned", F.when(close, common_subsequence_length("a_rest", "b_rest")))
+        score = F.expr("""int(bround(greatest(
+            200D * shared / (shared + least(length(a_tokens), length(b_tokens))),
+            200D * (shared + sign(shared) + aligned) / (length(a_tokens) + length(b_tokens)))))""")
+        return evaluate_once(aligned, score=score).where(f"score >= {self.threshold}").select(*PAIR, "score")
+
+
+def _profiles(names: Staged, tolerance: _Tolerance) -> DataFrame:
+    """A row for each of a name's tokens and for each of its rarest letter pairs."""
+    texts = evaluate_once(spread(names), tokens=F.array_join(token_set("name"), " ")).where("tokens != ''")
+    paired = evaluate_once(texts, pairs=F.array_distinct(letter_pairs(padded_words("tokens"))))
+    bitmap = "coalesce(aggregate({items}, 0L, (bits, x) -> bits | shiftleft({one}, pmod(hash(x), 64))), 0) AS {name}"
+    signed = paired.selectExpr(
+        *NAME,
+        "tokens",
+        "length(tokens) AS length",
+        "pairs",
+        bitmap.format(items="split(tokens, '')", one="1L", name="letters"),
+        *(
+            bitmap.format(items="pairs", one=f"bigint(pmod(xxhash64(x), {_PAIR_WORDS}) = {word})", name=f"pairs{word}")
+            for word in range(_PAIR_WORDS)
+        ),
+    ).selectExpr(
+        "* EXCEPT (pairs)",
+        # A token is marked by a leading '#', which no letter pair has and which stands in for its space.
+        "explode(pairs || split('#' || replace(tokens, ' ', ' #'), ' ')) AS piece",
+    )
+    frequencies = signed.groupBy("piece").agg(F.count("*").alias("frequency"))
+    rarer = """OVER (PARTITION BY first_id, name, is_token ORDER BY frequency, piece
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+    return (
+        lookup(signed, frequencies, "piece", "inner", spread_by=NAME)
+        .selectExpr("*", "startswith(piece, '#') AS is_token")
+        .selectExpr(
+            "* EXCEPT (piece, frequency)",
+            "xxhash64(piece) AS signature",
+            f"""coalesce(sum(if(is_token, length(piece), 1)) {rarer}, 0)
+                <= length * if(is_token, {tolerance.own_deletions}D, {tolerance.lost_pairs}D) AS is_rare""",
+        )
+        .where("is_token OR is_rare")
+    )
