@@ -16,7 +16,8 @@ from starclean.schemas import DAY_DOCUMENT, FEED_DAY
 FETCH_ORDER = ("fetched_at", "body")
 CLOSING_KEY = (*FEED_DAY, "place", "product")
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
+_ENVELOPE = f"struct<documents: array<{DAY_DOCUMENT}>, seal: bigint, corrupt: string>"
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
@@ -27,19 +28,18 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     Casting a variant turns a level of the wrong shape into null and keeps its siblings.
     ``from_json`` steps in for objects with a repeated key, which variants cannot hold.
     """
-    envelope = F.expr("""'{"document":' || body || ',"seal":' || xxhash64(body) || '}'""")
-    shape = f"struct<document: {DAY_DOCUMENT}, seal: bigint>"
-    parsed = F.coalesce(F.try_parse_json(envelope).try_cast(shape), F.from_json(envelope, shape, _STRICT_JSON))
+    envelope = F.expr("""'{"documents":[' || body || '],"seal":' || xxhash64(body) || '}'""")
+    parsed = F.coalesce(F.try_parse_json(envelope).try_cast(_ENVELOPE), F.from_json(envelope, _ENVELOPE, _STRICT_JSON))
     rejected = F.expr(r"""CASE
         WHEN status IS NULL THEN 'timeout'
         WHEN status != 200 THEN 'http_status'
         WHEN body IS NULL THEN 'no_body'
         WHEN NOT body RLIKE '^[ \\t\\r\\n]*\\{' THEN 'not_an_object' END""")
     opened = evaluate_once(responses.withColumn("_rejected", rejected), _parsed=F.when(F.isnull("_rejected"), parsed))
-    sealed = "_parsed.seal = xxhash64(body)"
+    sealed = "_parsed.seal = xxhash64(body) AND size(_parsed.documents) = 1 AND _parsed.corrupt IS NULL"
     return opened.selectExpr(
         *responses.columns,
-        f"if({sealed}, _parsed.document, NULL) AS data",
+        f"if({sealed}, get(_parsed.documents, 0), NULL) AS data",
         f"if({sealed}, NULL, coalesce(_rejected, 'malformed_json')) AS reason",
     )
 

@@ -152,3 +152,15 @@ PARSE_QUOTES_SQL = rf"""
 def load_quotes_to_star(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load each day's closing quotes into the star schema, creating the members that it lacks."""
     return run_quote_load(Warehouse(spark, data_dir, output_dir))
+
+
+# New members' ids are free to choose, so this states all other columns.
+CLOSING_QUOTES_SQL = f"""
+    SELECT feed_id, date, place, product, buy_price, sell_price, quoted_at,
+        (SELECT min(id) FROM location_dim WHERE lower(trim(city, ' ')) = place) AS known_location_id,
+        (SELECT min(id) FROM type_dim WHERE lower(trim(type_name, ' ')) = product) AS known_type_id,
+        (SELECT min(id) FROM time_dim WHERE strftime(date_time, '%Y%m%d') = date) AS known_time_id
+    FROM (SELECT *, lower(trim(location, ' ')) AS place, lower(trim(gold_type, ' ')) AS product
+          FROM ({PARSE_QUOTES_SQL}) WHERE problem IS NULL)
+    QUALIFY row_number()
+        OVER (PARTITION BY feed_id, date, place, product ORDER BY quoted_at DESC, sell_price DESC, buy_price DESC) = 1"""

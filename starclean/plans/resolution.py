@@ -71,16 +71,22 @@ def clean_type_dimension(spark: SparkSession, data_dir: str, output_dir: str | N
     return Warehouse(spark, data_dir, output_dir).publish(CLEAN_TYPES, cleaned.select(*TYPE_DIM, "canonical_id"))
 
 
-def clean_types_sql(invalid_purity: str = "NULL") -> str:
+def clean_types_sql(invalid_purity: str = "NULL", brand: str = "brand") -> str:
     return f"""
         WITH enriched AS MATERIALIZED ({ENRICH_TYPES_SQL}),
         standard AS (
-            SELECT id, type_name, coalesce({purity_sql("purity")}, {invalid_purity}) AS purity, label AS category, brand
+            SELECT id, type_name, coalesce({purity_sql("purity")}, {invalid_purity}) AS purity, label AS category,
+                {brand} AS brand
             FROM enriched JOIN ({_labels_sql("enriched")}) USING (id))
         SELECT * REPLACE ({STANDARD_BRAND_SQL} AS brand)
         FROM (SELECT *, min(id) OVER ({SAME_TYPE_SQL}) AS canonical_id FROM standard)"""
 
 
+def fresh_mappings_sql(**options: str) -> dict[str, str]:
+    """The mappings that cleaning both dimensions gives."""
+    return {"type_id": f"SELECT id, canonical_id FROM ({clean_types_sql(**options)})", "location_id": CITY_LEADERS_SQL}
+
+
 CLEAN_TYPE_DIMENSION_SQL = clean_types_sql()
 
 

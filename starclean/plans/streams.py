@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starclean.jobs.fact_table import CLEAN_FACTS
-from starclean.plans.facts import SAVED_MAPPINGS_SQL, fences_sql, mark_sql, remapped_sql
+from starclean.plans.facts import COMPLETE_SQL, NEWEST_SQL, SAVED_MAPPINGS_SQL, fences_sql, mark_sql, remapped_sql
 from starclean.plans.feeds import LATEST_DOCUMENTS_SQL, quotes_sql
 from starclean.schemas import FLAT_QUOTES, PRICE_FACT, TYPE_DIM, ddl
 from starclean.sources.warehouse import Warehouse
@@ -27,6 +27,13 @@ def stream_clean_all_job(spark: SparkSession, data_dir: str, output_dir: str | N
     return _clean_all_facts(FactCleaner(Warehouse(spark, data_dir, output_dir), clean_all=True, merge_types=True))
 
 
+def streamed_facts_sql(mappings: dict[str, str]) -> str:
+    """What the fact stream keeps, apart from ``is_deleted``, which rests on approximate quartiles."""
+    return f"""
+        SELECT * EXCLUDE (is_deleted) REPLACE (0 AS is_delete)
+        FROM ({remapped_sql(**mappings)}) WHERE {COMPLETE_SQL} {NEWEST_SQL}"""
+
+
 def stream_poll_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every raw fact, landed exactly once."""
     warehouse = Warehouse(spark, data_dir, output_dir)

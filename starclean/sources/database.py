@@ -22,7 +22,8 @@ _ROWS_PER_CALL = 10_000
 class Database:
     """How to reach a database. ``options`` are further options of Spark's JDBC source.
 
-    ``readers`` and ``writers`` are the most connections that a job opens at a time.
+    ``readers`` and ``writers`` are the most connections that a job opens at a time. ``table_names``
+    gives the database's own name for any table that it calls differently.
     """
 
     url: str = field(repr=False)
@@ -31,6 +32,7 @@ class Database:
     schema: str | None = None
     readers: int = 8
     writers: int = 8
+    table_names: Mapping[str, str] = field(default_factory=dict)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     @classmethod
@@ -44,7 +46,8 @@ class Database:
         return cls(f"jdbc:derby:{folder.path};create=true", writers=1)
 
     def _qualified(self, table: str) -> str:
-        return f"{self.schema}.{table}" if self.schema else table
+        name = self.table_names.get(table, table)
+        return f"{self.schema}.{name}" if self.schema else name
 
     def _settings(self) -> dict[str, str]:
         given = {"url": self.url, "user": self.user, "password": self.password, **self.options}

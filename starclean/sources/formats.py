@@ -44,6 +44,8 @@ CSV = FileFormat(
     },
 )
 
+TABLE_FORMATS = {PARQUET.name: PARQUET, CSV.name: CSV}
+
 # One document per line, and files that each hold a JSON array of documents.
 JSON_LINES = FileFormat("json", {"mode": "FAILFAST"})
 JSON_ARRAYS = FileFormat("json", {"mode": "FAILFAST", "multiLine": "true"})

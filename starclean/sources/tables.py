@@ -21,7 +21,7 @@ from starclean.operators.quality import CountMismatch
 from starclean.operators.staging import literal_rows
 from starclean.schemas import Layout
 from starclean.sources.files import Folder
-from starclean.sources.formats import PARQUET, FileFormat
+from starclean.sources.formats import PARQUET, TABLE_FORMATS, FileFormat
 from starclean.tuning import DAYS_PER_PARTITION, TIMES_PER_PARTITION
 
 # Partition numbers wrap around at this count, which bounds the list that a version holds.
@@ -49,6 +49,7 @@ class Version:
 
     number: int
     schema: dict
+    file_format: str
     partition_by: str | None
     folders: dict[str, list[str]]
     rows_written: int
@@ -109,7 +110,7 @@ class StoredTable:
         version = version or self._required_version()
         schema = StructType.fromJson(version.schema)
         in_files = StructType([column for column in schema if column.name not in version.computed])
-        rows = self._format.read(self.spark, self.folders(partitions, version), in_files)
+        rows = TABLE_FORMATS[version.file_format].read(self.spark, self.folders(partitions, version), in_files)
         return rows.selectExpr(*(f"{version.computed.get(name, f'`{name}`')} AS `{name}`" for name in schema.names))
 
     def read_or_empty(self, layout: Layout) -> DataFrame:
@@ -138,23 +139,24 @@ class StoredTable:
                 raise ValueError(f"{self._home.path} has the columns {stored_schema.names}, not {rows.columns}")
             rows = rows.select(*(F.col(column.name).cast(column.dataType) for column in stored_schema))
         partition_by = base.partition_by if partial else self._partition_by or (base and base.partition_by)
-        written, count = self._write(rows.drop(*computed or ()), partition_by)
+        file_format = TABLE_FORMATS[base.file_format] if partial else self._format
+        written, count = self._write(rows.drop(*computed or ()), partition_by, file_format)
         folders = {name: kept for name, kept in base.folders.items() if name not in replacing} if partial else {}
         for partition, folder in written.items():
             folders[partition] = [*folders.get(partition, []), folder]
 
-        number = base.number + 1 if base else 1
-        draft = Version(number, rows.schema.toNullable().jsonValue(), partition_by, folders, count, dict(computed or {}))
+        number, schema = base.number + 1 if base else 1, rows.schema.toNullable().jsonValue()
+        draft = Version(number, schema, file_format.name, partition_by, folders, count, dict(computed or {}))
         yield draft
         self._home.create_text(_version_file(number), json.dumps(asdict(draft)))
 
-    def _write(self, rows: DataFrame, partition_by: str | None) -> tuple[dict[str, str], int]:
+    def _write(self, rows: DataFrame, partition_by: str | None, file_format: FileFormat) -> tuple[dict[str, str], int]:
         folder = f"data/{uuid.uuid4().hex}"
         if partition_by:
             # Rebalancing gives few files per partition, and still splits a large one over many tasks.
             rows = rows.withColumn("part", F.expr(_partition_sql(partition_by))).hint("rebalance", "part")
         observation = Observation()
-        writer = self._format.writer(rows.observe(observation, F.expr("count(*) AS rows")))
+        writer = file_format.writer(rows.observe(observation, F.expr("count(*) AS rows")))
         writer.save(f"{self._home.path}/{folder}", partitionBy="part" if partition_by else None)
         if not partition_by:
             return {_UNPARTITIONED: folder}, observation.get["rows"]

@@ -2,6 +2,7 @@
 
 import math
 from functools import cache
+from itertools import product
 
 import duckdb
 import pyarrow as pa
@@ -53,3 +54,30 @@ def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str) -> None:
     columns = [[(field.name, field.type) for field in table.schema] for table in (actual, expected)]
     assert columns[0] == columns[1], f"{columns[0]} != {columns[1]}"
     assert_same_rows(tuples(actual), tuples(expected))
+
+
+def allowed_quartiles(values) -> list[set[float]]:
+    """The values that may stand for the first and for the third quartile of approximate fences."""
+    ordered = sorted(value for value in values if value is not None)
+    n = len(ordered)
+    return [
+        {value for rank, value in enumerate(ordered, start=1) if abs(rank - n * share) <= 0.0001 * n + 1}
+        for share in (0.25, 0.75)
+    ]
+
+
+def assert_flags_fit_approximate_fences(facts: DataFrame) -> None:
+    """Some choice of allowed quartiles for both prices gives exactly the table's ``is_deleted``."""
+    columns = facts.select("buy_price", "sell_price", "is_deleted").toArrow().to_pydict()
+
+    def outlier_sets(prices):
+        return {
+            frozenset(row for row, price in enumerate(prices) if not q1 - reach <= price <= q3 + reach)
+            for q1, q3 in product(*allowed_quartiles(prices))
+            for reach in [1.5 * (q3 - q1)]
+        }
+
+    flagged = {row for row, flag in enumerate(columns["is_deleted"]) if flag == 1}
+    assert set(columns["is_deleted"]) <= {0, 1}
+    choices = product(outlier_sets(columns["buy_price"]), outlier_sets(columns["sell_price"]))
+    assert any(buy | sell == flagged for buy, sell in choices)
