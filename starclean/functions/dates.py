@@ -5,8 +5,8 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DAY_FIRST = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) "
-_ISO_TIME = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+_DAY_FIRST_TIME = r"^(\d\d)/(\d\d)/(?!0000)(\d{4}) (\d\d:\d\d:\d\d)\z"
+_ISO_TIME = r"^(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\z"
 
 
 def time_literal(moment: datetime) -> Column:
@@ -26,8 +26,10 @@ def format_day(day: Column) -> Column:
 
 def parse_quote_time(text: Column | str) -> Column:
     """A time written exactly as ``dd/MM/yyyy HH:mm:ss`` or ``yyyy-MM-ddTHH:mm:ss``; otherwise null."""
-    iso = F.regexp_replace(F.trim(text), _DAY_FIRST, "$3-$2-$1T")
-    return F.when(iso.rlike(_ISO_TIME), iso).try_cast("timestamp_ntz")
+    trimmed = F.trim(text)
+    reordered = F.regexp_replace(trimmed, _DAY_FIRST_TIME, "$3-$2-$1T$4")
+    iso = F.when(trimmed.rlike(_ISO_TIME), trimmed).when(trimmed.rlike(_DAY_FIRST_TIME), reordered)
+    return iso.try_cast("timestamp_ntz")
 
 
 def calendar_parts(day: Column) -> dict[str, Column]:

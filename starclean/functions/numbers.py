@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 _DECIMAL = r"^([+-]?)(?=\.?[0-9])([0-9]*+)\.?([0-9]*+)(?:[eE]([+-]?[0-9]+))?\z"
 _LONGEST_ID = 19
-_PRICE = r"^(?:[0-9]+|[0-9]{1,3}(?:\.[0-9]{3})++|[0-9]{1,3}(?:,[0-9]{3})++)\z"
-_PRICE_LIMIT = 1e15
+
+# One to 15 significant digits, which a double holds exactly; plain, or grouped by one kind of mark.
+_PRICE = r"^(?=[0.,]*+[1-9](?:[.,]?[0-9]){0,14}\z)(?:[0-9]++|[0-9]{1,3}([.,])[0-9]{3}(?:\1[0-9]{3})*+)\z"
 
 
 def coerce_id(value: Column) -> Column:
@@ -30,8 +31,8 @@ def coerce_id(value: Column) -> Column:
 def parse_price(text: Column | str) -> Column:
     """A positive price from digits that are plain, or grouped in threes by dots or by commas."""
     trimmed = F.trim(text)
-    price = F.when(trimmed.rlike(_PRICE), F.translate(trimmed, ".,", "")).cast("double")
-    return F.when((price > 0) & (price < _PRICE_LIMIT), price)
+    digits = F.replace(F.replace(trimmed, F.lit(".")), F.lit(","))
+    return F.when(trimmed.rlike(_PRICE), digits).cast("bigint").cast("double")
 
 
 def joined_key(*parts: str, separator: str = "|") -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starclean.domain import CRAWL_END, CRAWL_START
 from starclean.operators.crawl import advance_cursors, pending_days, without_days
 from starclean.operators.documents import latest_usable, quote_count
+from starclean.operators.staging import on_all_cores
 from starclean.schemas import FEED_DAY
 from starclean.sources.warehouse import Warehouse
 
@@ -37,7 +38,8 @@ def run_crawl_ingest(warehouse: Warehouse, start: date = CRAWL_START, end: date
     pending = pending_days(cursors, start, end)
 
     wanted = without_days(pending, archive.read())
-    documents = latest_usable(warehouse.raw("landed_responses")).join(wanted, list(FEED_DAY), "left_semi")
+    responses = on_all_cores(warehouse.raw("landed_responses"))
+    documents = latest_usable(responses).join(wanted, list(FEED_DAY), "left_semi")
     archived = archive.append(documents.select(*FEED_DAY, "data", "fetched_at"))
 
     missing = warehouse.table(MISSING_DAYS)

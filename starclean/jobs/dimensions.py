@@ -1,4 +1,8 @@
-"""Cleaning and publishing the place and product dimensions, for the daily job and the stream."""
+"""Cleaning and publishing the place and product dimensions, for the daily job and the stream.
+
+Every table here notes a digest of the inputs that it was made from. So an unchanged dimension
+costs one scan and no similarity join, and a stopped run redoes only what it had not finished.
+"""
 
 import logging
 from collections.abc import Callable
@@ -9,10 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starclean.operators.dimensions import union_distinct
-from starclean.operators.quality import MIN_PERCENT_REMAINING, CountMismatch, merge_checks
+from starclean.operators.quality import MIN_PERCENT_REMAINING, CountMismatch, checksum, digest, merge_checks
 from starclean.operators.remap import mapping_of
 from starclean.operators.resolve import clean_types, resolve_locations
-from starclean.operators.staging import Staged, stage, union_all
+from starclean.operators.staging import Staged, stage
 from starclean.schemas import TYPE_ATTRIBUTES
 from starclean.session import concurrently
 from starclean.sources.publish import Outcome, publish_guarded
@@ -24,94 +28,80 @@ CLEAN_LOCATIONS = "location_dim_clean"
 CLEAN_TYPES = "type_dim_clean"
 
 
-class KeyMapping(NamedTuple):
-    """A dimension's id mapping, and a text that changes whenever the mapping may have."""
-
-    rows: Staged
-    version: str
-
-
 class FreshMappings(NamedTuple):
-    """The mapping for each fact column, and a text that changes whenever any of them may have."""
+    """The mapping for each fact column, and a text that changes whenever one of them does."""
 
     by_column: dict[str, Staged]
     version: str
 
 
-def refresh(
-    warehouse: Warehouse, dimension: str, settings: str, clean_and_publish: Callable[[DataFrame, DataFrame], DataFrame]
-) -> KeyMapping:
-    """Clean a raw dimension if it, the match rules or the settings changed since the last time.
-
-    ``clean_and_publish`` takes the dimension and the rules and returns the id mapping. That is saved
-    last, as ``<dimension>_mapping``, with a digest of the inputs. So a stopped run is repeated, while
-    an unchanged dimension costs one scan and no similarity join.
-    """
-    inputs = [warehouse.settled(warehouse.raw(name)) for name in (dimension, "match_rules")]
-    version = f"{settings}:{digest(*inputs)}"
-    saved = warehouse.table(f"{dimension}_mapping")
-    if saved.note("inputs") != version:
-        saved.replace(clean_and_publish(*inputs), inputs=version)
-    return KeyMapping(stage(saved.read()), version)
-
+def refresh_dimensions(warehouse: Warehouse, merge_types: bool = False, one_row_per_id: bool = False) -> FreshMappings:
+    """Bring both clean dimensions up to date, side by side, and return their mappings."""
 
-def digest(*tables: DataFrame) -> str:
-    """A checksum of tables' rows that does not depend on their order."""
-    rows = union_all(table.selectExpr(f"xxhash64({at}, to_json(struct(*))) AS hash") for at, table in enumerate(tables))
-    return rows.selectExpr("concat_ws('/', count(*), sum(CAST(hash AS decimal(28, 0))))").first()[0]
+    def staged_mapping(refresh: Callable[[], DataFrame]) -> Staged:
+        return stage(mapping_of(refresh()), checksum=checksum(F.xxhash64("old_id", "new_id")))
 
+    places, products = concurrently(
+        warehouse.spark,
+        partial(staged_mapping, partial(refresh_locations, warehouse)),
+        partial(staged_mapping, partial(refresh_types, warehouse, merge_types, one_row_per_id)),
+    )
+    version = f"{places.metrics['checksum']};{products.metrics['checksum']}"
+    return FreshMappings({"location_id": places, "type_id": products}, version)
 
-def refresh_locations(warehouse: Warehouse) -> KeyMapping:
-    """Keep the clean places current: every spelling ever seen, under its canonical id."""
 
-    def clean_and_publish(raw: DataFrame, rules: DataFrame) -> DataFrame:
-        resolved = resolve_locations(raw, rules)
+def refresh_locations(warehouse: Warehouse) -> DataFrame:
+    """Add every spelling of a place, under its canonical id, to the clean places, and return the resolved rows."""
+    resolved, inputs = _resolved(warehouse, "location_dim", resolve_locations)
+    table = warehouse.table(CLEAN_LOCATIONS)
+    if table.note("inputs") != inputs:
         aliases = resolved.selectExpr("canonical_id AS id", "city", "region")
-        warehouse.table(CLEAN_LOCATIONS).merge(aliases, union_distinct)
-        return mapping_of(resolved)
+        table.replace(union_distinct(table.read() if table.exists() else aliases.limit(0), aliases), inputs=inputs)
+    return resolved
 
-    return refresh(warehouse, "location_dim", "aliases", clean_and_publish)
 
-
-def refresh_types(warehouse: Warehouse, merge: bool = False, one_row_per_id: bool = False) -> KeyMapping:
-    """Keep the clean products current. Stored products that the raw table has lost stay.
+def refresh_types(warehouse: Warehouse, merge: bool = False, one_row_per_id: bool = False) -> DataFrame:
+    """Upsert the cleaned products into the clean ones, and return them with the ids that they went under.
 
     With ``merge``, duplicates move to their canonical id, where all their distinct spellings remain.
     ``one_row_per_id`` keeps only the canonical row, and treats a null brand as an empty one.
     """
-
-    def clean_and_publish(raw: DataFrame, rules: DataFrame) -> DataFrame:
-        cleaned = clean_types(raw, rules, null_brand_as_empty=one_row_per_id)
-        if not merge:
-            cleaned = cleaned.withColumn("canonical_id", F.col("id"))
-        types = stage(cleaned, redirects=F.expr("count_if(id != canonical_id)"))
-        members = types.frame.where("id = canonical_id") if one_row_per_id else types.frame
-        rekeyed = stage(members.selectExpr("canonical_id AS id", *TYPE_ATTRIBUTES).distinct())
-        _check_merge(types.rows, types.metrics["redirects"], rekeyed.rows, exact=one_row_per_id)
-
-        table, rows = warehouse.table(CLEAN_TYPES), rekeyed.frame
-        if table.exists():
-            rows = table.read().join(types.frame.select("id"), "id", "left_anti").unionByName(rows)
-        if (outcome := publish_guarded(table, rows, raw)) in (Outcome.FAILED, Outcome.REFUSED_COLUMNS):
-            raise RuntimeError(f"the clean products were not published: {outcome}")
-        return mapping_of(types.frame)
-
-    return refresh(warehouse, "type_dim", f"merge={merge},one_row_per_id={one_row_per_id}", clean_and_publish)
-
-
-def _check_merge(rows: int, redirects: int, remaining: int, exact: bool) -> None:
+    types, inputs = _resolved(warehouse, "type_dim", clean_types, null_brand_as_empty=one_row_per_id)
+    if not merge:
+        types = types.withColumn("canonical_id", F.col("id"))
+    table, inputs = warehouse.table(CLEAN_TYPES), f"{inputs} merge={merge}"
+    if table.note("inputs") == inputs:
+        return types
+
+    members = types.where("id = canonical_id") if one_row_per_id else types
+    rows = members.selectExpr("canonical_id AS id", *TYPE_ATTRIBUTES)
+    if merge:
+        merged = stage(rows.distinct())
+        _check_merge(*types.selectExpr("count(*)", "count_if(id != canonical_id)").first(), merged.rows, one_row_per_id)
+        rows = merged.frame
+    if table.exists():
+        rows = rows.unionByName(table.read().join(types.select("id"), "id", "left_anti"))
+    outcome = publish_guarded(table, rows, warehouse.raw("type_dim"), inputs=inputs)
+    if outcome in (Outcome.FAILED, Outcome.REFUSED_COLUMNS):
+        raise RuntimeError(f"the clean products were not published: {outcome}")
+    return types
+
+
+def _resolved(
+    warehouse: Warehouse, dimension: str, clean: Callable[..., DataFrame], **options: bool
+) -> tuple[DataFrame, str]:
+    """The table ``<dimension>_resolved`` and its inputs' digest. It is rebuilt if those have changed."""
+    raw, rules = (warehouse.settled(warehouse.raw(name)) for name in (dimension, "match_rules"))
+    inputs = f"{digest(raw, rules)} {options}"
+    table = warehouse.table(f"{dimension}_resolved")
+    if table.note("inputs") != inputs:
+        table.replace(clean(raw, rules, **options), inputs=inputs)
+    return table.read(), inputs
+
+
+def _check_merge(rows: int, redirects: int, remaining: int, must_reconcile: bool) -> None:
     failed = {name for name, _, _, passed in merge_checks(rows, redirects, remaining) if not passed}
     if "shrinkage" in failed:
         log.warning("fewer than %d%% of the product rows remain: %d of %d", MIN_PERCENT_REMAINING, remaining, rows)
-    if exact and rows and failed - {"shrinkage"}:
+    if must_reconcile and rows and failed - {"shrinkage"}:
         raise CountMismatch(f"merging {redirects} of {rows} products left {remaining}")
-
-
-def refresh_dimensions(warehouse: Warehouse, merge_types: bool = False, one_row_per_id: bool = False) -> FreshMappings:
-    """Bring both clean dimensions up to date, side by side, and return their mappings."""
-    places, products = concurrently(
-        warehouse.spark,
-        partial(refresh_locations, warehouse),
-        partial(refresh_types, warehouse, merge_types, one_row_per_id),
-    )
-    return FreshMappings({"location_id": places.rows, "type_id": products.rows}, f"{places.version};{products.version}")

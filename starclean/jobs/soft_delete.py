@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from starclean.domain import DAILY_JOB, LOOKBACK
 from starclean.functions.attributes import standard_unit
-from starclean.jobs.dimensions import digest
 from starclean.operators import facts as steps
-from starclean.operators.quality import CountMismatch
+from starclean.operators.quality import CountMismatch, digest
 from starclean.operators.quartiles import Quartiles, exact_quartiles
 from starclean.operators.remap import Mappings, mapping_of, remap, remap_and_mark
 from starclean.operators.resolve import clean_types, resolve_locations, retire_merged

@@ -9,6 +9,11 @@ from starclean.operators.joins import lookup
 from starclean.operators.remap import remap
 from starclean.operators.staging import Staged, stage, union_all
 
+# A plain pass settles only two nodes of a long ascending chain. So from this pass on, a bounded
+# number of the earliest edges is also followed one after another, which settles all of them.
+_PLAIN_PASSES = 4
+_SWEPT_EDGES = 4_000
+
 
 def _ascending(edges: DataFrame) -> DataFrame:
     """The two ends of each edge as ``earlier`` and ``later``, without loops."""
@@ -28,22 +33,34 @@ def follow_leaders(edges: DataFrame) -> DataFrame:
     remaining = undecided.rows
     from_leaders = [undecided.frame.limit(0)]
     while remaining:
-        decided = _decide_leaders(undecided)
+        decided = _decide_leaders(undecided, sweep=len(from_leaders) > _PLAIN_PASSES)
         from_leaders.append(decided.frame.where("leads").drop("leads"))
         undecided = decided.narrowed(lambda rows: rows.where("NOT leads").drop("leads"))
         remaining = decided.metrics["undecided"]
     return union_all(from_leaders).groupBy(F.col("later").alias("id")).agg(F.min("earlier").alias("leader_id"))
 
 
-def _decide_leaders(edges: Staged) -> Staged:
-    waiting = edges.narrowed(lambda rows: rows.selectExpr("later AS earlier", "true AS waits").distinct())
-    marked = lookup(edges.frame, waiting, "earlier", spread_by=["later"])
+def _decide_leaders(edges: Staged, sweep: bool) -> Staged:
+    """One pass: mark the edges whose earlier node ``leads``, and drop those that start at a follower."""
+    waiting = edges.frame.selectExpr("later AS earlier", "true AS waits").distinct()
+    if sweep:
+        waiting = waiting.join(F.broadcast(_earliest_leaders(edges.frame)), "earlier", "left_anti")
+    marked = lookup(edges.frame, edges.bounding(waiting), "earlier", spread_by=["later"])
     marked = marked.selectExpr("earlier", "later", "waits IS NULL AS leads")
-    followers = edges.narrowed(lambda _: marked.where("leads").selectExpr("later AS earlier").distinct())
-    kept = lookup(marked, followers, "earlier", "left_anti", spread_by=["later"], census=edges.frame)
+    followers = marked.where("leads").selectExpr("later AS earlier").distinct()
+    kept = lookup(marked, edges.bounding(followers), "earlier", "left_anti", spread_by=["later"], census=edges.frame)
     return stage(kept, undecided=F.expr("count_if(NOT leads)"))
 
 
+def _earliest_leaders(edges: DataFrame) -> DataFrame:
+    """The leaders among the first edges. In this order, a node's incoming edges precede its outgoing ones."""
+    first = edges.orderBy("later", "earlier").limit(_SWEPT_EDGES)
+    followers = """aggregate(edges, CAST(array() AS array<bigint>),
+        (followers, edge) -> if(array_contains(followers, edge.earlier), followers, followers || array(edge.later)))"""
+    in_order = first.selectExpr("sort_array(collect_list(struct(later, earlier))) AS edges")
+    return in_order.selectExpr(f"explode(array_except(edges.earlier, {followers})) AS earlier")
+
+
 def follow_chains(links: DataFrame, within: Sequence[str] = ()) -> Staged:
     """Follow ``old_id`` to ``new_id`` to the end of each chain, separately for each value of ``within``.
 
@@ -54,18 +71,18 @@ def follow_chains(links: DataFrame, within: Sequence[str] = ()) -> Staged:
     walks = stage(links.selectExpr(*within, "old_id", "new_id AS final_id", "1L AS hops", "false AS ended"))
     unfinished, before = walks.rows, None
     while unfinished not in (0, before):
-        onward = walks.narrowed(lambda rows: rows.toDF(*within, "final_id", "next_id", "next_hops", "next_ended"))
+        onward = walks.select(*within, "old_id AS final_id", "final_id AS next_id", "hops AS more", "ended AS next_ended")
         doubled = lookup(walks.frame, onward, [*within, "final_id"], spread_by=["old_id"]).selectExpr(
             *within,
             "old_id",
             "coalesce(next_id, final_id) AS final_id",
-            "hops + coalesce(next_hops, 0) AS hops",
+            "hops + coalesce(more, 0) AS hops",
             "coalesce(next_ended, true) AS ended",
         )
         walks = stage(doubled, unfinished=F.expr("count_if(NOT ended)"))
         unfinished, before = walks.metrics["unfinished"], unfinished
     results = ("if(ended, final_id, NULL) AS final_id", "if(ended, int(hops), NULL) AS hops", "NOT ended AS cyclic")
-    return walks.narrowed(lambda rows: rows.selectExpr(*within, "old_id", *results))
+    return walks.select(*within, "old_id", *results)
 
 
 def connected_components(edges: DataFrame) -> Staged:
@@ -76,7 +93,7 @@ def connected_components(edges: DataFrame) -> Staged:
     """
 
     def roots(links: DataFrame) -> Staged:
-        return follow_chains(links).narrowed(lambda rows: rows.selectExpr("old_id", "final_id AS new_id"))
+        return follow_chains(links).select("old_id", "final_id AS new_id")
 
     graph = stage(_ascending(edges))
     merges = [graph.frame.limit(0).toDF("old_id", "new_id")]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from starclean.functions.text import null_if_placeholder
 from starclean.operators.joins import lookup
+from starclean.operators.staging import stage
 
 
 class Fill(NamedTuple):
@@ -17,8 +18,10 @@ class Fill(NamedTuple):
     default: str
 
 
-def fill_from_group(rows: DataFrame, group: Column, fills: Mapping[str, Fill]) -> DataFrame:
+def fill_from_group(grouped: DataFrame, group: Column, fills: Mapping[str, Fill]) -> DataFrame:
     """Fill each column from the row's group, and add ``<column>_filled``. Null is a group like others."""
+    staged = stage(grouped)
+    rows = staged.frame
     # Structs are equal when their fields are both null, so the null group survives the join.
     known = rows.withColumns(
         {"_group": F.struct(group.alias("key"))}
@@ -33,7 +36,7 @@ def fill_from_group(rows: DataFrame, group: Column, fills: Mapping[str, Fill]) -
     mode = "min_by(value, struct(-count, value)) FILTER (WHERE attribute = '_known_{0}') AS _mode_{0}"
     modes = counts.groupBy("_group").agg(*(F.expr(mode.format(column)) for column in fills))
     values = {c: F.coalesce(f"_known_{c}", f"_mode_{c}", F.lit(fill.default)) for c, fill in fills.items()}
-    filled = lookup(known, modes, "_group").withColumns(values)
+    filled = lookup(known, staged.bounding(modes), "_group").withColumns(values)
     return filled.selectExpr(*rows.columns, *(f"_known_{column} IS NULL AS {column}_filled" for column in fills))
 
 

@@ -32,7 +32,10 @@ def lookup(
     """
     keys = [on] if isinstance(on, str) else list(on)
     staged = table if isinstance(table, Staged) else stage(table)
-    if staged.bytes <= _broadcast_limit(rows.sparkSession):
+    limit = _broadcast_limit(rows.sparkSession)
+    if staged.is_estimate and staged.bytes > limit > 0:
+        staged = stage(staged.frame)
+    if staged.bytes <= limit:
         return rows.join(F.broadcast(staged.frame), keys, how)
 
     hot = stage(_hot_keys(rows if census is None else census, keys))

@@ -29,24 +29,29 @@ def saved_mappings(id_mapping: DataFrame) -> dict[str, Staged]:
     return {column: of(dim_name) for dim_name, column in MAPPED_KEYS.items()}
 
 
-def remap(rows: DataFrame, mappings: Mappings, spread_by: Sequence[str] = ("id",)) -> DataFrame:
-    """Redirect each named column one hop through its mapping. Other ids and the row count stay."""
-    result = rows
+def remap(
+    rows: DataFrame, mappings: Mappings, spread_by: Sequence[str] = ("id",), census: DataFrame | None = None
+) -> DataFrame:
+    """Redirect each named column one hop through its mapping. Other ids and the row count stay.
+
+    ``spread_by`` and ``census`` are those of ``lookup``.
+    """
+    result, census = rows, rows if census is None else census
     for column, mapping in mappings.items():
-        result = lookup(result, _keyed_by(mapping, column), column, spread_by=spread_by, census=rows)
+        result = lookup(result, _keyed_by(mapping, column), column, spread_by=spread_by, census=census)
         result = result.withColumn(column, F.coalesce("_new_id", column)).select(*rows.columns)
     return result
 
 
 def _keyed_by(mapping: DataFrame | Staged, column: str) -> Staged:
     staged = mapping if isinstance(mapping, Staged) else stage(mapping)
-    return staged.narrowed(lambda rows: rows.selectExpr(f"old_id AS {column}", "new_id AS _new_id"))
+    return staged.select(f"old_id AS {column}", "new_id AS _new_id")
 
 
-def remap_and_mark(rows: DataFrame, mappings: Mappings) -> DataFrame:
+def remap_and_mark(rows: DataFrame, mappings: Mappings, census: DataFrame | None = None) -> DataFrame:
     """``remap``, with a column ``moved`` that says whether any of the row's ids changed."""
     keys = f"array({', '.join(mappings)})"
-    remapped = remap(rows.selectExpr("*", f"{keys} AS _before"), mappings)
+    remapped = remap(rows.selectExpr("*", f"{keys} AS _before"), mappings, census=census)
     return remapped.selectExpr(*rows.columns, f"{keys} != _before AS moved")
 
 

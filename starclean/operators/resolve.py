@@ -49,12 +49,10 @@ def label_categories(types: DataFrame) -> DataFrame:
     keyed = types.withColumn("_key", token_sort_key("category"))
     keys = distinct_names(keyed.where("_key != ''"), F.col("_key"))
     followers = NameMatcher.build(keys, rules=None, cosine=None).followers()
-    grouped = materialize(
-        keys.frame.join(followers, "first_id", "left").withColumn("leader_id", F.coalesce("leader_id", "first_id"))
-    )
+    grouped = keys.frame.join(followers, "first_id", "left").withColumn("group", F.coalesce("leader_id", "first_id"))
     shortest = F.expr("min_by(name, struct(length(name), first_id))")
-    labels = grouped.groupBy("leader_id").agg(title_case(shortest).alias("label"))
-    labelled = lookup(grouped, labels, "leader_id", spread_by=["first_id"]).selectExpr("name AS _key", "label")
+    labels = keys.bounding(grouped.groupBy("group").agg(title_case(shortest).alias("label")))
+    labelled = lookup(grouped, labels, "group", spread_by=["first_id"]).selectExpr("name AS _key", "label")
     return lookup(keyed, labelled, "_key").select(*types.columns, "label")
 
 

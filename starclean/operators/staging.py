@@ -22,10 +22,19 @@ class Staged:
     rows: int
     bytes: int
     metrics: Mapping[str, Any]
+    is_estimate: bool = False
+
+    def bounding(self, derived: DataFrame) -> "Staged":
+        """A frame that cannot be larger than this one, so that it needs no measuring of its own."""
+        return replace(self, frame=derived, is_estimate=True)
 
     def narrowed(self, change: Callable[[DataFrame], DataFrame]) -> "Staged":
-        """A filtered or projected view, for which the measured size still is an upper bound."""
-        return replace(self, frame=change(self.frame))
+        """A filtered or aggregated view, for which the measured size is an upper bound."""
+        return self.bounding(change(self.frame))
+
+    def select(self, *columns: str) -> "Staged":
+        """The same rows with the columns that these SQL expressions rename or pick."""
+        return replace(self, frame=self.frame.selectExpr(*columns))
 
     def spread(self, column: str, rows_per_task: int) -> DataFrame:
         """The rows, partitioned for a step that does far more work than their size suggests."""
@@ -33,6 +42,12 @@ class Staged:
         return self.frame.repartition(tasks, column)
 
 
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Ahead of costly parsing, deal out the rows of a table that has fewer files than there are cores."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 0 < len(scan.inputFiles()) < cores else scan
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Checkpoint the frame to the shared folder, which also cuts its lineage."""
     shared_folder(frame.sparkSession)

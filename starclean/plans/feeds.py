@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starclean.jobs.crawl import archive_inventory, run_crawl_ingest, store_cursors
 from starclean.jobs.load_quotes import run_quote_load
 from starclean.operators import crawl, documents
-from starclean.operators.staging import materialize
+from starclean.operators.staging import materialize, on_all_cores
 from starclean.schemas import FEED_DAY, PRICES
 from starclean.session import concurrently
 from starclean.sources.raw import read_table, read_tables
@@ -43,7 +43,7 @@ PENDING_DAYS_SQL = f"""
 def crawl_cursor_advance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Move each feed's cursor over the days that arrived, up to the first gap, and store the cursors."""
     cursors, responses, archive = read_tables(spark, data_dir, "crawl_cursor", "landed_responses", "quote_archive")
-    usable = documents.parse_responses(responses).where("reason IS NULL")
+    usable = documents.parse_responses(on_all_cores(responses)).where("reason IS NULL")
     missing = crawl.without_days(crawl.pending_days(cursors), archive.select(*FEED_DAY).union(usable.select(*FEED_DAY)))
     advanced = materialize(crawl.advance_cursors(cursors, missing))
     store_cursors(Warehouse(spark, data_dir, output_dir), advanced)
@@ -127,7 +127,7 @@ def parse_quotes(spark: SparkSession, data_dir: str, output_dir: str | None = No
     They are published as ``quotes_parsed`` and, with their raw text, as ``quotes_quarantined``.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    parsed = materialize(documents.parse_quotes(flatten_quotes(spark, data_dir)))
+    parsed = materialize(documents.parse_quotes(documents.flatten_quotes(on_all_cores(warehouse.raw("quote_archive")))))
     columns = (*FEED_DAY, "location", "gold_type", *PRICES, "quoted_at", "problem")
     usable, quarantined = concurrently(
         spark,

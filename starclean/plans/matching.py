@@ -7,7 +7,7 @@ from starclean.domain import CITY_COSINE, PRODUCT_COSINE, TOKEN_SET_SCORE
 from starclean.operators.documents import product_names
 from starclean.operators.joins import lookup
 from starclean.operators.resolve import group_types
-from starclean.operators.staging import Staged
+from starclean.operators.staging import Staged, stage
 from starclean.plans.attributes import WHITE_SPACE_SQL, folded_sql
 from starclean.session import concurrently
 from starclean.similarity.approximate import approximate_pairs
@@ -163,9 +163,9 @@ APPLY_MATCH_RULES_SQL = f"SELECT * FROM ({verdicts_sql(CITIES_SQL, 0.80)}) WHERE
 
 def similarity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products grouped around leaders with similar names, the basis of enrichment and fuzzy merging."""
-    grouped = group_types(*read_tables(spark, data_dir, "type_dim", "match_rules")).select("id", "leader_id")
-    sizes = grouped.groupBy("leader_id").agg(F.count("*").alias("group_size"))
-    return lookup(grouped, sizes, "leader_id").select("id", "leader_id", "group_size")
+    grouped = stage(group_types(*read_tables(spark, data_dir, "type_dim", "match_rules")).select("id", "leader_id"))
+    sizes = grouped.narrowed(lambda rows: rows.groupBy("leader_id").agg(F.count("*").alias("group_size")))
+    return lookup(grouped.frame, sizes, "leader_id").select("id", "leader_id", "group_size")
 
 
 SIMILARITY_GROUPS_SQL = f"SELECT *, count(*) OVER (PARTITION BY leader_id) AS group_size FROM ({PRODUCT_LEADERS_SQL})"

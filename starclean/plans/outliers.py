@@ -41,7 +41,7 @@ def flag_outliers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flag_outliers_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge prices by their own product's fences, since one pair of fences for all purities is too coarse."""
+    """Test prices against their own product's fences, since one pair of fences for all purities is too coarse."""
     marked = mark_group_outliers(read_table(spark, data_dir, "price_fact"), ["type_id"])
     return marked.selectExpr("id", "type_id", *_VERDICTS)
 

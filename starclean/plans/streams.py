@@ -49,7 +49,7 @@ def stream_apply_saved_mappings(spark: SparkSession, data_dir: str, output_dir:
     warehouse = Warehouse(spark, data_dir, output_dir)
     appends.start_repointing(warehouse, backfill(warehouse, "price_fact"), CATCH_UP).awaitTermination()
     layout = {"id": "bigint", "type_id": "bigint", "location_id": "bigint", "moved": "boolean", "known": "boolean"}
-    return warehouse.table(appends.REPOINTED_FACTS).read_or_empty(layout)
+    return spark.read.schema(ddl(layout)).parquet(warehouse.path(appends.REPOINTED_FACTS))
 
 
 STREAM_APPLY_SAVED_MAPPINGS_SQL = f"""

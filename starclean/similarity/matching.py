@@ -142,7 +142,7 @@ def with_leader(
         .join(matcher.loners(), "first_id", "left")
         .selectExpr("name AS _name", "coalesce(leader_id, if(alone, NULL, first_id)) AS _leader_id")
     )
-    led = lookup(rows.withColumn("_name", name), leaders, "_name", spread_by=[order])
+    led = lookup(rows.withColumn("_name", name), matcher.names.bounding(leaders), "_name", spread_by=[order])
     return led.selectExpr(*rows.columns, f"coalesce(_leader_id, {order}) AS leader_id")
 
 

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from starclean.operators.conform import column_drift, conform
@@ -72,11 +72,12 @@ class Database:
             if low is not None:
                 ranges = {"lowerBound": int(low), "upperBound": int(high), "numPartitions": self.readers}
                 rows = reader.options(partitionColumn=key, **ranges).load()
+        rows = _from_jdbc_times(rows)
         return conform(rows, layout) if layout else rows
 
     def write(self, rows: DataFrame, table: str, mode: str = "overwrite") -> None:
         """Write a table with ``overwrite`` or ``append``. For a table that is in use, see ``publish``."""
-        writer = rows.write.format("jdbc").options(batchsize=_ROWS_PER_CALL, numPartitions=self.writers)
+        writer = _to_jdbc_times(rows).write.format("jdbc").options(batchsize=_ROWS_PER_CALL, numPartitions=self.writers)
         writer.options(**self._settings(), dbtable=self._qualified(table)).mode(mode).save()
 
     def publish(self, rows: DataFrame, table: str) -> int:
@@ -127,6 +128,33 @@ class Database:
             connection.close()
 
 
+def _shifted_columns(rows: DataFrame) -> tuple[str, list[str]]:
+    """The JVM's time zone, and the columns that JDBC shifts by it.
+
+    Spark hands JDBC a zone-less time as an instant in UTC, and JDBC stores that instant's clock time
+    in the JVM's zone. Outside UTC this has to be undone, at the price of filters on those columns
+    no longer reaching the database.
+    """
+    zone = rows.sparkSession._jvm.java.time.ZoneId.systemDefault().normalized().getId()
+    return zone, [name for name, kind in rows.dtypes if kind == "timestamp_ntz" and zone != "Z"]
+
+
+def _to_jdbc_times(rows: DataFrame) -> DataFrame:
+    zone, columns = _shifted_columns(rows)
+
+    def shifted(name: str) -> Column:
+        instant = F.convert_timezone(F.lit(zone), F.lit("UTC"), name)
+        skipped = F.convert_timezone(F.lit("UTC"), F.lit(zone), instant) != F.col(name)
+        return F.when(skipped, F.raise_error(f"{name} has a time that {zone} skips; run Java in UTC")).otherwise(instant)
+
+    return rows.withColumns({name: shifted(name) for name in columns})
+
+
+def _from_jdbc_times(rows: DataFrame) -> DataFrame:
+    zone, columns = _shifted_columns(rows)
+    return rows.withColumns({name: F.convert_timezone(F.lit("UTC"), F.lit(zone), name) for name in columns})
+
+
 def _quoted(connection, identifier: str) -> str:
     mark = connection.getMetaData().getIdentifierQuoteString().strip()
     return f"{mark}{identifier}{mark}"

@@ -14,6 +14,9 @@ from starclean.sources.tables import StoredTable
 
 MARK_TABLE = "etl_checkpoint"
 
+# All jobs share the table, so a job that finds it changed under its hands tries again.
+_ATTEMPTS = 5
+
 
 def stored_mark(marks: DataFrame, job: str) -> datetime | None:
     """The job's mark, or None if it has no row or a null one. Job names are case-sensitive."""
@@ -46,8 +49,17 @@ class MarkTable:
 
     def advance(self, jobs: Sequence[str], newest: datetime | None) -> None:
         """Move the jobs' marks up to ``newest``. A mark never moves back, and other jobs' rows stay."""
-        one_each = self.read().union(self._rows(jobs)).groupBy("job_name").agg(F.max("last_run").alias("last_run"))
         old = F.coalesce("last_run", time_literal(INITIAL_MARK))
         new = old if newest is None else F.greatest(old, time_literal(newest))
         last_run = F.when(F.col("job_name").isin(*jobs), new).otherwise(F.col("last_run"))
-        self._table.replace(one_each.withColumn("last_run", last_run))
+        for attempts_left in reversed(range(_ATTEMPTS)):
+            seen = self._table.version()
+            rows = self.read().union(self._rows(jobs)).groupBy("job_name").agg(F.max("last_run").alias("last_run"))
+            try:
+                with self._table.draft(rows.withColumn("last_run", last_run)):
+                    if self._table.version() != seen:
+                        raise FileExistsError("another job saved its mark meanwhile")
+                return
+            except FileExistsError:
+                if not attempts_left:
+                    raise

@@ -10,8 +10,7 @@ from starclean.domain import STREAM_JOB
 from starclean.operators.facts import after_mark
 from starclean.operators.joins import lookup
 from starclean.operators.quartiles import Quartiles, exact_quartiles
-from starclean.operators.remap import remap_and_mark, saved_mappings
-from starclean.operators.staging import stage
+from starclean.operators.remap import remap, remap_and_mark, saved_mappings
 from starclean.schemas import FOREIGN_KEYS, PRICES
 from starclean.sources.marks import MARK_TABLE, mark_of
 from starclean.sources.warehouse import Warehouse
@@ -60,27 +59,17 @@ def start_alerts(warehouse: Warehouse, facts: DataFrame, trigger: Trigger = EVER
 
 
 def start_repointing(warehouse: Warehouse, facts: DataFrame, trigger: Trigger = EVERY_MINUTE) -> StreamingQuery:
-    """Append the facts, redirected by the saved mappings, to the table ``price_fact_repointed``.
+    """Write the facts, redirected by the saved mappings, to the Parquet folder ``price_fact_repointed``.
 
     ``moved`` says whether an id changed, and ``known`` whether the dimensions have both resulting
-    ids. The joins run per batch, where hot keys can be counted and salted. A batch's number is
-    committed with its rows, so one that Spark replays after a failure is skipped.
+    ids. These are stream-static joins with the tables as they are at the start. A stream cannot be
+    counted in advance, so if a table is too large to broadcast, the raw facts show which keys are hot.
     """
-    table = warehouse.table(REPOINTED_FACTS)
-    mappings = saved_mappings(warehouse.raw("id_mapping"))
-    members = {
-        key: stage(warehouse.raw(FOREIGN_KEYS["price_fact"][key]).selectExpr(f"id AS {key}", f"true AS has_{key}"))
-        for key in mappings
-    }
-    known = " AND ".join(f"has_{key} IS NOT NULL" for key in members)
-
-    def append(batch: DataFrame, batch_id: int) -> None:
-        if table.note("batch") == batch_id or batch.isEmpty():
-            return
-        rows = repointed = remap_and_mark(batch, mappings)
-        for key, ids in members.items():
-            rows = lookup(rows, ids, key, census=repointed)
-        with table.draft(rows.selectExpr(*repointed.columns, f"{known} AS known"), replacing=()) as draft:
-            draft.notes["batch"] = batch_id
-
-    return trigger.start(facts.writeStream.foreachBatch(append), warehouse, REPOINTED_FACTS)
+    history, mappings = warehouse.raw("price_fact"), saved_mappings(warehouse.raw("id_mapping"))
+    rows = repointed = remap_and_mark(facts, mappings, census=history)
+    for key, mapping in mappings.items():
+        members = warehouse.raw(FOREIGN_KEYS["price_fact"][key]).selectExpr(f"id AS {key}", f"true AS has_{key}")
+        rows = lookup(rows, members, key, census=remap(history, {key: mapping}))
+    known = " AND ".join(f"has_{key} IS NOT NULL" for key in mappings)
+    checked = rows.selectExpr(*repointed.columns, f"{known} AS known")
+    return _start_file_sink(warehouse, checked, REPOINTED_FACTS, trigger)

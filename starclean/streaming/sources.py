@@ -2,6 +2,7 @@
 
 import json
 import math
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Any
@@ -11,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from starclean.schemas import TABLES, ddl
-from starclean.session import scratch_folder
 from starclean.sources.files import Folder
 from starclean.sources.raw import table_path
 from starclean.sources.warehouse import Warehouse
@@ -45,17 +45,22 @@ def arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int
 def backfill(warehouse: Warehouse, table: str, batches: int = 3) -> DataFrame:
     """A whole raw table as a stream of about ``batches`` micro-batches, to load history through a streaming job.
 
-    A table of enough files is streamed where it lies. Otherwise it is first dealt out into more
+    A table of enough files is streamed where it lies. Otherwise it is dealt out once into more
     files by a hash of its rows, so the batches are in no order of time or key.
     """
     spark, rows = warehouse.spark, warehouse.raw(table)
-    folder, files = table_path(warehouse.source, table), len(rows.inputFiles())
-    if files < batches:
-        folder = scratch_folder(spark, "backfill")
+
+    def deal_out() -> str:
+        copy = warehouse.path(f"backfill/{table}-{uuid.uuid4().hex}")
         dealt = rows.withColumn("delivery", F.pmod(F.xxhash64(*rows.columns), F.lit(batches)))
-        dealt.write.partitionBy("delivery").parquet(folder)
-        files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
-    return arrivals(spark, folder, table, max(math.ceil(files / batches), 1))
+        dealt.write.partitionBy("delivery").parquet(copy)
+        return copy
+
+    folder, files = table_path(warehouse.source, table), rows.inputFiles()
+    if len(files) < batches:
+        folder = decided_once(warehouse, f"{table}_backfill", deal_out)
+        files = spark.read.schema(rows.schema).parquet(folder).inputFiles()
+    return arrivals(spark, folder, table, max(math.ceil(len(files) / batches), 1))
 
 
 def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame], None]) -> DataStreamWriter:

@@ -74,7 +74,7 @@ def folded(name):
     return "".join(letter for letter in decomposed if unicodedata.category(letter) != "Mn")
 
 
-def judge(rows, rules, threshold):
+def match_reasons(rows, rules, threshold):
     """A function that gives the reason why two names match or are blocked, or None."""
     vector = vectorizer(rows)
     covered = {(frozenset((a, b)), kind) for a, b, kind in rules}
@@ -102,5 +102,5 @@ def leaders(ids, matches):
 
 
 def name_leaders(name_of, rules, threshold):
-    reason = judge(list(name_of.values()), rules, threshold)
+    reason = match_reasons(list(name_of.values()), rules, threshold)
     return leaders(name_of, lambda a, b: reason(name_of[a], name_of[b]) not in (None, "block"))

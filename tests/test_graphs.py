@@ -15,7 +15,8 @@ def random_edges(seed: int, nodes: int, edges: int) -> list[tuple[int, int]]:
 GRAPHS = {
     "empty": [],
     "leader found late": [(1, 2), (2, 3), (3, 5), (4, 5)],
-    "chain": [(node, node + 1) for node in range(15)],
+    "chain": [(node, node + 1) for node in range(9_000)],
+    "braid": [(node, node + step) for node in range(3_000) for step in (1, 4, 9)],
     "hub comes last": [(node, 100) for node in range(40)],
     "sparse": random_edges(1, 300, 250),
     "dense": random_edges(2, 80, 600),
@@ -34,9 +35,12 @@ def test_follow_leaders(frame, edges):
 def test_connected_components(frame, edges):
     component = {node: {node} for edge in edges for node in edge}
     for a, b in edges:
-        merged = component[a] | component[b]
-        component.update(dict.fromkeys(merged, merged))
-    expected = sorted((node, min(members)) for node, members in component.items() if node != min(members))
+        smaller, larger = sorted((component[a], component[b]), key=len)
+        if smaller is not larger:
+            larger |= smaller
+            component.update(dict.fromkeys(smaller, larger))
+    components = {id(members): members for members in component.values()}.values()
+    expected = sorted((node, root) for root, *others in map(sorted, components) for node in others)
     assert rows_of(connected_components(frame(edges, a="bigint", b="bigint")).frame) == expected
 
 

@@ -127,7 +127,7 @@ RULES = [
 
 
 def test_rules_override_scores(staged, rule_table):
-    reason = brute_force.judge(RULED_NAMES, RULES, 0.8)
+    reason = brute_force.match_reasons(RULED_NAMES, RULES, 0.8)
     pairs = ((a, b, reason(a, b)) for a, b in combinations(sorted(set(RULED_NAMES)), 2))
     verdicts = NameMatcher.build(staged(RULED_NAMES), rule_table(RULES), 0.8).verdicts()
     assert_same_rows(rows_of(named_pairs(verdicts)), [(a, b, why, why != "block") for a, b, why in pairs if why])

@@ -127,6 +127,21 @@ def test_database_keeps_every_value_in_both_modes(spark, frame, capsys):
     assert "numPartitions=8" in plan and "GreaterThan(source_id" in plan
 
 
+def test_database_times_do_not_depend_on_the_zone_of_the_jvm(spark, frame):
+    zones, repeated_hour = spark._jvm.java.util.TimeZone, datetime(2022, 11, 6, 1, 30)
+    original = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("America/New_York"))
+    try:
+        database = Database.embedded(spark)
+        database.write(frame([(repeated_hour,)], moment="timestamp_ntz"), "times")
+        assert rows_of(database.read(spark, "times")) == [(repeated_hour,)]
+        assert rows_of(database.read(spark, '(SELECT HOUR("moment") AS h FROM times) hours')) == [(1,)]
+        with pytest.raises(SPARK_ERRORS, match="skips"):
+            database.write(frame([(datetime(2022, 3, 13, 2, 30),)], moment="timestamp_ntz"), "times")
+    finally:
+        zones.setDefault(original)
+
+
 def test_database_publishing_is_all_or_nothing(spark):
     database = Database(Database.embedded(spark).url, schema="gold", table_names={"numbers": "numbers_clean"})
     assert database.publish(spark.range(30), "numbers") == 30

@@ -15,6 +15,7 @@ from starclean.sources.warehouse import Warehouse
 from starclean.streaming import appends, upserts
 from starclean.streaming.facts import RECENT_FACTS, FactCleaner, start_fact_stream, start_from_mark, start_table_poll
 from starclean.streaming.sources import CATCH_UP, Trigger
+from starclean.tuning import BROADCAST_BYTES, HOT_KEY_ROWS
 from tests.compare import rows_of
 from tests.warehouses import day, fact, response
 
@@ -114,13 +115,16 @@ def test_landing_on_a_timer_and_after_a_restart(spark, raw, catch_up):
     assert rows_of(spark.read.parquet(landed)) == [fact(1, None), fact(2)]
 
 
-def test_a_replayed_batch_is_not_appended_twice(raw, catch_up, crash_after_publishing):
+@pytest.mark.parametrize("broadcast_bytes", [0, 1_000_000])
+def test_each_fact_is_repointed_once_across_restarts(spark, raw, catch_up, configure, broadcast_bytes):
+    configure(BROADCAST_BYTES, broadcast_bytes)
+    configure(HOT_KEY_ROWS, 2)
     raw.put(id_mapping=[("location", 2, 1)], location_dim=[(1, "Huế", None)], type_dim=[(1, "Ring", None, None, None)])
-    raw.land("price_fact", [fact(1, place=2)])
-    crash_after_publishing(appends.REPOINTED_FACTS, lambda: catch_up(appends.start_repointing))
-    raw.land("price_fact", [fact(2, type=2)])
-    catch_up(appends.start_repointing)
-    stored = raw.warehouse.table(appends.REPOINTED_FACTS).read()
+    raw.put(price_fact=[fact(id, place=2) for id in range(9)])
+    for arrived in (fact(1, place=2), fact(2, type=2)):
+        raw.land("price_fact", [arrived])
+        catch_up(appends.start_repointing)
+    stored = spark.read.parquet(raw.warehouse.path(appends.REPOINTED_FACTS))
     assert rows_of(stored, "id", "moved", "known") == [(1, True, True), (2, False, False)]
 
 
