@@ -15,7 +15,13 @@ from starclean.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 PREVIEW_ROWS = 3
-_REPORT = {"table_name": "string", "layer": "string", "readable": "boolean", "row_count": "bigint", "first_ids": "string"}
+_REPORT = {
+    "table_name": "string",
+    "layer": "string",
+    "readable": "boolean",
+    "row_count": "bigint",
+    "first_ids": "string",
+}
 
 
 def preview(table: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:

@@ -55,7 +55,7 @@ class CategoryModel:
         commonest = by_label.selectExpr("min_by(label, struct(-rows, label))").first()[0]
 
         by_name = counts.groupBy("name").agg(F.sum("count").alias("rows"))
-        shares = lookup(counts, by_name, "name", spread_by=["label"]).selectExpr("name", "label", "count / rows AS share")
+        shares = lookup(counts, by_name, "name", spread_by=["label"]).withColumn("share", F.expr("count / rows"))
         support = _features(shares).groupBy("feature", "label").agg(F.expr("round(sum(share), 6) AS names"))
         votes = support.groupBy("feature").agg(
             F.expr("min_by(label, struct(-names, label)) AS vote"),

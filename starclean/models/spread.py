@@ -60,5 +60,5 @@ class SpreadModel:
 
 def median_errors(predictions: DataFrame) -> tuple[float | None, float | None]:
     """The median relative error of the model and of the baseline, over the rows with a real sell price."""
-    errors = (f"percentile_approx(abs({name}_sell - sell_price) / sell_price, 0.5)" for name in ("predicted", "baseline"))
+    errors = (f"percentile_approx(abs({name}_sell / sell_price - 1), 0.5)" for name in ("predicted", "baseline"))
     return tuple(predictions.where("sell_price > 0").selectExpr(*errors).first())

@@ -26,7 +26,9 @@ def without_days(days: DataFrame, covered: DataFrame) -> DataFrame:
     return days.join(covered.select(*FEED_DAY).distinct(), list(FEED_DAY), "left_anti")
 
 
-def advance_cursors(cursors: DataFrame, missing: DataFrame, start: date = CRAWL_START, end: date = CRAWL_END) -> DataFrame:
+def advance_cursors(
+    cursors: DataFrame, missing: DataFrame, start: date = CRAWL_START, end: date = CRAWL_END
+) -> DataFrame:
     """Move each cursor to the day before the feed's first ``missing`` pending day, or else to ``end``.
 
     A cursor that stops before a gap makes the next crawl fetch the failed day again.

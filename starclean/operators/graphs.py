@@ -71,12 +71,14 @@ def follow_chains(links: DataFrame, within: Sequence[str] = ()) -> Staged:
     walks = stage(links.selectExpr(*within, "old_id", "new_id AS final_id", "1L AS hops", "false AS ended"))
     unfinished, before = walks.rows, None
     while unfinished not in (0, before):
-        onward = walks.select(*within, "old_id AS final_id", "final_id AS next_id", "hops AS more", "ended AS next_ended")
+        onward = walks.select(
+            *within, "old_id AS final_id", "final_id AS next_id", "hops AS next_hops", "ended AS next_ended"
+        )
         doubled = lookup(walks.frame, onward, [*within, "final_id"], spread_by=["old_id"]).selectExpr(
             *within,
             "old_id",
             "coalesce(next_id, final_id) AS final_id",
-            "hops + coalesce(more, 0) AS hops",
+            "hops + coalesce(next_hops, 0) AS hops",
             "coalesce(next_ended, true) AS ended",
         )
         walks = stage(doubled, unfinished=F.expr("count_if(NOT ended)"))

@@ -9,10 +9,6 @@ from starclean.operators.staging import Staged, stage
 from starclean.session import task_slots
 from starclean.tuning import BROADCAST_BYTES, HOT_KEY_ROWS, TILE_ROWS
 
-# Salting is planned for this many of the most frequent keys, which bounds the plan's broadcast.
-# Keys beyond them are joined unsalted, where adaptive execution splits what is still too large.
-_SALTED_KEYS = 10_000
-
 
 def lookup(
     rows: DataFrame,
@@ -57,16 +53,16 @@ def _broadcast_limit(spark: SparkSession) -> int:
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Hashes of the keys with more rows than one task should get, and into how many parts to cut each."""
-    per_task, most = HOT_KEY_ROWS.of(rows.sparkSession), 4 * task_slots(rows.sparkSession)
-    return (
-        rows.groupBy(F.xxhash64(*keys).alias("_key_hash"))
-        .count()
-        .where(f"count > {per_task}")
-        .orderBy(F.desc("count"))
-        .limit(_SALTED_KEYS)
-        .selectExpr("_key_hash", f"least(ceil(count / {per_task}), {most}) AS _salts")
-    )
+    """Hashes of the keys that have over a quarter of one task's share of the rows, with their salts.
+
+    There can be at most four such keys for each task, so the result is safe to broadcast. Salts
+    reach tasks by hash, which evens out only if there are many; so a salt gets a quarter of that again.
+    """
+    counts = rows.groupBy(F.xxhash64(*keys).alias("_key_hash")).count()
+    quarter_share = f"sum(count) / {4 * task_slots(rows.sparkSession)}"
+    limit = counts.selectExpr(f"greatest({quarter_share}, {HOT_KEY_ROWS.of(rows.sparkSession)})").scalar()
+    loads = counts.select("_key_hash", (F.col("count") / limit).alias("load"))
+    return loads.where("load > 1").selectExpr("_key_hash", "ceil(4 * load) AS _salts")
 
 
 def signature_join(left: DataFrame, right: DataFrame, condition: Column, names: int) -> DataFrame:

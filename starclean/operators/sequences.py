@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from starclean.operators.staging import literal_rows, stage
 
-# A block holds the rows whose ids agree in all but these low bits, so at most 2**18 rows.
-_BLOCK_BITS = 18
+# A block holds the rows whose ids agree in all but these low bits, so at most 2**16 rows.
+_BLOCK_BITS = 16
 _MOST_BUCKETS = 10_000
 
 

@@ -38,7 +38,8 @@ def mark_superseded(
     """
     in_scope = scope.eqNullSafe(True)
     inside = rows.where(in_scope)
-    winners = newest(inside.select(*dict.fromkeys([*keys, *order, "id"])), keys, order).selectExpr("id", "true AS _current")
+    versions = inside.select(*dict.fromkeys([*keys, *order, "id"]))
+    winners = newest(versions, keys, order).selectExpr("id", "true AS _current")
     judged = inside.join(winners, "id", "left").selectExpr(*rows.columns, "_current IS NULL AS superseded")
     return judged.unionByName(rows.where(~in_scope).withColumn("superseded", F.lit(False)))
 

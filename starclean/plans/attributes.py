@@ -36,11 +36,13 @@ def token_key_sql(value: str) -> str:
 
 
 def title_sql(value: str) -> str:
-    return f"coalesce(array_to_string([upper(p[1]) || p[2:] FOR p IN regexp_extract_all({value}, '[a-z]+|[^a-z]+')], ''), '')"
+    pieces = f"regexp_extract_all({value}, '[a-z]+|[^a-z]+')"
+    return f"coalesce(array_to_string([upper(p[1]) || p[2:] FOR p IN {pieces}], ''), '')"
 
 
 def purity_sql(value: str) -> str:
-    number = f"TRY_CAST(regexp_extract(replace(replace(replace({value}, '%', ''), ' ', ''), ',', '.'), '[0-9.]+') AS DOUBLE)"
+    dotted = f"replace(replace(replace({value}, '%', ''), ' ', ''), ',', '.')"
+    number = f"TRY_CAST(regexp_extract({dotted}, '[0-9.]+') AS DOUBLE)"
     return f"CASE WHEN {number} > 0 AND {number} <= 100 THEN printf('%.2f', {number}) || '%' END"
 
 
@@ -125,7 +127,8 @@ def normalize_brand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STANDARD_BRAND_SQL = "upper(trim(replace(replace(brand, '.', ''), 'VÀNG ', ''), ' '))"
 NORMALIZE_BRAND_SQL = f"""
-    SELECT id, brand, {STANDARD_BRAND_SQL} AS brand_clean, brand IS DISTINCT FROM brand_clean AS changed FROM type_dim"""
+    SELECT id, brand, {STANDARD_BRAND_SQL} AS brand_clean, brand IS DISTINCT FROM brand_clean AS changed
+    FROM type_dim"""
 
 
 def normalize_unit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,7 +140,8 @@ def normalize_unit(spark: SparkSession, data_dir: str) -> DataFrame:
 STANDARD_UNIT_SQL = """
     if(unit IN ('VND/luong', 'VND/chi', 'VND/chỉ', 'VND/gram', 'VND/Gr', 'triệu/lượng'), 'VND/Lượng', unit)"""
 NORMALIZE_UNIT_SQL = f"""
-    SELECT id, buy_price, sell_price, {STANDARD_UNIT_SQL} AS unit, {STANDARD_UNIT_SQL} IS DISTINCT FROM unit AS relabelled
+    SELECT id, buy_price, sell_price, {STANDARD_UNIT_SQL} AS unit,
+        {STANDARD_UNIT_SQL} IS DISTINCT FROM unit AS relabelled
     FROM price_fact"""
 
 
@@ -160,7 +164,8 @@ def coerce_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 COERCE_IDS_SQL = r"""
-    SELECT id, recorded_by, TRY_CAST(trunc(TRY_CAST(trim(recorded_by, ' ') AS DECIMAL(38, 18))) AS BIGINT) AS operator_id
+    SELECT id, recorded_by,
+        TRY_CAST(trunc(TRY_CAST(trim(recorded_by, ' ') AS DECIMAL(38, 18))) AS BIGINT) AS operator_id
     FROM price_fact
     WHERE regexp_full_match(trim(recorded_by, ' '), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
         AND operator_id IS NOT NULL"""
@@ -195,5 +200,6 @@ def impute_unit_mode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 IMPUTE_UNIT_MODE_SQL = """
     WITH complete AS (FROM price_fact WHERE buy_price IS NOT NULL AND sell_price IS NOT NULL AND time_id IS NOT NULL),
-        commonest AS (SELECT unit FROM complete WHERE unit IS NOT NULL GROUP BY unit ORDER BY count(*) DESC, unit LIMIT 1)
+        commonest AS (
+            SELECT unit FROM complete WHERE unit IS NOT NULL GROUP BY unit ORDER BY count(*) DESC, unit LIMIT 1)
     SELECT id, coalesce(unit, (FROM commonest), 'VND/Lượng') AS unit, unit IS NULL AS imputed FROM complete"""

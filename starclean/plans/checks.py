@@ -28,9 +28,11 @@ def check_constraints(spark: SparkSession, data_dir: str, output_dir: str | None
     return quality.count_violations(Warehouse(spark, data_dir, output_dir).publish("constraint_violations", violations))
 
 
-_CHECK_SQL = "SELECT '{0}' AS table_name, '{1}' AS column_name, '{2}' AS kind, count(*) AS violations FROM {0} WHERE {3}"
+_CHECK_SQL = """
+    SELECT '{0}' AS table_name, '{1}' AS column_name, '{2}' AS kind, count(*) AS violations FROM {0} WHERE {3}"""
+_REPEATED_ID_SQL = "id IN (SELECT id FROM {0} GROUP BY id HAVING count(*) > 1)"
 CHECK_CONSTRAINTS_SQL = " UNION ALL ".join(
-    [_CHECK_SQL.format(t, "id", "primary_key", f"id IN (SELECT id FROM {t} GROUP BY id HAVING count(*) > 1)") for t in NOT_NULL]
+    [_CHECK_SQL.format(t, "id", "primary_key", _REPEATED_ID_SQL.format(t)) for t in NOT_NULL]
     + [_CHECK_SQL.format(t, column, "not_null", f"{column} IS NULL") for t in NOT_NULL for column in NOT_NULL[t]]
     + [
         _CHECK_SQL.format(t, column, "foreign_key", f"{column} NOT IN (SELECT id FROM {parent} WHERE id IS NOT NULL)")
@@ -92,7 +94,8 @@ def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def checks(dim_name: str, key: str) -> DataFrame:
         dimension = read_table(spark, data_dir, FOREIGN_KEYS["price_fact"][key])
-        return quality.reconcile_merge(dimension, facts, key, mappings[key]).selectExpr(f"'{dim_name}' AS dim_name", "*")
+        results = quality.reconcile_merge(dimension, facts, key, mappings[key])
+        return results.selectExpr(f"'{dim_name}' AS dim_name", "*")
 
     return union_all(concurrently(spark, *(partial(checks, *mapped) for mapped in remap.MAPPED_KEYS.items())))
 

@@ -58,7 +58,8 @@ def snapshot_read_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.latest_snapshots(read_table(spark, data_dir, "type_snapshots"))
 
 
-SNAPSHOT_READ_LATEST_SQL = "SELECT DISTINCT * FROM type_snapshots QUALIFY taken_at = max(taken_at) OVER (PARTITION BY tag)"
+SNAPSHOT_READ_LATEST_SQL = """
+    SELECT DISTINCT * FROM type_snapshots QUALIFY taken_at = max(taken_at) OVER (PARTITION BY tag)"""
 
 
 def diff_snapshots(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -108,7 +109,8 @@ TYPE_ATTRIBUTE_HISTORY_SQL = """
         SELECT *, row_number() OVER in_order AS position, lead(taken_at) OVER in_order AS following
         FROM (SELECT DISTINCT taken_at, tag FROM type_snapshots) WINDOW in_order AS (ORDER BY taken_at, tag)),
     islands AS (
-        SELECT *, position - row_number() OVER (PARTITION BY id, type_name, purity, category, brand ORDER BY position) AS run
+        SELECT *, position - row_number()
+            OVER (PARTITION BY id, type_name, purity, category, brand ORDER BY position) AS run
         FROM (SELECT DISTINCT * FROM type_snapshots) JOIN taken USING (taken_at, tag))
     SELECT id, (row_number() OVER (PARTITION BY id ORDER BY min(position)))::INTEGER AS version,
         type_name, purity, category, brand, min(taken_at) AS valid_from, last(following ORDER BY position) AS valid_to

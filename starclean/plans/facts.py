@@ -25,7 +25,8 @@ KEY_SQL = "source_id, type_id, location_id, time_id"
 BY_VERSION_SQL = f"OVER (PARTITION BY {KEY_SQL} ORDER BY recorded_at DESC NULLS LAST, id DESC)"
 NEWEST_SQL = f"QUALIFY row_number() {BY_VERSION_SQL} = 1"
 COMPLETE_SQL = "(buy_price IS NOT NULL AND sell_price IS NOT NULL AND recorded_at IS NOT NULL)"
-SAME_TYPE_SQL = "PARTITION BY " + ", ".join(f"lower(trim({c}, ' '))" for c in ("type_name", "purity", "category", "brand"))
+SAME_TYPE_SQL = """PARTITION BY
+    lower(trim(type_name, ' ')), lower(trim(purity, ' ')), lower(trim(category, ' ')), lower(trim(brand, ' '))"""
 DUPLICATE_TYPES_SQL = f"SELECT id, min(id) OVER ({SAME_TYPE_SQL}) AS canonical_id FROM type_dim"
 
 
@@ -73,7 +74,8 @@ def canonical_id_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return mapping_of(with_canonical_id(read_table(spark, data_dir, "type_dim")))
 
 
-CANONICAL_ID_MAP_SQL = f"SELECT id AS old_id, canonical_id AS new_id FROM ({DUPLICATE_TYPES_SQL}) WHERE id != canonical_id"
+CANONICAL_ID_MAP_SQL = f"""
+    SELECT id AS old_id, canonical_id AS new_id FROM ({DUPLICATE_TYPES_SQL}) WHERE id != canonical_id"""
 
 
 def clean_facts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -96,7 +98,8 @@ def fact_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _AUDITED_SQL = f"""
-    WITH judged AS (SELECT *, first(id) {BY_VERSION_SQL} AS winner_id FROM ({remapped_sql(type_id=DUPLICATE_TYPES_SQL)})),
+    WITH judged AS (
+            SELECT *, first(id) {BY_VERSION_SQL} AS winner_id FROM ({remapped_sql(type_id=DUPLICATE_TYPES_SQL)})),
         kept AS (FROM judged WHERE id = winner_id AND {COMPLETE_SQL})
     SELECT *, CASE WHEN id != winner_id THEN 'superseded' WHEN NOT {COMPLETE_SQL} THEN 'incomplete'
         WHEN {outlier_sql("kept")} THEN 'outlier' ELSE 'valid' END AS outcome

@@ -35,7 +35,8 @@ def pending_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _CURSOR_DAY_SQL = "strptime(nullif(last_crawled_date, ''), '%Y%m%d')"
 PENDING_DAYS_SQL = f"""
-    SELECT feed_id, strftime(unnest(generate_series(coalesce({_CURSOR_DAY_SQL} + INTERVAL 1 DAY, TIMESTAMP '2022-10-01'),
+    SELECT feed_id, strftime(unnest(generate_series(
+        coalesce({_CURSOR_DAY_SQL} + INTERVAL 1 DAY, TIMESTAMP '2022-10-01'),
         TIMESTAMP '2023-01-08', INTERVAL 1 DAY)), '%Y%m%d') AS date
     FROM crawl_cursor"""
 
@@ -57,7 +58,8 @@ CRAWL_CURSOR_ADVANCE_SQL = f"""
     days AS (
         SELECT *, bool_and(present IS NOT NULL) OVER (PARTITION BY feed_id ORDER BY date) AS unbroken
         FROM ({PENDING_DAYS_SQL}) LEFT JOIN covered USING (feed_id, date))
-    SELECT feed_id, last_crawled_date AS old_cursor, coalesce(max(date) FILTER (unbroken), last_crawled_date) AS new_cursor,
+    SELECT feed_id, last_crawled_date AS old_cursor,
+        coalesce(max(date) FILTER (unbroken), last_crawled_date) AS new_cursor,
         count(date) - count(present) AS missing_days
     FROM crawl_cursor LEFT JOIN days USING (feed_id) GROUP BY feed_id, last_crawled_date"""
 
@@ -162,5 +164,5 @@ CLOSING_QUOTES_SQL = f"""
         (SELECT min(id) FROM time_dim WHERE strftime(date_time, '%Y%m%d') = date) AS known_time_id
     FROM (SELECT *, lower(trim(location, ' ')) AS place, lower(trim(gold_type, ' ')) AS product
           FROM ({PARSE_QUOTES_SQL}) WHERE problem IS NULL)
-    QUALIFY row_number()
-        OVER (PARTITION BY feed_id, date, place, product ORDER BY quoted_at DESC, sell_price DESC, buy_price DESC) = 1"""
+    QUALIFY row_number() OVER (
+        PARTITION BY feed_id, date, place, product ORDER BY quoted_at DESC, sell_price DESC, buy_price DESC) = 1"""

@@ -37,7 +37,8 @@ def weights_sql(rows: str, names: str | None = None) -> str:
         SELECT name, gram, tf, df, raw / sqrt(sum(raw * raw) OVER (PARTITION BY name)) AS weight
         FROM (SELECT *, tf * (ln((1 + (SELECT count(*) FROM {rows})) / (1 + df)) + 1) AS raw
               FROM ({grams(names or rows)})
-              JOIN (SELECT gram, count(*) AS df FROM {rows} JOIN ({grams(rows)}) USING (name) GROUP BY gram) USING (gram))"""
+              JOIN (SELECT gram, count(*) AS df FROM {rows} JOIN ({grams(rows)}) USING (name) GROUP BY gram)
+              USING (gram))"""
 
 
 def cosines_sql(rows: str, threshold: float) -> str:
@@ -56,8 +57,8 @@ def token_scores_sql(rows: str) -> str:
     """
     return rf"""
         WITH RECURSIVE sets AS (
-            SELECT DISTINCT name, list_sort(list_distinct(
-                regexp_extract_all(regexp_replace(name, '[\x{{80}}-\x{{ff}}]', '', 'g'), '[\p{{L}}\p{{N}}_]+'))) AS tokens
+            SELECT DISTINCT name, list_sort(list_distinct(regexp_extract_all(
+                regexp_replace(name, '[\x{{80}}-\x{{ff}}]', '', 'g'), '[\p{{L}}\p{{N}}_]+'))) AS tokens
             FROM {rows}),
         texts AS (
             SELECT a.name AS name_a, b.name AS name_b, [t FOR t IN a.tokens IF t IN b.tokens] AS shared,
@@ -180,7 +181,8 @@ LOCATION_MATCH_COMPONENTS_SQL = f"""
     WITH RECURSIVE pairs AS MATERIALIZED ({APPLY_MATCH_RULES_SQL} AND matched),
     links AS (SELECT name_a, name_b FROM pairs UNION SELECT name_b, name_a FROM pairs),
     reached AS (
-        SELECT name, name AS other FROM {CITIES_SQL} UNION SELECT name, name_b FROM reached JOIN links ON name_a = other),
+        SELECT name, name AS other FROM {CITIES_SQL}
+        UNION SELECT name, name_b FROM reached JOIN links ON name_a = other),
     components AS (SELECT name, min(other) AS component FROM reached GROUP BY name)
     SELECT name, component, name_count, row_count FROM components JOIN (
         SELECT component, count(DISTINCT name) AS name_count, count(*) AS row_count

@@ -10,7 +10,8 @@ from starclean.sources.raw import read_table
 
 _NAMES = {"source_id": "source_name", "type_id": "type_name", "location_id": "city"}
 _TIMED_QUOTES_SQL = f"""(
-    SELECT f.*, date_time AS quoted_at FROM ({CLEAN_FACTS_SQL}) f JOIN time_dim t ON t.id = time_id WHERE is_deleted = 0)"""
+    SELECT f.*, date_time AS quoted_at
+    FROM ({CLEAN_FACTS_SQL}) f JOIN time_dim t ON t.id = time_id WHERE is_deleted = 0)"""
 
 
 def _timed_quotes(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -22,7 +23,8 @@ def _timed_quotes(spark: SparkSession, data_dir: str, *columns: str) -> DataFram
 def current_price_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest valid quote of each source for each product and place, with their names."""
     names = {
-        key: read_table(spark, data_dir, FOREIGN_KEYS["price_fact"][key]).select("id", name) for key, name in _NAMES.items()
+        key: read_table(spark, data_dir, FOREIGN_KEYS["price_fact"][key]).select("id", name)
+        for key, name in _NAMES.items()
     }
     board = price_board(_timed_quotes(spark, data_dir, "unit"), names)
     return board.select(*LISTING, *_NAMES.values(), "fact_id", "quoted_at", *PRICES, "unit")

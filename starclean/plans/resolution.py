@@ -44,7 +44,9 @@ def enrich_types(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return enriched.frame.drop("leader_id")
 
 
-ENRICH_TYPES_SQL = filled_types_sql(f"(SELECT *, leader_id AS grp FROM type_dim JOIN ({PRODUCT_LEADERS_SQL}) USING (id))")
+ENRICH_TYPES_SQL = filled_types_sql(
+    f"(SELECT *, leader_id AS grp FROM type_dim JOIN ({PRODUCT_LEADERS_SQL}) USING (id))"
+)
 
 
 def canonicalize_category(spark: SparkSession, data_dir: str) -> DataFrame:

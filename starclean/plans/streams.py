@@ -27,11 +27,11 @@ def stream_clean_all_job(spark: SparkSession, data_dir: str, output_dir: str | N
     return _clean_all_facts(FactCleaner(Warehouse(spark, data_dir, output_dir), clean_all=True, merge_types=True))
 
 
-def streamed_facts_sql(mappings: dict[str, str]) -> str:
+def streamed_facts_sql(mappings: dict[str, str], facts: str = "price_fact") -> str:
     """What the fact stream keeps, apart from ``is_deleted``, which rests on approximate quartiles."""
     return f"""
         SELECT * EXCLUDE (is_deleted) REPLACE (0 AS is_delete)
-        FROM ({remapped_sql(**mappings)}) WHERE {COMPLETE_SQL} {NEWEST_SQL}"""
+        FROM ({remapped_sql(facts, **mappings)}) WHERE {COMPLETE_SQL} {NEWEST_SQL}"""
 
 
 def stream_poll_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -66,12 +66,14 @@ def stream_outlier_alerts(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 _ALERTS_SQL = """
-    SELECT id, '{0}' AS price_column, {0} AS price, if({0} < low, 'low', 'high') AS side, if({0} < low, low, high) AS fence
+    SELECT id, '{0}' AS price_column, {0} AS price,
+        if({0} < low, 'low', 'high') AS side, if({0} < low, low, high) AS fence
     FROM (SELECT *, {1} AS low, {2} AS high FROM arrived) WHERE {0} NOT BETWEEN low AND high"""
 STREAM_OUTLIER_ALERTS_SQL = f"""
     WITH history AS (FROM price_fact WHERE recorded_at <= {mark_sql("stream")}),
         arrived AS (FROM price_fact WHERE recorded_at > {mark_sql("stream")})
-    {" UNION ALL ".join(_ALERTS_SQL.format(price, *fences_sql(price, "history")) for price in ("buy_price", "sell_price"))}"""
+    {_ALERTS_SQL.format("buy_price", *fences_sql("buy_price", "history"))}
+    UNION ALL {_ALERTS_SQL.format("sell_price", *fences_sql("sell_price", "history"))}"""
 
 
 def stream_upsert_types(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -145,7 +145,8 @@ def _to_jdbc_times(rows: DataFrame) -> DataFrame:
     def shifted(name: str) -> Column:
         instant = F.convert_timezone(F.lit(zone), F.lit("UTC"), name)
         skipped = F.convert_timezone(F.lit("UTC"), F.lit(zone), instant) != F.col(name)
-        return F.when(skipped, F.raise_error(f"{name} has a time that {zone} skips; run Java in UTC")).otherwise(instant)
+        refusal = F.raise_error(f"{name} has a time that {zone} skips; run Java in UTC")
+        return F.when(skipped, refusal).otherwise(instant)
 
     return rows.withColumns({name: shifted(name) for name in columns})
 

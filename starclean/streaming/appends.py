@@ -34,7 +34,7 @@ def start_landing(warehouse: Warehouse, facts: DataFrame, trigger: Trigger = EVE
 
 def price_alerts(facts: DataFrame, quartiles: Mapping[str, Quartiles]) -> DataFrame:
     """One row for each price that lies strictly outside its column's fences, with the fence it crossed."""
-    prices = ", ".join("'{0}', {0}, {1}, {2}".format(column, *found.fences_sql()) for column, found in quartiles.items())
+    prices = ", ".join("'{0}', {0}, {1}, {2}".format(name, *found.fences_sql()) for name, found in quartiles.items())
     stacked = facts.selectExpr("id", f"stack({len(quartiles)}, {prices}) AS (price_column, price, low, high)")
     return stacked.where("price < low OR price > high").selectExpr(
         "id", "price_column", "price", "if(price < low, 'low', 'high') AS side", "if(price < low, low, high) AS fence"

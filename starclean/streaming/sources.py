@@ -26,8 +26,10 @@ class Trigger:
 
     def start(self, writer: DataStreamWriter, warehouse: Warehouse, name: str) -> StreamingQuery:
         """Start a stream whose progress is kept under this name, so that it resumes where it stopped."""
-        timing = {"availableNow": True} if self.until_caught_up else {"processingTime": f"{self.interval_seconds} seconds"}
-        return writer.option("checkpointLocation", warehouse.path(f"progress/{name}")).trigger(**timing).start()
+        writer = writer.option("checkpointLocation", warehouse.path(f"progress/{name}"))
+        if self.until_caught_up:
+            return writer.trigger(availableNow=True).start()
+        return writer.trigger(processingTime=f"{self.interval_seconds} seconds").start()
 
 
 EVERY_MINUTE = Trigger()

@@ -36,10 +36,10 @@ def start_type_upserts(warehouse: Warehouse, deliveries: DataFrame, trigger: Tri
     """Keep each product's newest delivered row in ``type_dim_current``. A late, older row changes nothing."""
     table = warehouse.table(CURRENT_TYPES, f"id div {_IDS_PER_PARTITION}")
 
-    def keep_newest(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        return newest(stored.unionByName(batch), ["id"], SNAPSHOT)
+    def keep_newest(batch: DataFrame) -> None:
+        table.merge(batch, lambda stored, new: newest(stored.unionByName(new), ["id"], SNAPSHOT))
 
-    return trigger.start(for_each_batch(deliveries, partial(table.merge, combine=keep_newest)), warehouse, CURRENT_TYPES)
+    return trigger.start(for_each_batch(deliveries, keep_newest), warehouse, CURRENT_TYPES)
 
 
 def start_quote_ingest(warehouse: Warehouse, responses: DataFrame, trigger: Trigger = EVERY_MINUTE) -> StreamingQuery:

@@ -19,8 +19,8 @@ class Limit:
 # The largest measured size of a table that is broadcast.
 BROADCAST_BYTES = Limit("spark.starclean.broadcastBytes", 64 * 1024 * 1024)
 
-# A join key with more rows than this is salted.
-HOT_KEY_ROWS = Limit("spark.starclean.hotKeyRows", 50_000)
+# A join key with at most this many rows is never salted, whatever its share of the table.
+HOT_KEY_ROWS = Limit("spark.starclean.hotKeyRows", 5_000)
 
 # The names on one side of a tile of a similarity join.
 TILE_ROWS = Limit("spark.starclean.tileRows", 2_000)

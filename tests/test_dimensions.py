@@ -84,13 +84,15 @@ def test_patch(types, frame):
 
 def test_new_days_are_numbered_in_order(frame):
     days = frame([(date(2023, 1, 2),), (date(2022, 12, 30),), (date(2022, 12, 31),)], day="date")
-    times = frame([(8, datetime(2022, 12, 31, 9)), (3, datetime(2022, 12, 31, 17))], id="bigint", date_time="timestamp_ntz")
+    hours = [(8, datetime(2022, 12, 31, 9)), (3, datetime(2022, 12, 31, 17))]
+    times = frame(hours, id="bigint", date_time="timestamp_ntz")
     assert [row[1] for row in rows_of(dimensions.assign_days(days, times), "key", "id")] == [9, 3, 10]
     assert [row[1] for row in rows_of(dimensions.assign_days(days, times.limit(0)), "key", "id")] == [1, 2, 3]
 
 
 def test_a_missing_snapshot_ends_a_version(frame):
-    held = [(1, None, "a", 0), (1, None, "a", 0), (1, None, "b", 0), (2, "x", "a", 1), (1, None, "a", 2), (1, "y", "a", 3)]
+    held = [(1, None, "a", 0), (1, None, "a", 0), (1, None, "b", 0)]
+    held += [(2, "x", "a", 1), (1, None, "a", 2), (1, "y", "a", 3)]
     rows = [(id, purity, tag, day(at)) for id, purity, tag, at in held]
     snapshots = frame(rows, id="bigint", purity="string", tag="string", taken_at="timestamp_ntz")
     assert rows_of(history.attribute_history(snapshots, ["purity"])) == [
@@ -121,5 +123,8 @@ def test_every_kind_of_violation_is_named(frame):
 
 
 def test_merge_checks_pass_on_their_bounds():
-    assert [passed for *_, passed in quality.merge_checks(rows=100, redirects=50, remaining=45)] == [True, True, True, False]
-    assert [passed for *_, passed in quality.merge_checks(rows=100, redirects=10, remaining=80)] == [True, False, False, True]
+    def failed(**counts):
+        return [name for name, _, _, passed in quality.merge_checks(**counts) if not passed]
+
+    assert failed(rows=100, redirects=50, remaining=45) == ["shrinkage"]
+    assert failed(rows=100, redirects=10, remaining=80) == ["min_share", "near_expected"]

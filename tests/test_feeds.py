@@ -24,18 +24,19 @@ def responses(frame):
 def test_only_well_formed_objects_are_usable(responses):
     usable = ["{}", ' \n{"locations": 5}\r\n', '{"a": 1, "a": 2}', '{"a": "\\u00e0\\n", "b": 1e999}']
     # These bodies are made up and broken on purpose.
-    broken = ['{"locations": [', '{"a": 1} x', "{} {}", "{'a': 1}", '{"a": NaN}', '{"a": 01}', '{"a": 1,}', '{"a": "\t"}']
-    broken += ['{}, "b": {}', '{}, "document": {}', '{}, "seal": 0}', '{"a": 1, "a": 2', "{a: 1}", "{}}", "{}]", "{}, {}"]
-    other = ["null", "[{}]", '"{}"', "<html>", "", "﻿{}"]
+    broken = ['{"locations": [', '{"a": 1} x', "{} {}", "{'a': 1}", '{"a": NaN}', '{"a": 01}', '{"a": 1,}']
+    broken += ['{}, "b": {}', '{}, "document": {}', '{}, "seal": 0}', '{"a": 1, "a": 2']
+    broken += ['{"a": "\t"}', "{a: 1}", "{}}", "{}]", "{}, {}"]
+    other = ["null", "[{}]", '"{}"', "<html>", "", "\ufeff{}"]
     reasons = dict(rows_of(parse_responses(responses(*usable, *broken, *other, None)), "body", "reason"))
-    assert reasons == (
-        dict.fromkeys(usable) | dict.fromkeys(broken, "malformed_json") | dict.fromkeys(other, "not_an_object") | {None: "no_body"}
-    )
+    unusable = dict.fromkeys(broken, "malformed_json") | dict.fromkeys(other, "not_an_object") | {None: "no_body"}
+    assert reasons == dict.fromkeys(usable) | unusable
 
 
 def test_a_level_of_the_wrong_shape_spares_its_siblings(responses):
     good = {"name": "ring", "data": [{"gia_mua": 68350000, "gia_ban": ""}, None]}
-    places = [7, {"name": "a", "gold_type": good}, {"gold_type": [{"data": "[{}]"}, good]}, {"name": "c", "gold_type": []}]
+    places = [7, {"name": "a", "gold_type": good}, {"gold_type": [{"data": "[{}]"}, good]}]
+    places.append({"name": "c", "gold_type": []})
     parsed = parse_responses(responses(json.dumps({"locations": places})))
     quotes = rows_of(flatten_quotes(parsed), "location", "gold_type", "gia_mua", "gia_ban", "updated_at")
     assert quotes == [(None, "ring", None, None, None), (None, "ring", "68350000", "", None)]
@@ -50,7 +51,8 @@ def test_pending_days(frame):
 
 def test_archive_gaps(frame):
     cursors = frame([(1, "20221006"), (2, "20221002"), (3, None), (4, "20220901")], **TABLES["crawl_cursor"])
-    archive = frame([(1, text) for text in ("20220930", "20221002", "20221002", "20221004", "20221009")], feed_id="bigint", date="string")
+    archived = ("20220930", "20221002", "20221002", "20221004", "20221009")
+    archive = frame([(1, text) for text in archived], feed_id="bigint", date="string")
     assert rows_of(crawl.archive_gaps(cursors, archive, START)) == [
         (1, "20221001", "20221001", 1),
         (1, "20221003", "20221003", 1),
@@ -69,7 +71,8 @@ def test_a_crawl_stopped_before_the_cursors_appends_no_day_twice(raw, monkeypatc
 
     assert crawl_job.run_crawl_ingest(raw.warehouse, START, END) == (0, 5)
     inventory = crawl_job.archive_inventory(raw.warehouse.current("quote_archive"))
-    assert rows_of(inventory, "date", "documents", "quotes") == [("20221001", 1, 2), ("20221002", 1, 1), ("20221004", 1, 1)]
+    counts = rows_of(inventory, "date", "documents", "quotes")
+    assert counts == [("20221001", 1, 2), ("20221002", 1, 1), ("20221004", 1, 1)]
     assert rows_of(raw.warehouse.current("crawl_cursor")) == [(1, "20221002"), (2, "")]
 
     raw.put(landed_responses=[*landed, response(3, 1, "6")])

@@ -28,20 +28,19 @@ def check(frame):
 
 def test_fold_accents(check):
     decomposed = unicodedata.normalize("NFD", "Hà Nội")
-    check(text.fold_accents, {" Hà Nội ": "ha noi", decomposed: "ha noi", "Đà\tNẵng\n": "đa\tnang", None: "", " ": ""})
+    check(text.fold_accents, {" Hà Nội\u00a0": "ha noi", decomposed: "ha noi"})
+    check(text.fold_accents, {"Đà\tNẵng\n": "đa\tnang", None: "", " ": ""})
     check(text.rule_key, {"Đà Nẵng": "da nang"})
 
 
 def test_fold_accents_in_other_scripts(check):
-    names = ["서울", "ガス", "Ἀθῆναι", "İzmir", "Йошкар-Ола", "Ørsted 🌟", "Å", "́"]
+    names = ["서울", "ガス", "Ἀθῆναι", "İzmir", "Йошкар-Ола", "Ørsted 🌟", "\u212b", "\u0301"]
     check(text.fold_accents, {name: brute_force.folded(name) for name in names})
 
 
 def test_token_sort_key(check):
-    check(
-        text.token_sort_key,
-        {"GOLD-BAR": "bar gold", "bar_gold bar": "bar bar gold", "vòng tay": "ng tay v", "--": "", "K9": "9", None: None},
-    )
+    check(text.token_sort_key, {"GOLD-BAR": "bar gold", "bar_gold bar": "bar bar gold", "vòng tay": "ng tay v"})
+    check(text.token_sort_key, {"--": "", "\N{KELVIN SIGN}9": "9", None: None})
 
 
 def test_title_case(check):
@@ -51,15 +50,16 @@ def test_title_case(check):
 def test_placeholders_are_whole_values(check):
     check(
         lambda value: text.null_if_placeholder(value, CATEGORY_PLACEHOLDERS),
-        {"\tOther ": None, "NaN": None, " ": None, None: None, " others ": " others ", "no ne": "no ne"},
+        {"\tOther\u00a0": None, "NaN": None, " ": None, None: None, " others ": " others ", "no ne": "no ne"},
     )
 
 
 def test_purity(check):
-    valid = {"99,9": "99.90%", "24K": "24.00%", "-5": "5.00%", "ca. 75": "0.75%", "99.125": "99.12%", "0100.": "100.00%"}
+    valid = {"99,9": "99.90%", "24K": "24.00%", "-5": "5.00%", "ca. 75": "0.75%"}
+    valid |= {"99.125": "99.12%", "0100.": "100.00%"}
     invalid = ["999.9", "0", "0.00", "9.9.9", "unk", ".", "", "100.000000000000000001", "9" * 400, None]
     check(attributes.standard_purity, valid | dict.fromkeys(invalid))
-    check(lambda value: attributes.standard_purity(value, keep_invalid=True), valid | {value: value for value in invalid})
+    check(lambda value: attributes.standard_purity(value, keep_invalid=True), valid | dict(zip(invalid, invalid)))
 
 
 def test_purity_rounds_like_a_printed_double(check):
@@ -68,16 +68,15 @@ def test_purity_rounds_like_a_printed_double(check):
 
 
 def test_brand(check):
-    check(
-        attributes.standard_brand,
-        {"Z.K.L": "ZKL", " VÀNG ZKL ": "ZKL", "VÀ.NG ZKL": "ZKL", "Vàng Zkl": "VÀNG ZKL", "\tß": "\tSS", "": "", None: None},
-    )
+    check(attributes.standard_brand, {"Z.K.L": "ZKL", " VÀNG ZKL ": "ZKL", "VÀ.NG ZKL": "ZKL", "Vàng Zkl": "VÀNG ZKL"})
+    check(attributes.standard_brand, {"\tß": "\tSS", "": "", None: None})
     check(lambda value: attributes.standard_brand(value, ignore_case=True), {"Vàng Zkl": "ZKL"})
 
 
 def test_units_are_compared_exactly(check):
     decomposed = unicodedata.normalize("NFD", "VND/chỉ")
-    check(attributes.standard_unit, {"VND/chỉ": "VND/Lượng", decomposed: decomposed, "vnd/gram": "vnd/gram", None: None})
+    check(attributes.standard_unit, {"VND/chỉ": "VND/Lượng", decomposed: decomposed})
+    check(attributes.standard_unit, {"vnd/gram": "vnd/gram", None: None})
     check(attributes.unit_factor, {"VND/Lượng": 1.0, "VND/Gr": 37.5, "VND/luong ": None, None: None})
 
 
@@ -96,7 +95,8 @@ def test_coerce_id(check):
         "0e99999999999999999999": 0,
         "1e-99999999999999999999": 0,
     }
-    unusable = ["9223372036854775808", "1e19", "1e" + "9" * 400, "NaN", "4,107", ".", "e5", "1e", "\t5", "5\n", "٤", "", None]
+    unusable = ["9223372036854775808", "1e19", "1e" + "9" * 400, "NaN", "4,107", ".", "e5", "1e"]
+    unusable += ["\t5", "5\n", "٤", "", None]
     check(numbers.coerce_id, usable | dict.fromkeys(unusable))
 
 

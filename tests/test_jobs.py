@@ -20,7 +20,11 @@ from tests.compare import assert_flags_fit_approximate_fences, rows_of
 from tests.warehouses import day, fact
 
 PLACES = [(1, "Hà Nội", "North"), (2, "HN", None), (3, "Huế", "Centre")]
-PRODUCTS = [(1, "Ring", "99,9", "gold_bar", "Vàng Zkl"), (2, "ring ", None, "Bar-GOLD", "Vàng Zkl"), (3, "Coin", "999", "coin", None)]
+PRODUCTS = [
+    (1, "Ring", "99,9", "gold_bar", "Vàng Zkl"),
+    (2, "ring ", None, "Bar-GOLD", "Vàng Zkl"),
+    (3, "Coin", "999", "coin", None),
+]
 FIRST_FACTS = [fact(1, 0), fact(2, 1, place=2), fact(3, 2, type=2), fact(4, 5, time=500, unit="VND/chi")]
 LATER_FACTS = [fact(5, 4.5, time=501), fact(6, 6, time=500, buy=None), fact(7, 1, time=502), fact(8, None, time=503)]
 
@@ -50,7 +54,8 @@ def test_clean_layer_over_three_runs(raw, warehouse, monkeypatch, caplog):
     assert (report.raw_rows["price_fact"], report.clean_rows["price_fact"], report.newest_read) == (4, 3, day(5))
     assert clean("price_fact", "id", "type_id", "location_id") == [(2, 1, 1), (3, 2, 1), (4, 1, 1)]
     assert clean("location_dim", "id", "city") == [(1, "HN"), (1, "Hà Nội"), (3, "Huế")]
-    assert clean("type_dim", "id", "purity", "brand") == [(1, "99.90%", "VÀNG ZKL"), (2, "99.90%", "VÀNG ZKL"), (3, None, None)]
+    products = clean("type_dim", "id", "purity", "brand")
+    assert products == [(1, "99.90%", "VÀNG ZKL"), (2, "99.90%", "VÀNG ZKL"), (3, None, None)]
 
     raw.put(price_fact=FIRST_FACTS + LATER_FACTS, type_dim=[PRODUCTS[0], (2, *PRODUCTS[0][1:])])
     raw_files = {file: file.read_bytes() for file in Path(raw.path).iterdir()}
@@ -98,7 +103,7 @@ def test_soft_delete_survives_a_stop_and_continues_from_its_mark(raw, warehouse,
 
     warehouse.table("price_fact").append(frame(LATER_FACTS, **PRICE_FACT))
     assert run_soft_delete(warehouse, TypeMerge.EXACT, snapshots=False) == (5, day(6))
-    assert facts()[2:] == [(3, 1, 1, 0, 0), (4, 1, 1, 1, 1), (5, 1, 1, 0, 0), (6, 1, 1, 1, 1), (7, 1, 1, 0, 0), (8, 1, 1, 0, 0)]
+    assert facts()[2:] == [(id, 1, 1, 1, 1) if id in (4, 6) else (id, 1, 1, 0, 0) for id in range(3, 9)]
 
 
 def test_flags_of_untouched_partitions_follow_the_fences(warehouse, frame):
@@ -119,7 +124,8 @@ def test_small_merges_reuse_the_fences_until_they_could_be_off(spark, warehouse,
     def facts(start, end):
         columns = {"id": "id", "time_id": "id div 4000", "location_id": "id", "buy_price": "pow(id, 5)"}
         values = dict.fromkeys(PRICE_FACT, "1") | columns | {"recorded_at": "'2022-11-01'"}
-        return spark.range(start, end).selectExpr(*(f"CAST({values[c]} AS {kind}) AS {c}" for c, kind in PRICE_FACT.items()))
+        typed = (f"CAST({values[name]} AS {kind}) AS {name}" for name, kind in PRICE_FACT.items())
+        return spark.range(start, end).selectExpr(*typed)
 
     clean = CleanFactTable(warehouse)
     clean.merge(facts(0, 30_000), {})

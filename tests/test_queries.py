@@ -69,14 +69,16 @@ def test_approximate_fences_by_type(spark, medium_dir):
 def test_duplicate_rate_is_close(spark, large_dir):
     counts = "SELECT source_id, count(*), count(DISTINCT (type_id, location_id, time_id)) FROM price_fact GROUP BY 1"
     exact = sorted(duck(large_dir).sql(counts).fetchall())
-    for estimate, (source_id, rows, keys) in zip(rows_of(checks.approx_duplicate_rate(spark, large_dir)), exact, strict=True):
+    estimates = rows_of(checks.approx_duplicate_rate(spark, large_dir))
+    for estimate, (source_id, rows, keys) in zip(estimates, exact, strict=True):
         assert estimate[:2] == (source_id, rows)
         assert abs(estimate[2] - keys) <= max(0.05 * keys, 2) and 1 <= estimate[2] <= rows
         assert estimate[3] == 1 - estimate[2] / rows
 
 
 def test_a_small_dimension_is_searched_exactly(spark, medium_dir):
-    assert_matches_sql(matching.approx_similar_names(spark, medium_dir), medium_dir, matching.COSINE_SIMILARITY_JOIN_SQL)
+    pairs = matching.approx_similar_names(spark, medium_dir)
+    assert_matches_sql(pairs, medium_dir, matching.COSINE_SIMILARITY_JOIN_SQL)
 
 
 def test_closing_quotes_get_one_member_per_name(spark, medium_dir):

@@ -18,7 +18,8 @@ from starclean.tuning import BROADCAST_BYTES, FIRST_WAVE_NAMES, HOT_KEY_ROWS, TI
 from tests import brute_force
 from tests.compare import assert_same_rows, rows_of
 
-ODD_NAMES = ["", " ", "\t", "-", "à", "a", "a a", "aa", "aaaaaaaaaa", "aaaaaaaaaaa", "🌟 a", "_", "a b", "b a ", "#a"]
+ODD_NAMES = ["", " ", "\t", "-", "à", "a", "a a", "aa", "aaaaaaaaaa", "aaaaaaaaaaa"]
+ODD_NAMES += ["🌟 a", "_", "a\u00a0b", "b\u2003a ", "#a"]
 
 
 def misspelt_names(seed: int, count: int) -> list[str]:
@@ -113,7 +114,8 @@ def test_approximate_join_finds_most_pairs_and_only_true_ones(spark, large_dir):
     assert set(found) < exact and len(set(found)) == len(found) >= 0.9 * len(exact)
 
 
-RULED_NAMES = ["hà nội", "ha noi ", "hn", "đà nẵng", "dn", "sài gòn", "sài gòn mới", "sai gon", "solo", "solo", "sôlô", " ", " "]
+RULED_NAMES = ["hà nội", "ha noi ", "hn", "đà nẵng", "dn", "sài gòn", "sài gòn mới", "sai gon"]
+RULED_NAMES += ["solo", "solo", "sôlô", " ", " "]
 RULES = [
     ("hn", "ha noi", "force"),
     ("ha noi", "hn", "force"),

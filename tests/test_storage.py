@@ -16,7 +16,8 @@ from starclean.sources.tables import StoredTable
 from tests.compare import in_order, rows_of
 from tests.warehouses import day, fact
 
-AWKWARD_TEXTS = [" pad ", 'a,"b"', '"', "\\", '\\"', "two\nlines", "cr\rlf\r\n", "\r", "NaN", "null", "#", "\tLượng 🌟 ", None]
+AWKWARD_TEXTS = [" pad ", 'a,"b"', '"', "\\", '\\"', "two\nlines", "cr\rlf\r\n", "\r"]
+AWKWARD_TEXTS += ["NaN", "null", "#", "\tLượng 🌟\u00a0", None]
 AWKWARD_FACTS = [
     (2**63 - 1 - at, 1, 1, 1, 1, 0.1 + 0.2, None, text, datetime(2022, 3, 13, 2, 30, 0, at), 0, text, None)
     for at, text in enumerate(AWKWARD_TEXTS)
