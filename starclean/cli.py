@@ -21,11 +21,23 @@ from starclean.schemas import CLEANED_TABLES
 from starclean.session import build_session
 from starclean.sources.database import Database
 from starclean.sources.warehouse import Warehouse
-from starclean.streaming.facts import FactCleaner, start_fact_stream, start_table_poll
+from starclean.streaming import appends, upserts
+from starclean.streaming.facts import FactCleaner, start_fact_stream, start_from_mark, start_table_poll
 from starclean.streaming.sources import Trigger, arrivals
 
 PASSWORD_VARIABLE = "STARCLEAN_DB_PASSWORD"
 
+# The streams besides the fact job, each with the table whose rows it takes.
+STREAMS = {
+    "land-facts": (appends.start_landing, "price_fact"),
+    "repoint-facts": (appends.start_repointing, "price_fact"),
+    "recent-facts": (start_from_mark, "price_fact"),
+    "price-alerts": (appends.start_alerts, "price_fact"),
+    "load-metrics": (upserts.start_load_metrics, "price_fact"),
+    "upsert-types": (upserts.start_type_upserts, "type_snapshots"),
+    "ingest-quotes": (upserts.start_quote_ingest, "landed_responses"),
+}
+
 log = logging.getLogger(__name__)
 
 
@@ -35,7 +47,10 @@ def _database(args: argparse.Namespace) -> Database:
 
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
-    return Warehouse(spark, _database(args) if args.jdbc_url else args.input, args.output)
+    warehouse = Warehouse(spark, _database(args) if args.jdbc_url else args.input, args.output)
+    if getattr(args, "adopt_marks", False):
+        warehouse.adopt_raw_marks()
+    return warehouse
 
 
 def _daily_options(args: argparse.Namespace) -> dict:
@@ -49,24 +64,26 @@ def _clean_layer(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _soft_delete(spark: SparkSession, args: argparse.Namespace) -> None:
     """Repair a writable copy of the tables in place, flagging bad facts without removing any."""
-    warehouse = _warehouse(spark, args)
-    if args.adopt_marks:
-        warehouse.adopt_raw_marks()
-    run_soft_delete(warehouse, args.merge_types, **_daily_options(args))
+    run_soft_delete(_warehouse(spark, args), args.merge_types, **_daily_options(args))
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep the clean facts current from files that land in a folder, or by polling the raw fact table."""
     cleaner = FactCleaner(_warehouse(spark, args), args.clean_all, args.merge_types, args.job_name)
     trigger = Trigger(args.interval, args.once)
-    if args.adopt_marks:
-        cleaner.warehouse.adopt_raw_marks()
     if args.landing:
         start_fact_stream(cleaner, arrivals(spark, args.landing, "price_fact"), trigger).awaitTermination()
     else:
         start_table_poll(cleaner, trigger, args.start, args.lookback_hours).awaitTermination()
 
 
+def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run one of the other streams on the files that land in a folder."""
+    start, table = STREAMS[args.name]
+    warehouse = _warehouse(spark, args)
+    start(warehouse, arrivals(spark, args.landing, table), Trigger(args.interval, args.once)).awaitTermination()
+
+
 def _crawl_ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Archive the days that have landed and move the feeds' cursors."""
     run_crawl_ingest(_warehouse(spark, args), args.start, args.end)
@@ -123,30 +140,29 @@ def _add_warehouse(parser: argparse.ArgumentParser) -> None:
 def _add_mark(parser: argparse.ArgumentParser, job_name: str, lookback: timedelta) -> None:
     parser.add_argument("--job-name", default=job_name, help="whose progress mark to use (default: %(default)s)")
     parser.add_argument("--lookback-hours", type=_hours, default=lookback, help="how far to re-read before the mark")
+    parser.add_argument("--adopt-marks", action="store_true", help="continue from the marks among the raw tables")
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="starclean", description="Clean and maintain a warehouse of gold prices.")
-    commands = parser.add_subparsers(required=True, metavar="command")
+def _add_trigger(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--interval", type=int, default=60, help="seconds between batches (default: %(default)s)")
+    parser.add_argument("--once", action="store_true", help="stop when all rows that have arrived are processed")
+
+
+def _add_command(commands, name: str, run: Callable, on_warehouse: bool = True) -> argparse.ArgumentParser:
+    parser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+    parser.set_defaults(run=run)
+    if on_warehouse:
+        _add_warehouse(parser)
+    return parser
 
-    def command(name: str, run: Callable, on_warehouse: bool = True) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        added.set_defaults(run=run)
-        if on_warehouse:
-            _add_warehouse(added)
-        return added
 
-    layer, in_place = command("clean-layer", _clean_layer), command("soft-delete", _soft_delete)
-    stream = command("stream", _stream)
+def _add_daily_commands(commands) -> None:
+    layer = _add_command(commands, "clean-layer", _clean_layer)
     _add_mark(layer, clean_layer.JOB_NAME, domain.LOOKBACK)
+    layer.add_argument("--merge-types", action="store_true", help="merge products that are equal after cleaning")
+
+    in_place = _add_command(commands, "soft-delete", _soft_delete)
     _add_mark(in_place, domain.DAILY_JOB, domain.LOOKBACK)
-    _add_mark(stream, domain.STREAM_JOB, timedelta(0))
-    for job in (layer, in_place):
-        job.add_argument("--no-snapshots", dest="snapshots", action="store_false", help="skip the CSV snapshots")
-    for job in (in_place, stream):
-        job.add_argument("--adopt-marks", action="store_true", help="continue from the marks among the raw tables")
-    for job in (layer, stream):
-        job.add_argument("--merge-types", action="store_true", help="merge products that are equal after cleaning")
     in_place.add_argument(
         "--merge-types",
         nargs="?",
@@ -156,33 +172,58 @@ def build_parser() -> argparse.ArgumentParser:
         default=TypeMerge.NONE,
         help="merge equal products, or with 'fuzzy' all of similar names",
     )
+    for job in (layer, in_place):
+        job.add_argument("--no-snapshots", dest="snapshots", action="store_false", help="skip the CSV snapshots")
+
+
+def _add_streaming_commands(commands) -> None:
+    stream = _add_command(commands, "stream", _stream)
+    _add_mark(stream, domain.STREAM_JOB, timedelta(0))
+    _add_trigger(stream)
     stream.add_argument("--landing", help="the folder in which fact files land; without it the raw table is polled")
-    stream.add_argument("--interval", type=int, default=60, help="seconds between batches (default: %(default)s)")
     stream.add_argument("--clean-all", action="store_true", help="clean both dimensions too, and use their mappings")
-    stream.add_argument("--once", action="store_true", help="stop when all rows that have arrived are processed")
+    stream.add_argument("--merge-types", action="store_true", help="with --clean-all, merge products that are equal")
     stream.add_argument("--start", choices=("earliest", "latest"), default="earliest", help="where a first poll starts")
 
-    crawl = command("crawl-ingest", _crawl_ingest)
+    watch = _add_command(commands, "watch", _watch)
+    _add_trigger(watch)
+    watch.add_argument("name", choices=STREAMS)
+    watch.add_argument("--landing", required=True, help="the folder in which files land")
+    watch.set_defaults(adopt_marks=True)
+
+
+def _add_feed_commands(commands) -> None:
+    crawl = _add_command(commands, "crawl-ingest", _crawl_ingest)
     crawl.add_argument("--start", type=date.fromisoformat, default=domain.CRAWL_START, help="a new feed's first day")
-    crawl.add_argument("--end", type=date.fromisoformat, default=domain.CRAWL_END, help="the last day to archive")
+    crawl.add_argument("--end", type=date.fromisoformat, default=date.today(), help="the last day (default: today)")
 
-    export = command("export-quotes", _export_quotes, on_warehouse=False)
+    export = _add_command(commands, "export-quotes", _export_quotes, on_warehouse=False)
     export.add_argument("--input", required=True, help="the folder of JSON files")
     export.add_argument("--output", required=True, help="the folder of the export")
     export.add_argument("--json-arrays", action="store_true", help="each file is one array, not one document per line")
 
-    command("load-quotes", _load_quotes)
-    command("check-tables", _check_tables)
+    _add_command(commands, "load-quotes", _load_quotes)
 
-    to_database = command("to-database", _to_database, on_warehouse=False)
+
+def _add_table_commands(commands) -> None:
+    _add_command(commands, "check-tables", _check_tables)
+
+    to_database = _add_command(commands, "to-database", _to_database, on_warehouse=False)
     _add_database(to_database, to_database, required=True)
     to_database.add_argument("--output", required=True, help="the folder of published tables")
     to_database.add_argument("tables", nargs="*", default=[f"{name}_clean" for name in CLEANED_TABLES])
 
-    query = command("query", _query, on_warehouse=False)
+    query = _add_command(commands, "query", _query, on_warehouse=False)
     query.add_argument("name", choices=sorted(find_queries()), metavar="name", help="one of: %(choices)s")
     query.add_argument("--input", required=True, help="the folder of raw Parquet tables")
     query.add_argument("--output", required=True, help="the folder of published tables")
+
+
+def build_parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="starclean", description="Clean and maintain a warehouse of gold prices.")
+    commands = parser.add_subparsers(required=True, metavar="command")
+    for add in (_add_daily_commands, _add_streaming_commands, _add_feed_commands, _add_table_commands):
+        add(commands)
     return parser
 
 

@@ -30,6 +30,18 @@ CITY_COSINE = 0.80
 PRODUCT_COSINE = 0.75
 TOKEN_SET_SCORE = 90
 
+# The match rules of a warehouse that has no table of them: other names of big cities, and names kept apart.
+DEFAULT_MATCH_RULES = (
+    ("ho chi minh", "tphcm", "force"),
+    ("ho chi minh", "tp hcm", "force"),
+    ("da nang", "danang", "force"),
+    ("ha noi", "thu do", "force"),
+    ("ha noi", "hn", "force"),
+    ("sai gon", "ho chi minh", "block"),
+    ("sai gon", "tphcm", "block"),
+    ("sai gon", "tp hcm", "block"),
+)
+
 # Prices further than this many interquartile ranges beyond a quartile are outliers.
 FENCE_WIDTH = 1.5
 

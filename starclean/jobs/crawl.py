@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starclean.domain import CRAWL_END, CRAWL_START
 from starclean.operators.crawl import advance_cursors, pending_days, without_days
+from starclean.operators.dimensions import upsert
 from starclean.operators.documents import latest_usable, quote_count
 from starclean.operators.staging import on_all_cores
 from starclean.schemas import FEED_DAY
@@ -27,14 +28,17 @@ class CrawlReport(NamedTuple):
 def run_crawl_ingest(warehouse: Warehouse, start: date = CRAWL_START, end: date = CRAWL_END) -> CrawlReport:
     """Append a document for each pending day with a usable response, then store the new cursors.
 
-    The archive and the cursors are the copies in the output folder, which start from the raw ones.
-    Pending days that remain without a document are listed in the table ``missing_days``. A day that
-    the archive has is never appended, so a run that stopped before the cursors can be repeated.
+    The archive and the cursors are the copies in the output folder, which start from the raw ones;
+    feeds that are new in the raw cursors join in. Pending days that remain without a document are
+    listed in the table ``missing_days``. A day that the archive has is never appended, so a run that
+    stopped before the cursors can be repeated.
     """
     archive = warehouse.table("quote_archive")
     if not archive.exists():
         archive.replace(warehouse.raw("quote_archive").selectExpr("*", "CAST(NULL AS timestamp_ntz) AS fetched_at"))
-    cursors = warehouse.current("crawl_cursor")
+    cursors, stored_cursors = warehouse.settled(warehouse.raw("crawl_cursor")), warehouse.table("crawl_cursor")
+    if stored_cursors.exists():
+        cursors = upsert(cursors, stored_cursors.read(), ["feed_id"])
     pending = pending_days(cursors, start, end)
 
     wanted = without_days(pending, archive.read())

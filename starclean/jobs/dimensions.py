@@ -12,8 +12,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starclean.errors import CountMismatch
 from starclean.operators.dimensions import union_distinct
-from starclean.operators.quality import MIN_PERCENT_REMAINING, CountMismatch, checksum, digest, merge_checks
+from starclean.operators.quality import MIN_PERCENT_REMAINING, checksum, digest, merge_checks
 from starclean.operators.remap import mapping_of
 from starclean.operators.resolve import clean_types, resolve_locations
 from starclean.operators.staging import Staged, stage

@@ -10,9 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starclean.domain import DAILY_JOB, LOOKBACK
+from starclean.errors import CountMismatch
 from starclean.functions.attributes import standard_unit
 from starclean.operators import facts as steps
-from starclean.operators.quality import CountMismatch, digest
+from starclean.operators.conform import conform
+from starclean.operators.quality import digest
 from starclean.operators.quartiles import Quartiles, exact_quartiles
 from starclean.operators.remap import Mappings, mapping_of, remap, remap_and_mark
 from starclean.operators.resolve import clean_types, resolve_locations, retire_merged
@@ -51,14 +53,16 @@ def run_soft_delete(
 ) -> SoftDeleteReport:
     """Clean the products, repoint all facts, and flag the bad ones among those recorded lately.
 
-    The tables in the output folder are the ones being repaired; a table that is not there yet is
-    taken from the raw tables. Every step can be repeated and the mark moves last, so a stopped run
-    is finished by starting it again.
+    The copies in the output folder are what is repaired. They start from the raw tables, and each
+    run first takes in the raw rows that they lack. Every step can be repeated and the mark moves
+    last, so a stopped run is finished by starting it again.
     """
     spark = warehouse.spark
+    window = steps.in_lookback(warehouse.marks.get(job_name), lookback)
+    _take_in_new_rows(warehouse, "type_dim", recent=F.lit(True))
+    _take_in_new_rows(warehouse, "price_fact", recent=window)
     tables = {name: warehouse.current(name) for name in CLEANED_TABLES}
     rules, facts = warehouse.raw("match_rules"), tables["price_fact"]
-    window = steps.in_lookback(warehouse.marks.get(job_name), lookback)
 
     def snapshot_steps(tag: str) -> list:
         wanted = CLEANED_TABLES if snapshots else ()
@@ -85,6 +89,19 @@ def repair_facts(facts: DataFrame, mappings: Mappings, window: Column, quartiles
     return steps.flag_superseded(flagged.select(*facts.columns), window).select(*facts.columns)
 
 
+def _take_in_new_rows(warehouse: Warehouse, name: str, recent: Column) -> None:
+    """Append the raw rows that a copy lacks: those above its greatest id, and any other ``recent`` ones."""
+    copy = warehouse.table(name)
+    if not copy.exists():
+        return
+    stored, raw = copy.read(), warehouse.raw(name)
+    greatest_id = stored.agg(F.max("id")).first()[0]
+    candidates = raw if greatest_id is None else raw.where(recent | (F.col("id") > greatest_id))
+    new = stage(candidates.join(stored.where(recent).select("id"), "id", "left_anti"))
+    if new.rows:
+        copy.append(conform(new.frame, dict(stored.dtypes)))
+
+
 def _update_types(warehouse: Warehouse, types: DataFrame, rules: DataFrame, merge_types: TypeMerge) -> Staged:
     """Clean the product table, unless nobody has written it since it was last cleaned, and return its mapping.
 

@@ -6,10 +6,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from starclean.errors import SPARK_ERRORS
 from starclean.operators.staging import literal_rows
 from starclean.schemas import CLEANED_TABLES
 from starclean.session import concurrently
-from starclean.sources.publish import SPARK_ERRORS
 from starclean.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)

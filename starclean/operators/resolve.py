@@ -11,10 +11,10 @@ from starclean.functions.text import match_key, title_case, token_sort_key
 from starclean.operators.conform import conform
 from starclean.operators.impute import Fill, fill_from_group
 from starclean.operators.joins import lookup
+from starclean.operators.similarity.matching import NameMatcher, with_leader
+from starclean.operators.similarity.names import distinct_names
 from starclean.operators.staging import materialize
 from starclean.schemas import TYPE_ATTRIBUTES, TYPE_DIM
-from starclean.similarity.matching import NameMatcher, with_leader
-from starclean.similarity.names import distinct_names
 
 TYPE_FILLS = {
     "purity": Fill(domain.PLACEHOLDERS, domain.DEFAULT_PURITY),
@@ -22,9 +22,18 @@ TYPE_FILLS = {
 }
 
 
-def resolve_locations(locations: DataFrame, rules: DataFrame | None, cosine: float = domain.CITY_COSINE) -> DataFrame:
-    """Add ``canonical_id``: the smallest id among the rows that name the same place. Regions are ignored."""
-    return with_leader(locations, F.lower("city"), rules, cosine).withColumnRenamed("leader_id", "canonical_id")
+def resolve_locations(
+    locations: DataFrame, rules: DataFrame | None, cosine: float = domain.CITY_COSINE, keep_apart: Sequence[str] = ()
+) -> DataFrame:
+    """Add ``canonical_id``: the smallest id among the rows that name the same place.
+
+    Regions are ignored, so even all cities named ``Unknown`` merge. Rows whose city is one of the
+    lower-case words in ``keep_apart`` take no part and keep their own id.
+    """
+    apart = match_key("city").isin(*keep_apart).eqNullSafe(True)
+    grouped = with_leader(locations.where(~apart), F.lower("city"), rules, cosine)
+    resolved = grouped.unionByName(locations.where(apart).withColumn("leader_id", F.col("id")))
+    return resolved.withColumnRenamed("leader_id", "canonical_id")
 
 
 def group_types(types: DataFrame, rules: DataFrame | None, cosine: float = domain.PRODUCT_COSINE) -> DataFrame:

@@ -11,8 +11,8 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starclean.operators.similarity.cosine import CosineIndex
 from starclean.operators.staging import Staged
-from starclean.similarity.cosine import CosineIndex
 
 
 def approximate_pairs(names: Staged, threshold: float, recall: float = 0.96, probes: int = 4_000) -> DataFrame:

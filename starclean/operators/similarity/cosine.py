@@ -21,10 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starclean.operators.joins import signature_join
+from starclean.operators.similarity.names import NAME, PAIR, ordered_pairs
+from starclean.operators.similarity.tfidf import THIS_AND_COMMONER, WHOLE_NAME, fit_vocabulary, gram_scores
 from starclean.operators.staging import Staged, materialize
 from starclean.session import concurrently
-from starclean.similarity.names import NAME, PAIR, ordered_pairs
-from starclean.similarity.tfidf import THIS_AND_COMMONER, WHOLE_NAME, fit_vocabulary, gram_scores
 
 # Cosines are compared after rounding, and the filters leave a margin for that.
 _DECIMALS = 9

@@ -1,6 +1,7 @@
 """Deciding which names match, by rules and scores, and grouping rows by their names."""
 
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,11 +11,11 @@ from starclean.functions.text import padded_words, rule_key
 from starclean.operators.graphs import connected_components, follow_leaders
 from starclean.operators.joins import lookup, signature_join
 from starclean.operators.remap import remap
+from starclean.operators.similarity.cosine import CosineIndex
+from starclean.operators.similarity.names import NAME, PAIR, distinct_names
+from starclean.operators.similarity.token_set import TokenSetIndex, token_set
 from starclean.operators.staging import Staged, materialize, stage, union_all
 from starclean.session import concurrently
-from starclean.similarity.cosine import CosineIndex
-from starclean.similarity.names import NAME, PAIR, distinct_names
-from starclean.similarity.token_set import TokenSetIndex, token_set
 from starclean.tuning import FIRST_WAVE_NAMES
 
 # What can be said about two names, strongest first. All but a block make them match.
@@ -47,48 +48,50 @@ class RuleIndex:
         return joined.selectExpr(*PAIR, "a_kind AS kind")
 
 
+Index = RuleIndex | CosineIndex | TokenSetIndex
+
+
 @dataclass(frozen=True)
 class NameMatcher:
-    """Distinct names with the indexes that decide their matches.
-
-    ``indexes`` maps SQL for the reason that an index's pairs give to that index.
-    """
+    """Distinct names with the indexes that decide their matches: ``token_set``, ``cosine`` and ``rules``."""
 
     names: Staged
-    indexes: dict[str, RuleIndex | CosineIndex | TokenSetIndex]
+    indexes: dict[str, Index]
 
     @classmethod
     def build(
         cls, names: Staged, rules: DataFrame | None, cosine: float | None, token_set_score: int = TOKEN_SET_SCORE
     ) -> "NameMatcher":
         """Index the names. Without ``rules`` or a ``cosine`` threshold, those play no part."""
-        builders = {"'token_set'": lambda: TokenSetIndex.build(names, token_set_score)}
+        builders = {"token_set": partial(TokenSetIndex.build, names, token_set_score)}
         if cosine is not None:
-            builders["'cosine'"] = lambda: CosineIndex.build(names, cosine)
+            builders["cosine"] = partial(CosineIndex.build, names, cosine)
         if rules is not None:
-            builders["kind"] = lambda: RuleIndex.build(names, rules)
+            builders["rules"] = partial(RuleIndex.build, names, rules)
         return cls(names, dict(zip(builders, concurrently(names.frame.sparkSession, *builders.values()))))
 
     def only(self, names: Staged) -> "NameMatcher":
         """The matcher for some of the names. Their weights remain those of all names."""
-        wanted = names.frame.select("first_id")
-        indexes = {
-            reason: replace(index, profiles=index.profiles.join(wanted, "first_id", "left_semi"), size=names.rows)
-            for reason, index in self.indexes.items()
-        }
-        return NameMatcher(names, indexes)
+
+        def reduced(index: Index) -> Index:
+            profiles = index.profiles.join(names.frame.select("first_id"), "first_id", "left_semi")
+            return replace(index, profiles=profiles, size=min(index.size, names.rows))
+
+        return NameMatcher(names, {kind: reduced(index) for kind, index in self.indexes.items()})
 
     def verdicts(self, other: "NameMatcher | None" = None) -> DataFrame:
         """All pairs with a ``reason``, and whether they are ``matched``: here, or from here to ``other``."""
-        reasons = "array({})".format(", ".join(f"'{reason}'" for reason in REASONS))
+        reasons = F.lit(list(REASONS))
 
-        def ranked(reason: str) -> DataFrame:
-            index = self.indexes[reason]
-            pairs = index.pairs() if other is None else index.matches(other.indexes[reason])
-            return pairs.selectExpr(*PAIR, f"int(array_position({reasons}, {reason})) AS rank")
+        def ranked_pairs(kind: str) -> DataFrame:
+            index = self.indexes[kind]
+            pairs = index.pairs() if other is None else index.matches(other.indexes[kind])
+            reason = F.col("kind") if kind == "rules" else kind
+            return pairs.select(*PAIR, F.array_position(reasons, reason).cast("int").alias("rank"))
 
-        strongest = union_all(map(ranked, self.indexes)).groupBy(*PAIR).agg(F.min("rank").alias("rank"))
-        return strongest.selectExpr(*PAIR, f"element_at({reasons}, rank) AS reason", "rank > 1 AS matched")
+        found = concurrently(self.names.frame.sparkSession, *(partial(ranked_pairs, kind) for kind in self.indexes))
+        strongest = union_all(found).groupBy(*PAIR).agg(F.element_at(reasons, F.min("rank")).alias("reason"))
+        return strongest.selectExpr("*", "reason != 'block' AS matched")
 
     def edges(self, other: "NameMatcher | None" = None) -> DataFrame:
         """The ``first_id`` values of all matching pairs."""
@@ -118,10 +121,10 @@ class NameMatcher:
 
     def loners(self) -> DataFrame:
         """``first_id`` of the names that do not match themselves: blank ones, or by a rule."""
-        scores = padded_words("name").isNotNull() if "'cosine'" in self.indexes else F.size(token_set("name")) > 0
+        scores = padded_words("name").isNotNull() if "cosine" in self.indexes else F.size(token_set("name")) > 0
         evidence = self.names.frame.where(~scores).selectExpr("first_id", "'no score' AS kind")
-        if "kind" in self.indexes:
-            own_rules = self.indexes["kind"].profiles.where("own_key = other_key")
+        if "rules" in self.indexes:
+            own_rules = self.indexes["rules"].profiles.where("own_key = other_key")
             evidence = evidence.union(own_rules.select("first_id", "kind"))
         alone = F.expr("any(kind = 'block') OR NOT any(kind = 'force') AS alone")
         return evidence.groupBy("first_id").agg(alone).where("alone")

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from starclean.functions.text import letter_pairs, padded_words
 from starclean.operators.joins import lookup
+from starclean.operators.similarity.names import NAME, spread
 from starclean.operators.staging import Staged, stage
-from starclean.similarity.names import NAME, spread
 
 # Windows over the grams of one name, commonest first. All names share this order, so equal
 # vectors are summed alike and get equal weights down to the last bit.

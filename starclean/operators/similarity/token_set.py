@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from starclean.functions.text import common_subsequence_length, letter_pairs, padded_words
 from starclean.operators.joins import lookup, signature_join
+from starclean.operators.similarity.names import NAME, PAIR, ordered_pairs, spread
 from starclean.operators.staging import Staged, evaluate_once, materialize
-from starclean.similarity.names import NAME, PAIR, ordered_pairs, spread
 
 _PAIR_WORDS = 2
 _MARGIN = 1e-9

@@ -7,15 +7,15 @@ from starclean.domain import CITY_COSINE, PRODUCT_COSINE, TOKEN_SET_SCORE
 from starclean.operators.documents import product_names
 from starclean.operators.joins import lookup
 from starclean.operators.resolve import group_types
+from starclean.operators.similarity.approximate import approximate_pairs
+from starclean.operators.similarity.cosine import CosineIndex, best_matches
+from starclean.operators.similarity.matching import NameMatcher, name_components
+from starclean.operators.similarity.names import distinct_names, named_pairs
+from starclean.operators.similarity.tfidf import fit_vocabulary, gram_weights
+from starclean.operators.similarity.token_set import TokenSetIndex
 from starclean.operators.staging import Staged, stage
 from starclean.plans.attributes import WHITE_SPACE_SQL, folded_sql
 from starclean.session import concurrently
-from starclean.similarity.approximate import approximate_pairs
-from starclean.similarity.cosine import CosineIndex, best_matches
-from starclean.similarity.matching import NameMatcher, name_components
-from starclean.similarity.names import distinct_names, named_pairs
-from starclean.similarity.tfidf import fit_vocabulary, gram_weights
-from starclean.similarity.token_set import TokenSetIndex
 from starclean.sources.raw import read_table, read_tables
 
 PRODUCTS_SQL = "(SELECT id, lower(type_name) AS name FROM type_dim)"

@@ -4,18 +4,20 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from typing import Literal
 from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
+from starclean.errors import CountMismatch
 from starclean.operators.conform import column_drift, conform
-from starclean.operators.quality import CountMismatch
-from starclean.operators.staging import stage
 from starclean.schemas import Layout
 from starclean.session import is_local, scratch_folder
 
 _ROWS_PER_CALL = 10_000
+_LOAD_ATTEMPTS = 3
+_UTC = "Z"
 
 
 @dataclass(frozen=True)
@@ -45,17 +47,13 @@ class Database:
         # Derby takes inserts into one table fastest from a single connection.
         return cls(f"jdbc:derby:{folder.path};create=true", writers=1)
 
-    def _qualified(self, table: str) -> str:
-        name = self.table_names.get(table, table)
-        return f"{self.schema}.{name}" if self.schema else name
-
-    def _settings(self) -> dict[str, str]:
-        given = {"url": self.url, "user": self.user, "password": self.password, **self.options}
-        return {name: value for name, value in given.items() if value is not None}
-
-    def _reader(self, spark: SparkSession, relation: str) -> DataFrameReader:
-        reader = spark.read.format("jdbc").options(fetchsize=_ROWS_PER_CALL, preferTimestampNTZ=True)
-        return reader.options(**self._settings(), dbtable=relation)
+    def has_table(self, spark: SparkSession, table: str) -> bool:
+        """Whether the catalogue lists the table. Unlike a failed read, this cannot mistake an outage for that."""
+        schema, _, name = self._qualified(table).rpartition(".")
+        with self._transaction(spark) as connection:
+            catalogue = connection.getMetaData()
+            spellings = (str, str.upper, str.lower)
+            return any(catalogue.getTables(None, case(schema) or None, case(name), None).next() for case in spellings)
 
     def read(self, spark: SparkSession, table: str, layout: Layout | None = None) -> DataFrame:
         """A table, in the declared layout if one is given. Filters are applied in the database.
@@ -64,57 +62,97 @@ class Database:
         """
         reader = self._reader(spark, self._qualified(table))
         rows = reader.load()
-        for key in (column for column in rows.columns if column.lower() == "id"):
-            with self._connection(spark) as connection:
+        if key := next((column for column in rows.columns if column.lower() == "id"), None):
+            with self._transaction(spark) as connection:
                 quoted = _quoted(connection, key)
-            extremes = f"(SELECT MIN({quoted}) AS low, MAX({quoted}) AS high FROM {self._qualified(table)}) extremes"
-            low, high = self._reader(spark, extremes).load().first()
+            low, high = self._select(spark, f"MIN({quoted}) AS low, MAX({quoted}) AS high", table)
             if low is not None:
                 ranges = {"lowerBound": int(low), "upperBound": int(high), "numPartitions": self.readers}
                 rows = reader.options(partitionColumn=key, **ranges).load()
-        rows = _from_jdbc_times(rows)
+        rows = _convert_times(rows, _UTC, self._shifting_zone(spark))
         return conform(rows, layout) if layout else rows
 
-    def write(self, rows: DataFrame, table: str, mode: str = "overwrite") -> None:
-        """Write a table with ``overwrite`` or ``append``. For a table that is in use, see ``publish``."""
-        writer = _to_jdbc_times(rows).write.format("jdbc").options(batchsize=_ROWS_PER_CALL, numPartitions=self.writers)
-        writer.options(**self._settings(), dbtable=self._qualified(table)).mode(mode).save()
+    def write(self, rows: DataFrame, table: str, mode: Literal["overwrite", "append"] = "overwrite") -> int:
+        """Create the table anew, or add to it in one transaction, and count the rows.
+
+        Overwriting drops the table first. For one that is in use, or that the rows come from, ``publish``.
+        """
+        if mode not in ("overwrite", "append"):
+            raise ValueError(f"the mode must be 'overwrite' or 'append', not {mode!r}")
+        return self._load(rows, table) if mode == "overwrite" else self._load_via_staging(rows, table, replace=False)
 
     def publish(self, rows: DataFrame, table: str) -> int:
         """Replace a table's rows in one transaction, keeping its keys and grants, and count them.
 
-        Tasks load a staging table, whose count exposes any task that was run twice. No rows, or
-        rows with other columns, leave the table as it is.
+        No rows, rows with other columns and a failure all leave the table as it is.
         """
-        spark = rows.sparkSession
-        result = stage(rows)
-        self.write(result.frame.where(F.lit(False)), table, "ignore")
-        target_columns = self._reader(spark, self._qualified(table)).load().columns
-        drift = column_drift(rows.columns, target_columns)
-        if drift.missing or drift.extra:
+        return self._load_via_staging(rows, table, replace=True)
+
+    def _load(self, rows: DataFrame, table: str) -> int:
+        """Fill a new table from all tasks. One that is lost after its commit inserts twice, so rows are counted."""
+        expected = rows.count()
+        for _ in range(_LOAD_ATTEMPTS):
+            self._save(rows, table, "overwrite")
+            (loaded,) = self._select(rows.sparkSession, "COUNT(*) AS loaded", table)
+            if loaded == expected:
+                return expected
+        raise CountMismatch(f"{loaded} rows arrived in {table}, not {expected}")
+
+    def _load_via_staging(self, rows: DataFrame, table: str, replace: bool) -> int:
+        spark, staging = rows.sparkSession, f"staging_{uuid.uuid4().hex[:16]}"
+        self._save(rows.limit(0), table, "ignore")
+        columns = self._reader(spark, self._qualified(table)).load().columns
+        if any(drift := column_drift(rows.columns, columns)):
             raise ValueError(f"the rows for {table} lack the columns {drift.missing} and add {drift.extra}")
-        if result.rows == 0:
-            return 0
-
-        staging = f"staging_{uuid.uuid4().hex[:16]}"
-        ordered = result.frame.select(*target_columns)
-        self.write(ordered.where(F.lit(False)), staging, "errorifexists")
         try:
-            self.write(ordered, staging, "append")
-            with self._connection(spark) as connection:
-                statement = connection.createStatement()
-                statement.executeLargeUpdate(f"DELETE FROM {self._qualified(table)}")
-                copy = f"INSERT INTO {self._qualified(table)} SELECT * FROM {self._qualified(staging)}"
-                if (copied := statement.executeLargeUpdate(copy)) != result.rows:
-                    raise CountMismatch(f"{copied} rows arrived for {table}, not {result.rows}")
+            count = self._load(rows.select(*columns), staging)
+            emptying = [f"DELETE FROM {self._qualified(table)}"] if replace and count else []
+            copying = f"INSERT INTO {self._qualified(table)} SELECT * FROM {self._qualified(staging)}"
+            self._execute(spark, *emptying, copying)
+            return count
         finally:
-            with self._connection(spark) as connection:
-                connection.createStatement().execute(f"DROP TABLE {self._qualified(staging)}")
-        return result.rows
+            if self.has_table(spark, staging):
+                self._execute(spark, f"DROP TABLE {self._qualified(staging)}")
+
+    def _qualified(self, table: str) -> str:
+        name = self.table_names.get(table, table)
+        return f"{self.schema}.{name}" if self.schema else name
+
+    def _shifting_zone(self, spark: SparkSession) -> str:
+        """The zone by which times are shifted on their way to the database.
+
+        Except for PostgreSQL, Spark hands JDBC a zone-less time as an instant in UTC, and JDBC stores
+        that instant's clock time in the JVM's zone. Outside UTC this has to be undone, at the price
+        of filters on times no longer reaching the database.
+        """
+        if self.url.startswith("jdbc:postgresql"):
+            return _UTC
+        return spark._jvm.java.time.ZoneId.systemDefault().normalized().getId()
+
+    def _settings(self) -> dict[str, str]:
+        given = {"url": self.url, "user": self.user, "password": self.password, **self.options}
+        return {name: value for name, value in given.items() if value is not None}
+
+    def _reader(self, spark: SparkSession, relation: str) -> DataFrameReader:
+        reader = spark.read.format("jdbc").options(fetchsize=_ROWS_PER_CALL, preferTimestampNTZ=True)
+        return reader.options(**self._settings(), dbtable=relation)
+
+    def _select(self, spark: SparkSession, aggregates: str, table: str) -> tuple:
+        return self._reader(spark, f"(SELECT {aggregates} FROM {self._qualified(table)}) summary").load().first()
+
+    def _save(self, rows: DataFrame, table: str, mode: str) -> None:
+        unshifted = _convert_times(rows, self._shifting_zone(rows.sparkSession), _UTC)
+        writer = unshifted.write.format("jdbc").options(batchsize=_ROWS_PER_CALL, numPartitions=self.writers)
+        writer.options(**self._settings(), dbtable=self._qualified(table)).mode(mode).save()
+
+    def _execute(self, spark: SparkSession, *statements: str) -> None:
+        with self._transaction(spark) as connection:
+            for statement in statements:
+                connection.createStatement().execute(statement)
 
     @contextmanager
-    def _connection(self, spark: SparkSession) -> Iterator:
-        """A JDBC connection with one transaction, which is committed if the block ends normally."""
+    def _transaction(self, spark: SparkSession) -> Iterator:
+        """A JDBC connection whose work is committed if the block ends normally."""
         properties = spark._jvm.java.util.Properties()
         for name, value in self._settings().items():
             properties.setProperty(name, value)
@@ -128,34 +166,21 @@ class Database:
             connection.close()
 
 
-def _shifted_columns(rows: DataFrame) -> tuple[str, list[str]]:
-    """The JVM's time zone, and the columns that JDBC shifts by it.
-
-    Spark hands JDBC a zone-less time as an instant in UTC, and JDBC stores that instant's clock time
-    in the JVM's zone. Outside UTC this has to be undone, at the price of filters on those columns
-    no longer reaching the database.
-    """
-    zone = rows.sparkSession._jvm.java.time.ZoneId.systemDefault().normalized().getId()
-    return zone, [name for name, kind in rows.dtypes if kind == "timestamp_ntz" and zone != "Z"]
-
-
-def _to_jdbc_times(rows: DataFrame) -> DataFrame:
-    zone, columns = _shifted_columns(rows)
-
-    def shifted(name: str) -> Column:
-        instant = F.convert_timezone(F.lit(zone), F.lit("UTC"), name)
-        skipped = F.convert_timezone(F.lit("UTC"), F.lit(zone), instant) != F.col(name)
-        refusal = F.raise_error(f"{name} has a time that {zone} skips; run Java in UTC")
-        return F.when(skipped, refusal).otherwise(instant)
-
-    return rows.withColumns({name: shifted(name) for name in columns})
+def _quoted(connection, identifier: str) -> str:
+    mark = connection.getMetaData().getIdentifierQuoteString().strip()
+    return f"{mark}{identifier}{mark}"
 
 
-def _from_jdbc_times(rows: DataFrame) -> DataFrame:
-    zone, columns = _shifted_columns(rows)
-    return rows.withColumns({name: F.convert_timezone(F.lit("UTC"), F.lit(zone), name) for name in columns})
+def _convert_times(rows: DataFrame, source: str, target: str) -> DataFrame:
+    """Move all zone-less times from one zone's clock to another's. Times that the first skips raise."""
 
+    def converted(name: str) -> Column:
+        moved = F.convert_timezone(F.lit(source), F.lit(target), name)
+        if source == _UTC:
+            return moved
+        skipped = F.convert_timezone(F.lit(target), F.lit(source), moved) != F.col(name)
+        refusal = F.raise_error(f"{name} has a time that {source} skips; run Java in UTC")
+        return F.when(skipped, refusal).otherwise(moved)
 
-def _quoted(connection, identifier: str) -> str:
-    mark = connection.getMetaData().getIdentifierQuoteString().strip()
-    return f"{mark}{identifier}{mark}"
+    times = [name for name, kind in rows.dtypes if kind == "timestamp_ntz"]
+    return rows if source == target else rows.withColumns({name: converted(name) for name in times})

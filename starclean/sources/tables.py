@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starclean.operators.quality import CountMismatch
+from starclean.errors import CountMismatch
 from starclean.operators.staging import literal_rows
 from starclean.schemas import Layout
 from starclean.sources.files import Folder

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starclean.domain import DEFAULT_MATCH_RULES
 from starclean.operators.conform import conform
-from starclean.operators.staging import materialize
+from starclean.operators.staging import literal_rows, materialize
 from starclean.schemas import TABLES
 from starclean.session import scratch_folder
 from starclean.sources.database import Database
@@ -14,6 +15,9 @@ from starclean.sources.raw import read_table, table_path
 from starclean.sources.snapshots import Snapshots
 from starclean.sources.tables import StoredTable
 
+# The control tables that a warehouse may lack, and the rows that then stand in.
+_OPTIONAL_TABLES = {"match_rules": DEFAULT_MATCH_RULES, "id_mapping": (), MARK_TABLE: ()}
+
 
 class Warehouse:
     """Raw tables in a folder or a database, which are never written, and a folder for everything else.
@@ -26,8 +30,15 @@ class Warehouse:
         self.source = source
         self.output_dir = str(output_dir or scratch_folder(spark, "warehouse")).rstrip("/")
 
+    def has_raw(self, name: str) -> bool:
+        if isinstance(self.source, Database):
+            return self.source.has_table(self.spark, name)
+        return Folder(self.spark, table_path(self.source, name)).has("")
+
     def raw(self, name: str) -> DataFrame:
         """A raw table in its declared layout. Facts that lack the flag columns get them."""
+        if name in _OPTIONAL_TABLES and not self.has_raw(name):
+            return literal_rows(self.spark, _OPTIONAL_TABLES[name], TABLES[name])
         if isinstance(self.source, Database):
             return self.source.read(self.spark, name, TABLES[name])
         rows = read_table(self.spark, self.source, name)
@@ -66,12 +77,8 @@ class Warehouse:
         return table.read()
 
     def adopt_raw_marks(self) -> None:
-        """Continue from the marks among the raw tables, unless the output folder has its own.
-
-        A folder of raw tables may have no marks. A database is expected to have the table.
-        """
-        if isinstance(self.source, Database) or Folder(self.spark, table_path(self.source, MARK_TABLE)).has(""):
-            self.writable_copy(MARK_TABLE)
+        """Continue from the marks among the raw tables, unless the output folder has its own."""
+        self.writable_copy(MARK_TABLE)
 
     @property
     def marks(self) -> MarkTable:

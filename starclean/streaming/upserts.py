@@ -13,6 +13,7 @@ from starclean.operators.joins import lookup
 from starclean.operators.staging import materialize, stage
 from starclean.operators.versions import newest
 from starclean.schemas import FEED_DAY, FLAT_QUOTES
+from starclean.session import setting
 from starclean.sources.tables import by_feed_day
 from starclean.sources.warehouse import Warehouse
 from starclean.streaming.sources import EVERY_MINUTE, Trigger, for_each_batch
@@ -30,6 +31,7 @@ LOAD_FIGURES = {
 }
 
 _IDS_PER_PARTITION = 1_000_000
+_STATE_STORES = 4
 
 
 def start_type_upserts(warehouse: Warehouse, deliveries: DataFrame, trigger: Trigger = EVERY_MINUTE) -> StreamingQuery:
@@ -94,4 +96,6 @@ def start_load_metrics(warehouse: Warehouse, facts: DataFrame, trigger: Trigger
             table.merge(figures.frame, partial(upsert, keys=["source_id", "load_day"]))
 
     writer = load_metrics(facts).writeStream.outputMode("update").foreachBatch(publish)
-    return trigger.start(writer, warehouse, LOAD_METRICS)
+    # Spark keeps, and commits after every batch, one state store per shuffle partition at the start.
+    with setting(facts.sparkSession, "spark.sql.shuffle.partitions", _STATE_STORES):
+        return trigger.start(writer, warehouse, LOAD_METRICS)

@@ -1,9 +1,10 @@
 import os
+from contextlib import ExitStack
 
 import pytest
 
 from starclean.operators.staging import literal_rows
-from starclean.session import build_session
+from starclean.session import build_session, setting
 from tests.warehouses import RawFolder
 
 
@@ -50,16 +51,5 @@ def raw(spark, tmp_path):
 @pytest.fixture
 def configure(spark):
     """Changes session settings, named by key or by limit, for one test."""
-    before = {}
-
-    def change(setting, value):
-        key = getattr(setting, "key", setting)
-        before.setdefault(key, spark.conf.get(key, None))
-        spark.conf.set(key, str(value))
-
-    yield change
-    for key, value in before.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda name, value: changes.enter_context(setting(spark, getattr(name, "key", name), value))

@@ -38,6 +38,14 @@ def test_null_is_never_the_most_frequent_value(frame):
     assert rows_of(fill_from_table(units.where("unit IS NULL"), "unit", "x")) == [("x", True), ("x", True)]
 
 
+def test_placeholder_cities_merge_unless_kept_apart(frame):
+    rows = [(1, "Unknown", "North"), (2, "unknown ", "South"), (3, "Huế", None), (4, "HUẾ", None)]
+    places = frame(rows, **TABLES["location_dim"])
+    for keep_apart, expected in (((), [1, 1, 3, 3]), (("unknown",), [1, 2, 3, 3])):
+        resolved = resolve.resolve_locations(places, None, keep_apart=keep_apart)
+        assert [canonical for _, canonical in rows_of(resolved, "id", "canonical_id")] == expected
+
+
 def test_category_labels(frame):
     spellings = ["fine jewelry", "gold_bar", "Bar-GOLD", "jewelry", "24k coin", "--", None]
     labelled = resolve.label_categories(frame(list(enumerate(spellings)), id="bigint", category="string"))

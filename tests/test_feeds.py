@@ -75,9 +75,9 @@ def test_a_crawl_stopped_before_the_cursors_appends_no_day_twice(raw, monkeypatc
     assert counts == [("20221001", 1, 2), ("20221002", 1, 1), ("20221004", 1, 1)]
     assert rows_of(raw.warehouse.current("crawl_cursor")) == [(1, "20221002"), (2, "")]
 
-    raw.put(landed_responses=[*landed, response(3, 1, "6")])
+    raw.put(landed_responses=[*landed, response(3, 1, "6")], crawl_cursor=[(1, None), (3, "20221004")])
     assert crawl_job.run_crawl_ingest(raw.warehouse, START, END) == (1, 4)
-    assert rows_of(raw.warehouse.current("crawl_cursor")) == [(1, "20221004"), (2, "")]
+    assert rows_of(raw.warehouse.current("crawl_cursor")) == [(1, "20221004"), (2, ""), (3, "20221004")]
 
 
 def test_an_export_replaces_the_earlier_one_even_if_it_is_empty(spark, tmp_path):

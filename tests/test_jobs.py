@@ -70,9 +70,9 @@ def test_clean_layer_over_three_runs(raw, warehouse, monkeypatch, caplog):
     assert raw_files == {file: file.read_bytes() for file in Path(raw.path).iterdir()}
 
 
-def test_clean_layer_from_a_database_and_back(spark, warehouse):
+def test_clean_layer_from_a_database_without_rules_and_back(spark, warehouse):
     database = Database.embedded(spark)
-    for name in ("price_fact", "type_dim", "location_dim", "match_rules"):
+    for name in ("price_fact", "type_dim", "location_dim"):
         database.write(warehouse.raw(name).toDF(*map(str.upper, TABLES[name])), name)
     connection = ["--jdbc-url", database.url, "--output", warehouse.output_dir]
     cli.main(["clean-layer", *connection, "--no-snapshots"])
@@ -80,7 +80,7 @@ def test_clean_layer_from_a_database_and_back(spark, warehouse):
     assert rows_of(database.read(spark, "price_fact_clean"), "id", "location_id") == [(2, 1), (3, 1), (4, 1)]
 
 
-def test_soft_delete_survives_a_stop_and_continues_from_its_mark(raw, warehouse, frame, monkeypatch):
+def test_soft_delete_survives_a_stop_and_continues_from_its_mark(raw, warehouse, monkeypatch):
     def facts():
         return rows_of(warehouse.current("price_fact"), "id", "type_id", "location_id", "is_deleted", "is_delete")
 
@@ -101,9 +101,10 @@ def test_soft_delete_survives_a_stop_and_continues_from_its_mark(raw, warehouse,
     assert rows_of(warehouse.table(soft_delete.FILLED_TYPES).read(), "id", "purity_before") == [(2, None)]
     assert warehouse.marks.get("daily") == day(5)
 
-    warehouse.table("price_fact").append(frame(LATER_FACTS, **PRICE_FACT))
+    raw.put(price_fact=FIRST_FACTS + LATER_FACTS, type_dim=[*PRODUCTS, (4, "COIN", "999", "Coin", None)])
     assert run_soft_delete(warehouse, TypeMerge.EXACT, snapshots=False) == (5, day(6))
     assert facts()[2:] == [(id, 1, 1, 1, 1) if id in (4, 6) else (id, 1, 1, 0, 0) for id in range(3, 9)]
+    assert rows_of(warehouse.current("type_dim"), "id", "is_deleted") == [(1, 0), (2, 1), (3, 0), (4, 1)]
 
 
 def test_flags_of_untouched_partitions_follow_the_fences(warehouse, frame):

@@ -7,13 +7,7 @@ import pytest
 
 from starclean.catalogue import find_queries
 from starclean.plans import checks, facts, feeds, matching, outliers, resolution, streams
-from tests.compare import (
-    allowed_quartiles,
-    assert_flags_fit_approximate_fences,
-    assert_matches_sql,
-    duck,
-    rows_of,
-)
+from tests.compare import allowed_quartiles, assert_flags_fit_approximate_fences, assert_matches_sql, duck, rows_of
 
 QUERIES = find_queries()
 SQL = {name: getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None) for name, query in QUERIES.items()}

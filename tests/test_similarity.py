@@ -7,12 +7,12 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from starclean.similarity.approximate import approximate_pairs
-from starclean.similarity.cosine import CosineIndex, best_matches
-from starclean.similarity.matching import NameMatcher, name_components, with_leader
-from starclean.similarity.names import distinct_names, named_pairs
-from starclean.similarity.tfidf import fit_vocabulary, gram_weights
-from starclean.similarity.token_set import TokenSetIndex
+from starclean.operators.similarity.approximate import approximate_pairs
+from starclean.operators.similarity.cosine import CosineIndex, best_matches
+from starclean.operators.similarity.matching import NameMatcher, name_components, with_leader
+from starclean.operators.similarity.names import distinct_names, named_pairs
+from starclean.operators.similarity.tfidf import fit_vocabulary, gram_weights
+from starclean.operators.similarity.token_set import TokenSetIndex
 from starclean.sources.raw import read_table
 from starclean.tuning import BROADCAST_BYTES, FIRST_WAVE_NAMES, HOT_KEY_ROWS, TILE_ROWS
 from tests import brute_force

@@ -5,11 +5,11 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from starclean.errors import SPARK_ERRORS, CountMismatch
 from starclean.operators.dimensions import upsert
-from starclean.operators.quality import CountMismatch
 from starclean.schemas import PRICE_FACT
 from starclean.sources.database import Database
-from starclean.sources.publish import SPARK_ERRORS, Outcome, publish_guarded
+from starclean.sources.publish import Outcome, publish_guarded
 from starclean.sources.raw import read_table
 from starclean.sources.snapshots import Snapshots
 from starclean.sources.tables import StoredTable
@@ -143,6 +143,16 @@ def test_database_times_do_not_depend_on_the_zone_of_the_jvm(spark, frame):
         zones.setDefault(original)
 
 
+def test_a_load_that_inserted_rows_twice_is_repeated(spark, monkeypatch):
+    database, save, doubled = Database.embedded(spark), Database._save, [spark.range(3)]
+
+    def save_some_rows_twice_once(self, rows, table, mode):
+        save(self, rows.union(doubled.pop()) if doubled else rows, table, mode)
+
+    monkeypatch.setattr(Database, "_save", save_some_rows_twice_once)
+    assert database.write(spark.range(9), "numbers") == database.read(spark, "numbers").count() == 9
+
+
 def test_database_publishing_is_all_or_nothing(spark):
     database = Database(Database.embedded(spark).url, schema="gold", table_names={"numbers": "numbers_clean"})
     assert database.publish(spark.range(30), "numbers") == 30

@@ -139,10 +139,11 @@ def test_alert_fences_are_set_once(spark, raw, catch_up):
     assert rows_of(alerts) == [(6, "buy_price", 9.0, "high", 5.5), (8, "buy_price", -1.0, "low", -0.5)]
 
 
-def test_a_late_product_row_does_not_overwrite_a_newer_one(raw, catch_up):
+def test_a_late_product_row_does_not_overwrite_a_newer_one(raw):
+    folders = ["--input", raw.path, "--output", raw.output]
     for id, purity, tag, at in ((1, None, "final", 2), (1, "75", "before", 2), (2, "50", "final", 1)):
         raw.land("type_snapshots", [(id, "Ring", purity, None, None, tag, day(at))] * 2)
-        catch_up(upserts.start_type_upserts, "type_snapshots")
+        cli.main(["watch", "upsert-types", "--once", "--landing", raw.landing, *folders])
     assert rows_of(raw.warehouse.table(upserts.CURRENT_TYPES).read(), "id", "purity") == [(1, None), (2, "50")]
 
 
