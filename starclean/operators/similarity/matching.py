@@ -16,11 +16,11 @@ from starclean.operators.similarity.names import NAME, PAIR, distinct_names
 from starclean.operators.similarity.token_set import TokenSetIndex, token_set
 from starclean.operators.staging import Staged, materialize, stage, union_all
 from starclean.session import concurrently
-from starclean.tuning import FIRST_WAVE_NAMES
+from starclean.tuning import PARTNERS_PER_NAME, UNCHECKED_NAMES
 
 # What can be said about two names, strongest first. All but a block make them match.
 REASONS = ("block", "force", "cosine", "token_set")
-_WAVE_GROWTH = 4
+_PROBE_NAMES = 1_500
 
 
 @dataclass(frozen=True)
@@ -100,24 +100,45 @@ class NameMatcher:
     def followers(self) -> DataFrame:
         """``first_id`` and ``leader_id`` of every name that does not lead a group.
 
-        Many names are decided in growing waves, in id order. The leaders of a wave claim their
-        followers among all later names before those are compared with each other. So a large
-        family of near-copies costs one pair per member once its leader is known, not all pairs.
+        A large family of near-copies would give a pair for every two of its members. Where there is
+        one, names are decided in waves, in id order, and the leaders of a wave claim their followers
+        among all later names before those are compared with each other. The family then costs one
+        pair per member. The groups are the same either way.
         """
         found, undecided = [], self
-        wave_size = FIRST_WAVE_NAMES.of(self.names.frame.sparkSession)
-        while undecided.names.rows > wave_size:
-            names = undecided.names.frame
-            last_id = names.agg(F.percentile_approx("first_id", wave_size / undecided.names.rows)).first()[0]
-            wave, later = stage(names.where(f"first_id <= {last_id}")), stage(names.where(f"first_id > {last_id}"))
-            led = materialize(follow_leaders(self.only(wave).edges()).toDF("first_id", "leader_id"))
-            leaders = self.only(stage(wave.frame.join(led, "first_id", "left_anti")))
-            claims = leaders.edges(self.only(later)).groupBy("b_first_id").agg(F.min("a_first_id"))
+        while (wave := undecided._first_wave()) is not undecided:
+            led = materialize(wave._followers_within())
+            later = undecided._without(wave.names.frame)
+            claims = wave._without(led).edges(later).groupBy("b_first_id").agg(F.min("a_first_id"))
             claimed = materialize(claims.toDF("first_id", "leader_id"))
             found += [led, claimed]
-            undecided = self.only(stage(later.frame.join(claimed, "first_id", "left_anti")))
-            wave_size *= _WAVE_GROWTH
-        return union_all([*found, follow_leaders(undecided.edges()).toDF("first_id", "leader_id")])
+            undecided = self.only(later._without(claimed).names)
+        return union_all([*found, undecided._followers_within()])
+
+    def _followers_within(self) -> DataFrame:
+        return follow_leaders(self.edges()).toDF("first_id", "leader_id")
+
+    def _without(self, names: DataFrame) -> "NameMatcher":
+        return self.only(stage(self.names.frame.join(names.select("first_id"), "first_id", "left_anti")))
+
+    def _first_wave(self) -> "NameMatcher":
+        """All names or, if they have too many pairs, the earlier half, as often as that takes."""
+        wave = self
+        while wave._is_crowded():
+            middle_id = wave.names.frame.agg(F.percentile_approx("first_id", 0.5)).first()[0]
+            earlier = stage(wave.names.frame.where(F.col("first_id") <= middle_id))
+            if not 0 < earlier.rows < wave.names.rows:
+                break
+            wave = self.only(earlier)
+        return wave
+
+    def _is_crowded(self) -> bool:
+        """Whether the average name has too many matches, going by the matches among a few names."""
+        spark, names = self.names.frame.sparkSession, self.names.rows
+        if names <= UNCHECKED_NAMES.of(spark):
+            return False
+        probes = stage(self.names.frame.where(f"pmod(xxhash64(name), {names}) < {_PROBE_NAMES}"))
+        return 2 * self.only(probes).edges().count() * names > PARTNERS_PER_NAME.of(spark) * probes.rows**2
 
     def loners(self) -> DataFrame:
         """``first_id`` of the names that do not match themselves: blank ones, or by a rule."""

@@ -25,8 +25,9 @@ HOT_KEY_ROWS = Limit("spark.starclean.hotKeyRows", 5_000)
 # The names on one side of a tile of a similarity join.
 TILE_ROWS = Limit("spark.starclean.tileRows", 2_000)
 
-# The names that are grouped first, so that their leaders thin out the rest before it is compared.
-FIRST_WAVE_NAMES = Limit("spark.starclean.firstWaveNames", 20_000)
+# Names are grouped in waves if there are more than this many, with more than this many matches on average.
+UNCHECKED_NAMES = Limit("spark.starclean.uncheckedNames", 20_000)
+PARTNERS_PER_NAME = Limit("spark.starclean.partnersPerName", 100)
 
 # The most values of one group that are sorted in a single task. Larger groups are ranked across tasks.
 GROUP_VALUES = Limit("spark.starclean.groupValues", 500_000)

@@ -7,6 +7,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from starclean.operators.similarity import matching
 from starclean.operators.similarity.approximate import approximate_pairs
 from starclean.operators.similarity.cosine import CosineIndex, best_matches
 from starclean.operators.similarity.matching import NameMatcher, name_components, with_leader
@@ -14,7 +15,7 @@ from starclean.operators.similarity.names import distinct_names, named_pairs
 from starclean.operators.similarity.tfidf import fit_vocabulary, gram_weights
 from starclean.operators.similarity.token_set import TokenSetIndex
 from starclean.sources.raw import read_table
-from starclean.tuning import BROADCAST_BYTES, FIRST_WAVE_NAMES, HOT_KEY_ROWS, TILE_ROWS
+from starclean.tuning import BROADCAST_BYTES, HOT_KEY_ROWS, PARTNERS_PER_NAME, TILE_ROWS, UNCHECKED_NAMES
 from tests import brute_force
 from tests.compare import assert_same_rows, rows_of
 
@@ -136,10 +137,12 @@ def test_rules_override_scores(staged, rule_table):
 
 
 @pytest.mark.parametrize(
-    ("more_rules", "first_wave"), [([], 20_000), ([("", "", "force"), ("solo", "dn", "force")], 20_000), ([], 12)]
+    ("more_rules", "in_waves"), [([], False), ([("", "", "force"), ("solo", "dn", "force")], False), ([], True)]
 )
-def test_groups_equal_those_of_a_walk_in_id_order(frame, rule_table, configure, more_rules, first_wave):
-    configure(FIRST_WAVE_NAMES, first_wave)
+def test_groups_equal_those_of_a_walk_in_id_order(frame, rule_table, configure, more_rules, in_waves):
+    if in_waves:
+        configure(UNCHECKED_NAMES, 12)
+        configure(PARTNERS_PER_NAME, 1)
     names = misspelt_names(2, 120) + RULED_NAMES
     name_of = dict(zip(random.Random(5).sample(range(-500, 500), len(names)), names))
     rows = frame(list(name_of.items()), id="bigint", name="string")
@@ -147,6 +150,16 @@ def test_groups_equal_those_of_a_walk_in_id_order(frame, rule_table, configure,
     assert dict(rows_of(grouped, "id", "leader_id")) == brute_force.name_leaders(name_of, RULES + more_rules, 0.9)
 
 
+def test_a_large_family_of_near_copies_is_not_compared_with_itself(spark, configure, monkeypatch):
+    configure(UNCHECKED_NAMES, 100)
+    follow_leaders, pairs = matching.follow_leaders, []
+    monkeypatch.setattr(matching, "follow_leaders", lambda edges: pairs.append(edges.count()) or follow_leaders(edges))
+    name = "if(id < 1900, md5(string(id)), 'plain gold wedding ring with an engraved number ' || id) AS name"
+    grouped = with_leader(spark.range(4_000).selectExpr("id", name), F.col("name"), None, None)
+    assert rows_of(grouped, "id", "leader_id") == [(id, min(id, 1_900)) for id in range(4_000)]
+    assert sum(pairs) < 2_100**2 / 100
+
+
 def test_matching_is_not_transitive_but_components_are(frame, staged):
     names = ["red", "red ring", "ring", "ring", "coin"]
     grouped = with_leader(frame(list(enumerate(names)), id="bigint", name="string"), F.col("name"), None, None)
