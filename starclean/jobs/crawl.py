@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from starclean.domain import CRAWL_END, CRAWL_START
 from starclean.operators.crawl import advance_cursors, pending_days, without_days
 from starclean.operators.dimensions import upsert
-from starclean.operators.documents import latest_usable, quote_count
-from starclean.operators.staging import on_all_cores
+from starclean.operators.documents import FETCH_ORDER, latest_usable, quote_count
+from starclean.operators.joins import lookup
+from starclean.operators.staging import materialize, on_all_cores, stage
 from starclean.schemas import FEED_DAY
 from starclean.sources.warehouse import Warehouse
 
@@ -39,15 +40,14 @@ def run_crawl_ingest(warehouse: Warehouse, start: date = CRAWL_START, end: date
     cursors, stored_cursors = warehouse.settled(warehouse.raw("crawl_cursor")), warehouse.table("crawl_cursor")
     if stored_cursors.exists():
         cursors = upsert(cursors, stored_cursors.read(), ["feed_id"])
-    pending = pending_days(cursors, start, end)
 
-    wanted = without_days(pending, archive.read())
-    responses = on_all_cores(warehouse.raw("landed_responses"))
-    documents = latest_usable(responses).join(wanted, list(FEED_DAY), "left_semi")
-    archived = archive.append(documents.select(*FEED_DAY, "data", "fetched_at"))
+    wanted = stage(without_days(pending_days(cursors, start, end), archive.read()))
+    landed = on_all_cores(warehouse.raw("landed_responses").where("status = 200"))
+    responses = lookup(landed, wanted, FEED_DAY, "left_semi", spread_by=FETCH_ORDER)
+    documents = materialize(latest_usable(responses).select(*FEED_DAY, "data", "fetched_at"))
 
     missing = warehouse.table(MISSING_DAYS)
-    report = CrawlReport(archived, missing.replace(without_days(pending, archive.read())))
+    report = CrawlReport(archive.append(documents), missing.replace(without_days(wanted.frame, documents)))
     store_cursors(warehouse, advance_cursors(cursors, missing.read(), start, end))
     log.info("archived %d days; %d pending days have no usable response", *report)
     return report

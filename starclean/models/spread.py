@@ -31,7 +31,7 @@ class SpreadModel:
         """Learn from the facts that have two positive prices. Without any, the spread is 0."""
         priced = history.where("buy_price > 0 AND sell_price > 0")
         spreads = priced.selectExpr("id", *dict.fromkeys(_FITTING_ORDER), "ln(sell_price) - ln(buy_price) AS spread")
-        model = cls(spreads.selectExpr("coalesce(percentile_approx(spread, 0.5), 0D)").first()[0])
+        model = cls(spreads.selectExpr(f"coalesce(percentile_approx(spread, 0.5, {_ACCURACY}), 0D)").first()[0])
         for key in _FITTING_ORDER:
             ratios = model._with_estimate(spreads).selectExpr(key, "try_divide(spread, _estimate) AS ratio")
             medians = ratios.groupBy(key).agg(
@@ -60,5 +60,6 @@ class SpreadModel:
 
 def median_errors(predictions: DataFrame) -> tuple[float | None, float | None]:
     """The median relative error of the model and of the baseline, over the rows with a real sell price."""
-    errors = (f"percentile_approx(abs({name}_sell / sell_price - 1), 0.5)" for name in ("predicted", "baseline"))
+    estimates = ("predicted_sell", "baseline_sell")
+    errors = (f"percentile_approx(abs({estimate} / sell_price - 1), 0.5, {_ACCURACY})" for estimate in estimates)
     return tuple(predictions.where("sell_price > 0").selectExpr(*errors).first())

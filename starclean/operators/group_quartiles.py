@@ -1,7 +1,7 @@
 """Quartiles and fences per group. The input has the ``groups`` columns and a non-null ``value``.
 
-For exact results, groups are counted first. A group of bounded size is sorted in one task. A
-larger one is reduced to its distinct values, which are ranked across many tasks.
+Groups are counted first. A group of bounded size is summarised or sorted in one task. A larger one
+is reduced to its distinct values, which are ranked across many tasks.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starclean.domain import FENCE_WIDTH
 from starclean.operators.joins import lookup
-from starclean.operators.quartiles import ACCURACY, fences_sql
+from starclean.operators.quartiles import RANK_ERROR, fences_sql
 from starclean.operators.staging import Staged, materialize, stage, union_all
 from starclean.session import task_slots
 from starclean.tuning import GROUP_VALUES
@@ -32,19 +32,22 @@ def long_values(rows: DataFrame, keep: Sequence[str], columns: Sequence[str], la
 
 
 def approximate_group_fences(values: DataFrame, groups: Sequence[str], width: float = FENCE_WIDTH) -> DataFrame:
-    """Each group's ``n``, ``q1``, ``q3`` and fences, from sketches that tasks build and Spark merges."""
-    sketched = values.groupBy(*groups).agg(
-        F.count("*").alias("n"), F.percentile_approx("value", [0.25, 0.75], ACCURACY).alias("q")
-    )
+    """Each group's ``n`` and fences, with values that occur in it as ``q1`` and ``q3``."""
+    small, large = _split_by_size(values, groups)
+    sketch = F.percentile_approx("value", [0.25, 0.75], round(1 / RANK_ERROR))
+    found = small.groupBy(*groups).agg(F.count("*").alias("n"), sketch.alias("q"))
+    if large is not None:
+        at_ranks = F.array(*(F.expr(_from_ranks(f"ceil(total * {share}D) - 1")) for share in (0.25, 0.75)))
+        found = found.union(large.groupBy(*groups, "total").agg(at_ranks))
     lower, upper = fences_sql("q[0]", "q[1]", width)
     columns = ("n", "q[0] AS q1", "q[1] AS q3", f"{lower} AS lower_fence", f"{upper} AS upper_fence")
-    return sketched.selectExpr(*groups, *columns)
+    return found.selectExpr(*groups, *columns)
 
 
 def exact_group_quartiles(values: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Each group's linearly interpolated ``q1`` and ``q3``."""
     small, large = _split_by_size(values, groups)
-    result = small.selectExpr(*groups, *_quartiles_sql(_from_array, "0", "size(sorted) - 1"))
+    result = _sorted(small, groups).selectExpr(*groups, *_quartiles_sql(_from_array, "0", "size(sorted) - 1"))
     if large is None:
         return result
     return result.union(large.groupBy(*groups).agg(*map(F.expr, _quartiles_sql(_from_ranks, "0", "total - 1", "max"))))
@@ -58,7 +61,7 @@ def stable_ranges(values: DataFrame, groups: Sequence[str], width: float = FENCE
     of ranks, ``low`` to ``high``, so the values are ordered only once.
     """
     small, large = _split_by_size(values, groups)
-    finished = [_trim_arrays(small, groups, width)]
+    finished = [_trim_arrays(_sorted(small, groups), groups, width)]
     if large is not None:
         finished += _trim_ranks(large, groups, width)
     return union_all(
@@ -110,14 +113,17 @@ def _trim_ranks(large: DataFrame, groups: Sequence[str], width: float) -> list[D
 
 
 def _split_by_size(values: DataFrame, groups: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """The small groups with their ``sorted`` arrays, and the ranked values of the large ones, if any."""
+    """The values of the small groups, and the ranked values of the large ones, if there are any."""
     limit = GROUP_VALUES.of(values.sparkSession)
     oversized = stage(values.groupBy(*groups).count().where(f"count > {limit}").drop("count"))
-    large = None
-    if oversized.rows:
-        large = _ranked(lookup(values, oversized, groups, "left_semi", spread_by=["value"]), groups)
-        values = lookup(values, oversized, groups, "left_anti", spread_by=["value"])
-    return values.groupBy(*groups).agg(F.expr("sort_array(collect_list(value)) AS sorted")), large
+    if oversized.rows == 0:
+        return values, None
+    small, large = (lookup(values, oversized, groups, how, spread_by=["value"]) for how in ("left_anti", "left_semi"))
+    return small, _ranked(large, groups)
+
+
+def _sorted(small: DataFrame, groups: Sequence[str]) -> DataFrame:
+    return small.groupBy(*groups).agg(F.expr("sort_array(collect_list(value)) AS sorted"))
 
 
 def _ranked(values: DataFrame, groups: Sequence[str]) -> DataFrame:

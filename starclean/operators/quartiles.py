@@ -1,4 +1,10 @@
-"""Quartiles of whole columns, exact or approximate, and the outlier fences that they give."""
+"""Quartiles of whole columns, exact or approximate, and the outlier fences that they give.
+
+Spark's ``percentile`` brings all distinct values into one task, and ``percentile_approx`` at the
+accuracy needed here sends that task a large sketch from every other. So ranks are looked up in
+histograms of bounded size: a coarse one shows which cell holds a rank, and that cell is subdivided
+until it is small enough. Prices take two or three scans, so the rows should be cheap to read.
+"""
 
 import math
 from collections import defaultdict
@@ -10,8 +16,8 @@ from pyspark.sql import functions as F
 
 from starclean.domain import FENCE_WIDTH
 
-# Approximate quartiles are at most 1/ACCURACY of the values away from the true ranks.
-ACCURACY = 20_000
+# Approximate quartiles are at most this share of the values away from the true ranks.
+RANK_ERROR = 0.00005
 
 # The first histogram has this many cells for each factor of e, which covers all doubles with under
 # 100,000 cells. Later histograms cut one cell into _FINE_CELLS equal parts.
@@ -27,8 +33,8 @@ class Quartiles(NamedTuple):
     """The number of values in a column and their quartiles, which are None without values."""
 
     n: int
-    q1: float | None
-    q3: float | None
+    q1: float | None = None
+    q3: float | None = None
 
     def fences_sql(self, width: float = FENCE_WIDTH) -> tuple[str, str]:
         """SQL for the lower and the upper fence."""
@@ -50,72 +56,85 @@ def any_outside_sql(quartiles: Mapping[str, Quartiles], width: float = FENCE_WID
     return "({})".format(" OR ".join(found.outside_sql(column, width) for column, found in quartiles.items()))
 
 
+def exact_quartiles(rows: DataFrame, columns: Sequence[str]) -> dict[str, Quartiles]:
+    """The linearly interpolated quartiles of each column."""
+
+    def interpolated(bracket: _Bracket) -> float:
+        return bracket.below + (bracket.above - bracket.below) * bracket.fraction
+
+    found = _bracket_quartiles(rows, columns, rank_error=0)
+    return {column: Quartiles(n, *map(interpolated, brackets)) for column, (n, brackets) in found.items()}
+
+
 def approximate_quartiles(rows: DataFrame, columns: Sequence[str]) -> dict[str, Quartiles]:
-    """Values of each column whose ranks are close to the quartiles', from one pass with mergeable sketches."""
-    summaries = rows.selectExpr(
-        *(f"struct(count({c}), percentile_approx(double({c}), array(0.25, 0.75), {ACCURACY}))" for c in columns)
-    ).first()
-    return {column: Quartiles(n, *(found or (None, None))) for column, (n, found) in zip(columns, summaries)}
+    """Values that occur in each column, with ranks within ``RANK_ERROR`` of the quartiles'."""
+    found = _bracket_quartiles(rows, columns, RANK_ERROR)
+    return {column: Quartiles(n, *(bracket.below for bracket in brackets)) for column, (n, brackets) in found.items()}
 
 
-class _Cell(NamedTuple):
-    """The ``size`` values of a column that lie between ``low`` and ``high``, both of which occur."""
+class _Bracket(NamedTuple):
+    """The values on either side of a quartile, and how far from the first to the second it lies."""
 
-    low: float
-    high: float
-    size: int
+    below: float
+    above: float
+    fraction: float
 
 
-def exact_quartiles(rows: DataFrame, columns: Sequence[str]) -> dict[str, Quartiles]:
-    """The linearly interpolated quartiles of each column, without sorting or gathering the values.
-
-    Spark's own ``percentile`` brings all distinct values into one task. Here a histogram of
-    bounded size shows which cell holds each wanted rank, and that cell is subdivided until it
-    holds a single value. Prices take two or three scans, so ``rows`` should be cheap to read.
-    """
-    log_cell = f"floor(signum(value) * log1p(abs(value)) * {_COARSE_CELLS})"
-    coarse = dict(zip(columns, _histograms(rows, [(column, -math.inf, math.inf) for column in columns], log_cell)))
-    counts = {column: sum(cell.size for cell in cells) for column, cells in coarse.items()}
-    positions = {column: [(n - 1) * share for share in (0.25, 0.75)] for column, n in counts.items() if n}
+class _Cell(NamedTuple):
+    """The ``size`` values of a column that lie between ``low`` and ``high``."""
+
+    column: str
+    low: float = -math.inf
+    high: float = math.inf
+    size: int | None = None
+
+
+def _bracket_quartiles(
+    rows: DataFrame, columns: Sequence[str], rank_error: float
+) -> dict[str, tuple[int, list[_Bracket]]]:
+    """For each column, its number of values and, if there are any, the brackets of both quartiles."""
+    by_magnitude = f"floor(signum(value) * log1p(abs(value)) * {_COARSE_CELLS})"
+    coarse = _subdivide(rows, [_Cell(column) for column in columns], by_magnitude)
+    counts = {whole.column: sum(cell.size for cell in cells) for whole, cells in coarse.items()}
+    positions = {column: [(n - 1) * 0.25, (n - 1) * 0.75] if n else [] for column, n in counts.items()}
     searches = {
-        (column, rank): _locate(coarse[column], rank)
+        (column, rank): _locate(coarse[_Cell(column)], rank)
         for column, wanted in positions.items()
         for rank in (*map(math.floor, wanted), *map(math.ceil, wanted))
     }
 
-    while ranges := sorted({(c, *cell[:2]) for (c, _), (cell, _) in searches.items() if cell.low < cell.high}):
-        finer = dict(zip(ranges, _histograms(rows, ranges, f"floor((value - low) / (high - low) * {_FINE_CELLS})")))
-        for (column, rank), (cell, rank_in_cell) in searches.items():
-            searches[column, rank] = _locate(finer.get((column, cell.low, cell.high), [cell]), rank_in_cell)
+    def too_wide(cell: _Cell) -> bool:
+        return cell.low < cell.high and cell.size > rank_error * counts[cell.column]
 
-    def interpolated(column: str, position: float) -> float:
-        below, above = (searches[column, rank][0].low for rank in (math.floor(position), math.ceil(position)))
-        return below + (above - below) * (position % 1)
+    while wide := sorted({cell for cell, _ in searches.values() if too_wide(cell)}):
+        finer = _subdivide(rows, wide, f"floor((value - low) / (high - low) * {_FINE_CELLS})")
+        searches = {wanted: _locate(finer.get(cell, [cell]), rank) for wanted, (cell, rank) in searches.items()}
 
-    return {
-        column: Quartiles(n, *(interpolated(column, at) for at in positions[column])) if n else Quartiles(0, None, None)
-        for column, n in counts.items()
-    }
+    def bracket(column: str, position: float) -> _Bracket:
+        (below, _), (above, _) = searches[column, math.floor(position)], searches[column, math.ceil(position)]
+        return _Bracket(below.low, above.low, position % 1)
+
+    return {column: (counts[column], [bracket(column, at) for at in positions[column]]) for column in columns}
 
 
-def _histograms(rows: DataFrame, ranges: Sequence[tuple[str, float, float]], cell_sql: str) -> list[list[_Cell]]:
-    """For each (column, low, high), the non-empty cells of its values in ascending order."""
-    parts = [(f"double({column})", _double(low), _double(high)) for column, low, high in ranges]
+def _subdivide(rows: DataFrame, cells: Sequence[_Cell], piece_sql: str) -> dict[_Cell, list[_Cell]]:
+    """Cut all the cells, in one scan, into their non-empty pieces, in ascending order."""
+    ranges = [(f"double({cell.column})", _double(cell.low), _double(cell.high)) for cell in cells]
     stacked = ", ".join(
-        f"struct({part} AS part, {value} AS value, {low} AS low, {high} AS high)"
-        for part, (value, low, high) in enumerate(parts)
+        f"struct({number} AS cell, {value} AS value, {low} AS low, {high} AS high)"
+        for number, (value, low, high) in enumerate(ranges)
     )
-    cells = (
-        rows.where(" OR ".join(f"{value} BETWEEN {low} AND {high}" for value, low, high in parts))
+    histogram = (
+        rows.where(" OR ".join(f"{value} BETWEEN {low} AND {high}" for value, low, high in ranges))
         .selectExpr(f"inline(array({stacked}))")
         .where("value BETWEEN low AND high")
-        .groupBy("part", F.expr(f"{cell_sql} AS cell"))
+        .groupBy("cell", F.expr(f"{piece_sql} AS piece"))
         .agg(F.min("value"), F.max("value"), F.count("*"))
     )
-    histograms = defaultdict(list)
-    for part, _, *cell in cells.collect():
-        histograms[part].append(_Cell(*cell))
-    return [sorted(histograms[part]) for part in range(len(ranges))]
+    pieces = defaultdict(list)
+    for number, _, low, high, size in histogram.collect():
+        pieces[number].append(_Cell(cells[number].column, low, high, size))
+    return {cell: sorted(pieces[number]) for number, cell in enumerate(cells)}
 
 
 def _locate(cells: Sequence[_Cell], rank: int) -> tuple[_Cell, int]:

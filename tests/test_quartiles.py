@@ -4,10 +4,10 @@ import numpy as np
 import pytest
 
 from starclean.operators.facts import outlier_flag_sql
-from starclean.operators.group_quartiles import exact_group_quartiles, stable_ranges
-from starclean.operators.quartiles import approximate_quartiles, exact_quartiles
+from starclean.operators.group_quartiles import approximate_group_fences, exact_group_quartiles, stable_ranges
+from starclean.operators.quartiles import RANK_ERROR, approximate_quartiles, exact_quartiles
 from starclean.tuning import GROUP_VALUES
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import allowed_quartiles, assert_same_rows, rows_of
 
 _pick = random.Random(1)
 SAMPLES = {
@@ -27,6 +27,18 @@ def test_exact_quartiles(frame, values):
     assert found["b"] == (0, None, None)
 
 
+@pytest.mark.parametrize("values", SAMPLES.values(), ids=SAMPLES)
+def test_approximate_quartiles(frame, values):
+    n, q1, q3 = approximate_quartiles(frame([(value,) for value in values], a="double"), ["a"])["a"]
+    first, third = allowed_quartiles(values)
+    assert n == len(values) and q1 in first and q3 in third
+
+
+def test_approximate_ranks_among_many_distinct_values(spark):
+    n, q1, q3 = approximate_quartiles(spark.range(1, 2_000_001), ["id"])["id"]
+    assert abs(q1 - n / 4) <= RANK_ERROR * n and abs(q3 - 3 * n / 4) <= RANK_ERROR * n
+
+
 def test_interpolated_and_actual_quartiles_can_disagree(frame):
     prices = frame([(1.0,), (2.0,), (3.0,), (7.0,), (None,)], price="double")
     for find, outliers in ((exact_quartiles, []), (approximate_quartiles, [(7.0,)])):
@@ -44,6 +56,14 @@ def test_group_quartiles(grouped):
     assert_same_rows(rows_of(exact_group_quartiles(grouped, ["name"])), expected)
 
 
+def test_approximate_group_fences(grouped):
+    found = rows_of(approximate_group_fences(grouped, ["name"]), "name", "n", "q1", "q3")
+    assert [name for name, *_ in found] == sorted(SAMPLES)
+    for name, n, q1, q3 in found:
+        first, third = allowed_quartiles(SAMPLES[name])
+        assert n == len(SAMPLES[name]) and q1 in first and q3 in third
+
+
 def test_stable_ranges(grouped):
     def trimmed(name, kept, removals=0):
         q1, q3 = np.quantile(kept, [0.25, 0.75])
