@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from starclean.jobs.dimensions import CLEAN_TYPES
 from starclean.operators.remap import mapping_of, remap
 from starclean.operators.resolve import collapse_duplicates, with_canonical_id
-from starclean.operators.staging import Staged
+from starclean.operators.staging import Staged, materialize
+from starclean.schemas import TYPE_DIM
 from starclean.session import concurrently
 from starclean.sources.warehouse import Warehouse
 
@@ -34,7 +35,16 @@ def with_fact_rows(dimension: DataFrame, facts: DataFrame, key: str) -> DataFram
 
 
 def publish_collapsed_types(warehouse: Warehouse) -> DataFrame:
-    """Publish one row for each distinct product, if as many remain as the id mapping implies."""
+    """Publish one row for each distinct product, if as many remain as the id mapping implies.
+
+    The rows are returned with ``members``, the number of copies that each stands for.
+    """
     types = warehouse.current("type_dim").fillna({"brand": ""})
-    expected_rows = types.count() - mapping_of(with_canonical_id(types)).count()
-    return warehouse.publish(CLEAN_TYPES, collapse_duplicates(types), expected_rows)
+    collapsed, rows, merged_ids = concurrently(
+        warehouse.spark,
+        partial(materialize, collapse_duplicates(types)),
+        types.count,
+        lambda: mapping_of(with_canonical_id(types)).count(),
+    )
+    warehouse.table(CLEAN_TYPES).replace(collapsed.select(*TYPE_DIM), expected_rows=rows - merged_ids)
+    return collapsed

@@ -28,7 +28,7 @@ def lookup(
     """
     keys = [on] if isinstance(on, str) else list(on)
     staged = table if isinstance(table, Staged) else stage(table)
-    limit = _broadcast_limit(rows.sparkSession)
+    limit = broadcast_limit(rows.sparkSession)
     if staged.is_estimate and staged.bytes > limit > 0:
         staged = stage(staged.frame)
     if staged.bytes <= limit:
@@ -47,7 +47,8 @@ def lookup(
     return dealt.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
-def _broadcast_limit(spark: SparkSession) -> int:
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that may be broadcast; none if the session has switched automatic broadcasts off."""
     switched_off = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
     return 0 if switched_off else BROADCAST_BYTES.of(spark)
 

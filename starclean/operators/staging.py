@@ -38,7 +38,7 @@ class Staged:
 
     def spread(self, column: str, rows_per_task: int) -> DataFrame:
         """The rows, partitioned for a step that does far more work than their size suggests."""
-        tasks = min(self.rows // rows_per_task + 1, task_slots(self.frame.sparkSession))
+        tasks = min(self.rows // rows_per_task + 2, task_slots(self.frame.sparkSession))
         return self.frame.repartition(tasks, column)
 
 

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starclean.operators.joins import broadcast_limit
+from starclean.operators.staging import stage
 from starclean.schemas import BUSINESS_KEY, VERSION_ORDER
 
 
@@ -28,6 +30,23 @@ def newest(
     return winners.selectExpr(*columns, *([count_as] if count_as else []))
 
 
+def merge_newest(stored: DataFrame, increment: DataFrame, keys: Sequence[str] = BUSINESS_KEY) -> DataFrame:
+    """``newest`` of both sides, where ``stored`` already has one row per key.
+
+    If the hashes of the increment's keys are few enough to broadcast, the stored rows that they
+    do not concern pass through without being sorted or shuffled.
+    """
+    key_hash = F.xxhash64(*(F.col(key).cast(stored.schema[key].dataType) for key in keys)).alias("_key_hash")
+    arriving = stage(increment.select(key_hash))
+    if arriving.bytes > broadcast_limit(stored.sparkSession):
+        return newest(stored.unionByName(increment), keys)
+    unconcerned, contested = (
+        stored.select("*", key_hash).join(F.broadcast(arriving.frame), "_key_hash", how).drop("_key_hash")
+        for how in ("left_anti", "left_semi")
+    )
+    return unconcerned.unionByName(newest(contested.unionByName(increment), keys))
+
+
 def mark_superseded(
     rows: DataFrame, scope: Column, keys: Sequence[str] = BUSINESS_KEY, order: Sequence[str] = VERSION_ORDER
 ) -> DataFrame:

@@ -68,9 +68,10 @@ CANONICALIZE_CATEGORY_SQL = _labels_sql("type_dim")
 
 
 def clean_type_dimension(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the products enriched and standardised, each with the canonical id of its duplicates."""
-    cleaned = resolve.clean_types(*read_tables(spark, data_dir, "type_dim", "match_rules"))
-    return Warehouse(spark, data_dir, output_dir).publish(CLEAN_TYPES, cleaned.select(*TYPE_DIM, "canonical_id"))
+    """Publish the products enriched and standardised, and return each with the canonical id of its duplicates."""
+    cleaned = materialize(resolve.clean_types(*read_tables(spark, data_dir, "type_dim", "match_rules")))
+    Warehouse(spark, data_dir, output_dir).table(CLEAN_TYPES).replace(cleaned.select(*TYPE_DIM))
+    return cleaned.select(*TYPE_DIM, "canonical_id")
 
 
 def clean_types_sql(invalid_purity: str = "NULL", brand: str = "brand") -> str:

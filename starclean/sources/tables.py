@@ -101,9 +101,17 @@ class StoredTable:
         return [f"{self._home.path}/{folder}" for partition in wanted for folder in listed.get(partition, [])]
 
     def retired_folders(self) -> list[str]:
-        """The data folders that the current version does not use, for a retention policy to expire."""
-        used = {folder.split("/")[1] for folders in self._required_version().folders.values() for folder in folders}
-        return [f"{self._home.path}/data/{name}" for name in self._home.names("data") if name not in used]
+        """The folders that the current version does not use, for a retention policy to expire.
+
+        They include the folder of any write that is under way, so expire only old ones.
+        """
+        writes = (f"data/{name}" for name in self._home.names("data"))
+        present = [leaf for write in writes for leaf in self._partition_folders(write).values() or [write]]
+        return sorted({f"{self._home.path}/{folder}" for folder in present} - set(self.folders()))
+
+    def _partition_folders(self, write: str) -> dict[str, str]:
+        names = [name for name in self._home.names(write) if name.startswith("part=")]
+        return {name.removeprefix("part="): f"{write}/{name}" for name in names}
 
     def read(self, partitions: Collection[str] | None = None, version: Version | None = None) -> DataFrame:
         """The rows. The frame stays valid and unchanged when the table is published again."""
@@ -158,10 +166,8 @@ class StoredTable:
         observation = Observation()
         writer = file_format.writer(rows.observe(observation, F.expr("count(*) AS rows")))
         writer.save(f"{self._home.path}/{folder}", partitionBy="part" if partition_by else None)
-        if not partition_by:
-            return {_UNPARTITIONED: folder}, observation.get["rows"]
-        parts = [name for name in self._home.names(folder) if name.startswith("part=")]
-        return {name.removeprefix("part="): f"{folder}/{name}" for name in parts}, observation.get["rows"]
+        folders = self._partition_folders(folder) if partition_by else {_UNPARTITIONED: folder}
+        return folders, observation.get["rows"]
 
     def replace(self, rows: DataFrame, expected_rows: int | None = None, **notes: Any) -> int:
         """Publish the rows as the table's whole content, if their number is as expected, and count them."""

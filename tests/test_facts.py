@@ -7,8 +7,9 @@ from starclean.operators import facts as steps
 from starclean.operators.quartiles import Quartiles
 from starclean.operators.remap import remap, remap_and_mark
 from starclean.operators.sequences import with_consecutive_ids, with_earlier_maximum
-from starclean.operators.versions import newest
+from starclean.operators.versions import merge_newest, newest
 from starclean.schemas import PRICE_FACT
+from starclean.tuning import BROADCAST_BYTES
 from tests.compare import rows_of
 from tests.warehouses import day, fact
 
@@ -23,6 +24,14 @@ def test_newest_breaks_ties_by_id_and_lets_null_times_lose(facts):
     assert rows_of(newest(versions, count_as="versions"), "id", "versions") == [(2, 3), (5, 2)]
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 1_000_000])
+def test_merging_equals_taking_the_newest_of_both(facts, configure, broadcast_bytes):
+    configure(BROADCAST_BYTES, broadcast_bytes)
+    stored = facts(fact(1, 5), fact(2, 5, time=2), fact(3, 5, time=3), fact(4, 5, time=None))
+    increment = facts(fact(1, 5), fact(5), fact(6, 6, time=2), fact(7, 7, time=None), fact(8, time=4), fact(9, time=4))
+    assert rows_of(merge_newest(stored, increment), "id") == [(1,), (3,), (6,), (7,), (9,)]
+
+
 def test_keys_with_nulls_in_different_places_stay_apart(facts):
     assert newest(facts(fact(1, type=None, place=2), fact(2, type=2, place=None))).count() == 2
 

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from starclean import cli
+from starclean.errors import CountMismatch
 from starclean.jobs import dimensions, fact_table, soft_delete
 from starclean.jobs.clean_layer import run_clean_layer
 from starclean.jobs.fact_table import CleanFactTable
@@ -138,6 +139,19 @@ def test_small_merges_reuse_the_fences_until_they_could_be_off(spark, warehouse,
     assert clean.read().count() == 30_001
 
 
+def test_history_is_repointed_only_if_no_fact_is_doubled(warehouse, frame):
+    def mapping(*pairs):
+        return {"type_id": frame(pairs, old_id="bigint", new_id="bigint")}
+
+    table = warehouse.table("latest")
+    fact_table.upsert_newest(table, warehouse.raw("price_fact"))
+    with pytest.raises(CountMismatch):
+        fact_table.repoint_history(table, mapping((2, 1), (2, 3)))
+    assert rows_of(table.read()) == FIRST_FACTS
+    assert rows_of(fact_table.repoint_history(table, mapping((2, 1))), "id", "merged_rows") == [(2, 1), (3, 2), (4, 1)]
+    assert table.read().columns == list(PRICE_FACT)
+
+
 def test_table_check_goes_on_after_unreadable_tables(spark, raw, warehouse):
     warehouse.publish("type_dim_clean", warehouse.raw("type_dim").limit(0))
     Path(raw.path, "location_dim.parquet").write_text("made up, and no Parquet file")

@@ -35,9 +35,10 @@ def failing(rows):
 
 def test_a_table_can_be_replaced_by_a_result_computed_from_it(spark, table):
     table.replace(spark.range(30))
-    earlier = table.read()
+    earlier, earlier_folders = table.read(), table.folders()
     table.replace(earlier.where("id < 5"))
-    assert (earlier.count(), table.read().count(), len(table.retired_folders())) == (30, 5, 1)
+    assert (earlier.count(), table.read().count()) == (30, 5)
+    assert table.retired_folders() == earlier_folders
 
 
 def test_a_failed_write_or_check_keeps_the_old_rows(spark, table):
@@ -60,6 +61,7 @@ def test_a_merge_rewrites_only_the_partitions_that_it_touches(spark, table, tmp_
     reopened.merge(spark.range(28, 32).selectExpr("id", "'new' AS state"), upsert)
     assert rows_of(table.read()) == [(id, "old" if id < 28 else "new") for id in range(32)]
     assert len(before & set(table.folders())) == 2
+    assert set(table.retired_folders()) == before - set(table.folders())
 
 
 def test_a_second_writer_is_noticed(spark, table):
@@ -94,6 +96,19 @@ def test_marks_move_only_forward_and_only_for_their_job(raw):
     assert rows_of(marks.read()) == [("DAILY", day(1)), ("daily", day(5)), ("idle", None), ("it's new", day(3.000001))]
 
 
+def test_a_mark_saved_meanwhile_by_another_job_is_kept(raw, monkeypatch):
+    draft = StoredTable.draft
+
+    def draft_after_another_job(table, rows):
+        monkeypatch.undo()
+        raw.warehouse.marks.advance(["stream"], day(2))
+        return draft(table, rows)
+
+    monkeypatch.setattr(StoredTable, "draft", draft_after_another_job)
+    raw.warehouse.marks.advance(["daily"], day(1))
+    assert rows_of(raw.warehouse.marks.read()) == [("daily", day(1)), ("stream", day(2))]
+
+
 def test_snapshots_restore_every_value(spark, frame, tmp_path):
     snapshots, facts = Snapshots(spark, str(tmp_path)), frame(AWKWARD_FACTS, **PRICE_FACT)
     assert snapshots.save(facts, "price_fact", "final", day(2)) == len(AWKWARD_FACTS)
