@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starclean.domain import BRAND_NOISE, STANDARD_UNIT, UNIT_FACTORS
 
-# A decimal number above 0 and up to 100, judged on its digits so that no rounding gets in the way.
+# A decimal number above 0 and up to 100, tested on its digits so that no rounding gets in the way.
 _PERCENTAGE = r"^(?=.*[1-9])0*([0-9]{0,2}(\.[0-9]*)?|100(\.0*)?)$"
 
 

@@ -53,7 +53,7 @@ def refresh_dimensions(warehouse: Warehouse, merge_types: bool = False, one_row_
 
 def refresh_locations(warehouse: Warehouse) -> DataFrame:
     """Add every spelling of a place, under its canonical id, to the clean places, and return the resolved rows."""
-    resolved, inputs = _resolved(warehouse, "location_dim", resolve_locations)
+    resolved, inputs = resolved_table(warehouse, "location_dim", warehouse.raw("location_dim"), resolve_locations)
     table = warehouse.table(CLEAN_LOCATIONS)
     if table.note("inputs") != inputs:
         aliases = resolved.selectExpr("canonical_id AS id", "city", "region")
@@ -67,7 +67,8 @@ def refresh_types(warehouse: Warehouse, merge: bool = False, one_row_per_id: boo
     With ``merge``, duplicates move to their canonical id, where all their distinct spellings remain.
     ``one_row_per_id`` keeps only the canonical row, and treats a null brand as an empty one.
     """
-    types, inputs = _resolved(warehouse, "type_dim", clean_types, null_brand_as_empty=one_row_per_id)
+    raw = warehouse.raw("type_dim")
+    types, inputs = resolved_table(warehouse, "type_dim", raw, clean_types, null_brand_as_empty=one_row_per_id)
     if not merge:
         types = types.withColumn("canonical_id", F.col("id"))
     table, inputs = warehouse.table(CLEAN_TYPES), f"{inputs} merge={merge}"
@@ -82,21 +83,24 @@ def refresh_types(warehouse: Warehouse, merge: bool = False, one_row_per_id: boo
         rows = merged.frame
     if table.exists():
         rows = rows.unionByName(table.read().join(types.select("id"), "id", "left_anti"))
-    outcome = publish_guarded(table, rows, warehouse.raw("type_dim"), inputs=inputs)
+    outcome = publish_guarded(table, rows, raw, inputs=inputs)
     if outcome in (Outcome.FAILED, Outcome.REFUSED_COLUMNS):
         raise RuntimeError(f"the clean products were not published: {outcome}")
     return types
 
 
-def _resolved(
-    warehouse: Warehouse, dimension: str, clean: Callable[..., DataFrame], **options: bool
+def resolved_table(
+    warehouse: Warehouse, name: str, dimension: DataFrame, clean: Callable[..., DataFrame], **options: bool
 ) -> tuple[DataFrame, str]:
-    """The table ``<dimension>_resolved`` and its inputs' digest. It is rebuilt if those have changed."""
-    raw, rules = (warehouse.settled(warehouse.raw(name)) for name in (dimension, "match_rules"))
-    inputs = f"{digest(raw, rules)} {options}"
-    table = warehouse.table(f"{dimension}_resolved")
+    """``clean(dimension, rules)``, kept as the table ``<name>_resolved``, and a digest of those inputs.
+
+    The table is rebuilt only if the inputs have changed.
+    """
+    dimension, rules = warehouse.settled(dimension), warehouse.settled(warehouse.raw("match_rules"))
+    inputs = f"{digest(dimension, rules)} {options}"
+    table = warehouse.table(f"{name}_resolved")
     if table.note("inputs") != inputs:
-        table.replace(clean(raw, rules, **options), inputs=inputs)
+        table.replace(clean(dimension, rules, **options), inputs=inputs)
     return table.read(), inputs
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from starclean.domain import DAILY_JOB, LOOKBACK
 from starclean.errors import CountMismatch
 from starclean.functions.attributes import standard_unit
+from starclean.jobs.dimensions import resolved_table
 from starclean.operators import facts as steps
 from starclean.operators.conform import conform
 from starclean.operators.quality import digest
@@ -70,7 +71,7 @@ def run_soft_delete(
 
     places, products, quartiles, newest_read, *_ = concurrently(
         spark,
-        lambda: stage(mapping_of(resolve_locations(tables["location_dim"], rules))),
+        partial(_location_mapping, warehouse, tables["location_dim"]),
         partial(_update_types, warehouse, tables["type_dim"], rules, merge_types),
         partial(exact_quartiles, facts.where(window), PRICES),
         partial(steps.newest_time, facts.where(window)),
@@ -102,6 +103,11 @@ def _take_in_new_rows(warehouse: Warehouse, name: str, recent: Column) -> None:
         copy.append(conform(new.frame, dict(stored.dtypes)))
 
 
+def _location_mapping(warehouse: Warehouse, locations: DataFrame) -> Staged:
+    resolved, _ = resolved_table(warehouse, "location_dim", locations, resolve_locations)
+    return stage(mapping_of(resolved))
+
+
 def _update_types(warehouse: Warehouse, types: DataFrame, rules: DataFrame, merge_types: TypeMerge) -> Staged:
     """Clean the product table, unless nobody has written it since it was last cleaned, and return its mapping.
 
@@ -115,7 +121,7 @@ def _update_types(warehouse: Warehouse, types: DataFrame, rules: DataFrame, merg
     merge_into = {TypeMerge.NONE: "id", TypeMerge.EXACT: "canonical_id", TypeMerge.FUZZY: "leader_id"}[merge_types]
     with_originals = types.selectExpr("*", "purity AS purity_before", "category AS category_before")
     cleaned = materialize(clean_types(with_originals, rules, keep_invalid_purity=True))
-    updated = retire_merged(cleaned) if merge_types is TypeMerge.EXACT else cleaned
+    updated = retire_merged(cleaned) if merge_types == TypeMerge.EXACT else cleaned
     filled = cleaned.where("purity_filled OR category_filled").selectExpr(
         "id", "type_name", "purity_before", "purity AS purity_after", "category_before", "category AS category_after"
     )

@@ -82,7 +82,7 @@ def outlier_flag_sql(quartiles: Mapping[str, Quartiles], width: float = FENCE_WI
 def mark_group_outliers(
     facts: DataFrame, groups: Sequence[str], columns: Sequence[str] = PRICES, width: float = FENCE_WIDTH
 ) -> DataFrame:
-    """Add ``<column>_outlier`` for each column, judged by the exact quartiles of the row's own group."""
+    """Add ``<column>_outlier`` for each column, going by the exact quartiles of the row's own group."""
     quartiles = exact_group_quartiles(long_values(facts, groups, columns, "_column"), [*groups, "_column"])
     wide = quartiles.groupBy(*groups).agg(
         *(F.expr(f"max(if(_column = '{c}', {q}, NULL)) AS _{c}_{q}") for c in columns for q in ("q1", "q3"))
@@ -130,8 +130,8 @@ def audit_rows(facts: DataFrame, mappings: Mappings) -> DataFrame:
     remapped = remap(facts.select(*BUSINESS_KEY, *VERSION_ORDER, *PRICES), mappings)
     winners = materialize(newest(remapped, count_as="versions"))
     contested = winners.where("versions > 1").selectExpr(*BUSINESS_KEY, "id AS winner_id")
-    judged = lookup(remapped, contested, BUSINESS_KEY).withColumn("winner_id", F.coalesce("winner_id", "id"))
-    return judged.withColumn("outcome", F.when(F.expr("winner_id != id"), "superseded").otherwise(_outcome(winners)))
+    marked = lookup(remapped, contested, BUSINESS_KEY).withColumn("winner_id", F.coalesce("winner_id", "id"))
+    return marked.withColumn("outcome", F.when(F.expr("winner_id != id"), "superseded").otherwise(_outcome(winners)))
 
 
 def count_outcomes(facts: DataFrame, type_mapping: DataFrame) -> DataFrame:

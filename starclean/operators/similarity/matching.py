@@ -123,6 +123,8 @@ class NameMatcher:
 
     def _first_wave(self) -> "NameMatcher":
         """All names or, if they have too many pairs, the earlier half, as often as that takes."""
+        if self.names.rows <= UNCHECKED_NAMES.of(self.names.frame.sparkSession):
+            return self
         wave = self
         while wave._is_crowded():
             middle_id = wave.names.frame.agg(F.percentile_approx("first_id", 0.5)).first()[0]
@@ -135,8 +137,6 @@ class NameMatcher:
     def _is_crowded(self) -> bool:
         """Whether the average name has too many matches, going by the matches among a few names."""
         spark, names = self.names.frame.sparkSession, self.names.rows
-        if names <= UNCHECKED_NAMES.of(spark):
-            return False
         probes = stage(self.names.frame.where(f"pmod(xxhash64(name), {names}) < {_PROBE_NAMES}"))
         return 2 * self.only(probes).edges().count() * names > PARTNERS_PER_NAME.of(spark) * probes.rows**2
 

@@ -55,12 +55,11 @@ def mark_superseded(
     The winners are joined back by ``id``, which is unique, so a key with many versions causes no
     skew. Rows outside the scope are passed through without a shuffle.
     """
-    in_scope = scope.eqNullSafe(True)
-    inside = rows.where(in_scope)
+    inside, outside = rows.where(scope), rows.where(~scope.eqNullSafe(True))
     versions = inside.select(*dict.fromkeys([*keys, *order, "id"]))
     winners = newest(versions, keys, order).selectExpr("id", "true AS _current")
-    judged = inside.join(winners, "id", "left").selectExpr(*rows.columns, "_current IS NULL AS superseded")
-    return judged.unionByName(rows.where(~in_scope).withColumn("superseded", F.lit(False)))
+    marked = inside.join(winners, "id", "left").selectExpr(*rows.columns, "_current IS NULL AS superseded")
+    return marked.unionByName(outside.withColumn("superseded", F.lit(False)))
 
 
 def merge_actions(before: DataFrame, after: DataFrame, keys: Sequence[str] = BUSINESS_KEY) -> DataFrame:

@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from starclean.operators import quality, remap
+from starclean.operators.constraints import constraint_violations, count_violations
 from starclean.operators.graphs import follow_chains
 from starclean.operators.staging import union_all
 from starclean.schemas import FOREIGN_KEYS, NOT_NULL, STAR_TABLES, TABLES
@@ -24,8 +25,8 @@ def check_constraints(spark: SparkSession, data_dir: str, output_dir: str | None
 
     The offending rows are published as the table ``constraint_violations``.
     """
-    violations = quality.constraint_violations(_star_schema(spark, data_dir))
-    return quality.count_violations(Warehouse(spark, data_dir, output_dir).publish("constraint_violations", violations))
+    violations = constraint_violations(_star_schema(spark, data_dir))
+    return count_violations(Warehouse(spark, data_dir, output_dir).publish("constraint_violations", violations))
 
 
 _CHECK_SQL = """

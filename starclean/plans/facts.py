@@ -98,12 +98,12 @@ def fact_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _AUDITED_SQL = f"""
-    WITH judged AS (
+    WITH marked AS (
             SELECT *, first(id) {BY_VERSION_SQL} AS winner_id FROM ({remapped_sql(type_id=DUPLICATE_TYPES_SQL)})),
-        kept AS (FROM judged WHERE id = winner_id AND {COMPLETE_SQL})
+        kept AS (FROM marked WHERE id = winner_id AND {COMPLETE_SQL})
     SELECT *, CASE WHEN id != winner_id THEN 'superseded' WHEN NOT {COMPLETE_SQL} THEN 'incomplete'
         WHEN {outlier_sql("kept")} THEN 'outlier' ELSE 'valid' END AS outcome
-    FROM judged"""
+    FROM marked"""
 FACT_ROW_AUDIT_SQL = f"SELECT id, type_id, winner_id, outcome FROM ({_AUDITED_SQL})"
 
 

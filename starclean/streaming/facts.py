@@ -86,7 +86,7 @@ def start_from_mark(
 ) -> StreamingQuery:
     """Keep the newest complete version of each quote recorded after the job's mark, in ``price_fact_recent``.
 
-    The saved mark moves with every publish. Rows are judged by the mark of the very first start,
+    The saved mark moves with every publish. Rows are admitted by the mark of the very first start,
     though, so that a restart does not shut out rows that arrive after newer ones.
     """
     first_mark = decided_once(warehouse, RECENT_FACTS, lambda: _save_first_mark(warehouse, job_name, start).isoformat())

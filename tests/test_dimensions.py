@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starclean.operators import dimensions, history, quality, resolve
 from starclean.operators.conform import column_drift, conform
+from starclean.operators.constraints import constraint_violations, count_violations
 from starclean.operators.impute import fill_from_group, fill_from_table
 from starclean.schemas import PRICE_FACT, STAR_TABLES, TABLES, TYPE_DIM
 from tests.compare import rows_of
@@ -119,8 +120,8 @@ def test_every_kind_of_violation_is_named(frame):
         "source_dim": [(1, "x", None, None)],
         "time_dim": [(1, day(0), None, None, None, None)],
     }
-    violations = quality.constraint_violations({name: frame(rows[name], **TABLES[name]) for name in STAR_TABLES})
-    assert rows_of(quality.count_violations(violations).where("violations > 0")) == [
+    violations = constraint_violations({name: frame(rows[name], **TABLES[name]) for name in STAR_TABLES})
+    assert rows_of(count_violations(violations).where("violations > 0")) == [
         ("price_fact", "id", "not_null", 1),
         ("price_fact", "id", "primary_key", 2),
         ("price_fact", "type_id", "foreign_key", 1),
