@@ -67,21 +67,24 @@ class TokenSetIndex:
         # Below two thirds, names that share no letter pair could reach the score.
         if not 68 <= threshold <= 100:
             raise ValueError(f"the token-set threshold must lie between 68 and 100, not {threshold}")
-        return cls(materialize(_profiles(names, _Tolerance(threshold))), names.rows, threshold)
+        return cls(materialize(_signatures(_pieces(names), _Tolerance(threshold))), names.rows, threshold)
 
     def pairs(self) -> DataFrame:
         """Every two distinct names that reach the threshold, with their ``score``."""
         candidates = self._candidates(self, "if(a_is_token, a_first_id != b_first_id, a_first_id < b_first_id)")
+        # The score is symmetric, so the tokens need not stay with their names; they only need a fixed order.
         tokens = ("least(a_tokens, b_tokens) AS a_tokens", "greatest(a_tokens, b_tokens) AS b_tokens")
         return self._scored(ordered_pairs(candidates, *tokens))
 
     def matches(self, other: "TokenSetIndex") -> DataFrame:
         """The pairs of a name here (``a``) and a name of ``other`` (``b``), two parts of one index."""
+        # Containment has a direction, so it is also searched from the other side.
         contained_here = other._candidates(self, "a_is_token")
-        mirrored = contained_here.toDF(*({"a": "b", "b": "a"}[c[0]] + c[1:] for c in contained_here.columns))
+        mirrored = contained_here.toDF("b_first_id", "b_name", "a_first_id", "a_name", "b_tokens", "a_tokens")
         return self._scored(self._candidates(other, "true").unionByName(mirrored))
 
     def _candidates(self, other: "TokenSetIndex", wanted: str) -> DataFrame:
+        """Pairs that share a signature, meet the SQL condition ``wanted`` and pass the bitmaps; with repeats."""
         tolerance = _Tolerance(self.threshold)
         deletions = f"{tolerance.deletions}D * (a_length + b_length)"
         only_in_a = " + ".join(f"bit_count(a_pairs{word} & ~b_pairs{word})" for word in range(_PAIR_WORDS))
@@ -97,6 +100,7 @@ class TokenSetIndex:
         return joined.select(*PAIR, "a_tokens", "b_tokens")
 
     def _scored(self, candidates: DataFrame) -> DataFrame:
+        """The distinct candidates whose exact score reaches the threshold."""
         parts = evaluate_once(
             candidates.distinct().selectExpr("*", "split(a_tokens, ' ') AS a_set", "split(b_tokens, ' ') AS b_set"),
             shared=F.expr("length(array_join(array_intersect(a_set, b_set), ' '))"),
@@ -113,37 +117,43 @@ class TokenSetIndex:
         return evaluate_once(aligned, score=score).where(f"score >= {self.threshold}").select(*PAIR, "score")
 
 
-def _profiles(names: Staged, tolerance: _Tolerance) -> DataFrame:
-    """A row for each of a name's tokens and for each of its rarest letter pairs."""
+def _bitmap_sql(items: str, word: int = 0, words: int = 1) -> str:
+    """SQL for one 64-bit word of a bitmap into which each of an array's items is hashed."""
+    bit = f"shiftleft(bigint(pmod(xxhash64(item), {words}) = {word}), pmod(hash(item), 64))"
+    return f"coalesce(aggregate({items}, 0L, (bits, item) -> bits | {bit}), 0)"
+
+
+def _pieces(names: Staged) -> DataFrame:
+    """A row for each token and letter pair (``piece``) of a name, with the name's tokens and bitmaps.
+
+    A token is marked by a leading ``#``, which no letter pair has and which stands in for its space.
+    """
     texts = evaluate_once(spread(names), tokens=F.array_join(token_set("name"), " ")).where("tokens != ''")
-    paired = evaluate_once(texts, pairs=F.array_distinct(letter_pairs(padded_words("tokens"))))
-    bitmap = "coalesce(aggregate({items}, 0L, (bits, x) -> bits | shiftleft({one}, pmod(hash(x), 64))), 0) AS {name}"
-    signed = paired.selectExpr(
+    described = evaluate_once(texts, pairs=F.array_distinct(letter_pairs(padded_words("tokens")))).selectExpr(
         *NAME,
         "tokens",
         "length(tokens) AS length",
-        "pairs",
-        bitmap.format(items="split(tokens, '')", one="1L", name="letters"),
-        *(
-            bitmap.format(items="pairs", one=f"bigint(pmod(xxhash64(x), {_PAIR_WORDS}) = {word})", name=f"pairs{word}")
-            for word in range(_PAIR_WORDS)
-        ),
-    ).selectExpr(
-        "* EXCEPT (pairs)",
-        # A token is marked by a leading '#', which no letter pair has and which stands in for its space.
-        "explode(pairs || split('#' || replace(tokens, ' ', ' #'), ' ')) AS piece",
+        _bitmap_sql("split(tokens, '')") + " AS letters",
+        *(f"{_bitmap_sql('pairs', word, _PAIR_WORDS)} AS pairs{word}" for word in range(_PAIR_WORDS)),
+        "pairs || split('#' || replace(tokens, ' ', ' #'), ' ') AS pieces",
     )
-    frequencies = signed.groupBy("piece").agg(F.count("*").alias("frequency"))
-    rarer = """OVER (PARTITION BY first_id, name, is_token ORDER BY frequency, piece
-        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+    return described.selectExpr("* EXCEPT (pieces)", "explode(pieces) AS piece")
+
+
+def _signatures(pieces: DataFrame, tolerance: _Tolerance) -> DataFrame:
+    """All tokens, and the letter pairs that are rare.
+
+    A piece ``is_rare`` if a match could survive losing all of the name's rarer pieces of that kind,
+    so that it may be the rarest one that the two names share.
+    """
+    frequencies = pieces.groupBy("piece").agg(F.count("*").alias("frequency"))
+    rarer_weight = """coalesce(sum(if(is_token, length(piece), 1)) OVER (
+        PARTITION BY first_id, name, is_token ORDER BY frequency, piece
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)"""
+    bearable_loss = f"length * if(is_token, {tolerance.own_deletions}D, {tolerance.lost_pairs}D)"
     return (
-        lookup(signed, frequencies, "piece", "inner", spread_by=NAME)
-        .selectExpr("*", "startswith(piece, '#') AS is_token")
-        .selectExpr(
-            "* EXCEPT (piece, frequency)",
-            "xxhash64(piece) AS signature",
-            f"""coalesce(sum(if(is_token, length(piece), 1)) {rarer}, 0)
-                <= length * if(is_token, {tolerance.own_deletions}D, {tolerance.lost_pairs}D) AS is_rare""",
-        )
+        lookup(pieces, frequencies, "piece", "inner", spread_by=NAME)
+        .selectExpr("*", "xxhash64(piece) AS signature", "startswith(piece, '#') AS is_token")
+        .selectExpr("* EXCEPT (piece, frequency)", f"{rarer_weight} <= {bearable_loss} AS is_rare")
         .where("is_token OR is_rare")
     )

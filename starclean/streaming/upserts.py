@@ -10,7 +10,7 @@ from starclean.operators.dimensions import upsert
 from starclean.operators.documents import FETCH_ORDER, flatten_quotes, latest_usable
 from starclean.operators.history import SNAPSHOT
 from starclean.operators.joins import lookup
-from starclean.operators.staging import materialize, stage
+from starclean.operators.staging import stage
 from starclean.operators.versions import newest
 from starclean.schemas import FEED_DAY, FLAT_QUOTES
 from starclean.session import setting
@@ -55,11 +55,11 @@ def start_quote_ingest(warehouse: Warehouse, responses: DataFrame, trigger: Trig
     winners, quotes = warehouse.table("responses_current", partition_by), warehouse.table(CURRENT_QUOTES, partition_by)
 
     def replace_days(batch: DataFrame) -> None:
-        arrived = materialize(latest_usable(batch).select(*FEED_DAY, *FETCH_ORDER, "data"))
-        days = stage(arrived.select(*FEED_DAY))
-        if days.rows == 0:
+        arrived = stage(latest_usable(batch).select(*FEED_DAY, *FETCH_ORDER, "data"))
+        if arrived.rows == 0:
             return
-        winners.merge(arrived, lambda stored, new: newest(stored.unionByName(new), FEED_DAY, FETCH_ORDER))
+        winners.merge(arrived.frame, lambda stored, new: newest(stored.unionByName(new), FEED_DAY, FETCH_ORDER))
+        days = arrived.narrowed(lambda rows: rows.select(*FEED_DAY))
         touched = winners.partition_sizes(days.frame)
         rows = flatten_quotes(lookup(winners.read(touched), days, FEED_DAY, "left_semi", spread_by=FEED_DAY))
         if quotes.exists():
