@@ -21,10 +21,7 @@ def lookup(
 ) -> DataFrame:
     """Join many rows to a table that has one row, or a few, per key.
 
-    The table is measured first, and broadcast if it is small enough. Otherwise the frequent keys
-    are counted, their rows are dealt out over several tasks by a hash of ``spread_by``, and only
-    their table rows are replicated. ``census`` is a cheaper frame with the same keys as ``rows``
-    to count in. ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+    The table is measured first, and broadcast if it is small enough. Otherwise this is a ``salted_join``.
     """
     keys = [on] if isinstance(on, str) else list(on)
     staged = table if isinstance(table, Staged) else stage(table)
@@ -33,17 +30,34 @@ def lookup(
         staged = stage(staged.frame)
     if staged.bytes <= limit:
         return rows.join(F.broadcast(staged.frame), keys, how)
+    return salted_join(rows, staged.frame, keys, how, spread_by=spread_by, census=census)
 
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: list[str],
+    how: str = "left",
+    *,
+    spread_by: Sequence[str] = ("id",),
+    census: DataFrame | None = None,
+) -> DataFrame:
+    """A shuffle join to a table of any size that has one row, or a few, per key.
+
+    The frequent keys are counted, their rows are dealt out over several tasks by a hash of
+    ``spread_by``, and only their table rows are replicated. ``census`` is a cheaper frame with the
+    same keys as ``rows`` to count in. ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+    """
     hot = stage(_hot_keys(rows if census is None else census, keys))
     if hot.rows == 0:
-        return rows.join(staged.frame.hint("merge"), keys, how)
+        return rows.join(table.hint("merge"), keys, how)
 
     def with_salts(side: DataFrame) -> DataFrame:
         hashed = side.withColumn("_key_hash", F.xxhash64(*(F.col(k).cast(rows.schema[k].dataType) for k in keys)))
         return hashed.join(F.broadcast(hot.frame), "_key_hash", "left").fillna({"_salts": 1}).drop("_key_hash")
 
     dealt = with_salts(rows).withColumn("_salt", F.pmod(F.xxhash64(*spread_by), "_salts")).drop("_salts")
-    copies = with_salts(staged.frame).withColumn("_salt", F.expr("explode(sequence(0L, _salts - 1))")).drop("_salts")
+    copies = with_salts(table).withColumn("_salt", F.expr("explode(sequence(0L, _salts - 1))")).drop("_salts")
     return dealt.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 

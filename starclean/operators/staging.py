@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, replace
 from functools import reduce
 from typing import Any
@@ -11,12 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starclean.schemas import Layout, ddl
-from starclean.session import shared_folder, task_slots
+from starclean.session import scratch_folder, setting, shared_folder, task_slots
 
 
 @dataclass(frozen=True)
 class Staged:
-    """A checkpointed frame, with what was measured while it was written."""
+    """A frame in the shared folder, with what was measured while it was written."""
 
     frame: DataFrame
     rows: int
@@ -56,6 +57,32 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 def stage(frame: DataFrame, **metrics: Column) -> Staged:
     """Checkpoint the frame and measure it in the same pass. ``metrics`` are further aggregates."""
+    return _measured(frame, materialize, metrics)
+
+
+def store(frame: DataFrame) -> DataFrame:
+    """Write the frame to the shared folder as Parquet and read it from there.
+
+    For a large frame this beats a checkpoint: it takes far less space, and readers skip the columns
+    and rows that they do not need.
+    """
+    spark = frame.sparkSession
+    folder = scratch_folder(spark, "staged")
+    frame.write.parquet(folder, compression="zstd")
+    return spark.read.schema(frame.schema).parquet(folder)
+
+
+def stage_large(frame: DataFrame, **metrics: Column) -> Staged:
+    """``store`` the frame and measure it in the same pass."""
+    return _measured(frame, store, metrics)
+
+
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """In this ``with`` block, Spark gives up the shuffle files of each action as soon as it has ended."""
+    return setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+
+
+def _measured(frame: DataFrame, write: Callable[[DataFrame], DataFrame], metrics: Mapping[str, Column]) -> Staged:
     observation = Observation()
     observed = frame.observe(
         observation,
@@ -63,7 +90,7 @@ def stage(frame: DataFrame, **metrics: Column) -> Staged:
         F.expr(f"coalesce(sum({_size_sql(frame.schema)}), 0) AS _bytes"),
         *(metric.alias(name) for name, metric in metrics.items()),
     )
-    written = materialize(observed)
+    written = write(observed)
     measured = dict(observation.get)
     return Staged(written, measured.pop("_rows"), measured.pop("_bytes"), measured)
 

@@ -32,11 +32,14 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        self.create(name, text.encode())
+
+    def create(self, name: str, content: bytes) -> None:
         """Make a new file that appears whole or not at all."""
         unfinished = self._at(f"{name}.{uuid.uuid4().hex}.unfinished")
         stream = self._system.create(unfinished, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.has(name) or not self._system.rename(unfinished, self._at(name)):
