@@ -18,11 +18,10 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from starclean.llm.columns import document_key, free_name, packed, text_of
-from starclean.llm.tokens import MARK, OTHER, SPACE, Characters, bounds_of, changes, owners_of, ranges, raw_bytes
-from starclean.llm.workers import Batches, per_block, per_partition, ship_library, summed_counts
+from starclean.llm.columns import document_key, free_name, text_of
+from starclean.llm.tokens import MARK, OTHER, SPACE, Characters, bounds_of, owners_of, ranges, raw_bytes
+from starclean.llm.workers import Batches, per_block, per_partition, summed_counts
 from starclean.operators.staging import freeing_shuffles, store
 
 # The split that ``pre_tokens`` computes.
@@ -30,7 +29,11 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 
 # A word with fewer uses than this costs more to broadcast than to shuffle.
-_FREQUENT_USES = 8
+_FREQUENT_USES = 4
+
+# A word's ids travel as one string of bytes, which Spark moves far more cheaply than an array.
+_ID = np.dtype("<i4")
+_UNKNOWN = "\ufffd".encode()
 
 Ranks = Mapping[bytes, int]
 
@@ -65,8 +68,7 @@ def pre_tokens(texts: pa.Array) -> pa.LargeListArray:
     data, _ = raw_bytes(texts)
     firsts = np.flatnonzero(starts[: len(kinds) + 1])
     offsets = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))[firsts]
-    words = pa.Array.from_buffers(pa.large_binary(), len(firsts) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
-    return pa.LargeListArray.from_arrays(np.searchsorted(firsts, characters.bounds), words.cast(pa.binary()))
+    return pa.LargeListArray.from_arrays(np.searchsorted(firsts, characters.bounds), _binary_array(data, offsets))
 
 
 def merge_pairs(word: bytes, ranks: Ranks) -> list[int]:
@@ -94,7 +96,7 @@ class FrequentWords:
     """The broadcast side of the join. Slots count from 1, most frequent first; 0 stands for any other word."""
 
     words: pa.Array
-    ids: pa.ListArray
+    ids: pa.Array
 
     @cached_property
     def _slot_of(self) -> dict[bytes, int]:
@@ -113,11 +115,10 @@ class FrequentWords:
         bounds = bounds_of(lengths)
         code = (np.repeat(slots, lengths) >> 7 * ranges(np.zeros_like(lengths), lengths) & 0x7F).astype(np.uint8)
         code[bounds[:-1]] |= 0x80
-        offsets = bounds[words.offsets.to_numpy()].astype(np.int32)
-        return pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(offsets), pa.py_buffer(code)])
+        return _binary_array(code, bounds[words.offsets.to_numpy()])
 
     def assemble(self, layouts: pa.Array, rare_ids: pa.ListArray) -> pa.ListArray:
-        """The ids of each text, given its layout and the ids of its other words by position."""
+        """The ids of each text, given its layout and the packed ids of its other words by position."""
         code, text_bounds = raw_bytes(layouts)
         firsts = np.flatnonzero(code & 0x80)
         shifts = 7 * ranges(np.zeros_like(firsts), np.diff(firsts, append=len(code)))
@@ -125,7 +126,9 @@ class FrequentWords:
         is_rare = slots == 0
         both = pa.concat_arrays([rare_ids.flatten().cast(self.ids.type), self.ids.take(slots[~is_rare] - 1)])
         in_order = both.take(np.where(is_rare, np.cumsum(is_rare), is_rare.sum() + np.cumsum(~is_rare)) - 1)
-        return pa.ListArray.from_arrays(in_order.offsets.take(np.searchsorted(firsts, text_bounds)), in_order.values)
+        data, bounds = raw_bytes(in_order)
+        offsets = bounds[np.searchsorted(firsts, text_bounds)] // _ID.itemsize
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), data.view(_ID))
 
 
 def encode(docs: DataFrame, ranks: Ranks, broadcast_bytes: int = 32 * 1024 * 1024) -> DataFrame:
@@ -150,7 +153,7 @@ def encode(docs: DataFrame, ranks: Ranks, broadcast_bytes: int = 32 * 1024 * 102
 
 
 def _encoded_words(texts: DataFrame, ranks: Ranks) -> DataFrame:
-    """Each distinct ``word`` with its ``uses`` and ``ids``."""
+    """Each distinct ``word`` with its ``uses`` and packed ``ids``."""
     shared = texts.sparkSession.sparkContext.broadcast(dict(ranks))
 
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -158,16 +161,17 @@ def _encoded_words(texts: DataFrame, ranks: Ranks) -> DataFrame:
 
     def ids_of(words: pa.Array) -> pa.Array:
         table = shared.value
-        return pa.array([merge_pairs(word, table) for word in words.to_pylist()], pa.list_(pa.int32()))
+        lists = pa.array([merge_pairs(word, table) for word in words.to_numpy(False)], pa.list_(pa.int32()))
+        return _binary_array(lists.values.to_numpy().astype(_ID), lists.offsets.to_numpy() * _ID.itemsize)
 
     counts = summed_counts(texts, count, "word binary, uses bigint")
-    return counts.withColumn("ids", per_block(texts.sparkSession, ids_of, "array<int>")("word"))
+    return counts.withColumn("ids", per_block(texts.sparkSession, ids_of, "binary")("word"))
 
 
 def _frequent_words(dictionary: DataFrame, most_bytes: int) -> FrequentWords:
     """The most used words that fit into ``most_bytes``, judged from at most 256 bands of frequency."""
     banded = dictionary.where(F.col("uses") >= _FREQUENT_USES).withColumn("band", F.floor(4 * F.log2("uses")))
-    sizes = banded.groupBy("band").agg(F.expr("sum(length(word) + 4L * size(ids) + 32)")).collect()
+    sizes = banded.groupBy("band").agg(F.expr("sum(length(word) + length(ids) + 32L)")).collect()
     sizes.sort(reverse=True)
     fitting = [band for (band, _), total in zip(sizes, np.cumsum([size for _, size in sizes])) if total <= most_bytes]
     table = banded.where(F.col("band").isin(fitting)).toArrow().sort_by([("uses", "descending"), ("word", "ascending")])
@@ -192,44 +196,24 @@ def _rare_ids(texts: DataFrame, dictionary: DataFrame, frequent: Broadcast) -> D
 
 
 def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:
-    """Replace ``ids`` by ``decoded``, the bytes of their tokens. Null or no ids give no bytes.
+    """Add ``decoded``, the bytes of the tokens in ``ids``. Null or no ids give no bytes, and an unknown id U+FFFD.
 
-    An id that ``ranks`` lacks stands for U+FFFD. Ids are exploded and joined to the broadcast table of
-    tokens. That moves no row, so each text is put together from neighbouring rows without a shuffle.
+    This is a map-side join to the broadcast table of token bytes, whose size the vocabulary bounds. Ids
+    stay in their lists meanwhile, so nothing has to be put together again.
     """
     spark = encoded.sparkSession
-    table = pa.table({"id": pa.array(ranks.values(), pa.int32()), "token": pa.array(ranks.keys(), pa.binary())})
-    rows = encoded.select("ids", packed(encoded.drop("ids", "decoded").columns).alias("row"))
-    exploded = rows.select("row", F.posexplode_outer("ids").alias("position", "id"))
-    tokens = exploded.join(F.broadcast(spark.createDataFrame(table)), "id", "left").selectExpr(
-        "if(position > 0, NULL, array(row)) AS row",
-        "coalesce(position, 0) AS position",
-        "coalesce(token, if(position IS NULL, X'', X'EFBFBD')) AS token",
-    )
-    ship_library(spark)
-    schema = T.StructType().add("row", rows.schema["row"].dataType).add("decoded", T.BinaryType())
-    return tokens.mapInArrow(_concatenate_tokens, schema).select("row.*", "decoded")
-
-
-def _concatenate_tokens(batches: Batches) -> Batches:
-    """A text's first token carries its row. The last text of a batch waits for its other tokens."""
-    waiting: list[pa.RecordBatch] = []
-    for batch in batches:
-        firsts = np.flatnonzero(batch["position"].to_numpy() == 0)
-        if len(firsts):
-            yield _whole_texts(pa.concat_batches([*waiting, batch[: firsts[-1]]]))
-            waiting, batch = [], batch[firsts[-1] :]
-        waiting.append(batch)
-    if waiting:
-        yield _whole_texts(pa.concat_batches(waiting))
-
-
-def _whole_texts(tokens: pa.RecordBatch) -> pa.RecordBatch:
-    positions = tokens["position"].to_numpy()
-    firsts = np.flatnonzero(changes(np.arange(len(positions)) - positions))
-    if positions[firsts].any():
-        raise RuntimeError("the tokens of a text arrived out of order")
-    data, bounds = raw_bytes(tokens["token"])
-    offsets = np.append(bounds[firsts], len(data)).astype(np.int32)
-    decoded = pa.Array.from_buffers(pa.binary(), len(firsts), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
-    return pa.record_batch({"row": tokens["row"].flatten(), "decoded": decoded})
+    tokens = dict(zip(ranks.values(), ranks.keys()))
+    table = spark.sparkContext.broadcast(pa.array([tokens.get(id, _UNKNOWN) for id in range(max(tokens) + 2)]))
+
+    def join_tokens(ids: pa.ListArray) -> pa.Array:
+        last, numbers = len(table.value) - 1, ids.flatten().fill_null(-1).to_numpy()
+        data, bounds = raw_bytes(table.value.take(np.where(numbers < 0, last, np.minimum(numbers, last))))
+        return _binary_array(data, bounds[bounds_of(ids.value_lengths().to_numpy())])
+
+    lists = F.coalesce(F.col("ids").cast("array<int>"), F.array())
+    return encoded.withColumn("decoded", per_block(spark, join_tokens, "binary")(lists))
+
+
+def _binary_array(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)

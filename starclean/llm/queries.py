@@ -76,13 +76,12 @@ def bm25_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, a digest of their ids and a digest of what they decode to."""
     ranks = bpe.load_ranks(presets.RANKS_FILE)
-    encoded = bpe.encode(read_documents(spark, data_dir), ranks).select(
+    return bpe.decode(bpe.encode(read_documents(spark, data_dir), ranks), ranks).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        "ids",
+        F.sha2(F.btrim(F.to_json("ids"), F.lit("[]")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
-    return bpe.decode(encoded, ranks).withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,8 +31,9 @@ Batches = Iterator[pa.RecordBatch]
 
 
 def blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[slice]:
-    """Cut an array into runs of whole values. A run exceeds ``block_bytes`` by less than its last value."""
-    sizes = pc.binary_length(texts).to_numpy().astype(np.int64) + _ROW_BYTES
+    """Cut texts or lists into runs. The summed length of a run exceeds ``block_bytes`` by less than its last one."""
+    length = pc.list_value_length if pa.types.is_list(texts.type) else pc.binary_length
+    sizes = length(texts).to_numpy().astype(np.int64) + _ROW_BYTES
     firsts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // block_bytes, prepend=-1))
     return (slice(start, end) for start, end in pairwise([*firsts.tolist(), len(texts)]))
 
