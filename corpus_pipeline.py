@@ -42,10 +42,12 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``token_ids``, none for a null text, and whether they decode to the text again."""
     ranks = bpe.load_ranks(presets.RANKS_FILE)
     described = docs.select("doc_id", "lang", "source", "text", F.sha2(text_of(), 256).alias("text_sha256"))
-    encoded = bpe.encode(described, ranks).drop("text")
-    counted = encoded.withColumns({"n_tokens": F.size("ids").cast("bigint"), "token_ids": F.col("ids")})
-    round_trip = F.sha2("decoded", 256) == F.col("text_sha256")
-    return bpe.decode(counted, ranks).withColumn("round_trip", round_trip).drop("decoded")
+    return bpe.decode(bpe.encode(described, ranks), ranks).selectExpr(
+        *("doc_id", "lang", "source"),
+        "bigint(size(ids)) AS n_tokens",
+        "ids AS token_ids",
+        "sha2(decoded, 256) = text_sha256 AS round_trip",
+    )
 
 
 STAGES = [
