@@ -5,7 +5,7 @@ nodes are added to it (Zhai and Liu 2005). Text that stays the same in a slot be
 The slot with the most varying text holds the article.
 """
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import cached_property
@@ -36,8 +36,8 @@ class Slot:
     texts: Counter = field(default_factory=Counter)
     link_chars: int = 0
 
-    def record(self, node: Node) -> None:
-        distinct = {block.text: block.link_chars for block in node.blocks}
+    def record(self, blocks: list[Block]) -> None:
+        distinct = {block.text: block.link_chars for block in blocks}
         self.pages += 1
         self.texts.update(distinct.keys())
         self.link_chars += sum(distinct.values())
@@ -131,9 +131,12 @@ def extract_articles(pages: list[Node]) -> list[str]:
     for page in pages:
         alignments.append(Alignment(page, template).slots)
         texts = tuple(block.text for node in page.readable() for block in node.blocks)
+        fillings = defaultdict(list)
         for node, slot in alignments[-1].items():
+            fillings[slot] += node.blocks
+        for slot, blocks in fillings.items():
             if texts not in seen or not slot.pages:
-                slot.record(node)
+                slot.record(blocks)
         seen.add(texts)
     return [_article(page, slots) for page, slots in zip(pages, alignments)]
 
@@ -163,10 +166,10 @@ def _main_region(nodes: list[Node], parts: set[Node], slots: dict[Node, Slot]) -
 
     If nothing varies, the most text decides.
     """
-    content, chars, has_headline = Counter(), Counter(), set()
+    own_slots, chars, has_headline = defaultdict(dict), Counter(), set()
     for node in nodes:
         whole = next(holder for holder in node.lineage() if holder not in parts)
-        content[whole] += slots[node].content
+        own_slots[whole][slots[node]] = slots[node].content
         chars[whole] += sum(len(block.text) - block.link_chars for block in node.blocks)
         if any(block.is_headline for block in node.blocks):
             has_headline.add(whole)
@@ -174,9 +177,9 @@ def _main_region(nodes: list[Node], parts: set[Node], slots: dict[Node, Slot]) -
     def merit(node: Node) -> tuple[float, float]:
         bonus = _DECLARED_BONUS if any(holder.tag in ("article", "main") for holder in node.lineage()) else 1
         bonus *= _HEADLINE_BONUS if node in has_headline else 1
-        return bonus * content[node], bonus * chars[node]
+        return bonus * sum(own_slots[node].values()), bonus * chars[node]
 
-    best = max(content, key=merit)
+    best = max(own_slots, key=merit)
     return next((holder for holder in best.lineage() if holder.tag == "article"), best)
 
 
