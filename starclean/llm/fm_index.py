@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from starclean.llm.tokens import bounds_of, changes
+from starclean.llm.tokens import bounds_of, changes, ranges
 
 
 @dataclass(frozen=True)
@@ -15,6 +15,11 @@ class Sequences:
     places: np.ndarray
     bounds: np.ndarray
 
+    def take(self, rows: np.ndarray) -> "Sequences":
+        lengths = np.diff(self.bounds)[rows]
+        positions = ranges(self.bounds[rows], lengths)
+        return Sequences(self.symbols[positions], self.places[positions], bounds_of(lengths))
+
 
 class BitVector:
     """Bits in groups of 32, each stored in one integer with the number of ones before it."""

@@ -17,7 +17,17 @@ from pyspark.sql import functions as F
 from starclean.llm.columns import text_of, with_fields
 from starclean.llm.linear import Examples, fit_svm, sigmoid
 from starclean.llm.sampling import bounded_sample, text_card
-from starclean.llm.tokens import LETTER, MARK, Characters, Hashes, bounds_of, changes, owners_of, split_words
+from starclean.llm.tokens import (
+    LETTER,
+    MARK,
+    Characters,
+    Hashes,
+    bounds_of,
+    changes,
+    join_words,
+    owners_of,
+    split_words,
+)
 from starclean.llm.workers import blocks, per_block, ship_library, struct_of
 from starclean.operators.staging import literal_rows
 
@@ -170,8 +180,7 @@ def _tournament(vectors: Examples, duels: dict, size: int) -> tuple[np.ndarray,
 def _pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     words, owners = split_words(texts)
     starts = changes(owners) | np.isin(np.arange(len(words)) % sum(_PIECE_WORDS), bounds_of(_PIECE_WORDS))
-    bounds = np.append(np.flatnonzero(starts), len(words)).astype(np.int32)
-    return pc.binary_join(pa.ListArray.from_arrays(bounds, words), pa.scalar(" ", words.type)), owners[starts]
+    return join_words(words, np.append(np.flatnonzero(starts), len(words))), owners[starts]
 
 
 def _fit_machine(lessons: pa.Table) -> pa.Table:

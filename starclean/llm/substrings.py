@@ -13,12 +13,22 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starclean.llm.columns import document_key, free_name, text_of, words_of
+from starclean.llm.columns import document_key, free_name, text_of, with_fields
 from starclean.llm.fm_index import FmIndex, Sequences
-from starclean.llm.tokens import Hashes, bounds_of, changes, hash_spans, numbered, ranges, raw_bytes, split_words
-from starclean.llm.workers import Batches, per_partition
+from starclean.llm.tokens import (
+    Hashes,
+    bounds_of,
+    changes,
+    hash_spans,
+    join_words,
+    numbered,
+    ranges,
+    raw_bytes,
+    split_words,
+)
+from starclean.llm.workers import Batches, per_block, per_partition, struct_of
 from starclean.operators.joins import lookup
-from starclean.operators.staging import Staged, evaluate_once, freeing_shuffles, stage, stage_large, store
+from starclean.operators.staging import Staged, freeing_shuffles, stage, stage_large, store
 from starclean.session import task_slots
 
 _KEY = "key struct<id: bigint, text_hash: bigint>"
@@ -33,19 +43,12 @@ def remove_repeats(docs: DataFrame, window: int = 20, shard_words: int = 300_000
     last, texts that share an id are ordered by their hash, and repeated rows are one document whose
     result each of them gets. ``shard_words`` is the usual size of a shard and never changes a result.
     """
-    key, spans, words = (free_name(docs, name) for name in ("_key", "_spans", "_words"))
+    key, spans = free_name(docs, "_key"), free_name(docs, "_spans")
     found = repeated_spans(docs, window, shard_words).toDF(key, spans)
     joined = docs.withColumn(key, document_key()).join(found, key, "left")
-    split = evaluate_once(joined.withColumn(spans, F.coalesce(spans, F.array())), **{words: words_of(text_of())})
-    gaps = f"""zip_with(array(0) || {spans}.end, {spans}.start || array(size({words})),
-        (first, last) -> slice({words}, first + 1, last - first))"""
-    results = {
-        "n_words": F.size(words).cast("bigint"),
-        "n_removed": F.aggregate(spans, F.lit(0).cast("bigint"), lambda total, span: total + span.end - span.start),
-        "removed": F.col(spans),
-        "kept_text": F.array_join(F.flatten(F.expr(gaps)), " "),
-    }
-    return split.withColumns(results).drop(key, spans, words)
+    removed = F.coalesce(spans, F.array())
+    cut = per_block(docs.sparkSession, _cut_out, "n_words bigint, n_removed bigint, kept_text string")
+    return with_fields(joined, cut(text_of(), removed)).withColumn("removed", removed).drop(key, spans)
 
 
 def repeated_spans(docs: DataFrame, window: int = 20, shard_words: int = 300_000) -> DataFrame:
@@ -53,9 +56,8 @@ def repeated_spans(docs: DataFrame, window: int = 20, shard_words: int = 300_000
     texts = docs.select(document_key().alias("key"), text_of().alias("text"))
     with freeing_shuffles(docs.sparkSession):
         passages = stage_large(_shared_passages(texts, window), words=F.sum("words"))
-        indexed, streamed = _deal_to_shards(passages, window, shard_words)
-        shards = indexed.groupBy("shard", "salt").cogroup(streamed.groupBy("shard", "salt"))
-        runs = shards.applyInArrow(lambda a, b: _search_shard(a, b, window), f"{_KEY}, start int, end int")
+        shards = _deal_to_shards(passages, window, shard_words).groupBy("shard", "salt")
+        runs = shards.applyInArrow(lambda shard: _search_shard(shard, window), f"{_KEY}, start int, end int")
         # Runs of different windows are ordered alike by start and by end, so only neighbours need comparing.
         merged = """zip_with(
             filter(runs, (run, i) -> coalesce(get(runs, i - 1).end < run.start, true)),
@@ -74,13 +76,37 @@ def _shared_passages(texts: DataFrame, window: int) -> DataFrame:
     located = store(per_partition(texts, locate, f"{_KEY}, anchor bigint, start int, words int, uses int"))
     shared = located.groupBy("anchor").agg(F.sum("uses").alias("uses")).where("uses > 1").select("anchor")
     wanted = lookup(located, stage_large(shared), "anchor", "left_semi", spread_by=["key", "start"])
-    cuts = wanted.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "words", "anchor"))).alias("cuts"))
-    split = evaluate_once(texts.join(cuts, "key"), all_words=words_of(F.col("text")))
-    return split.selectExpr("key", "all_words", "inline(cuts)").selectExpr(
-        "anchor", "key", "start", "words", "array_join(slice(all_words, start + 1, words), ' ') AS text"
+    cuts = wanted.groupBy("key").agg(F.expr("sort_array(collect_set((start, start + words AS end, anchor))) AS cuts"))
+    layout = f"anchor bigint, {_KEY}, start int, words int, text string"
+    return per_partition(texts.join(cuts, "key"), lambda batches: map(_cut_passages, batches), layout)
+
+
+def _words_in(spans: pa.ListArray, owners: np.ndarray) -> np.ndarray:
+    """The numbers, among all words of a block, of those in each text's spans."""
+    starts, ends = (spans.flatten().field(name).to_numpy() for name in ("start", "end"))
+    return ranges(np.searchsorted(owners, pc.list_parent_indices(spans).to_numpy()) + starts, ends - starts)
+
+
+def _cut_out(texts: pa.Array, spans: pa.ListArray) -> pa.StructArray:
+    words, owners = split_words(texts)
+    removed, kept = _words_in(spans, owners), np.ones(len(words), bool)
+    kept[removed] = False
+    return struct_of(
+        n_words=np.bincount(owners, minlength=len(texts)),
+        n_removed=np.bincount(owners[removed], minlength=len(texts)),
+        kept_text=join_words(words.filter(kept), np.searchsorted(owners[kept], np.arange(len(texts) + 1))),
     )
 
 
+def _cut_passages(batch: pa.RecordBatch) -> pa.RecordBatch:
+    words, owners = split_words(batch["text"])
+    starts, ends, anchors = batch["cuts"].flatten().flatten()
+    lengths = pc.subtract(ends, starts)
+    texts = join_words(words.take(_words_in(batch["cuts"], owners)), bounds_of(lengths.to_numpy()))
+    keys = batch["key"].take(pc.list_parent_indices(batch["cuts"]))
+    return pa.record_batch({"anchor": anchors, "key": keys, "start": starts, "words": lengths, "text": texts})
+
+
 def _locate_passages(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
     """Cut texts into passages. ``uses`` counts the places at which a passage's windows find their anchor."""
     gram_words = max(window // 3, 1)
@@ -107,12 +133,11 @@ def _locate_passages(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
     )
 
 
-def _deal_to_shards(passages: Staged, window: int, shard_words: int) -> tuple[DataFrame, DataFrame]:
-    """The passages that each ``shard`` and ``salt`` indexes, and those that are streamed past it.
+def _deal_to_shards(passages: Staged, window: int, shard_words: int) -> DataFrame:
+    """Give each passage a ``shard`` and a ``salt``, so that no pair of them has many more words than a shard should.
 
-    Copies of a passage are indexed once, at their earliest place. An anchor with too many different
-    passages is dissolved: its windows go to shards one by one. A shard with too many readers is
-    copied once for each salt, and they are dealt out among the copies.
+    An anchor with too many different passages is dissolved: its windows go to shards one by one. A
+    shard with too many copies is dealt out over salts, each of which also gets the earliest copies.
     """
     variety = passages.frame.groupBy("anchor").agg(F.count_distinct(F.xxhash64("text")).alias("texts"))
     crowded = variety.where(F.col("texts") * window * 8 > shard_words).selectExpr("anchor", "true AS is_crowded")
@@ -128,39 +153,31 @@ def _deal_to_shards(passages: Staged, window: int, shard_words: int) -> tuple[Da
     loads = routed.groupBy("shard").agg(F.ceil(F.sum("words") / (2 * shard_words)).alias("salts"))
     busy = stage(loads.where("salts > 1"))
 
-    earliest = routed.groupBy("shard", "text").agg(F.min(F.struct("key", "start")).alias("place"))
-    indexed = lookup(earliest, busy, "shard", spread_by=["text"]).selectExpr(
-        "shard", "explode(sequence(0L, coalesce(salts, 1) - 1)) AS salt", "place.key", "place.start", "text"
-    )
-    streamed = lookup(routed, busy, "shard", spread_by=["key", "start"]).selectExpr(
-        "shard", "pmod(xxhash64(key, start), coalesce(salts, 1)) AS salt", "key", "start", "text"
-    )
-    # Both come from one frame, and a cogroup needs columns that it can tell apart.
-    return indexed.toDF(*indexed.columns), streamed.toDF(*streamed.columns)
+    counted = lookup(routed, busy, "shard", spread_by=["key", "start"])
+    salt = "pmod(xxhash64(key, start), coalesce(salts, 1)) AS salt"
+    dealt = counted.selectExpr("shard", salt, "key", "start", "text")
+    if not busy.rows:
+        return dealt
+    earliest = counted.where("salts > 1").groupBy("shard", "salts", "text").agg(F.expr("min((key, start)) AS place"))
+    return dealt.union(earliest.selectExpr("shard", "explode(sequence(0L, salts - 1))", "place.*", "text"))
 
 
-def _search_shard(indexed: pa.Table, streamed: pa.Table, window: int) -> pa.Table:
-    """The runs of windows in the streamed passages whose matching statistics reach ``window``."""
-    both = pa.concat_tables([indexed.flatten(), streamed.flatten()], promote_options="default")
-    words, owners = split_words(both["text"].combine_chunks())
-    bounds = bounds_of(np.bincount(owners))
-    positions = ranges(both["start"].to_numpy(), np.diff(bounds))
-    symbols, places = numbered(words) + 1, _document_ranks(both)[owners] << 32 | positions
+def _search_shard(passages: pa.Table, window: int) -> pa.Table:
+    """Index the earliest copy of each passage, stream all past it, and give the runs that match ``window`` words."""
+    words, owners = split_words(passages["text"].combine_chunks())
+    sizes = np.bincount(owners)
+    first_places = _document_ranks(passages.flatten()) << 32 | passages["start"].to_numpy()
+    streamed = Sequences(numbered(words) + 1, ranges(first_places, sizes), bounds_of(sizes))
 
-    cut = bounds[len(indexed)]
-    index = FmIndex(Sequences(symbols[:cut], places[:cut], bounds[: len(indexed) + 1]), symbols.max() + 1)
-    lengths = index.matching_statistics(Sequences(symbols[cut:], places[cut:], bounds[len(indexed) :] - cut))
+    by_place = np.argsort(first_places)
+    earliest = by_place[np.unique(numbered(passages["text"].combine_chunks())[by_place], return_index=True)[1]]
+    index = FmIndex(streamed.take(earliest), alphabet=streamed.symbols.max() + 1)
 
-    hits = cut + np.flatnonzero(lengths >= window)
+    hits = np.flatnonzero(index.matching_statistics(streamed) >= window)
     opens = changes(hits - np.arange(len(hits))) | changes(owners[hits])
-    firsts, lasts = hits[opens], hits[np.roll(opens, -1)]
-    return pa.table(
-        {
-            "key": pc.take(streamed["key"], owners[firsts] - len(indexed)),
-            "start": positions[firsts].astype(np.int32),
-            "end": (positions[lasts] + window).astype(np.int32),
-        }
-    )
+    firsts, lasts, positions = hits[opens], hits[np.roll(opens, -1)], streamed.places.astype(np.int32)
+    keys = passages["key"].take(owners[firsts])
+    return pa.table({"key": keys, "start": positions[firsts], "end": positions[lasts] + window})
 
 
 def _document_ranks(passages: pa.Table) -> np.ndarray:

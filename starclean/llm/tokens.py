@@ -134,6 +134,11 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return pieces.flatten().filter(is_word), pc.list_parent_indices(pieces).filter(is_word).to_numpy()
 
 
+def join_words(words: pa.Array, bounds: np.ndarray) -> pa.Array:
+    """The words between each two bounds as one text, with single spaces."""
+    return pc.binary_join(pa.ListArray.from_arrays(bounds.astype(np.int32), words), pa.scalar(" ", words.type))
+
+
 def numbered(values: pa.Array | np.ndarray) -> np.ndarray:
     """Numbers from zero that are equal exactly where the values are."""
     return pc.dictionary_encode(values).indices.to_numpy().astype(np.int64)
