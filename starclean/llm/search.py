@@ -22,6 +22,9 @@ from starclean.session import concurrently
 # A term's score is rounded up to a multiple of this, so that equal documents tie exactly in every shard.
 SCORE_UNIT = 2.0**-30
 
+# A task searches several shards in turn, so that the thresholds from the first prune the others.
+_SHARDS_PER_TASK = 4
+
 # The hits of this many tasks are merged at a time.
 _MERGED_TASKS = 1_000
 
@@ -81,10 +84,12 @@ def search_top_k(
     n_docs, counts, asked = concurrently(
         docs.sparkSession,
         docs.count,
-        lambda: stage_large(_term_counts(corpus), length=F.sum("uses")),
+        lambda: stage_large(_term_counts(corpus), length=F.sum("uses"), postings=F.sum("docs")),
         lambda: stage_large(_numbered_queries(queries), last=F.max("query")),
     )
     bm25 = Bm25(k1, b, n_docs, (counts.metrics["length"] or 1) / max(n_docs, 1))
+    tasks = (counts.metrics["postings"] or 0) // (_SHARDS_PER_TASK * shard_postings)
+    corpus = corpus.coalesce(max(tasks, docs.sparkSession.sparkContext.defaultParallelism))
 
     def answers(first: int) -> DataFrame:
         own = asked.frame.where(F.col("query").between(first, first + block_terms - 1))
@@ -182,9 +187,11 @@ def _search_task(batches: Batches, block: QueryBlock, bm25: Bm25, k: int, most_p
     for ids, index in _shards(batches, block, bm25, most_postings):
         for query, (start, end) in enumerate(pairwise(block.bounds.tolist())):
             costs = best[query][0]
-            docs, scores = index.search(block.terms[start:end], k, -costs[-1] if len(costs) == k else 1)
-            hits = np.concatenate([best[query], [-scores, ids[docs]]], axis=1)
-            best[query] = hits[:, np.lexsort(hits[::-1])[:k]]
+            docs, scores = index.search(block.terms[start:end], k, -costs[-1] if len(costs) == k else None)
+            if len(docs):
+                hits = np.concatenate([best[query], [-scores, ids[docs]]], axis=1)
+                best[query] = hits[:, np.lexsort(hits[::-1])[:k]]
+        del index
     if best:
         costs, ids = np.concatenate(best, axis=1)
         owners = owners_of(bounds_of([hits.shape[1] for hits in best]))

@@ -20,18 +20,19 @@ class ShardIndex:
     """Posting lists of positive integer scores, so that a sum does not depend on the order of its terms.
 
     Only the longest lists are worth skipping. They get block maxima and a table for direct access,
-    which is no larger than the postings themselves.
+    which is no larger than the postings themselves and has their rows by ascending maximum.
     """
 
     def __init__(self, terms: np.ndarray, docs: np.ndarray, scores: np.ndarray, n_terms: int, n_docs: int):
         self.size = n_docs + -n_docs % _BLOCK_DOCS
-        self.postings = (scores << DOC_BITS | docs)[np.argsort(terms)]
         lengths = np.bincount(terms, minlength=n_terms)
-        self.bounds = bounds_of(lengths)
-        self.list_max = np.zeros(n_terms, np.int64)
-        np.maximum.at(self.list_max, terms, scores)
+        self.lists = _posting_lists((scores << DOC_BITS | docs)[np.argsort(terms)], lengths)
+        maxima = np.zeros(n_terms, np.int64)
+        np.maximum.at(maxima, terms, scores)
 
         long_terms = np.argsort(-lengths)[: len(terms) // n_docs + 1]
+        long_terms = long_terms[np.argsort(maxima[long_terms])]
+        self.list_max = maxima[long_terms]
         self.table_row = np.full(n_terms, -1, np.int32)
         self.table_row[long_terms] = np.arange(len(long_terms))
         self.table = np.zeros((len(long_terms), self.size), np.int64)
@@ -39,37 +40,44 @@ class ShardIndex:
             self._walk(term, row)
         self.block_max = self.table.reshape(len(long_terms), self.size // _BLOCK_DOCS, _BLOCK_DOCS).max(axis=2)
 
-    def search(self, terms: np.ndarray, k: int, threshold: int = 1) -> tuple[np.ndarray, np.ndarray]:
+    def search(self, terms: np.ndarray, k: int, threshold: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Documents and their full scores: all that reach ``threshold`` and are among or tied with the best k."""
-        rows = self.table_row[terms]
-        scores = np.zeros(self.size, np.int64)
-        self._walk(terms[(rows < 0) & (self.list_max[terms] > 0)], scores)
-        terms, rows = terms[rows >= 0], rows[rows >= 0]
-
-        # The documents that lead on the short lists are scored first, to raise the threshold.
-        if k < self.size:
-            leaders = np.argpartition(scores, -k)[-k:]
-            threshold = max(threshold, (scores[leaders] + self._probe(rows, leaders)).min())
-
-        # Lists whose maxima sum to less than the threshold can never yield a pivot, and are not walked.
-        by_bound = np.argsort(self.list_max[terms])
-        reach = bounds_of(self.list_max[terms[by_bound]])
-        lagging = np.searchsorted(reach, threshold) - 1
-        self._walk(terms[by_bound[lagging:]], scores)
-        rows = rows[by_bound[:lagging]]
-        pivots = np.flatnonzero(scores >= threshold - reach[lagging])
+        rows, scores = self.table_row.take(terms), np.zeros(self.size, np.int64)
+        self._walk(terms[rows < 0], scores)
+        rows = np.sort(rows[rows >= 0])
+        threshold = threshold or self._first_threshold(scores, rows, k)
+
+        # Lists whose maxima sum to less than the threshold can never yield a pivot, and are skipped.
+        reach = self.list_max[rows].cumsum()
+        skipped = reach.searchsorted(threshold)
+        for row in rows[skipped:].tolist():
+            scores += self.table[row]
+        pivots = (scores >= threshold - (reach[skipped - 1] if skipped else 0)).nonzero()[0]
 
         # A pivot is scored in full only if the maxima of its own blocks can lift it to the threshold.
-        block_reach = self.block_max[rows].sum(axis=0)
-        docs = pivots[scores[pivots] + block_reach[pivots // _BLOCK_DOCS] >= threshold]
-        full = scores[docs] + self._probe(rows, docs)
+        needed = threshold - self.block_max[rows[:skipped]].sum(axis=0)
+        docs = pivots[scores.take(pivots) >= needed.take(pivots // _BLOCK_DOCS)]
+        full = scores[docs] + self._probe(rows[:skipped], docs)
         return docs[full >= threshold], full[full >= threshold]
 
+    def _first_threshold(self, scores: np.ndarray, rows: np.ndarray, k: int) -> int:
+        """The k-th best full score among the documents that lead on the short lists."""
+        leaders = scores.nonzero()[0]
+        if len(leaders) > 3 * k:
+            leaders = leaders[np.argpartition(scores[leaders], -3 * k)[-3 * k :]]
+        return np.sort(scores[leaders] + self._probe(rows, leaders))[-k] if len(leaders) >= k else 1
+
     def _walk(self, terms: np.ndarray, scores: np.ndarray) -> None:
-        if len(terms):
-            spans = zip(self.bounds[terms].tolist(), self.bounds[terms + 1].tolist())
-            postings = np.concatenate([self.postings[start:end] for start, end in spans])
-            np.add.at(scores, postings & (MOST_DOCS - 1), postings >> DOC_BITS)
+        postings = np.frombuffer(b"".join(self.lists.take(terms).tolist()), np.int64)
+        np.add.at(scores, postings & (MOST_DOCS - 1), postings >> DOC_BITS)
 
     def _probe(self, rows: np.ndarray, docs: np.ndarray) -> np.ndarray:
         return self.table.take(rows[:, None] * self.size + docs).sum(axis=0)
+
+
+def _posting_lists(postings: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Each term's postings as one string of bytes. These are joined much faster than slices of an array."""
+    lists, filled, bounds = np.full(len(lengths), b"", object), np.flatnonzero(lengths), bounds_of(lengths).tolist()
+    for term in filled.tolist():
+        lists[term] = postings[bounds[term] : bounds[term + 1]].tobytes()
+    return lists
