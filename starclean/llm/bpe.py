@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starclean.llm.columns import document_key, free_name, text_of
-from starclean.llm.tokens import MARK, OTHER, SPACE, Characters, bounds_of, owners_of, ranges, raw_bytes
-from starclean.llm.workers import Batches, per_block, per_partition, summed_counts
+from starclean.llm.tokens import MARK, OTHER, SPACE, Characters, bounds_of, hash_spans, owners_of, ranges, raw_bytes
+from starclean.llm.workers import Batches, blocks, per_block, per_partition, summed_counts
 from starclean.operators.staging import freeing_shuffles, store
 
 # The split that ``pre_tokens`` computes.
@@ -99,13 +99,18 @@ class FrequentWords:
     ids: pa.Array
 
     @cached_property
-    def _slot_of(self) -> dict[bytes, int]:
-        return {word: slot for slot, word in enumerate(self.words.to_numpy(zero_copy_only=False), start=1)}
+    def _by_hash(self) -> tuple[np.ndarray, np.ndarray]:
+        hashes = np.concatenate([hash_spans(*raw_bytes(self.words[rows])) for rows in blocks(self.words)])
+        return np.unique(hashes, return_index=True)
 
     def slots(self, words: pa.Array) -> np.ndarray:
-        distinct, slot_of = pc.dictionary_encode(words), self._slot_of
-        slots = [slot_of.get(word, 0) for word in distinct.dictionary.to_numpy(zero_copy_only=False)]
-        return np.array(slots, np.int64)[distinct.indices.to_numpy()]
+        """A hash names the candidate for each word, and their bytes decide."""
+        if not len(self.words):
+            return np.zeros(len(words), np.int64)
+        distinct, (hashes, places) = pc.dictionary_encode(words), self._by_hash
+        candidates = places.take(np.searchsorted(hashes, hash_spans(*raw_bytes(distinct.dictionary))), mode="clip")
+        is_frequent = pc.equal(self.words.take(candidates), distinct.dictionary).to_numpy(zero_copy_only=False)
+        return ((candidates + 1) * is_frequent).take(distinct.indices.to_numpy())
 
     def layouts(self, texts: pa.Array) -> pa.Array:
         """The slots of each text's words in a variable-length code, a third of the size of the text."""

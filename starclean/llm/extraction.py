@@ -7,7 +7,7 @@ from pyspark.sql import types as T
 
 from starclean.llm.columns import packed, text_of
 from starclean.llm.dom import parse
-from starclean.llm.workers import ship_library
+from starclean.llm.workers import prepare_workers
 from starclean.llm.wrapper import extract_articles
 from starclean.operators.joins import lookup
 
@@ -43,7 +43,7 @@ def extract_main_text(pages: DataFrame, cohort_bytes: int = 2 * 1024 * 1024) ->
     dealt = lookup(placed, large, "host", spread_by=["draw"]).selectExpr(
         "row", "host", "pmod(draw, coalesce(cohorts, 1)) AS cohort", "draw", "html"
     )
-    ship_library(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
     schema = T.StructType().add("row", placed.schema["row"].dataType).add("text", T.StringType())
     return dealt.groupBy("host", "cohort").applyInArrow(_extract_cohort, schema).select("row.*", "text")
 

@@ -28,7 +28,7 @@ from starclean.llm.tokens import (
     owners_of,
     split_words,
 )
-from starclean.llm.workers import blocks, per_block, ship_library, struct_of
+from starclean.llm.workers import blocks, per_block, prepare_workers, struct_of
 from starclean.operators.staging import literal_rows
 
 UNDETERMINED = "und"
@@ -113,7 +113,7 @@ def fit_languages(
 
     sides = [(number, *side) for number, signs in enumerate(machines) for side in signs.items()]
     roles = literal_rows(spark, sides, {"machine": "int", "label": "string", "sign": "int"})
-    ship_library(spark)
+    prepare_workers(spark)
     lessons = sample.join(F.broadcast(roles), "label").repartition(4 * len(machines) + 1, "machine")
     fitted = lessons.groupBy("machine").applyInArrow(_fit_machine, "machine int, weights binary").collect()
     weights = np.frombuffer(b"".join(row.weights for row in sorted(fitted)), np.float32)

@@ -25,7 +25,9 @@ BLOCK_BYTES = 256 * 1024
 _ROW_BYTES = 32
 
 # A task passes its counts on whenever they take this many bytes.
-_COUNT_BYTES = 32 * 1024 * 1024
+_COUNT_BYTES = 16 * 1024 * 1024
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -44,7 +46,7 @@ def per_block(spark: SparkSession, function: Callable[..., pa.Array], result_typ
     def over_batch(*columns: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(*(column[rows] for column in columns)) for rows in blocks(columns[0])])
 
-    ship_library(spark)
+    prepare_workers(spark)
     return F.arrow_udf(over_batch, result_type)
 
 
@@ -54,7 +56,7 @@ def per_partition(frame: DataFrame, function: Callable[[Batches], Batches], sche
     def over_partition(batches: Batches) -> Batches:
         return function(batch[rows] for batch in batches for rows in blocks(batch["text"]))
 
-    ship_library(frame.sparkSession)
+    prepare_workers(frame.sparkSession)
     return frame.mapInArrow(over_partition, schema)
 
 
@@ -79,6 +81,8 @@ def summed_counts(texts: DataFrame, count: Callable[[pa.RecordBatch], pa.RecordB
             waiting.append(counts)
             size += counts.nbytes
         yield from summed(waiting) if waiting else ()
+        waiting.clear()
+        pa.default_memory_pool().release_unused()
 
     partial = per_partition(texts, over_partition, schema)
     return partial.groupBy(partial.columns[0]).agg(*(F.sum(name).alias(name) for name in partial.columns[1:]))
@@ -94,8 +98,18 @@ def lists_of(values, owners: np.ndarray, count: int) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(count + 1)).astype(np.int32), values)
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Let the executors import starclean without having it installed."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Let the executors import starclean without having it installed, and keep their Arrow batches small.
+
+    Spark's default lets a batch of texts grow to 64 MiB, of which each task holds several copies
+    outside the heap. A size that the session has set itself is left alone.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, "4m")
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     shipped = _shipped_archives(spark.sparkContext)
     root = Path(starclean.__file__).parent
     # A library that is not a folder came as an archive, which Spark has distributed already.
