@@ -62,14 +62,24 @@ def letter_pairs(padded: Column | str) -> Column:
     return F.array_remove(F.concat(from_first, from_second), "  ")
 
 
-def common_subsequence_length(left: Column | str, right: Column | str) -> Column:
-    """The length of the longest common subsequence of two texts, of which ``left`` holds no ``#``.
+def common_subsequence_length(left: str, right: str) -> Column:
+    """The length of the longest common subsequence of the texts in two columns, in quadratic time.
 
-    With enough fillers around each character of ``right``, the cheapest edit script overwrites
-    every unmatched character of ``left`` with a filler that it had to insert anyway. Its cost is
-    then the padded length minus the matches. At most ``levenshtein(left, right)`` characters of
-    ``left`` are unmatched, so that many fillers are enough.
+    This is the bit-parallel method of Crochemore et al. (2001), on words of 62 characters of ``left``.
+    A word keeps its carry in the next bit, and runs one character of ``right`` behind the word before
+    it, so that each step needs only the state that the previous step left.
     """
-    fillers = F.repeat(F.lit("#"), F.levenshtein(left, right))
-    padded = F.concat(F.regexp_replace(right, F.lit("(?s)."), F.concat(fillers, F.lit("$0"))), fillers)
-    return F.length(padded) - F.levenshtein(left, padded)
+    ones = f"{2**62 - 1}L"
+    chunks = f"transform(sequence(0L, length({left}) div 62), i -> split(substr({left}, int(62 * i + 1), 62), ''))"
+    places = "aggregate(reverse(chunk), 0L, (mask, each) -> 2 * mask + int(each = own))"
+    masks = f"map_from_entries(transform(array_distinct(chunk), own -> (own, {places})))"
+    match = "coalesce(given.masks[i][get(given.letters, step - i)], 0)"
+    carry = "shiftright(coalesce(get(words, i - 1), 0), 62)"
+    return F.expr(f"""transform(
+        array(named_struct('masks', transform({chunks}, chunk -> {masks}), 'letters', split({right}, ''))),
+        given -> aggregate(
+            sequence(0, length({right}) + size(given.masks)),
+            array_repeat({ones}, size(given.masks)),
+            (words, step) -> transform(words, (word, i) ->
+                ((word & {ones}) + (word & {match}) + {carry}) | (word & {ones} & ~{match})),
+            words -> least(aggregate(words, 0, (n, word) -> n + bit_count(~word & {ones})), length({left}))))[0]""")

@@ -9,10 +9,11 @@ from starclean.operators.joins import lookup
 from starclean.operators.remap import remap
 from starclean.operators.staging import Staged, stage, union_all
 
-# A plain pass settles only two nodes of a long ascending chain. So from this pass on, a bounded
-# number of the earliest edges is also followed one after another, which settles all of them.
+# A plain pass settles only two nodes of a long ascending chain. So from this pass on, each component
+# also follows a bounded number of its earliest edges one after another, which settles all of those.
+# The same ends the search as soon as no more than that many edges are left.
 _PLAIN_PASSES = 4
-_SWEPT_EDGES = 4_000
+_SWEPT_EDGES = 1_000
 
 
 def _ascending(edges: DataFrame) -> DataFrame:
@@ -32,19 +33,28 @@ def follow_leaders(edges: DataFrame) -> DataFrame:
     undecided = stage(_ascending(edges))
     remaining = undecided.rows
     from_leaders = [undecided.frame.limit(0)]
+    components = None
     while remaining:
-        decided = _decide_leaders(undecided, sweep=len(from_leaders) > _PLAIN_PASSES)
+        proven = None
+        if remaining <= _SWEPT_EDGES:
+            proven = _swept_leaders(undecided.frame.withColumn("component", F.lit(0)))
+        elif len(from_leaders) > _PLAIN_PASSES:
+            components = components or connected_components(undecided.frame)
+            alone = undecided.frame.selectExpr("*", "earlier AS component")
+            grouped = remap(alone, {"component": components}, spread_by=["later"])
+            proven = _swept_leaders(grouped).union(_alternating_leaders(undecided.frame))
+        decided = _decide_leaders(undecided, proven)
         from_leaders.append(decided.frame.where("leads").drop("leads"))
         undecided = decided.narrowed(lambda rows: rows.where("NOT leads").drop("leads"))
         remaining = decided.metrics["undecided"]
     return union_all(from_leaders).groupBy(F.col("later").alias("id")).agg(F.min("earlier").alias("leader_id"))
 
 
-def _decide_leaders(edges: Staged, sweep: bool) -> Staged:
+def _decide_leaders(edges: Staged, proven: DataFrame | None) -> Staged:
     """One pass: mark the edges whose earlier node ``leads``, and drop those that start at a follower."""
     waiting = edges.frame.selectExpr("later AS earlier", "true AS waits").distinct()
-    if sweep:
-        waiting = waiting.join(F.broadcast(_earliest_leaders(edges.frame)), "earlier", "left_anti")
+    if proven is not None:
+        waiting = waiting.join(proven, "earlier", "left_anti")
     marked = lookup(edges.frame, edges.bounding(waiting), "earlier", spread_by=["later"])
     marked = marked.selectExpr("earlier", "later", "waits IS NULL AS leads")
     followers = marked.where("leads").selectExpr("later AS earlier").distinct()
@@ -52,15 +62,25 @@ def _decide_leaders(edges: Staged, sweep: bool) -> Staged:
     return stage(kept, undecided=F.expr("count_if(NOT leads)"))
 
 
-def _earliest_leaders(edges: DataFrame) -> DataFrame:
-    """The leaders among the first edges. In this order, a node's incoming edges precede its outgoing ones."""
-    first = edges.orderBy("later", "earlier").limit(_SWEPT_EDGES)
+def _swept_leaders(edges: DataFrame) -> DataFrame:
+    """The leaders among each component's first edges, in an order in which a node's incoming ones come first."""
+    place = F.expr("row_number() OVER (PARTITION BY component ORDER BY later, earlier)")
+    first = edges.withColumn("place", place).where(F.col("place") <= _SWEPT_EDGES)
     followers = """aggregate(edges, CAST(array() AS array<bigint>),
         (followers, edge) -> if(array_contains(followers, edge.earlier), followers, followers || array(edge.later)))"""
-    in_order = first.selectExpr("sort_array(collect_list(struct(later, earlier))) AS edges")
+    in_order = first.groupBy("component").agg(F.expr("sort_array(collect_list(struct(later, earlier))) AS edges"))
     return in_order.selectExpr(f"explode(array_except(edges.earlier, {followers})) AS earlier")
 
 
+def _alternating_leaders(edges: DataFrame) -> DataFrame:
+    """The leaders on chains of any length whose nodes each wait for one other: every second one after a leader."""
+    awaited = edges.groupBy(F.col("later").alias("old_id")).agg(F.min("earlier").alias("new_id"), F.max("earlier"))
+    single = awaited.where(F.col("new_id") == F.col("max(earlier)"))
+    even = follow_chains(single).frame.where("hops % 2 = 0")
+    from_leader = lookup(even, awaited.selectExpr("old_id AS final_id"), "final_id", "left_anti", spread_by=["old_id"])
+    return from_leader.selectExpr("old_id AS earlier")
+
+
 def follow_chains(links: DataFrame, within: Sequence[str] = ()) -> Staged:
     """Follow ``old_id`` to ``new_id`` to the end of each chain, separately for each value of ``within``.
 

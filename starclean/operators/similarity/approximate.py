@@ -1,28 +1,39 @@
-"""A cosine join that trades a measured share of the pairs for speed.
+"""A cosine join that compares only the names that agree in a band of weighted min-hashes.
 
-The exact join spends most of its work on pairs that share only fairly common grams, yet nearly
-all similar names share a rare one. How rare is a property of the data, so it is measured: a few
-thousand names are searched for exactly, and their pairs show how far the join must look to reach
-the wanted recall. Every pair that is returned is a true one, with its exact cosine.
+Each hash function picks one of a name's grams, with a chance in proportion to its squared weight, and
+consistently, so that two names often pick the same gram if their vectors are alike (Moulton and Jiang
+2018). Names that agree in all picks of a band are scored exactly. So every pair that is returned is a
+true one, and whether a pair is found depends on its two vectors alone, not on how many names there are.
 """
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starclean.operators.similarity.cosine import CosineIndex
-from starclean.operators.staging import Staged
+from starclean.operators.similarity.tfidf import fit_vocabulary, gram_scores
+from starclean.operators.staging import Staged, materialize
+from starclean.session import concurrently
 
 
-def approximate_pairs(names: Staged, threshold: float, recall: float = 0.96, probes: int = 4_000) -> DataFrame:
-    """About ``recall`` of the pairs that ``CosineIndex.pairs`` finds, over all names.
+def approximate_pairs(names: Staged, threshold: float, bands: int = 64, picks: int = 5) -> DataFrame:
+    """Most of the pairs that ``CosineIndex.pairs`` finds, with their exact ``cosine``.
 
-    ``probes`` names, chosen by hash, calibrate the search. With no more names than that, it is exact.
+    At a cosine of 0.75, a little over half of the picks agree, and the defaults find over 95% of such pairs.
+    Closer pairs are found more surely. A lower threshold needs more ``bands`` or fewer ``picks``.
     """
-    index = CosineIndex.build(names, threshold)
-    if names.rows <= probes:
-        return index.pairs()
-    probing = replace(index, profiles=index.profiles.where(f"pmod(xxhash64(name), {names.rows}) < {probes}"))
-    found = probing.matches(index).where("a_first_id != b_first_id")
-    return index.pairs(least_reach=found.agg(F.percentile_approx("reach", 1 - recall)).first()[0])
+    vocabulary = fit_vocabulary(names)
+    index, signatures = concurrently(
+        names.frame.sparkSession,
+        lambda: CosineIndex.build(names, threshold, vocabulary),
+        lambda: materialize(_band_signatures(gram_scores(names, vocabulary), bands, picks)),
+    )
+    return index.pairs_sharing(signatures)
+
+
+def _band_signatures(scores: DataFrame, bands: int, picks: int) -> DataFrame:
+    """Every gram draws an exponential waiting time at the rate of its squared weight, and the first is picked."""
+    uniform = "(shiftrightunsigned(xxhash64(gram_hash, band, {}), 12) + 0.5D) / pow(2, 52)"
+    picked = (f"min_by(gram_hash, -ln({uniform.format(pick)}) / (tfidf * tfidf))" for pick in range(picks))
+    banded = scores.selectExpr("name", "xxhash64(gram) AS gram_hash", "tfidf", f"explode(sequence(1, {bands})) AS band")
+    signed = banded.groupBy("name", "band").agg(F.expr(f"xxhash64(band, {', '.join(picked)}) AS signature"))
+    return signed.groupBy("name").agg(F.sort_array(F.collect_set("signature")).alias("signatures"))

@@ -52,32 +52,31 @@ class CosineIndex:
         scores = gram_scores(names, vocabulary or fit_vocabulary(names))
         return cls(materialize(_profiles(scores, threshold)), names.rows, threshold)
 
-    def pairs(self, least_reach: float | None = None) -> DataFrame:
-        """Every two distinct names that reach the threshold, with their ``cosine``.
-
-        ``least_reach`` skips pairs whose two reaches have a smaller product. It loses none up to
-        the squared threshold, which is its default.
-        """
-        least = least_reach or self.threshold**2
+    def pairs(self) -> DataFrame:
+        """Every two distinct names that reach the threshold, with their ``cosine``."""
         # The greater of a pair's two reaches is at least the root of their product, so its side is shorter.
-        left, right = self._postings(least), self._postings(math.sqrt(least))
+        left, right = self._postings(self.threshold**2), self._postings(self.threshold)
         once = "a_reach < b_reach OR a_reach = b_reach AND a_first_id < b_first_id"
-        return ordered_pairs(self._scored(left, right, least, once, self.size), "cosine")
+        return ordered_pairs(self._scored(left, right, once, self.size), "cosine")
 
-    def matches(self, other: "CosineIndex") -> DataFrame:
-        """Every name here (``a``) with every name of ``other`` (``b``) that reaches the threshold.
+    def pairs_sharing(self, signatures: DataFrame) -> DataFrame:
+        """Those pairs whose names share one of the ascending ``signatures`` that are given for each ``name``."""
+        # The rarest gram reaches over the whole name, and so do its bitmaps.
+        whole = self.profiles.selectExpr(*NAME, "vector", "inline(slice(prefix, 1, 1))").drop("signature")
+        side = whole.join(signatures, "name").selectExpr("*", "explode(signatures) AS signature")
+        return ordered_pairs(self._scored(side, side, "a_first_id < b_first_id", self.size), "cosine")
 
-        Besides their ``cosine``, pairs have the product of their two reaches as ``reach``.
-        """
+    def matches(self, other: "CosineIndex") -> DataFrame:
+        """Every name here (``a``) with every name of ``other`` (``b``) that reaches the threshold."""
         least = self.threshold**2
-        return self._scored(self._postings(least), other._postings(least), least, "true", max(self.size, other.size))
+        return self._scored(self._postings(least), other._postings(least), "true", max(self.size, other.size))
 
     def _postings(self, least_reach: float) -> DataFrame:
         columns = (*NAME, "vector", "prefix.signature AS signatures", "inline(prefix)")
         return self.profiles.selectExpr(*columns).where(f"reach >= {least_reach - _MARGIN}D")
 
-    def _scored(self, left: DataFrame, right: DataFrame, least_reach: float, wanted: str, size: int) -> DataFrame:
-        filters = f"""a_reach * b_reach >= {least_reach - _MARGIN}D AND ({wanted})
+    def _scored(self, left: DataFrame, right: DataFrame, wanted: str, size: int) -> DataFrame:
+        filters = f"""a_reach * b_reach >= {self.threshold**2 - _MARGIN}D AND ({wanted})
             AND {_shared_mass_bound("a", "b")} * {_shared_mass_bound("b", "a")} >= {self.threshold**2 - _MARGIN}D
             AND get(array_intersect(a_signatures, b_signatures), 0) = signature"""
         cosine = f"round(sum(a_vector[gram] * b_vector[gram]), {_DECIMALS}) AS cosine"
@@ -85,7 +84,7 @@ class CosineIndex:
             signature_join(left, right, F.expr(filters), size)
             .selectExpr("*", "explode(array_intersect(map_keys(a_vector), map_keys(b_vector))) AS gram")
             .groupBy(*PAIR)
-            .agg(F.expr(cosine), F.expr("max(a_reach * b_reach) AS reach"))
+            .agg(F.expr(cosine))
             .where(f"cosine >= {self.threshold}D")
         )
 

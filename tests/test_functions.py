@@ -137,5 +137,7 @@ def test_null_key_parts_keep_their_place(frame):
 def test_common_subsequence_length(frame):
     pick = random.Random(1)
     pairs = [["".join(pick.choices("ab độ𝒳$\\", k=pick.randrange(14))) for _ in "ab"] for _ in range(600)]
+    sizes = [(61, 62), (62, 62), (63, 200), (124, 5), (125, 124), (0, 70), (70, 0), (2_000, 1_900)]
+    pairs += [["".join(pick.choices("ab#𝒳", k=size)) for size in pair] for pair in sizes] + [["a" * 200] * 2]
     lengths = frame(pairs, a="string", b="string").select(text.common_subsequence_length("a", "b"))
     assert [length for (length,) in lengths.collect()] == [brute_force.subsequence_length(a, b) for a, b in pairs]

@@ -17,6 +17,7 @@ GRAPHS = {
     "leader found late": [(1, 2), (2, 3), (3, 5), (4, 5)],
     "chain": [(node, node + 1) for node in range(9_000)],
     "braid": [(node, node + step) for node in range(3_000) for step in (1, 4, 9)],
+    "many braids": [(node, node + 20 * step) for node in range(4_000) for step in (1, 4)],
     "hub comes last": [(node, 100) for node in range(40)],
     "sparse": random_edges(1, 300, 250),
     "dense": random_edges(2, 80, 600),

@@ -70,9 +70,10 @@ def test_duplicate_rate_is_close(spark, large_dir):
         assert estimate[3] == 1 - estimate[2] / rows
 
 
-def test_a_small_dimension_is_searched_exactly(spark, medium_dir):
-    pairs = matching.approx_similar_names(spark, medium_dir)
-    assert_matches_sql(pairs, medium_dir, matching.COSINE_SIMILARITY_JOIN_SQL)
+def test_the_approximate_search_finds_nearly_all_similar_names(spark, medium_dir):
+    found = rows_of(matching.approx_similar_names(spark, medium_dir))
+    exact = duck(medium_dir).sql(matching.COSINE_SIMILARITY_JOIN_SQL).fetchall()
+    assert set(found) <= set(exact) and len(set(found)) == len(found) >= 0.95 * len(exact)
 
 
 def test_closing_quotes_get_one_member_per_name(spark, medium_dir):

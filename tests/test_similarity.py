@@ -108,11 +108,16 @@ def test_best_matches(staged):
     assert_same_rows(rows_of(best_matches(staged(sought), staged(known), 0.75)), map(best, set(sought)))
 
 
-def test_approximate_join_finds_most_pairs_and_only_true_ones(spark, large_dir):
-    names = distinct_names(read_table(spark, large_dir, "type_dim"), F.lower("type_name"))
+@pytest.mark.parametrize("alphabets", [1, 3])
+def test_approximate_join_finds_most_pairs_and_only_true_ones(spark, large_dir, alphabets):
+    # Further names are made up for the test, by exchanging letters.
+    letters = "abcdeghiklmnopqrstuvy"
+    respelt = [F.translate(F.lower("type_name"), letters, letters[by:] + letters[:by]) for by in range(alphabets)]
+    rows = read_table(spark, large_dir, "type_dim").select("id", F.posexplode(F.array(*respelt)))
+    names = distinct_names(rows, F.col("col"), order="3 * id + pos")
     exact = set(rows_of(CosineIndex.build(names, 0.75).pairs()))
-    found = rows_of(approximate_pairs(names, 0.75, probes=400))
-    assert set(found) < exact and len(set(found)) == len(found) >= 0.9 * len(exact)
+    found = rows_of(approximate_pairs(names, 0.75))
+    assert set(found) <= exact and len(set(found)) == len(found) >= 0.95 * len(exact)
 
 
 RULED_NAMES = ["hà nội", "ha noi ", "hn", "đà nẵng", "dn", "sài gòn", "sài gòn mới", "sai gon"]
