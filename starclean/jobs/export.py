@@ -1,27 +1,35 @@
 """Turns a JSON archive of nested day documents into flat CSV."""
 
 import logging
+from datetime import UTC, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from starclean.operators.documents import flatten_quotes
 from starclean.schemas import TABLES, ddl
+from starclean.sources.files import Folder
 from starclean.sources.formats import CSV, JSON_ARRAYS, JSON_LINES
-from starclean.sources.tables import StoredTable
 
 log = logging.getLogger(__name__)
 
+EXPORT_FOLDER = "quotes"
 
-def run_quote_export(spark: SparkSession, input_dir: str, output_dir: str, json_arrays: bool = False) -> StoredTable:
-    """Publish one CSV row per quote as the export in ``output_dir``, in place of any earlier one.
+
+def run_quote_export(spark: SparkSession, input_dir: str, output_dir: str, json_arrays: bool = False) -> DataFrame:
+    """Write one CSV row per quote to ``<output_dir>/quotes``, in place of any earlier export, and read it back.
 
     The input has one document per line or, with ``json_arrays``, one array of them per file. Only
-    the first can be split, so large archives should use it. The result's ``folders()`` names the
-    folder with the CSV files.
+    the first can be split, so large archives should use it. The export takes its place once it is
+    whole. The earlier one is kept as ``_replaced-<time>``, a name that Spark and Arrow skip when they
+    read ``output_dir``.
     """
     json_format = JSON_ARRAYS if json_arrays else JSON_LINES
-    documents = json_format.read(spark, [input_dir], ddl(TABLES["quote_archive"]))
-    export = StoredTable(spark, output_dir, file_format=CSV)
-    rows = export.replace(flatten_quotes(documents))
-    log.info("exported %d quotes to %s", rows, *export.folders())
-    return export
+    quotes = flatten_quotes(json_format.read(spark, [input_dir], ddl(TABLES["quote_archive"])))
+    output, now, observation = Folder(spark, output_dir), f"{datetime.now(UTC):%Y%m%d_%H%M%S_%f}", Observation()
+    CSV.writer(quotes.observe(observation, F.expr("count(*) AS rows"))).save(f"{output.path}/_unfinished-{now}")
+    if output.has(EXPORT_FOLDER):
+        output.rename(EXPORT_FOLDER, f"_replaced-{now}")
+    output.rename(f"_unfinished-{now}", EXPORT_FOLDER)
+    log.info("exported %d quotes to %s/%s", observation.get["rows"], output.path, EXPORT_FOLDER)
+    return CSV.read(spark, [f"{output.path}/{EXPORT_FOLDER}"], quotes.schema)

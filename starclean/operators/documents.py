@@ -16,30 +16,30 @@ from starclean.schemas import DAY_DOCUMENT, FEED_DAY
 FETCH_ORDER = ("fetched_at", "body")
 CLOSING_KEY = (*FEED_DAY, "place", "product")
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
-_ENVELOPE = f"struct<documents: array<{DAY_DOCUMENT}>, seal: bigint, corrupt: string>"
+_ENVELOPE = f"array<{DAY_DOCUMENT.removesuffix('>')}, seal: bigint>>"
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Add the body as a day document, ``data``, or else the ``reason`` why the response is unusable.
 
-    Spark's JSON parsers stop after the first value and ignore what follows. So the body is put in
-    an envelope that ends with the body's hash, which is read only if the body was well formed.
-    Casting a variant turns a level of the wrong shape into null and keeps its siblings.
-    ``from_json`` steps in for objects with a repeated key, which variants cannot hold.
+    Spark's JSON parser stops after the first value and ignores what follows. So the body is put in
+    an array whose second element holds the body's hash, which is read only if the body was one
+    well-formed value. Shape is judged apart from that: casting the variant turns a level of the wrong
+    shape into null and keeps its siblings. Of a repeated key the last value counts, for which this
+    sets ``spark.sql.variant.allowDuplicateKeys`` in the session.
     """
-    envelope = F.expr("""'{"documents":[' || body || '],"seal":' || xxhash64(body) || '}'""")
-    parsed = F.coalesce(F.try_parse_json(envelope).try_cast(_ENVELOPE), F.from_json(envelope, _ENVELOPE, _STRICT_JSON))
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    parsed = F.try_parse_json(F.expr("""'[' || body || ',{"seal":' || xxhash64(body) || '}]'""")).try_cast(_ENVELOPE)
     rejected = F.expr(r"""CASE
         WHEN status IS NULL THEN 'timeout'
         WHEN status != 200 THEN 'http_status'
         WHEN body IS NULL THEN 'no_body'
         WHEN NOT body RLIKE '^[ \\t\\r\\n]*\\{' THEN 'not_an_object' END""")
     opened = evaluate_once(responses.withColumn("_rejected", rejected), _parsed=F.when(F.isnull("_rejected"), parsed))
-    sealed = "_parsed.seal = xxhash64(body) AND size(_parsed.documents) = 1 AND _parsed.corrupt IS NULL"
+    sealed = "size(_parsed) = 2 AND get(_parsed, 1).seal = xxhash64(body)"
     return opened.selectExpr(
         *responses.columns,
-        f"if({sealed}, get(_parsed.documents, 0), NULL) AS data",
+        f"if({sealed}, named_struct('locations', get(_parsed, 0).locations), NULL) AS data",
         f"if({sealed}, NULL, coalesce(_rejected, 'malformed_json')) AS reason",
     )
 

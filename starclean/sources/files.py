@@ -36,11 +36,15 @@ class Folder:
 
     def create(self, name: str, content: bytes) -> None:
         """Make a new file that appears whole or not at all."""
-        unfinished = self._at(f"{name}.{uuid.uuid4().hex}.unfinished")
-        stream = self._system.create(unfinished, False)
+        unfinished = f"{name}.{uuid.uuid4().hex}.unfinished"
+        stream = self._system.create(self._at(unfinished), False)
         try:
             stream.write(content)
         finally:
             stream.close()
-        if self.has(name) or not self._system.rename(unfinished, self._at(name)):
-            raise FileExistsError(f"{self.path}/{name} was written by someone else")
+        self.rename(unfinished, name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file or folder a name that nothing else has."""
+        if self.has(new_name) or not self._system.rename(self._at(name), self._at(new_name)):
+            raise FileExistsError(f"{self.path}/{new_name} was written by someone else")

@@ -23,10 +23,11 @@ def responses(frame):
 
 def test_only_well_formed_objects_are_usable(responses):
     usable = ["{}", ' \n{"locations": 5}\r\n', '{"a": 1, "a": 2}', '{"a": "\\u00e0\\n", "b": 1e999}']
+    usable += ['{"a": 1, "a": 2, "locations": 5}', '{"seal": "x"}']
     # These bodies are made up and broken on purpose.
     broken = ['{"locations": [', '{"a": 1} x', "{} {}", "{'a': 1}", '{"a": NaN}', '{"a": 01}', '{"a": 1,}']
     broken += ['{}, "b": {}', '{}, "document": {}', '{}, "seal": 0}', '{"a": 1, "a": 2']
-    broken += ['{"a": "\t"}', "{a: 1}", "{}}", "{}]", "{}, {}"]
+    broken += ['{"a": "\t"}', "{a: 1}", "{}}", "{}]", "{}, {}", '{}],"x":[1', '{},{"seal":0}]']
     other = ["null", "[{}]", '"{}"', "<html>", "", "\ufeff{}"]
     reasons = dict(rows_of(parse_responses(responses(*usable, *broken, *other, None)), "body", "reason"))
     unusable = dict.fromkeys(broken, "malformed_json") | dict.fromkeys(other, "not_an_object") | {None: "no_body"}
@@ -37,7 +38,7 @@ def test_a_level_of_the_wrong_shape_spares_its_siblings(responses):
     good = {"name": "ring", "data": [{"gia_mua": 68350000, "gia_ban": ""}, None]}
     places = [7, {"name": "a", "gold_type": good}, {"gold_type": [{"data": "[{}]"}, good]}]
     places.append({"name": "c", "gold_type": []})
-    parsed = parse_responses(responses(json.dumps({"locations": places})))
+    parsed = parse_responses(responses(f'{{"a": 1, "a": 2, "locations": {json.dumps(places)}}}'))
     quotes = rows_of(flatten_quotes(parsed), "location", "gold_type", "gia_mua", "gia_ban", "updated_at")
     assert quotes == [(None, "ring", None, None, None), (None, "ring", "68350000", "", None)]
     assert parsed.select(quote_count()).first()[0] == 2
@@ -87,10 +88,11 @@ def test_an_export_replaces_the_earlier_one_even_if_it_is_empty(spark, tmp_path)
         return run_quote_export(spark, str(tmp_path / name), str(tmp_path / "csv"), json_arrays=True)
 
     full = export("full", [{"date": "20221001", "data": document(' 1,"2" ', place="Huế")}])
-    assert rows_of(full.read(), "feed_id", "location", "gia_mua") == [(None, "Huế", ' 1,"2" ')]
+    assert rows_of(full, "feed_id", "location", "gia_mua") == [(None, "Huế", ' 1,"2" ')]
     empty = export("empty", [{"date": "20221001", "data": {}}])
-    (file,) = Path(*empty.folders()).glob("*.csv")
-    assert empty.read().isEmpty() and file.read_text() == "feed_id,date,location,gold_type,gia_mua,gia_ban,updated_at\n"
+    (file,) = Path(tmp_path, "csv", "quotes").glob("*.csv")
+    assert empty.isEmpty() and file.read_text() == "feed_id,date,location,gold_type,gia_mua,gia_ban,updated_at\n"
+    assert spark.read.csv(str(tmp_path / "csv"), header=True, recursiveFileLookup=True).isEmpty()
 
 
 def test_loading_quotes_again_adds_nothing(raw):
