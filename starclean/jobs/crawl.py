@@ -12,7 +12,7 @@ from starclean.operators.crawl import advance_cursors, pending_days, without_day
 from starclean.operators.dimensions import upsert
 from starclean.operators.documents import FETCH_ORDER, latest_usable, quote_count
 from starclean.operators.joins import lookup
-from starclean.operators.staging import materialize, on_all_cores, stage
+from starclean.operators.staging import on_all_cores, stage, store
 from starclean.schemas import FEED_DAY
 from starclean.sources.warehouse import Warehouse
 
@@ -44,7 +44,7 @@ def run_crawl_ingest(warehouse: Warehouse, start: date = CRAWL_START, end: date
     wanted = stage(without_days(pending_days(cursors, start, end), archive.read()))
     landed = on_all_cores(warehouse.raw("landed_responses").where("status = 200"))
     responses = lookup(landed, wanted, FEED_DAY, "left_semi", spread_by=FETCH_ORDER)
-    documents = materialize(latest_usable(responses).select(*FEED_DAY, "data", "fetched_at"))
+    documents = store(latest_usable(responses).select(*FEED_DAY, "data", "fetched_at"))
 
     missing = warehouse.table(MISSING_DAYS)
     report = CrawlReport(archive.append(documents), missing.replace(without_days(wanted.frame, documents)))

@@ -11,7 +11,7 @@ from starclean.operators.conform import conform
 from starclean.operators.dimensions import assign_days, assign_members, new_time_rows, upsert
 from starclean.operators.documents import CLOSING_KEY, closing_quotes, flatten_quotes, parse_quotes
 from starclean.operators.joins import lookup
-from starclean.operators.staging import materialize, on_all_cores
+from starclean.operators.staging import on_all_cores, store
 from starclean.schemas import PRICES, TABLES
 from starclean.session import concurrently
 from starclean.sources.tables import StoredTable, by_feed_day
@@ -29,7 +29,7 @@ def run_quote_load(warehouse: Warehouse) -> DataFrame:
     ``known_*`` ids are null for the members that this run created.
     """
     archive = on_all_cores(warehouse.current("quote_archive"))
-    quotes = materialize(closing_quotes(parse_quotes(flatten_quotes(archive))))
+    quotes = store(closing_quotes(parse_quotes(flatten_quotes(archive))))
 
     def named_members(dimension: str, name: str, key: str, spelling: str) -> DataFrame:
         table = warehouse.writable_copy(dimension)

@@ -13,7 +13,7 @@ from starclean.operators.group_quartiles import beyond_fences_sql, exact_group_q
 from starclean.operators.joins import lookup
 from starclean.operators.quartiles import Quartiles, any_outside_sql, exact_quartiles
 from starclean.operators.remap import Mappings, remap
-from starclean.operators.staging import materialize, stage
+from starclean.operators.staging import stage, store
 from starclean.operators.versions import mark_superseded, newest
 from starclean.schemas import BUSINESS_KEY, PRICES, VERSION_ORDER
 
@@ -115,7 +115,7 @@ def current_quotes(facts: DataFrame, mappings: Mappings, drop_incomplete_first:
 
 def valid_quotes(facts: DataFrame, mappings: Mappings) -> DataFrame:
     """The current quotes without those whose prices lie outside the exact fences of them all."""
-    current = materialize(current_quotes(facts, mappings))
+    current = store(current_quotes(facts, mappings))
     return current.where(f"NOT {any_outside_sql(exact_quartiles(current, PRICES))}")
 
 
@@ -128,7 +128,7 @@ def _outcome(winners: DataFrame) -> Column:
 def audit_rows(facts: DataFrame, mappings: Mappings) -> DataFrame:
     """Every remapped fact with ``winner_id``, its quote's newest version, and its own ``outcome``."""
     remapped = remap(facts.select(*BUSINESS_KEY, *VERSION_ORDER, *PRICES), mappings)
-    winners = materialize(newest(remapped, count_as="versions"))
+    winners = store(newest(remapped, count_as="versions"))
     contested = winners.where("versions > 1").selectExpr(*BUSINESS_KEY, "id AS winner_id")
     marked = lookup(remapped, contested, BUSINESS_KEY).withColumn("winner_id", F.coalesce("winner_id", "id"))
     return marked.withColumn("outcome", F.when(F.expr("winner_id != id"), "superseded").otherwise(_outcome(winners)))
@@ -138,7 +138,7 @@ def count_outcomes(facts: DataFrame, type_mapping: DataFrame) -> DataFrame:
     """For each source, how many facts cleaning repoints, and how many end in each outcome."""
     mapping = stage(type_mapping)
     remapped = remap(facts.select(*BUSINESS_KEY, *VERSION_ORDER, *PRICES), {"type_id": mapping})
-    winners = materialize(newest(remapped, count_as="versions").select("source_id", "versions", *REQUIRED))
+    winners = store(newest(remapped, count_as="versions").select("source_id", "versions", *REQUIRED))
     counts = (
         "sum(versions) AS raw_rows",
         "sum(versions - 1) AS superseded",

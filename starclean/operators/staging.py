@@ -14,6 +14,9 @@ from pyspark.sql import types as T
 from starclean.schemas import Layout, ddl
 from starclean.session import scratch_folder, setting, shared_folder, task_slots
 
+# The usual bytes of a Parquet row group, which one task has to read alone.
+_ROW_GROUP = 128 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class Staged:
@@ -44,9 +47,10 @@ class Staged:
 
 
 def on_all_cores(scan: DataFrame) -> DataFrame:
-    """Ahead of costly parsing, deal out the rows of a table that has fewer files than there are cores."""
+    """Ahead of costly parsing, deal out the rows of a table whose files are too few and too small to fill the cores."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 0 < len(scan.inputFiles()) < cores else scan
+    file_bytes = int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return scan.repartition(cores) if 0 < len(scan.inputFiles()) < cores and file_bytes < cores * _ROW_GROUP else scan
 
 
 def materialize(frame: DataFrame) -> DataFrame:

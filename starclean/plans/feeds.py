@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starclean.jobs.crawl import archive_inventory, run_crawl_ingest, store_cursors
 from starclean.jobs.load_quotes import run_quote_load
 from starclean.operators import crawl, documents
-from starclean.operators.staging import materialize, on_all_cores
+from starclean.operators.staging import materialize, on_all_cores, store
 from starclean.schemas import FEED_DAY, PRICES
 from starclean.session import concurrently
 from starclean.sources.raw import read_table, read_tables
@@ -109,7 +109,7 @@ FLATTEN_QUOTES_SQL = quotes_sql("quote_archive")
 
 def flatten_responses(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The quotes in all usable responses. The others are published as ``responses_quarantined``, with the reason."""
-    parsed = materialize(documents.parse_responses(read_table(spark, data_dir, "landed_responses").distinct()))
+    parsed = store(documents.parse_responses(read_table(spark, data_dir, "landed_responses").distinct()))
     quarantine = Warehouse(spark, data_dir, output_dir).table("responses_quarantined")
     quarantine.replace(parsed.where("reason IS NOT NULL").drop("data"))
     quotes = documents.flatten_quotes(parsed, (*FEED_DAY, "fetched_at"))
@@ -129,7 +129,7 @@ def parse_quotes(spark: SparkSession, data_dir: str, output_dir: str | None = No
     They are published as ``quotes_parsed`` and, with their raw text, as ``quotes_quarantined``.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    parsed = materialize(documents.parse_quotes(documents.flatten_quotes(on_all_cores(warehouse.raw("quote_archive")))))
+    parsed = store(documents.parse_quotes(documents.flatten_quotes(on_all_cores(warehouse.raw("quote_archive")))))
     columns = (*FEED_DAY, "location", "gold_type", *PRICES, "quoted_at", "problem")
     usable, quarantined = concurrently(
         spark,
