@@ -42,8 +42,17 @@ log = logging.getLogger(__name__)
 
 
 def _database(args: argparse.Namespace) -> Database:
-    names = dict(pair.split("=", 1) for pair in args.table)
-    return Database(args.jdbc_url, args.user, os.environ.get(PASSWORD_VARIABLE), args.schema, table_names=names)
+    return Database(
+        args.jdbc_url,
+        args.user,
+        os.environ.get(PASSWORD_VARIABLE),
+        args.schema,
+        args.readers,
+        args.writers,
+        table_names=dict(pair.split("=", 1) for pair in args.table),
+        options=dict(pair.split("=", 1) for pair in args.jdbc_option),
+        driver_class=args.driver_class,
+    )
 
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
@@ -59,7 +68,10 @@ def _daily_options(args: argparse.Namespace) -> dict:
 
 def _clean_layer(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish clean places, products and facts, incrementally. The raw tables are left alone."""
-    clean_layer.run_clean_layer(_warehouse(spark, args), args.merge_types, **_daily_options(args))
+    if args.in_database and not args.jdbc_url:
+        raise SystemExit("--in-database needs --jdbc-url")
+    target = _database(args) if args.in_database else None
+    clean_layer.run_clean_layer(_warehouse(spark, args), args.merge_types, target=target, **_daily_options(args))
 
 
 def _soft_delete(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -69,7 +81,7 @@ def _soft_delete(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep the clean facts current from files that land in a folder, or by polling the raw fact table."""
-    cleaner = FactCleaner(_warehouse(spark, args), args.clean_all, args.merge_types, args.job_name)
+    cleaner = FactCleaner(_warehouse(spark, args), args.clean_all, args.merge_types, args.job_name, args.landing)
     trigger = Trigger(args.interval, args.once)
     if args.landing:
         start_fact_stream(cleaner, arrivals(spark, args.landing, "price_fact"), trigger).awaitTermination()
@@ -128,6 +140,10 @@ def _add_database(parser: argparse.ArgumentParser, url_group, required: bool = F
     parser.add_argument("--user", help="the database user")
     parser.add_argument("--schema", help="the database schema that holds the tables")
     parser.add_argument("--table", action="append", default=[], metavar="OURS=THEIRS", help="a table's database name")
+    parser.add_argument("--driver-class", help="the JDBC class, if the address does not tell it")
+    parser.add_argument("--readers", type=int, default=Database.readers, help="connections that read at a time")
+    parser.add_argument("--writers", type=int, default=Database.writers, help="connections that write at a time")
+    parser.add_argument("--jdbc-option", action="append", default=[], metavar="NAME=VALUE", help="a JDBC source option")
 
 
 def _add_warehouse(parser: argparse.ArgumentParser) -> None:
@@ -160,6 +176,7 @@ def _add_daily_commands(commands) -> None:
     layer = _add_command(commands, "clean-layer", _clean_layer)
     _add_mark(layer, clean_layer.JOB_NAME, domain.LOOKBACK)
     layer.add_argument("--merge-types", action="store_true", help="merge products that are equal after cleaning")
+    layer.add_argument("--in-database", action="store_true", help="keep the clean tables and the mark in the database")
 
     in_place = _add_command(commands, "soft-delete", _soft_delete)
     _add_mark(in_place, domain.DAILY_JOB, domain.LOOKBACK)

@@ -9,3 +9,7 @@ SPARK_ERRORS = (PySparkException, Py4JJavaError)
 
 class CountMismatch(RuntimeError):
     """A result does not have the number of rows that it must have."""
+
+
+class OtherColumns(ValueError):
+    """Rows do not have the columns of the table that they are meant for."""

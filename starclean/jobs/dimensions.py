@@ -7,15 +7,15 @@ costs one scan and no similarity join, and a stopped run redoes only what it had
 import logging
 from collections.abc import Callable
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starclean.errors import CountMismatch
-from starclean.operators.dimensions import union_distinct
-from starclean.operators.quality import MIN_PERCENT_REMAINING, checksum, digest, merge_checks
-from starclean.operators.remap import mapping_of
+from starclean.operators.digests import digest
+from starclean.operators.dimensions import upsert
+from starclean.operators.quality import MIN_PERCENT_REMAINING, merge_checks
+from starclean.operators.remap import mapping_of, stage_mapping
 from starclean.operators.resolve import clean_types, resolve_locations
 from starclean.operators.staging import Staged, stage
 from starclean.schemas import TYPE_ATTRIBUTES
@@ -29,26 +29,40 @@ CLEAN_LOCATIONS = "location_dim_clean"
 CLEAN_TYPES = "type_dim_clean"
 
 
-class FreshMappings(NamedTuple):
-    """The mapping for each fact column, and a text that changes whenever one of them does."""
+# The tags of the snapshots before and after each dimension's cleaning step, and what the second one holds.
+STEP_TAGS = {
+    "location_dim": ("before_loc_norm", "after_loc_norm"),
+    "type_dim": ("before_type_enrich", "after_type_enrich"),
+}
+_AFTER_STEP = {
+    "location_dim": ("canonical_id AS id", "city", "region"),
+    "type_dim": ("id", "type_name", "enriched.purity", "enriched.category", "enriched.brand"),
+}
 
-    by_column: dict[str, Staged]
-    version: str
 
+def refresh_dimensions(
+    warehouse: Warehouse, merge_types: bool = False, one_row_per_id: bool = False, snapshots: bool = False
+) -> dict[str, Staged]:
+    """Bring both clean dimensions up to date, side by side, and return the mapping for each fact column."""
 
-def refresh_dimensions(warehouse: Warehouse, merge_types: bool = False, one_row_per_id: bool = False) -> FreshMappings:
-    """Bring both clean dimensions up to date, side by side, and return their mappings."""
-
-    def staged_mapping(refresh: Callable[[], DataFrame]) -> Staged:
-        return stage(mapping_of(refresh()), checksum=checksum(F.xxhash64("old_id", "new_id")))
+    def refresh(name: str, step: Callable[[], DataFrame]) -> Staged:
+        mapping = partial(stage_mapping, mapping_of(step()))
+        saves = step_snapshots(warehouse, name, warehouse.raw(name)) if snapshots else []
+        return concurrently(warehouse.spark, mapping, *saves)[0]
 
     places, products = concurrently(
         warehouse.spark,
-        partial(staged_mapping, partial(refresh_locations, warehouse)),
-        partial(staged_mapping, partial(refresh_types, warehouse, merge_types, one_row_per_id)),
+        partial(refresh, "location_dim", partial(refresh_locations, warehouse)),
+        partial(refresh, "type_dim", partial(refresh_types, warehouse, merge_types, one_row_per_id)),
     )
-    version = f"{places.metrics['checksum']};{products.metrics['checksum']}"
-    return FreshMappings({"location_id": places, "type_id": products}, version)
+    return {"location_id": places, "type_id": products}
+
+
+def step_snapshots(warehouse: Warehouse, name: str, dimension: DataFrame) -> list[Callable[[], int]]:
+    """The steps that save a dimension, which has been resolved, as it was before and after its cleaning step."""
+    after = warehouse.table(f"{name}_resolved").read().selectExpr(*_AFTER_STEP[name]).distinct()
+    states = zip(STEP_TAGS[name], (dimension, after))
+    return [partial(warehouse.snapshots.save, rows, name, tag) for tag, rows in states]
 
 
 def refresh_locations(warehouse: Warehouse) -> DataFrame:
@@ -56,11 +70,17 @@ def refresh_locations(warehouse: Warehouse) -> DataFrame:
     resolved, inputs = resolved_table(warehouse, "location_dim", warehouse.raw("location_dim"), resolve_locations)
     table = warehouse.table(CLEAN_LOCATIONS)
     if table.note("inputs") != inputs:
-        aliases = resolved.selectExpr("canonical_id AS id", "city", "region")
-        table.replace(union_distinct(table.read() if table.exists() else aliases.limit(0), aliases), inputs=inputs)
+        aliases = resolved.selectExpr(*_AFTER_STEP["location_dim"])
+        table.replace(with_spellings(table.read(), aliases) if table.exists() else aliases.distinct(), inputs=inputs)
     return resolved
 
 
+def with_spellings(stored: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Add aliases to the stored places. A spelling that is among them no longer stands under any other id."""
+    spelt = (places.withColumn("spelling", F.struct("city", "region")) for places in (stored, aliases.distinct()))
+    return upsert(*spelt, keys=["spelling"]).drop("spelling")
+
+
 def refresh_types(warehouse: Warehouse, merge: bool = False, one_row_per_id: bool = False) -> DataFrame:
     """Upsert the cleaned products into the clean ones, and return them with the ids that they went under.
 

@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 from starclean.domain import DAILY_JOB, LOOKBACK
 from starclean.errors import CountMismatch
 from starclean.functions.attributes import standard_unit
-from starclean.jobs.dimensions import resolved_table
+from starclean.jobs.dimensions import resolved_table, step_snapshots
 from starclean.operators import facts as steps
 from starclean.operators.conform import conform
-from starclean.operators.quality import digest
+from starclean.operators.dimensions import upsert
 from starclean.operators.quartiles import Quartiles, exact_quartiles
-from starclean.operators.remap import Mappings, mapping_of, remap, remap_and_mark
+from starclean.operators.remap import Mappings, mapping_of, mapping_version, remap, remap_and_mark, stage_mapping
 from starclean.operators.resolve import clean_types, resolve_locations, retire_merged
-from starclean.operators.staging import Staged, materialize, stage
+from starclean.operators.staging import Staged, stage
 from starclean.schemas import CLEANED_TABLES, PRICES, TYPE_DIM
 from starclean.session import concurrently
 from starclean.sources.formats import CSV
@@ -29,6 +29,7 @@ from starclean.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 FILLED_TYPES = "filled_types"
+_FILLED_COLUMNS = ("purity_before", "purity AS purity_after", "category_before", "category AS category_after")
 
 
 class TypeMerge(StrEnum):
@@ -55,15 +56,16 @@ def run_soft_delete(
     """Clean the products, repoint all facts, and flag the bad ones among those recorded lately.
 
     The copies in the output folder are what is repaired. They start from the raw tables, and each
-    run first takes in the raw rows that they lack. Every step can be repeated and the mark moves
-    last, so a stopped run is finished by starting it again.
+    run first takes in the raw rows that they lack. Products are always cleaned from their raw rows, so
+    a reloaded one merges at once and no brand is rewritten twice. Every step can be repeated and the
+    mark moves last, so a stopped run is finished by starting it again.
     """
     spark = warehouse.spark
     window = steps.in_lookback(warehouse.marks.get(job_name), lookback)
     _take_in_new_rows(warehouse, "type_dim", recent=F.lit(True))
-    _take_in_new_rows(warehouse, "price_fact", recent=window)
+    _take_in_new_rows(warehouse, "price_fact", recent=window | F.isnull("recorded_at"))
     tables = {name: warehouse.current(name) for name in CLEANED_TABLES}
-    rules, facts = warehouse.raw("match_rules"), tables["price_fact"]
+    facts = tables["price_fact"]
 
     def snapshot_steps(tag: str) -> list:
         wanted = CLEANED_TABLES if snapshots else ()
@@ -71,8 +73,8 @@ def run_soft_delete(
 
     places, products, quartiles, newest_read, *_ = concurrently(
         spark,
-        partial(_location_mapping, warehouse, tables["location_dim"]),
-        partial(_update_types, warehouse, tables["type_dim"], rules, merge_types),
+        partial(_location_mapping, warehouse, tables["location_dim"], snapshots),
+        partial(_update_types, warehouse, merge_types, snapshots),
         partial(exact_quartiles, facts.where(window), PRICES),
         partial(steps.newest_time, facts.where(window)),
         *snapshot_steps("before"),
@@ -103,36 +105,33 @@ def _take_in_new_rows(warehouse: Warehouse, name: str, recent: Column) -> None:
         copy.append(conform(new.frame, dict(stored.dtypes)))
 
 
-def _location_mapping(warehouse: Warehouse, locations: DataFrame) -> Staged:
+def _location_mapping(warehouse: Warehouse, locations: DataFrame, snapshots: bool) -> Staged:
     resolved, _ = resolved_table(warehouse, "location_dim", locations, resolve_locations)
-    return stage(mapping_of(resolved))
+    saves = step_snapshots(warehouse, "location_dim", locations) if snapshots else []
+    return concurrently(warehouse.spark, partial(stage_mapping, mapping_of(resolved)), *saves)[0]
 
 
-def _update_types(warehouse: Warehouse, types: DataFrame, rules: DataFrame, merge_types: TypeMerge) -> Staged:
-    """Clean the product table, unless nobody has written it since it was last cleaned, and return its mapping.
-
-    Cleaning clean rows again would change some brands once more, so a restart must not do that.
-    """
-    table, saved_mapping = warehouse.table("type_dim"), warehouse.table("type_dim_in_place_mapping")
-    settings = f"{merge_types}:{digest(rules)}"
-    if table.note("cleaned") == settings:
-        return stage(saved_mapping.read())
-
+def _update_types(warehouse: Warehouse, merge_types: TypeMerge, snapshots: bool) -> Staged:
+    """Upsert the cleaned raw products into the copy, list those that were filled, and return their mapping."""
+    raw, table = warehouse.settled(warehouse.raw("type_dim")), warehouse.table("type_dim")
+    cleaned, _ = resolved_table(warehouse, "type_dim", raw, clean_types, keep_invalid_purity=True)
     merge_into = {TypeMerge.NONE: "id", TypeMerge.EXACT: "canonical_id", TypeMerge.FUZZY: "leader_id"}[merge_types]
-    with_originals = types.selectExpr("*", "purity AS purity_before", "category AS category_before")
-    cleaned = materialize(clean_types(with_originals, rules, keep_invalid_purity=True))
-    updated = retire_merged(cleaned) if merge_types == TypeMerge.EXACT else cleaned
-    filled = cleaned.where("purity_filled OR category_filled").selectExpr(
-        "id", "type_name", "purity_before", "purity AS purity_after", "category_before", "category AS category_after"
-    )
-    mapping, _, filled_rows = concurrently(
+    if merge_types == TypeMerge.EXACT:
+        updated = retire_merged(cleaned).select(*TYPE_DIM, "is_deleted")
+    elif "is_deleted" in (stored := warehouse.current("type_dim")).columns:
+        updated = cleaned.select(*TYPE_DIM).join(stored.select("id", "is_deleted"), "id", "left")
+    else:
+        updated = cleaned.select(*TYPE_DIM)
+    originals = raw.selectExpr("id", "purity AS purity_before", "category AS category_before")
+    with_originals = cleaned.where("purity_filled OR category_filled").join(originals, "id")
+    filled = with_originals.selectExpr("id", "type_name", *_FILLED_COLUMNS)
+    mapping, filled_rows, *_ = concurrently(
         warehouse.spark,
-        partial(stage, mapping_of(cleaned, merge_into)),
-        partial(saved_mapping.replace, mapping_of(cleaned, merge_into)),
+        partial(stage_mapping, mapping_of(cleaned, merge_into)),
         partial(warehouse.table(FILLED_TYPES, file_format=CSV).replace, filled),
+        partial(table.merge, updated, upsert),
+        *(step_snapshots(warehouse, "type_dim", raw) if snapshots else []),
     )
-    kept_columns = {*TYPE_DIM, *types.columns, "is_deleted"}
-    table.replace(updated.select(*(column for column in updated.columns if column in kept_columns)), cleaned=settings)
     log.info("filled attributes of %d products and merged %d", filled_rows, mapping.rows)
     return mapping
 
@@ -140,13 +139,21 @@ def _update_types(warehouse: Warehouse, types: DataFrame, rules: DataFrame, merg
 def _update_facts(
     warehouse: Warehouse, facts: DataFrame, mappings: Mappings, window: Column, quartiles: dict[str, Quartiles]
 ) -> int:
-    """Rewrite the partitions that hold a fact in the window, or one with an outdated id or unit."""
+    """Rewrite the partitions that hold a fact in the window, or one with an outdated id or unit.
+
+    While the mappings stay the same, only facts that may have been taken in since the last run can be outdated.
+    """
     table, touched = warehouse.table("price_fact", by_quote_time(warehouse.spark)), None
+    version, greatest_id = mapping_version(mappings), table.note("greatest_id")
     if table.exists():
+        if table.note("mappings") == version and greatest_id is not None:
+            facts = facts.where(window | F.isnull("recorded_at") | (F.col("id") > greatest_id))
         affected = window | F.col("moved") | (F.col("unit") != standard_unit(F.col("unit")))
         touched = table.partition_sizes(remap_and_mark(facts, mappings).where(affected))
         facts = table.read(touched)
     with table.draft(repair_facts(facts, mappings, window, quartiles), touched) as draft:
-        if draft.rows_written != (expected := facts.count()):
+        expected, greatest_id = facts.agg(F.count("*"), F.greatest(F.max("id"), F.lit(greatest_id))).first()
+        if draft.rows_written != expected:
             raise CountMismatch(f"repairing turned {expected} facts into {draft.rows_written}")
+        draft.notes.update(mappings=version, greatest_id=greatest_id)
     return draft.rows_written

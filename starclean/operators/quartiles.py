@@ -25,7 +25,8 @@ _COARSE_CELLS = 64
 _FINE_CELLS = 4_096
 
 
-def _double(value: float | None) -> str:
+def double_sql(value: float | None) -> str:
+    """SQL for exactly this double."""
     return "double(NULL)" if value is None else f"double('{value!r}')"
 
 
@@ -38,7 +39,7 @@ class Quartiles(NamedTuple):
 
     def fences_sql(self, width: float = FENCE_WIDTH) -> tuple[str, str]:
         """SQL for the lower and the upper fence."""
-        return fences_sql(_double(self.q1), _double(self.q3), width)
+        return fences_sql(double_sql(self.q1), double_sql(self.q3), width)
 
     def outside_sql(self, value: str, width: float = FENCE_WIDTH) -> str:
         """SQL for whether a value lies strictly outside the fences. A null never does."""
@@ -119,7 +120,7 @@ def _bracket_quartiles(
 
 def _subdivide(rows: DataFrame, cells: Sequence[_Cell], piece_sql: str) -> dict[_Cell, list[_Cell]]:
     """Cut all the cells, in one scan, into their non-empty pieces, in ascending order."""
-    ranges = [(f"double({cell.column})", _double(cell.low), _double(cell.high)) for cell in cells]
+    ranges = [(f"double({cell.column})", double_sql(cell.low), double_sql(cell.high)) for cell in cells]
     stacked = ", ".join(
         f"struct({number} AS cell, {value} AS value, {low} AS low, {high} AS high)"
         for number, (value, low, high) in enumerate(ranges)

@@ -1,10 +1,12 @@
 """Redirecting foreign keys. A mapping is a frame of ``old_id`` and ``new_id`` with unique old ids."""
 
+import hashlib
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starclean.operators.digests import checksum, digest
 from starclean.operators.joins import lookup
 from starclean.operators.staging import Staged, stage
 
@@ -19,9 +21,38 @@ def mapping_of(dimension: DataFrame, target: str = "canonical_id") -> DataFrame:
     return dimension.where(f"id != {target}").selectExpr("id AS old_id", f"{target} AS new_id")
 
 
+def stage_mapping(mapping: DataFrame) -> Staged:
+    """Stage redirects with their checksum, which spares ``mapping_version`` a scan."""
+    return stage(mapping, checksum=checksum(F.xxhash64(*mapping.columns)))
+
+
+def mapping_version(mappings: Mappings) -> str:
+    """A short text that changes whenever one of the mappings does."""
+
+    def of(mapping: DataFrame | Staged) -> str:
+        if isinstance(mapping, Staged):
+            return mapping.metrics.get("checksum") or digest(mapping.frame)
+        return digest(mapping)
+
+    return hashlib.sha256(repr([(column, of(mappings[column])) for column in sorted(mappings)]).encode()).hexdigest()
+
+
+def regrouped_ids(before: DataFrame, after: DataFrame) -> Staged:
+    """Each ``id`` under which members gather, or gathered, that two mappings send to different ids.
+
+    The metric ``splits`` says whether any members that were together have come apart.
+    """
+    members = before.union(after).selectExpr("explode(array(old_id, new_id)) AS old_id").distinct()
+    moves = members.join(before.toDF("old_id", "was"), "old_id", "left").join(after, "old_id", "left")
+    routes = moves.selectExpr("coalesce(was, old_id) AS was", "coalesce(new_id, old_id) AS now").distinct()
+    ends = routes.selectExpr("was != now AS is_move", "stack(2, was, 1, now, 0) AS (id, exits)")
+    groups = ends.groupBy("id").agg(F.bool_or("is_move").alias("is_regrouped"), F.sum("exits").alias("exits"))
+    return stage(groups.where("is_regrouped"), splits=F.expr("count_if(exits > 1) > 0")).select("id")
+
+
 def saved_mappings(id_mapping: DataFrame) -> dict[str, Staged]:
     """The table of saved redirects as one mapping for each fact column."""
-    saved = stage(id_mapping)
+    saved = stage_mapping(id_mapping)
 
     def of(dim_name: str) -> Staged:
         return saved.narrowed(lambda rows: rows.where(f"dim_name = '{dim_name}'").select("old_id", "new_id"))

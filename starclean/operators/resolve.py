@@ -99,10 +99,11 @@ def clean_types(
 
     Attributes are enriched, purity and category are standardised, and rows that have thereby become
     the same get one ``canonical_id``. Brands are standardised last, so they are compared as they
-    were written. The columns that ``enrich_types`` adds are kept. ``brand`` may be absent.
+    were written. The columns that ``enrich_types`` adds are kept, and ``enriched`` holds the
+    attributes as it left them. ``brand`` may be absent.
     """
     enriched = materialize(enrich_types(conform(types, TYPE_DIM, keep_extra=True), rules))
-    standard = label_categories(enriched).withColumns(
+    standard = label_categories(enriched.withColumn("enriched", F.struct("purity", "category", "brand"))).withColumns(
         {"purity": standard_purity("purity", keep_invalid_purity), "category": F.col("label")}
     )
     if null_brand_as_empty:

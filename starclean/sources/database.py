@@ -4,13 +4,14 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from datetime import datetime
 from typing import Literal
 from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from starclean.errors import CountMismatch
+from starclean.errors import CountMismatch, OtherColumns
 from starclean.operators.conform import column_drift, conform
 from starclean.schemas import Layout
 from starclean.session import is_local, scratch_folder
@@ -25,7 +26,8 @@ class Database:
     """How to reach a database. ``options`` are further options of Spark's JDBC source.
 
     ``readers`` and ``writers`` are the most connections that a job opens at a time. ``table_names``
-    gives the database's own name for any table that it calls differently.
+    gives the database's own name for any table that it calls differently. ``driver_class`` names the
+    JDBC class, if the address does not tell it.
     """
 
     url: str = field(repr=False)
@@ -36,6 +38,7 @@ class Database:
     writers: int = 8
     table_names: Mapping[str, str] = field(default_factory=dict)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    driver_class: str | None = None
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> "Database":
@@ -44,31 +47,40 @@ class Database:
         if not is_local(spark) or folder.scheme not in ("", "file"):
             raise RuntimeError("an embedded database cannot serve a cluster; name a database that executors can reach")
         spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{folder.path}.log")
-        # Derby takes inserts into one table fastest from a single connection.
-        return cls(f"jdbc:derby:{folder.path};create=true", writers=1)
+        return cls(f"jdbc:derby:{folder.path};create=true", writers=4)
 
     def has_table(self, spark: SparkSession, table: str) -> bool:
         """Whether the catalogue lists the table. Unlike a failed read, this cannot mistake an outage for that."""
-        schema, _, name = self._qualified(table).rpartition(".")
+        schema, _, name = self.qualified(table).rpartition(".")
         with self._transaction(spark) as connection:
             catalogue = connection.getMetaData()
             spellings = (str, str.upper, str.lower)
             return any(catalogue.getTables(None, case(schema) or None, case(name), None).next() for case in spellings)
 
-    def read(self, spark: SparkSession, table: str, layout: Layout | None = None) -> DataFrame:
+    def identifiers(self, spark: SparkSession, table: str) -> dict[str, str]:
+        """Each column's name in lower case, with the way that the database's SQL has to write it."""
+        with self._transaction(spark) as connection:
+            mark = connection.getMetaData().getIdentifierQuoteString().strip()
+        return {name.lower(): f"{mark}{name}{mark}" for name in self._columns(spark, table)}
+
+    def read(
+        self, spark: SparkSession, table: str, layout: Layout | None = None, since: tuple[str, datetime] | None = None
+    ) -> DataFrame:
         """A table, in the declared layout if one is given. Filters are applied in the database.
 
-        A table with an ``id`` is read by several tasks, each of which takes a range of ids.
+        ``since`` is a column and its earliest wanted time, which the database compares itself whatever
+        zone Java runs in. Rows with an ``id`` are read by several tasks, which share the wanted ids' range.
         """
-        reader = self._reader(spark, self._qualified(table))
-        rows = reader.load()
-        if key := next((column for column in rows.columns if column.lower() == "id"), None):
-            with self._transaction(spark) as connection:
-                quoted = _quoted(connection, key)
-            low, high = self._select(spark, f"MIN({quoted}) AS low, MAX({quoted}) AS high", table)
+        names, relation = self.identifiers(spark, table), self.qualified(table)
+        if since:
+            relation = f"(SELECT * FROM {relation} WHERE {names[since[0]]} >= {time_sql(since[1])}) recent"
+        reader = self._reader(spark, relation)
+        if "id" in names:
+            low, high = self._select(spark, "MIN({id}) AS low, MAX({id}) AS high".format(**names), relation)
             if low is not None:
                 ranges = {"lowerBound": int(low), "upperBound": int(high), "numPartitions": self.readers}
-                rows = reader.options(partitionColumn=key, **ranges).load()
+                reader = reader.options(partitionColumn="id", **ranges)
+        rows = reader.load()
         rows = _convert_times(rows, _UTC, self._shifting_zone(spark))
         return conform(rows, layout) if layout else rows
 
@@ -79,42 +91,89 @@ class Database:
         """
         if mode not in ("overwrite", "append"):
             raise ValueError(f"the mode must be 'overwrite' or 'append', not {mode!r}")
-        return self._load(rows, table) if mode == "overwrite" else self._load_via_staging(rows, table, replace=False)
+        if mode == "overwrite":
+            return self._load(rows, table)
+        with self._staged(self._fitted(rows, table)) as (staging, count):
+            self.execute(rows.sparkSession, self._copying(staging, table))
+        return count
 
     def publish(self, rows: DataFrame, table: str) -> int:
         """Replace a table's rows in one transaction, keeping its keys and grants, and count them.
 
-        No rows, rows with other columns and a failure all leave the table as it is.
+        No rows, rows with other columns, a failure and a wrong recount all leave the table as it is.
         """
-        return self._load_via_staging(rows, table, replace=True)
+        with self._staged(self._fitted(rows, table)) as (staging, count):
+            if count:
+                with self._transaction(rows.sparkSession) as connection:
+                    statement = connection.createStatement()
+                    statement.execute(f"DELETE FROM {self.qualified(table)}")
+                    statement.execute(self._copying(staging, table))
+                    recount = statement.executeQuery(f"SELECT COUNT(*) FROM {self.qualified(table)}")
+                    if not recount.next() or recount.getLong(1) != count:
+                        raise CountMismatch(f"{table} would have {recount.getLong(1)} rows, not {count}")
+        return count
+
+    def exchange(self, removed: DataFrame, added: DataFrame, table: str) -> None:
+        """Delete the rows whose ``id`` is in ``removed`` and insert the ``added`` ones, in one transaction."""
+        spark = added.sparkSession
+        with self._staged(self._fitted(added, table)) as (new_rows, _), self._staged(removed) as (old_ids, count):
+            own_id, old_id = (self.identifiers(spark, name)["id"] for name in (table, old_ids))
+            self.execute(spark, f"CREATE UNIQUE INDEX {old_ids}_id ON {self.qualified(old_ids)} ({old_id})")
+            with self._transaction(spark) as connection:
+                if count:
+                    listed = f"SELECT {old_id} FROM {self.qualified(old_ids)}"
+                    deleting = f"DELETE FROM {self.qualified(table)} WHERE {own_id} IN ({listed})"
+                    connection.createStatement().execute(deleting)
+                connection.createStatement().execute(self._copying(new_rows, table))
+
+    def create_if_missing(self, rows: DataFrame, table: str) -> None:
+        """Make an empty table with the columns of these rows, unless there is one of that name."""
+        self._save(rows.limit(0), table, "ignore")
+
+    def execute(self, spark: SparkSession, statement: str, *texts: str) -> None:
+        """Run one SQL statement, with ``texts`` for its question marks."""
+        with self._transaction(spark) as connection:
+            prepared = connection.prepareStatement(statement)
+            for place, text in enumerate(texts, start=1):
+                prepared.setString(place, text)
+            prepared.execute()
 
     def _load(self, rows: DataFrame, table: str) -> int:
         """Fill a new table from all tasks. One that is lost after its commit inserts twice, so rows are counted."""
         expected = rows.count()
         for _ in range(_LOAD_ATTEMPTS):
             self._save(rows, table, "overwrite")
-            (loaded,) = self._select(rows.sparkSession, "COUNT(*) AS loaded", table)
+            (loaded,) = self._select(rows.sparkSession, "COUNT(*) AS loaded", self.qualified(table))
             if loaded == expected:
                 return expected
         raise CountMismatch(f"{loaded} rows arrived in {table}, not {expected}")
 
-    def _load_via_staging(self, rows: DataFrame, table: str, replace: bool) -> int:
-        spark, staging = rows.sparkSession, f"staging_{uuid.uuid4().hex[:16]}"
-        self._save(rows.limit(0), table, "ignore")
-        columns = self._reader(spark, self._qualified(table)).load().columns
+    def _fitted(self, rows: DataFrame, table: str) -> DataFrame:
+        """The rows in the column order of the table, which is created if it is missing."""
+        self.create_if_missing(rows, table)
+        columns = self._columns(rows.sparkSession, table)
         if any(drift := column_drift(rows.columns, columns)):
-            raise ValueError(f"the rows for {table} lack the columns {drift.missing} and add {drift.extra}")
+            raise OtherColumns(f"the rows for {table} lack the columns {drift.missing} and add {drift.extra}")
+        return rows.select(*columns)
+
+    @contextmanager
+    def _staged(self, rows: DataFrame) -> Iterator[tuple[str, int]]:
+        """A new table that holds the rows for the length of a ``with`` block, and their number."""
+        spark, staging = rows.sparkSession, f"staging_{uuid.uuid4().hex[:16]}"
         try:
-            count = self._load(rows.select(*columns), staging)
-            emptying = [f"DELETE FROM {self._qualified(table)}"] if replace and count else []
-            copying = f"INSERT INTO {self._qualified(table)} SELECT * FROM {self._qualified(staging)}"
-            self._execute(spark, *emptying, copying)
-            return count
+            yield staging, self._load(rows, staging)
         finally:
             if self.has_table(spark, staging):
-                self._execute(spark, f"DROP TABLE {self._qualified(staging)}")
+                self.execute(spark, f"DROP TABLE {self.qualified(staging)}")
 
-    def _qualified(self, table: str) -> str:
+    def _copying(self, source: str, target: str) -> str:
+        return f"INSERT INTO {self.qualified(target)} SELECT * FROM {self.qualified(source)}"
+
+    def _columns(self, spark: SparkSession, table: str) -> list[str]:
+        return self._reader(spark, self.qualified(table)).load().columns
+
+    def qualified(self, table: str) -> str:
+        """The table's name as the database's SQL has it."""
         name = self.table_names.get(table, table)
         return f"{self.schema}.{name}" if self.schema else name
 
@@ -122,37 +181,34 @@ class Database:
         """The zone by which times are shifted on their way to the database.
 
         Except for PostgreSQL, Spark hands JDBC a zone-less time as an instant in UTC, and JDBC stores
-        that instant's clock time in the JVM's zone. Outside UTC this has to be undone, at the price
-        of filters on times no longer reaching the database.
+        that instant's clock time in the JVM's zone. Outside UTC this has to be undone, and then a
+        filter on a time reaches the database only as the ``since`` of a read.
         """
         if self.url.startswith("jdbc:postgresql"):
             return _UTC
         return spark._jvm.java.time.ZoneId.systemDefault().normalized().getId()
 
     def _settings(self) -> dict[str, str]:
-        given = {"url": self.url, "user": self.user, "password": self.password, **self.options}
-        return {name: value for name, value in given.items() if value is not None}
+        given = {"url": self.url, "user": self.user, "password": self.password, "driver": self.driver_class}
+        return {name: value for name, value in {**given, **self.options}.items() if value is not None}
 
     def _reader(self, spark: SparkSession, relation: str) -> DataFrameReader:
         reader = spark.read.format("jdbc").options(fetchsize=_ROWS_PER_CALL, preferTimestampNTZ=True)
         return reader.options(**self._settings(), dbtable=relation)
 
-    def _select(self, spark: SparkSession, aggregates: str, table: str) -> tuple:
-        return self._reader(spark, f"(SELECT {aggregates} FROM {self._qualified(table)}) summary").load().first()
+    def _select(self, spark: SparkSession, aggregates: str, relation: str) -> tuple:
+        return self._reader(spark, f"(SELECT {aggregates} FROM {relation}) summary").load().first()
 
     def _save(self, rows: DataFrame, table: str, mode: str) -> None:
         unshifted = _convert_times(rows, self._shifting_zone(rows.sparkSession), _UTC)
         writer = unshifted.write.format("jdbc").options(batchsize=_ROWS_PER_CALL, numPartitions=self.writers)
-        writer.options(**self._settings(), dbtable=self._qualified(table)).mode(mode).save()
-
-    def _execute(self, spark: SparkSession, *statements: str) -> None:
-        with self._transaction(spark) as connection:
-            for statement in statements:
-                connection.createStatement().execute(statement)
+        writer.options(**self._settings(), dbtable=self.qualified(table)).mode(mode).save()
 
     @contextmanager
     def _transaction(self, spark: SparkSession) -> Iterator:
         """A JDBC connection whose work is committed if the block ends normally."""
+        if class_name := self._settings().get("driver"):
+            spark._jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry.register(class_name)
         properties = spark._jvm.java.util.Properties()
         for name, value in self._settings().items():
             properties.setProperty(name, value)
@@ -166,9 +222,9 @@ class Database:
             connection.close()
 
 
-def _quoted(connection, identifier: str) -> str:
-    mark = connection.getMetaData().getIdentifierQuoteString().strip()
-    return f"{mark}{identifier}{mark}"
+def time_sql(moment: datetime) -> str:
+    """A zone-less time in the notation that JDBC translates for every database."""
+    return f"{{ts '{moment.isoformat(' ', 'microseconds')}'}}"
 
 
 def _convert_times(rows: DataFrame, source: str, target: str) -> DataFrame:

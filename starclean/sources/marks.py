@@ -1,15 +1,17 @@
 """Progress marks: for each job, the newest ``recorded_at`` that it has processed."""
 
+import re
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starclean.domain import INITIAL_MARK
 from starclean.functions.dates import time_literal
-from starclean.operators.staging import literal_rows
+from starclean.operators.staging import literal_rows, materialize
 from starclean.schemas import TABLES
+from starclean.sources.database import Database, time_sql
 from starclean.sources.tables import StoredTable
 
 MARK_TABLE = "etl_checkpoint"
@@ -49,6 +51,8 @@ class MarkTable:
 
     def advance(self, jobs: Sequence[str], newest: datetime | None) -> None:
         """Move the jobs' marks up to ``newest``. A mark never moves back, and other jobs' rows stay."""
+        if all((mark := self.stored(job)) and mark >= (newest or mark) for job in jobs):
+            return
         old = F.coalesce("last_run", time_literal(INITIAL_MARK))
         new = old if newest is None else F.greatest(old, time_literal(newest))
         last_run = F.when(F.col("job_name").isin(*jobs), new).otherwise(F.col("last_run"))
@@ -63,3 +67,34 @@ class MarkTable:
             except FileExistsError:
                 if not attempts_left:
                     raise
+
+
+class DatabaseMarks:
+    """The marks of all jobs in a database. A job writes only its own row, so jobs need not take turns."""
+
+    def __init__(self, spark: SparkSession, database: Database):
+        self._spark = spark
+        self._database = database
+
+    def get(self, job: str) -> datetime:
+        if not self._database.has_table(self._spark, MARK_TABLE):
+            return INITIAL_MARK
+        return mark_of(self._rows(), job)
+
+    def _rows(self) -> DataFrame:
+        """Spark compares the names, because some databases cannot compare long texts."""
+        return materialize(self._database.read(self._spark, MARK_TABLE, TABLES[MARK_TABLE]))
+
+    def advance(self, jobs: Sequence[str], newest: datetime | None) -> None:
+        """Move the jobs' marks up to ``newest``, creating the table and the rows that are missing."""
+        wanted = literal_rows(self._spark, [(job, INITIAL_MARK) for job in jobs], TABLES[MARK_TABLE])
+        self._database.create_if_missing(wanted, MARK_TABLE)
+        missing = wanted.join(self._rows(), "job_name", "left_anti")
+        if not missing.isEmpty():
+            self._database.write(missing, MARK_TABLE, "append")
+        names, mark = self._database.identifiers(self._spark, MARK_TABLE), time_sql(newest or INITIAL_MARK)
+        table, job_name, last_run = self._database.qualified(MARK_TABLE), names["job_name"], names["last_run"]
+        update = f"""UPDATE {table} SET {last_run} = {mark}
+            WHERE {job_name} LIKE ? ESCAPE '!' AND ({last_run} IS NULL OR {last_run} < {mark})"""
+        for job in jobs:
+            self._database.execute(self._spark, update, re.sub("[!%_]", r"!\g<0>", job))

@@ -10,10 +10,10 @@ import json
 import uuid
 from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
-from typing import Any
+from dataclasses import dataclass, field
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,16 +22,23 @@ from starclean.operators.staging import literal_rows
 from starclean.schemas import Layout
 from starclean.sources.files import Folder
 from starclean.sources.formats import PARQUET, TABLE_FORMATS, FileFormat
-from starclean.tuning import DAYS_PER_PARTITION, TIMES_PER_PARTITION
+from starclean.tuning import DAYS_PER_PARTITION, TIMES_PER_FOLDER
 
 # Partition numbers wrap around at this count, which bounds the list that a version holds.
 MOST_PARTITIONS = 4_096
 _UNPARTITIONED = "all"
 
 
-def by_quote_time(spark: SparkSession) -> str:
+class Partitioning(NamedTuple):
+    """SQL for a row's partition, and how many neighbouring partitions share files if they are written together."""
+
+    sql: str
+    per_folder: int = 1
+
+
+def by_quote_time(spark: SparkSession) -> Partitioning:
     """The partitioning of fact tables. All versions of a quote share a partition, even after remapping."""
-    return f"time_id div {TIMES_PER_PARTITION.of(spark)}"
+    return Partitioning("time_id", TIMES_PER_FOLDER.of(spark))
 
 
 def by_feed_day(spark: SparkSession) -> str:
@@ -55,17 +62,29 @@ class Version:
     rows_written: int
     computed: dict[str, str] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
+    per_folder: int = 1
+
+    @property
+    def partitioning(self) -> Partitioning | None:
+        return self.partition_by and Partitioning(self.partition_by, self.per_folder)
 
 
 class StoredTable:
-    """A published table. ``partition_by`` is SQL for an integer and applies when it is written whole."""
+    """A published table. ``partition_by`` is SQL for an integer and applies when it is written whole.
+
+    Columns whose names start with an underscore are the writer's own, and readers do not see them.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, partition_by: str | None = None, file_format: FileFormat = PARQUET
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: Partitioning | str | None = None,
+        file_format: FileFormat = PARQUET,
     ):
         self.spark = spark
         self._home = Folder(spark, path)
-        self._partition_by = partition_by
+        self._partitioning = Partitioning(partition_by) if isinstance(partition_by, str) else partition_by
         self._format = file_format
         self._newest_seen: int | None = None
 
@@ -95,10 +114,12 @@ class StoredTable:
         return version
 
     def folders(self, partitions: Collection[str] | None = None, version: Version | None = None) -> list[str]:
-        """The folders of plain files that hold the table, or some of its partitions."""
-        listed = (version or self._required_version()).folders
-        wanted = listed if partitions is None else partitions
-        return [f"{self._home.path}/{folder}" for partition in wanted for folder in listed.get(partition, [])]
+        """The folders of plain files that hold the table, or some of its partitions.
+
+        Files that several partitions share may also hold replaced rows, which only ``read`` leaves out.
+        """
+        places = _places(version or self._required_version(), partitions)
+        return list(dict.fromkeys(f"{self._home.path}/{folder}" for _, folder in places))
 
     def retired_folders(self) -> list[str]:
         """The folders that the current version does not use, for a retention policy to expire.
@@ -113,13 +134,22 @@ class StoredTable:
         names = [name for name in self._home.names(write) if name.startswith("part=")]
         return {name.removeprefix("part="): f"{write}/{name}" for name in names}
 
-    def read(self, partitions: Collection[str] | None = None, version: Version | None = None) -> DataFrame:
+    def read(
+        self, partitions: Collection[str] | None = None, version: Version | None = None, as_writer: bool = False
+    ) -> DataFrame:
         """The rows. The frame stays valid and unchanged when the table is published again."""
         version = version or self._required_version()
         schema = StructType.fromJson(version.schema)
         in_files = StructType([column for column in schema if column.name not in version.computed])
-        rows = TABLE_FORMATS[version.file_format].read(self.spark, self.folders(partitions, version), in_files)
-        return rows.selectExpr(*(f"{version.computed.get(name, f'`{name}`')} AS `{name}`" for name in schema.names))
+        file_format, folders = TABLE_FORMATS[version.file_format], self.folders(partitions, version)
+        if version.per_folder > 1 and folders:
+            stamps = (_stamp(_write_number(folder), int(name)) for name, folder in _places(version, partitions))
+            current = f"_stamp IN ({', '.join(f'{stamp}L' for stamp in stamps)})"
+            rows = file_format.read(self.spark, folders, in_files.add("_stamp", "long")).where(current)
+        else:
+            rows = file_format.read(self.spark, folders, in_files)
+        shown = (name for name in schema.names if as_writer or not name.startswith("_"))
+        return rows.selectExpr(*(f"{version.computed.get(name, f'`{name}`')} AS `{name}`" for name in shown))
 
     def read_or_empty(self, layout: Layout) -> DataFrame:
         """The layout's columns of the table; no rows if nothing has been published yet."""
@@ -127,9 +157,15 @@ class StoredTable:
 
     def partition_sizes(self, rows: DataFrame) -> dict[str, int]:
         """The partitions of the table that these rows belong in, with the number of rows for each."""
+        return dict(rows.groupBy(F.expr(self._partition_name_sql())).count().collect())
+
+    def belongs_in(self, partitions: Collection[str]) -> Column:
+        """Whether a row belongs in one of these partitions."""
+        return F.expr(f"{self._partition_name_sql()} IN ({', '.join(map(repr, partitions)) or 'NULL'})")
+
+    def _partition_name_sql(self) -> str:
         partition_by = self._required_version().partition_by
-        partition = _partition_sql(partition_by) if partition_by else f"'{_UNPARTITIONED}'"
-        return {str(name): size for name, size in rows.groupBy(F.expr(partition)).count().collect()}
+        return f"string({_partition_sql(partition_by)})" if partition_by else f"'{_UNPARTITIONED}'"
 
     @contextmanager
     def draft(
@@ -146,27 +182,39 @@ class StoredTable:
             if set(rows.columns) != set(stored_schema.names):
                 raise ValueError(f"{self._home.path} has the columns {stored_schema.names}, not {rows.columns}")
             rows = rows.select(*(F.col(column.name).cast(column.dataType) for column in stored_schema))
-        partition_by = base.partition_by if partial else self._partition_by or (base and base.partition_by)
+        number = base.number + 1 if base else 1
+        partitioning = base.partitioning if partial else self._partitioning or (base and base.partitioning)
         file_format = TABLE_FORMATS[base.file_format] if partial else self._format
-        written, count = self._write(rows.drop(*computed or ()), partition_by, file_format)
+        written, count = self._write(rows.drop(*computed or ()), number, partitioning, file_format)
         folders = {name: kept for name, kept in base.folders.items() if name not in replacing} if partial else {}
         for partition, folder in written.items():
             folders[partition] = [*folders.get(partition, []), folder]
 
-        number, schema = base.number + 1 if base else 1, rows.schema.toNullable().jsonValue()
-        draft = Version(number, schema, file_format.name, partition_by, folders, count, dict(computed or {}))
+        schema, (partition_by, per_folder) = rows.schema.toNullable().jsonValue(), partitioning or (None, 1)
+        draft = Version(number, schema, file_format.name, partition_by, folders, count, per_folder=per_folder)
+        draft.computed.update(computed or {})
         yield draft
-        self._home.create_text(_version_file(number), json.dumps(asdict(draft)))
-
-    def _write(self, rows: DataFrame, partition_by: str | None, file_format: FileFormat) -> tuple[dict[str, str], int]:
-        folder = f"data/{uuid.uuid4().hex}"
-        if partition_by:
-            # Rebalancing gives few files per partition, and still splits a large one over many tasks.
-            rows = rows.withColumn("part", F.expr(_partition_sql(partition_by))).hint("rebalance", "part")
-        observation = Observation()
-        writer = file_format.writer(rows.observe(observation, F.expr("count(*) AS rows")))
-        writer.save(f"{self._home.path}/{folder}", partitionBy="part" if partition_by else None)
-        folders = self._partition_folders(folder) if partition_by else {_UNPARTITIONED: folder}
+        self._home.create_text(_version_file(number), json.dumps(vars(draft)))
+
+    def _write(
+        self, rows: DataFrame, number: int, partitioning: Partitioning | None, file_format: FileFormat
+    ) -> tuple[dict[str, str], int]:
+        """Write to a new folder. Gives the folder of each partition that has rows, and their number."""
+        folder, observation, count = f"data/{number}-{uuid.uuid4().hex}", Observation(), F.expr("count(*) AS rows")
+        if partitioning is None:
+            file_format.writer(rows.observe(observation, count)).save(f"{self._home.path}/{folder}")
+            return {_UNPARTITIONED: folder}, observation.get["rows"]
+
+        partition, per_folder = _partition_sql(partitioning.sql), partitioning.per_folder
+        places = {"part": F.expr(f"{partition} div {per_folder}")}
+        if per_folder > 1:
+            places["_stamp"] = _stamp(number, F.expr(f"bigint({partition})"))
+        # Rebalancing gives few files per folder, and still splits a large one over many tasks.
+        balanced = rows.withColumns(places).hint("rebalance", "part")
+        observed = balanced.observe(observation, count, F.expr(f"collect_set({partition}) AS partitions"))
+        writer = file_format.writer(observed.sortWithinPartitions(*places))
+        writer.save(f"{self._home.path}/{folder}", partitionBy="part")
+        folders = {str(name): f"{folder}/part={name // per_folder}" for name in sorted(observation.get["partitions"])}
         return folders, observation.get["rows"]
 
     def replace(self, rows: DataFrame, expected_rows: int | None = None, **notes: Any) -> int:
@@ -183,8 +231,11 @@ class StoredTable:
             return draft.rows_written
 
     def append(self, rows: DataFrame) -> int:
-        """Add rows without rewriting the stored ones, and count them."""
-        return self.replace_partitions(rows, ())
+        """Add rows without rewriting the stored ones or dropping their notes, and count them."""
+        base = self.version()
+        with self.draft(rows, replacing=()) as draft:
+            draft.notes.update(base.notes if base else {})
+        return draft.rows_written
 
     def merge(self, increment: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the partitions that the increment touches with ``combine(their rows, increment)``."""
@@ -195,6 +246,20 @@ class StoredTable:
             self.replace_partitions(combine(self.read(touched), increment), touched)
 
 
+def _places(version: Version, partitions: Collection[str] | None) -> Iterator[tuple[str, str]]:
+    for partition in version.folders if partitions is None else partitions:
+        yield from ((partition, folder) for folder in version.folders.get(partition, []))
+
+
+def _write_number(folder: str) -> int:
+    return int(folder.removeprefix("data/").partition("-")[0])
+
+
+def _stamp(write_number: int, partition):
+    """What marks the rows that one write put into one partition, in files that partitions share."""
+    return write_number * MOST_PARTITIONS + partition
+
+
 def _version_file(number: int) -> str:
     return f"versions/{number:012d}.json"
 

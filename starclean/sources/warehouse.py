@@ -1,10 +1,13 @@
 """Where a job reads its raw tables and where it publishes."""
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starclean.domain import DEFAULT_MATCH_RULES
 from starclean.operators.conform import conform
-from starclean.operators.staging import literal_rows, materialize
+from starclean.operators.facts import in_lookback
+from starclean.operators.staging import literal_rows, store
 from starclean.schemas import TABLES
 from starclean.session import scratch_folder
 from starclean.sources.database import Database
@@ -13,7 +16,7 @@ from starclean.sources.formats import PARQUET, FileFormat
 from starclean.sources.marks import MARK_TABLE, MarkTable
 from starclean.sources.raw import read_table, table_path
 from starclean.sources.snapshots import Snapshots
-from starclean.sources.tables import StoredTable
+from starclean.sources.tables import Partitioning, StoredTable
 
 # The control tables that a warehouse may lack, and the rows that then stand in.
 _OPTIONAL_TABLES = {"match_rules": DEFAULT_MATCH_RULES, "id_mapping": (), MARK_TABLE: ()}
@@ -47,14 +50,22 @@ class Warehouse:
         present = {column.lower() for column in self.spark.read.parquet(table_path(self.source, name)).columns}
         return conform(rows.select(*(column for column in rows.columns if column in present)), TABLES[name])
 
+    def facts_since(self, moment: datetime) -> DataFrame:
+        """The settled raw facts recorded at or after a moment. Files and databases skip the others themselves."""
+        if isinstance(self.source, Database):
+            return store(self.source.read(self.spark, "price_fact", TABLES["price_fact"], ("recorded_at", moment)))
+        return self.raw("price_fact").where(in_lookback(moment, timedelta(0)))
+
     def settled(self, raw_rows: DataFrame) -> DataFrame:
         """Raw rows that are the same each time they are scanned. Files are; a live database is not."""
-        return materialize(raw_rows) if isinstance(self.source, Database) else raw_rows
+        return store(raw_rows) if isinstance(self.source, Database) else raw_rows
 
     def path(self, name: str) -> str:
         return f"{self.output_dir}/{name}"
 
-    def table(self, name: str, partition_by: str | None = None, file_format: FileFormat = PARQUET) -> StoredTable:
+    def table(
+        self, name: str, partition_by: Partitioning | str | None = None, file_format: FileFormat = PARQUET
+    ) -> StoredTable:
         """A table in the output folder, whether or not it has been published yet."""
         return StoredTable(self.spark, self.path(name), partition_by, file_format)
 

@@ -6,6 +6,7 @@ state grows on shared storage only, and a replayed batch changes nothing.
 
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -16,10 +17,11 @@ from starclean.domain import INITIAL_MARK, STREAM_JOB
 from starclean.jobs.dimensions import refresh_dimensions
 from starclean.jobs.fact_table import CLEAN_FACTS, CleanFactTable, upsert_newest
 from starclean.operators.facts import FLAGS, after_mark, drop_incomplete, newest_time
-from starclean.operators.remap import saved_mappings
+from starclean.operators.remap import Mappings, saved_mappings
+from starclean.session import concurrently
 from starclean.sources.tables import by_quote_time
 from starclean.sources.warehouse import Warehouse
-from starclean.streaming.sources import EVERY_MINUTE, Trigger, decided_once, for_each_batch
+from starclean.streaming.sources import EVERY_MINUTE, Trigger, decided_once, for_each_batch, landed
 
 RECENT_FACTS = "price_fact_recent"
 
@@ -31,24 +33,38 @@ class FactCleaner:
     """What the fact stream does with a batch: clean it, merge it into the clean facts and move the mark.
 
     By default, ids are redirected by the saved mappings. With ``clean_all``, both dimensions are
-    brought up to date first, and their fresh mappings also repoint the stored facts whenever they
-    change. ``merge_types`` then merges duplicate products too.
+    brought up to date first and give fresh mappings, and ``merge_types`` then merges duplicate
+    products too. Stored facts follow any change of the mappings. If it undoes a merge, the quotes
+    that were displaced are read again: from ``landing`` if the stream's files lie there, and
+    otherwise from the raw fact table.
     """
 
     warehouse: Warehouse
     clean_all: bool = False
     merge_types: bool = False
     job_name: str = STREAM_JOB
+    landing: str | None = None
 
     def __call__(self, batch: DataFrame) -> None:
+        counting = _counting(batch)
+        mappings, newest_read = concurrently(batch.sparkSession, self._mappings, partial(newest_time, counting))
+        CleanFactTable(self.warehouse).merge(counting, mappings, self._history)
+        self.warehouse.marks.advance([self.job_name], newest_read)
+
+    def _mappings(self) -> Mappings:
         if self.clean_all:
-            mappings, version = refresh_dimensions(self.warehouse, self.merge_types, one_row_per_id=True)
-        else:
-            mappings, version = saved_mappings(self.warehouse.raw("id_mapping")), None
-        # Incomplete rows go first, or the result would depend on where the batches end.
-        complete = drop_incomplete(batch).withColumns({flag: F.lit(0) for flag in FLAGS})
-        CleanFactTable(self.warehouse).merge(complete, mappings, version)
-        self.warehouse.marks.advance([self.job_name], newest_time(batch))
+            return refresh_dimensions(self.warehouse, self.merge_types, one_row_per_id=True)
+        return saved_mappings(self.warehouse.raw("id_mapping"))
+
+    def _history(self) -> DataFrame:
+        if self.landing is None:
+            return _counting(self.warehouse.raw("price_fact"))
+        return _counting(landed(self.warehouse.spark, self.landing, "price_fact"))
+
+
+def _counting(facts: DataFrame) -> DataFrame:
+    """Incomplete rows go first, or the result would depend on where the batches end."""
+    return drop_incomplete(facts).withColumns({flag: F.lit(0) for flag in FLAGS})
 
 
 def start_fact_stream(cleaner: FactCleaner, facts: DataFrame, trigger: Trigger = EVERY_MINUTE) -> StreamingQuery:
@@ -62,14 +78,15 @@ def start_table_poll(
     """Keep the clean facts current by polling the raw fact table, for sources that are no stream.
 
     Each tick reads the facts recorded after the job's mark, a filter that a database applies itself.
-    Facts that arrive with an older time are seen only within ``lookback``.
+    Facts that arrive with an older time are seen only within ``lookback``. A poll that finds nothing
+    new publishes nothing.
     """
     warehouse = cleaner.warehouse
     _save_first_mark(warehouse, cleaner.job_name, start)
 
     def poll(_tick: DataFrame, _batch_id: int) -> None:
-        unread = after_mark(warehouse.marks.get(cleaner.job_name) - lookback)
-        arrived = warehouse.settled(warehouse.raw("price_fact").where(unread))
+        since = warehouse.marks.get(cleaner.job_name) - lookback
+        arrived = warehouse.facts_since(since).where(after_mark(since))
         if not arrived.isEmpty():
             cleaner(arrived)
 

@@ -44,6 +44,11 @@ def arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int
     return reader.parquet(str(folder))
 
 
+def landed(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """All that has arrived in a folder so far, as a batch."""
+    return spark.read.schema(ddl(TABLES[table])).parquet(str(folder), recursiveFileLookup=True)
+
+
 def backfill(warehouse: Warehouse, table: str, batches: int = 3) -> DataFrame:
     """A whole raw table as a stream of about ``batches`` micro-batches, to load history through a streaming job.
 

@@ -32,8 +32,8 @@ PARTNERS_PER_NAME = Limit("spark.starclean.partnersPerName", 100)
 # The most values of one group that are sorted in a single task. Larger groups are ranked across tasks.
 GROUP_VALUES = Limit("spark.starclean.groupValues", 500_000)
 
-# Consecutive time ids that share a partition of a new fact table. A merge rewrites whole partitions.
-TIMES_PER_PARTITION = Limit("spark.starclean.timesPerPartition", 64)
+# Consecutive time ids of a new fact table whose rows share files when they are written together.
+TIMES_PER_FOLDER = Limit("spark.starclean.timesPerFolder", 64)
 
 # Consecutive days that share a partition of a new table of feed quotes.
 DAYS_PER_PARTITION = Limit("spark.starclean.daysPerPartition", 7)

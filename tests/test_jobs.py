@@ -9,7 +9,8 @@ import pytest
 from starclean import cli
 from starclean.errors import CountMismatch
 from starclean.jobs import dimensions, fact_table, soft_delete
-from starclean.jobs.clean_layer import run_clean_layer
+from starclean.jobs.clean_layer import FolderLayer, run_clean_layer
+from starclean.jobs.database_layer import DatabaseLayer
 from starclean.jobs.fact_table import CleanFactTable
 from starclean.jobs.soft_delete import TypeMerge, run_soft_delete
 from starclean.jobs.table_check import run_table_check
@@ -17,7 +18,7 @@ from starclean.schemas import PRICE_FACT, TABLES
 from starclean.sources.database import Database
 from starclean.sources.marks import MarkTable
 from starclean.sources.warehouse import Warehouse
-from tests.compare import assert_flags_fit_approximate_fences, rows_of
+from tests.compare import rows_of
 from tests.warehouses import day, fact
 
 PLACES = [(1, "Hà Nội", "North"), (2, "HN", None), (3, "Huế", "Centre")]
@@ -81,6 +82,67 @@ def test_clean_layer_from_a_database_without_rules_and_back(spark, warehouse):
     assert rows_of(database.read(spark, "price_fact_clean"), "id", "location_id") == [(2, 1), (3, 1), (4, 1)]
 
 
+@pytest.mark.parametrize("in_database", [False, True], ids=["in a folder", "in a database"])
+def test_a_block_rule_undoes_a_merge_and_brings_displaced_quotes_back(spark, raw, in_database):
+    target = Database.embedded(spark) if in_database else None
+    layer = DatabaseLayer(raw.warehouse, target) if in_database else FolderLayer(raw.warehouse)
+
+    def run():
+        run_clean_layer(raw.warehouse, target=target, snapshots=False)
+        return rows_of(layer.read("price_fact_clean"), "id", "location_id")
+
+    facts = [fact(1, 0), fact(2, 0.5, place=2), fact(3, 5, place=2, time=2), fact(4, 0, place=2, time=3)]
+    raw.put(location_dim=[(1, "Ha Noi", None), (2, "Ha Noi Moi", None)])
+    raw.put(price_fact=[*facts, fact(5, 1, time=3, buy=None)])
+    assert run() == [(2, 1), (3, 1)]
+    raw.put(match_rules=[("ha noi", "ha noi moi", "block")])
+    assert run() == run() == [(1, 1), (2, 2), (3, 2), (4, 2)]
+    assert rows_of(layer.read("location_dim_clean"), "id", "city") == [(1, "Ha Noi"), (2, "Ha Noi Moi")]
+
+
+def test_the_clean_layer_and_its_mark_can_live_in_the_database(spark, raw, warehouse, frame, tmp_path):
+    def run(output):
+        options = ["--driver-class", "org.apache.derby.jdbc.EmbeddedDriver", "--readers", "2", "--writers", "2"]
+        cli.main(["clean-layer", "--jdbc-url", database.url, "--in-database", "--output", str(output), *options])
+        return rows_of(database.read(spark, "price_fact_clean"), "id", "is_deleted")
+
+    database = Database.embedded(spark)
+    raw.put(etl_checkpoint=[("clean-layer", day(1))])
+    for name in ("price_fact", "type_dim", "location_dim", "etl_checkpoint"):
+        database.write(warehouse.raw(name), name)
+    assert run(raw.output) == [(2, 0), (3, 0), (4, 0)]
+    database.write(frame([*LATER_FACTS, fact(9, 6, time=9, buy=1.0)], **PRICE_FACT), "price_fact", "append")
+    assert run(raw.output) == [(2, 0), (3, 0), (5, 0), (9, 0)]
+    assert run(tmp_path / "another") == [(2, 0), (3, 0), (5, 0), (7, 0), (9, 1)]
+    assert rows_of(database.read(spark, "etl_checkpoint")) == [("clean-layer", day(1)), ("clean_layer", day(6))]
+    assert [database.read(spark, f"{name}_dim_clean").count() for name in ("type", "location")] == [3, 3]
+
+
+@pytest.mark.parametrize("job", [run_clean_layer, run_soft_delete])
+def test_dimensions_are_saved_around_their_cleaning_steps(warehouse, job):
+    def restored(name, tag):
+        return rows_of(warehouse.snapshots.restore(name, tag, TABLES[name]))
+
+    job(warehouse)
+    assert restored("location_dim", "before_loc_norm") == PLACES
+    assert restored("location_dim", "after_loc_norm") == [(1, "HN", None), PLACES[0], PLACES[2]]
+    assert restored("type_dim", "before_type_enrich") == PRODUCTS
+    filled = (2, "ring ", "99,9", "Bar-GOLD", "Vàng Zkl")
+    assert restored("type_dim", "after_type_enrich") == [PRODUCTS[0], filled, PRODUCTS[2]]
+
+
+def test_a_reloaded_product_merges_at_once_and_other_brands_stay(raw):
+    products = [(1, "Ring", "75", "ring", "Z.K.L"), (2, "Coin", "99", "coin", "Vàng Zkl")]
+    raw.put(type_dim=products, price_fact=[fact(5, 1)])
+    run_soft_delete(raw.warehouse, TypeMerge.EXACT, snapshots=False)
+    raw.put(type_dim=[*products, (3, *products[0][1:])])
+    raw.put(price_fact=[fact(1, None, type=3), fact(5, 1), fact(6, 1.5, type=3)])
+    run_soft_delete(raw.warehouse, TypeMerge.EXACT, snapshots=False)
+    facts, types = (raw.warehouse.current(name) for name in ("price_fact", "type_dim"))
+    assert rows_of(facts, "id", "type_id", "is_deleted") == [(1, 1, 0), (5, 1, 1), (6, 1, 0)]
+    assert rows_of(types, "id", "brand", "is_deleted") == [(1, "ZKL", 0), (2, "VÀNG ZKL", 0), (3, "ZKL", 1)]
+
+
 def test_soft_delete_survives_a_stop_and_continues_from_its_mark(raw, warehouse, monkeypatch):
     def facts():
         return rows_of(warehouse.current("price_fact"), "id", "type_id", "location_id", "is_deleted", "is_delete")
@@ -103,7 +165,7 @@ def test_soft_delete_survives_a_stop_and_continues_from_its_mark(raw, warehouse,
     assert warehouse.marks.get("daily") == day(5)
 
     raw.put(price_fact=FIRST_FACTS + LATER_FACTS, type_dim=[*PRODUCTS, (4, "COIN", "999", "Coin", None)])
-    assert run_soft_delete(warehouse, TypeMerge.EXACT, snapshots=False) == (5, day(6))
+    assert run_soft_delete(warehouse, TypeMerge.EXACT, snapshots=False) == (3, day(6))
     assert facts()[2:] == [(id, 1, 1, 1, 1) if id in (4, 6) else (id, 1, 1, 0, 0) for id in range(3, 9)]
     assert rows_of(warehouse.current("type_dim"), "id", "is_deleted") == [(1, 0), (2, 1), (3, 0), (4, 1)]
 
@@ -122,23 +184,6 @@ def test_flags_of_untouched_partitions_follow_the_fences(warehouse, frame):
     assert set(first_folders) < set(clean.table.folders())
 
 
-def test_small_merges_reuse_the_fences_until_they_could_be_off(spark, warehouse, monkeypatch):
-    def facts(start, end):
-        columns = {"id": "id", "time_id": "id div 4000", "location_id": "id", "buy_price": "pow(id, 5)"}
-        values = dict.fromkeys(PRICE_FACT, "1") | columns | {"recorded_at": "'2022-11-01'"}
-        typed = (f"CAST({values[name]} AS {kind}) AS {name}" for name, kind in PRICE_FACT.items())
-        return spark.range(start, end).selectExpr(*typed)
-
-    clean = CleanFactTable(warehouse)
-    clean.merge(facts(0, 30_000), {})
-    monkeypatch.setattr(fact_table, "approximate_quartiles", crash)
-    clean.merge(facts(30_000, 30_001), {})
-    assert_flags_fit_approximate_fences(clean.read())
-    with pytest.raises(InterruptedError):
-        clean.merge(facts(30_001, 30_002), {})
-    assert clean.read().count() == 30_001
-
-
 def test_history_is_repointed_only_if_no_fact_is_doubled(warehouse, frame):
     def mapping(*pairs):
         return {"type_id": frame(pairs, old_id="bigint", new_id="bigint")}

@@ -9,7 +9,7 @@ from starclean.errors import SPARK_ERRORS, CountMismatch
 from starclean.operators.dimensions import upsert
 from starclean.schemas import PRICE_FACT
 from starclean.sources.database import Database
-from starclean.sources.publish import Outcome, publish_guarded
+from starclean.sources.publish import Outcome, publish_guarded, publish_to_database
 from starclean.sources.raw import read_table
 from starclean.sources.snapshots import Snapshots
 from starclean.sources.tables import StoredTable
@@ -143,7 +143,7 @@ def test_database_keeps_every_value_in_both_modes(spark, frame, capsys):
     assert "numPartitions=8" in plan and "GreaterThan(source_id" in plan
 
 
-def test_database_times_do_not_depend_on_the_zone_of_the_jvm(spark, frame):
+def test_database_times_do_not_depend_on_the_zone_of_the_jvm(spark, frame, capsys):
     zones, repeated_hour = spark._jvm.java.util.TimeZone, datetime(2022, 11, 6, 1, 30)
     original = zones.getDefault()
     zones.setDefault(zones.getTimeZone("America/New_York"))
@@ -152,6 +152,12 @@ def test_database_times_do_not_depend_on_the_zone_of_the_jvm(spark, frame):
         database.write(frame([(repeated_hour,)], moment="timestamp_ntz"), "times")
         assert rows_of(database.read(spark, "times")) == [(repeated_hour,)]
         assert rows_of(database.read(spark, '(SELECT HOUR("moment") AS h FROM times) hours')) == [(1,)]
+        database.write(frame([fact(id, id / 24) for id in range(100)], **PRICE_FACT), "facts")
+        recent = database.read(spark, "facts", PRICE_FACT, since=("recorded_at", day(3.5)))
+        recent.explain()
+        assert "2022-11-04 12:00:00" in capsys.readouterr().out
+        assert rows_of(recent, "id") == [(id,) for id in range(84, 100)]
+        assert recent.select(F.spark_partition_id()).distinct().count() == 8
         with pytest.raises(SPARK_ERRORS, match="skips"):
             database.write(frame([(datetime(2022, 3, 13, 2, 30),)], moment="timestamp_ntz"), "times")
     finally:
@@ -178,3 +184,15 @@ def test_database_publishing_is_all_or_nothing(spark):
     with pytest.raises(SPARK_ERRORS):
         database.publish(spark.range(9).selectExpr("1e30 AS id"), "numbers")
     assert Database(database.url).read(spark, "gold.numbers_clean").count() == 5
+
+
+def test_outcomes_of_publishing_to_a_database(spark, monkeypatch, caplog):
+    def offer(rows):
+        return publish_to_database(database, "numbers", rows), database.read(spark, "numbers").count()
+
+    database, copying = Database.embedded(spark), Database._copying
+    assert offer(spark.range(7)) == (Outcome.PUBLISHED, 7)
+    assert offer(spark.range(0)) == (Outcome.SKIPPED_EMPTY, 7)
+    assert offer(spark.range(9).toDF("other")) == (Outcome.REFUSED_COLUMNS, 7)
+    monkeypatch.setattr(Database, "_copying", lambda *names: copying(*names) + ' WHERE "id" > 0')
+    assert offer(spark.range(9)) == (Outcome.FAILED, 7) and "would have 8 rows, not 9" in caplog.text

@@ -64,7 +64,7 @@ def test_fact_stream(raw, crash_after_publishing):
 def test_an_edited_dimension_repoints_the_stored_facts(raw):
     def run(*facts):
         raw.land("price_fact", facts)
-        cleaner = FactCleaner(raw.warehouse, clean_all=True, merge_types=True)
+        cleaner = FactCleaner(raw.warehouse, clean_all=True, merge_types=True, landing=raw.landing)
         start_fact_stream(cleaner, raw.stream("price_fact"), CATCH_UP).awaitTermination()
         return rows_of(raw.warehouse.table(CLEAN_FACTS).read(), "id", "type_id")
 
@@ -73,6 +73,23 @@ def test_an_edited_dimension_repoints_the_stored_facts(raw):
     raw.put(type_dim=[(1, "Ring", "75", "ring", None), (2, "RING", "75%", "ring", "")])
     assert run(fact(3, 3, type=2, time=900)) == [(2, 1), (3, 1)]
     assert rows_of(raw.warehouse.table("type_dim_clean").read()) == [(1, "Ring", "75.00%", "Ring", "")]
+    raw.put(type_dim=[(1, "Ring", "75", "ring", None), (2, "Ring", "58.5", "ring", "")])
+    assert run(fact(4, 4, time=901)) == [(1, 1), (2, 2), (3, 2), (4, 1)]
+
+
+def test_polls_publish_only_what_is_new_and_follow_the_saved_mappings(raw):
+    def poll():
+        start_table_poll(FactCleaner(raw.warehouse), CATCH_UP, lookback=timedelta(days=1)).awaitTermination()
+        return [raw.warehouse.table(name).version().number for name in (CLEAN_FACTS, "etl_checkpoint")]
+
+    raw.put(price_fact=[fact(1, 1, type=2), fact(2, 0.5, type=2), fact(3, 9, buy=None)])
+    assert poll() == poll() and raw.warehouse.marks.get("stream") == day(1)
+    raw.put(id_mapping=[("type", 2, 1), ("type", 1, 7)])
+    assert poll() == poll()
+    assert rows_of(raw.warehouse.table(CLEAN_FACTS).read(), "id", "type_id") == [(1, 1)]
+    Path(raw.path, "price_fact.parquet").write_text("made up, and no Parquet file")
+    with pytest.raises(StreamingQueryException):
+        poll()
 
 
 def test_polling_a_database(spark, raw, frame):
