@@ -4,6 +4,8 @@ Each stage takes ``(spark, docs, sf_dir)`` and works on all that its predecessor
 return the columns that they were given, extra ones included. An empty table passes through as an empty one.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from starclean.llm.simhash import drop_near_duplicates
 from starclean.llm.tables import read_documents
 from starclean.llm.toxicity import score_toxicity
 from starclean.operators.staging import on_all_cores, store
+from starclean.session import build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,3 +68,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for number, (_, apply_stage) in enumerate(STAGES):
         docs = store(apply_stage(spark, on_all_cores(docs) if number else docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into the token ids of a training mix.")
+    parser.add_argument("input", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the token ids")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.input).write.parquet(args.output)
