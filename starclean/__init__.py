@@ -1,3 +1,3 @@
 """Cleans and maintains a star-schema warehouse of gold-price quotes on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -14,7 +14,6 @@ filters follow from that, and neither can lose a pair:
 A pair that passes both is scored once, at its rarest shared gram.
 """
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame

@@ -16,6 +16,10 @@ class Folder:
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def uri(self, name: str) -> str:
+        """The full address, which names the file system even if the folder's path does not."""
+        return self._system.makeQualified(self._at(name)).toString()
+
     def has(self, name: str) -> bool:
         return self._system.exists(self._at(name))
 
