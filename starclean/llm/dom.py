@@ -18,17 +18,23 @@ _LAYOUT = frozenset(
 _BLOCKS = PROSE | _LAYOUT
 _BREAKS = frozenset(("br", "hr"))
 _VOID = frozenset("area base col embed img input link meta param source track wbr".split())
-_UNREAD = frozenset("audio button canvas iframe noscript object script select style svg template textarea title".split())
+_UNREAD = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 _CLOSED_BY_OWN_KIND = frozenset("dd dt li td th tr".split())
 
 # Elements, and words in classes, ids and roles, by which a page declares what is not its article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies footer header masthead menu nav navbar navigation newsletter notice pagination "
-    "popup promo related replies share sidebar social sponsor sponsored subscribe widget".split()
+    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments complementary "
+    "consent contentinfo cookie cookies footer header masthead menu nav navbar navigation newsletter notice pagination "
+    "popup promo related replies reply responses share sidebar social sponsor sponsored subscribe widget".split()
 )
 
+# Words that make a header the article's own, and those that only say what stands beside an element.
+_ARTICLE_WORDS = frozenset("article content entry post story".split())
+_QUALIFIERS = frozenset("has no with without".split())
+
 # Deeper elements are read as part of the node at this depth, as browsers do.
 _MOST_DEPTH = 100
 
@@ -145,18 +151,24 @@ class _TreeBuilder(HTMLParser):
 
     def _node_for(self, tag: str, names: tuple[str, ...]) -> Node:
         parent = self.stack[-1].node
-        if tag == "main" or tag == "h1" and self.open_tags["article"]:
-            # Whatever holds the article is no furniture, be it a form or named "with-sidebar".
-            for holder in parent.lineage():
-                holder.is_furniture &= holder.tag in _FURNITURE_TAGS and holder.tag != "form"
+        if tag in ("main", "h1"):
+            self._acquit(parent, surely=tag == "main")
         if tag in PROSE and not names or parent.depth == _MOST_DEPTH:
             return parent
-        signs = _FURNITURE_WORDS.intersection(names) | _FURNITURE_TAGS.intersection([tag])
-        if self.open_tags["article"]:
+        signs = _FURNITURE_TAGS.intersection([tag])
+        if tag != "main" and _QUALIFIERS.isdisjoint(names):
+            signs |= _FURNITURE_WORDS.intersection(names)
+        if self.open_tags["article"] or self.open_tags["main"] or _ARTICLE_WORDS.intersection(names):
             signs -= {"header"}
-        parent.children.append(Node(tag, names, parent, parent.depth + 1, bool(signs) and tag != "main"))
+        parent.children.append(Node(tag, names, parent, parent.depth + 1, is_furniture=bool(signs)))
         return parent.children[-1]
 
+    def _acquit(self, node: Node, surely: bool) -> None:
+        """What holds the article is no furniture, be it a form around the page or an advert that was never closed."""
+        for holder in node.lineage():
+            if surely or holder.tag == "form" or self.open_tags["article"] and holder.tag not in _FURNITURE_TAGS:
+                holder.is_furniture = False
+
 
 def _names(attrs: list) -> tuple[str, ...]:
     values = " ".join(value for name, value in attrs if value and name in ("class", "id", "role"))
@@ -164,9 +176,8 @@ def _names(attrs: list) -> tuple[str, ...]:
 
 
 def _is_hidden(attrs: list) -> bool:
-    return any(
-        name == "hidden" or name == "style" and "display:none" in (value or "").replace(" ", "") for name, value in attrs
-    )
+    values = dict(attrs)
+    return "hidden" in values or "display:none" in (values.get("style") or "").replace(" ", "")
 
 
 def parse(html: str) -> Node:

@@ -21,7 +21,10 @@ _CONVINCING_PAGES = 6
 # More children than this are a list. Its items are matched by label, which takes linear time.
 _MOST_ALIGNED = 48
 
+_LISTS = {"dl", "ol", "ul"}
 _MENU_LINK_SHARE = 0.8
+
+# Text counts this many times in an article or main element, and in a node with the headline.
 _DECLARED_BONUS = 4
 _HEADLINE_BONUS = 2
 
@@ -35,9 +38,12 @@ class Slot:
     pages: int = 0
     texts: Counter = field(default_factory=Counter)
     link_chars: int = 0
+    most_blocks: int = 0
 
-    def record(self, blocks: list[Block]) -> None:
-        distinct = {block.text: block.link_chars for block in blocks}
+    def record(self, nodes: list[Node]) -> None:
+        """Count what one page has here: one node, or the items of a list."""
+        distinct = {block.text: block.link_chars for node in nodes for block in node.blocks}
+        self.most_blocks = max(self.most_blocks, *(len(node.blocks) for node in nodes))
         self.pages += 1
         self.texts.update(distinct.keys())
         self.link_chars += sum(distinct.values())
@@ -133,31 +139,42 @@ def extract_articles(pages: list[Node]) -> list[str]:
         texts = tuple(block.text for node in page.readable() for block in node.blocks)
         fillings = defaultdict(list)
         for node, slot in alignments[-1].items():
-            fillings[slot] += node.blocks
-        for slot, blocks in fillings.items():
+            fillings[slot].append(node)
+        for slot, nodes in fillings.items():
             if texts not in seen or not slot.pages:
-                slot.record(blocks)
+                slot.record(nodes)
         seen.add(texts)
     return [_article(page, slots) for page, slots in zip(pages, alignments)]
 
 
 def _article(page: Node, slots: dict[Node, Slot]) -> str:
     nodes = list(page.readable())
-    parts = {child for node in nodes for child in _parts(node)}
+    parts = {child for node in nodes for child in _parts(node, slots)}
     region = _main_region(nodes, parts, slots)
-    blocks = sorted(block for node in region.readable() for block in _content(node, slots[node], node is region, parts))
+    blocks = [block for node in region.readable() for block in _content(node, slots[node], node is region, parts)]
     if blocks and region.tag != "article" and not any(block.is_headline for block in blocks):
-        varying = (block for node in nodes for block in node.blocks if block.text not in slots[node].constants)
-        blocks = sorted(block for block in varying if block.is_headline and block < blocks[0])[-1:] + blocks
-    return "\n".join(block.text for block in blocks)
+        blocks += _opening(nodes, slots, region, min(blocks))
+    return "\n".join(block.text for block in sorted(blocks))
+
+
+def _opening(nodes: list[Node], slots: dict[Node, Slot], region: Node, first: Block) -> list[Block]:
+    """The last varying headline before the main region, with the lead if their node encloses the region."""
+    holders = {block: node for node in nodes for block in node.blocks if block.text not in slots[node].constants}
+    headline = max((block for block in holders if block.is_headline and block < first), default=None)
+    if headline is None:
+        return []
+    if holders[headline] not in region.lineage():
+        return [headline]
+    return [block for block in holders[headline].blocks if block in holders and headline <= block < first]
 
 
-def _parts(node: Node) -> Iterator[Node]:
-    """The children that continue a node's running text: prose, sections, and repeated named paragraphs."""
+def _parts(node: Node, slots: dict[Node, Slot]) -> Iterator[Node]:
+    """The children that continue a node's running text: prose, and repeated sections or paragraphs."""
     labels = Counter(child.label for child in node.children)
     for child in node.children:
-        repeats = labels[child.label] > 1 and (child.tag == "section" or child.names and child.blocks)
-        if child.tag in PROSE or repeats and child.tag != "article":
+        holds_one_block = not child.children and slots[child].most_blocks == 1 and child.tag == "div"
+        could_repeat = child.tag == "section" or child.blocks and (child.names or holds_one_block)
+        if child.tag in PROSE or could_repeat and labels[child.label] > 1 and child.tag != "article":
             yield child
 
 
@@ -186,7 +203,8 @@ def _main_region(nodes: list[Node], parts: set[Node], slots: dict[Node, Slot]) -
 def _content(node: Node, slot: Slot, is_region: bool, parts: set[Node]) -> list[Block]:
     """The blocks of a node in the main region that are neither template nor menu."""
     is_running_text = is_region or node in parts or any(block.is_headline for block in node.blocks)
-    if not is_running_text and (not slot.varying_chars or slot.link_chars > _MENU_LINK_SHARE * slot.chars):
+    is_menu = not is_region and node.tag not in PROSE - _LISTS and slot.link_chars > _MENU_LINK_SHARE * slot.chars
+    if is_menu or not is_running_text and not slot.varying_chars:
         return []
     # Where most of the article itself is constant, the pages are near copies and have no template in it.
     if slot.pages < _CONVINCING_PAGES or is_region and 2 * slot.varying_chars < slot.chars:

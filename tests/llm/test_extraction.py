@@ -22,6 +22,10 @@ UNDECLARED = f"""<div><a href=/>{{noise}}</a></div><div><p>{"Words about our sit
 
 TABLE = f"<table><tr><td>{'Our motto. ' * 99}<td><h1 class=t>{{title}}</h1>{{body}}<td>Buy {{title}}</table>"
 
+IN_A_FORM = """<form><div id=siteHeader>{noise}</div><div class=has-sidebar>
+<div class=post-header><h1>{title}</h1></div>
+<div>{body}<ul class=more><li><a href=/>Next</a></ul></div><div class=sidebar>{noise}</div></div></form>"""
+
 
 def articles(*pages):
     return extract_articles([parse(page) for page in pages])
@@ -43,8 +47,10 @@ def site(layout, prose, count, paragraph="<p>{}</p>"):
         (UNDECLARED, 2, "<p>{}</p>"),
         (UNDECLARED, 9, "<p>{}</p><p>Advertisement</p>"),
         (TABLE, 5, "<div class=x>{}</div>"),
+        (TABLE, 5, "<div>{}</div>"),
+        (IN_A_FORM, 1, "{}<br>"),
     ],
-    ids=["alone", "sections", "two pages", "constant lines", "table"],
+    ids=["alone", "sections", "two pages", "constant lines", "table", "bare divisions", "in a form"],
 )
 def test_layouts(prose, layout, count, paragraph):
     pages, expected = zip(*site(layout, prose, count, paragraph))
@@ -74,10 +80,11 @@ def test_copies_and_shared_lines_are_not_taken_for_template():
         ("<p>cut off <a href='/some", "cut off"),
         ("<![odd]><p>a", "a"),
         ("<nav>only a menu</nav>", ""),
+        ("<nav>never closed<main><h1>a</h1><p>b<div>the long body of it</div>", "a\nb\nthe long body of it"),
         ("<div>" * 5_000 + "deep", "deep"),
         ("<article>" + "<div><div>wide</div></div>" * 5_000, "\n".join(["wide"] * 5_000)),
     ],
-    ids=range(8),
+    ids=range(9),
 )
 def test_broken_and_extreme_markup(page, text):
     assert articles(page, page) == [text, text]
