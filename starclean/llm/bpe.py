@@ -141,6 +141,9 @@ def encode(docs: DataFrame, ranks: Ranks, broadcast_bytes: int = 32 * 1024 * 102
 
     ``ranks`` must hold all 256 single bytes. ``broadcast_bytes`` bounds the frequent words and never
     changes a result. Repeated rows each get their ids.
+
+    Texts of any length are read whole, and an empty table gives an empty one. Other columns stay, null
+    or not, unless they have a result's name.
     """
     spark = docs.sparkSession
     texts = docs.select(document_key().alias("key"), text_of().alias("text"))

@@ -30,6 +30,9 @@ def extract_main_text(pages: DataFrame, cohort_bytes: int = 2 * 1024 * 1024) ->
     ``url`` count as one host. A page that is alone has no constant text to lose, and is read by its
     markup and the amount of text. A null or empty page gives an empty text, and repeated rows each
     get theirs.
+
+    Pages of any length are read whole, and an empty table gives an empty one. Of equally good regions
+    the first is taken. Other columns stay, null or not, except an earlier ``text``.
     """
     html = text_of("html")
     placed = pages.select(

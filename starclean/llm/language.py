@@ -125,6 +125,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     A text that is null or has no letter is ``und`` with a score of 0, as is every text if the model
     has learned no language. An exact tie goes to the language that sorts first.
+
+    Texts of any length are read whole. Every row stays, repeated or not, with its other columns, null
+    or not; one that has a result's name is replaced. An empty table gives an empty one.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     fields = "lang_pred string, lang_score double"

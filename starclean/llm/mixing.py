@@ -82,6 +82,8 @@ def plan_mix(
 
     Empty and null texts have size 0 and are never taken. Repeated rows count separately. The plan
     depends on the rows and ``seed``, and not on their order or partitioning.
+
+    Texts of any length count whole, other columns are ignored, and an empty table gives an empty mix.
     """
     size = F.size(words_of(text_of())).cast("bigint")
     source = F.col("source").cast("string")

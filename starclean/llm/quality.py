@@ -51,6 +51,9 @@ def judge_quality(docs: DataFrame, log_ratios: np.ndarray, threshold: float = -0
     - ``kept``: the rules hold and ``log_ratio`` is at least ``threshold``.
 
     An empty or null text has zero for every number and fails the rules.
+
+    Texts of any length are read whole. Every row stays, repeated or not, with its other columns, null
+    or not; one that has a result's name is replaced. An empty table gives an empty one.
     """
     model = docs.sparkSession.sparkContext.broadcast(log_ratios)
 

@@ -79,6 +79,9 @@ def search_top_k(
 
     ``block_terms`` bounds the query terms that are broadcast at a time, and ``shard_postings`` the index
     that a task holds. Each is exceeded by at most one text or block of texts, and neither changes a result.
+
+    Texts of any length are read whole, other columns are ignored, and there are no hits if either table
+    is empty.
     """
     corpus = docs.select(document_key()["id"].alias("id"), text_of().alias("text"))
     n_docs, counts, asked = concurrently(

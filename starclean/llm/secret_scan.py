@@ -102,6 +102,9 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 
     The list is ordered by start and then by rule, and is empty for an empty or null text. Spans of
     different kinds may overlap. A match that is dropped as too short still uses up its text for its rule.
+
+    Texts of any length are read whole. Every row stays, repeated or not, with its other columns, null
+    or not; one that has a result's name is replaced. An empty table gives an empty one.
     """
     spans = _scanner(tuple(rules)).spans
     scan = per_block(docs.sparkSession, spans, "array<struct<kind: string, start: bigint, end: bigint>>")
@@ -109,7 +112,10 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 
 
 def redact_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, marker: str = "[REDACTED]") -> DataFrame:
-    """Replace each secret in ``text`` by ``marker``, one for spans that overlap. A null text stays null."""
+    """Replace each secret in ``text`` by ``marker``, one for spans that overlap. A null text stays null.
+
+    All rows and other columns stay as they are. Otherwise this behaves as ``find_secrets``.
+    """
     scanner = _scanner(tuple(rules))
 
     def redact(texts: pa.Array) -> pa.Array:

@@ -83,6 +83,9 @@ def near_duplicate_classes(docs: DataFrame, radius: int = 2, shingle_words: int
 
     ``component_id`` is the smallest id that a chain of links reaches, the row's own included, and is
     null only if no such row has an id. Empty and null texts link to each other like any other copies.
+
+    Texts of any length are read whole, and an empty table gives an empty one. Repeated rows each get
+    their row.
     """
     rows, classes = _classify(docs, radius, shingle_words)
     shared = classes.where("is_shared").select("fingerprint", "component_id")
@@ -91,7 +94,11 @@ def near_duplicate_classes(docs: DataFrame, radius: int = 2, shingle_words: int
 
 
 def drop_near_duplicates(docs: DataFrame, radius: int = 2, shingle_words: int = 3) -> DataFrame:
-    """Keep one row of each class: that with the smallest id, null last, and any one of repeated rows."""
+    """Keep one row of each class: that with the smallest id, null last, and any one of repeated rows.
+
+    The classes are those of ``near_duplicate_classes``. The kept rows have all their columns, whatever
+    their names.
+    """
     key = free_name(docs, "_key")
     _, classes = _classify(docs, radius, shingle_words)
     leaders = classes.where("key = leader").select(F.col("key").alias(key))

@@ -42,6 +42,9 @@ def remove_repeats(docs: DataFrame, window: int = 20, shard_words: int = 300_000
     words) and ``kept_text``, the other words joined by spaces. A null text has no words. Null ids come
     last, texts that share an id are ordered by their hash, and repeated rows are one document whose
     result each of them gets. ``shard_words`` is the usual size of a shard and never changes a result.
+
+    Texts of any length are read whole, and an empty table gives an empty one. Other columns stay, null
+    or not, unless they have a result's name.
     """
     key, spans = free_name(docs, "_key"), free_name(docs, "_spans")
     found = repeated_spans(docs, window, shard_words).toDF(key, spans)

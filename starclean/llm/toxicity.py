@@ -78,7 +78,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_chars: int = 24_000_
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "toxicity") -> DataFrame:
-    """Add a score from 0 to 1 that depends on the text alone. An empty or null text gets the intercept's."""
+    """Add a score from 0 to 1 that depends on the text alone. An empty or null text gets the intercept's.
+
+    Texts of any length are read whole. Every row stays, repeated or not, with its other columns, null
+    or not; one that has a result's name is replaced. An empty table gives an empty one.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     score = per_block(docs.sparkSession, lambda texts: shared.value.scores(texts), "double")
     return docs.withColumn(column, score(text_of()))

@@ -1,11 +1,12 @@
 """Running vectorised Python on the executors, a bounded block of text at a time."""
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterator
-from functools import cache
 from itertools import pairwise
 from pathlib import Path
+from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from starclean.session import scratch_folder
 from starclean.sources.files import Folder
 
 # Working arrays take some tens of times the size of their text, so this keeps them within a few megabytes.
+# A longer text is a block of its own, and is never cut.
 BLOCK_BYTES = 256 * 1024
 
 # Every value is charged this many bytes more than it has, so that a block has at most 8,192 rows.
@@ -29,6 +31,9 @@ _COUNT_BYTES = 16 * 1024 * 1024
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
+_SHIPPED: WeakSet[SparkContext] = WeakSet()
+_SHIPPING = threading.Lock()
+
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -106,25 +111,19 @@ def prepare_workers(spark: SparkSession) -> None:
     """
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, "4m")
-    _ship_library(spark)
+    root = Path(starclean.__file__).parent
+    with _SHIPPING:
+        # A library that is not a folder came as an archive, which Spark has distributed already.
+        if root.is_dir() and spark.sparkContext not in _SHIPPED:
+            folder = Folder(spark, scratch_folder(spark, "code"))
+            folder.create("starclean-code.zip", _archive(root))
+            spark.sparkContext.addPyFile(folder.uri("starclean-code.zip"))
+            _SHIPPED.add(spark.sparkContext)
 
 
-def _ship_library(spark: SparkSession) -> None:
-    shipped = _shipped_archives(spark.sparkContext)
-    root = Path(starclean.__file__).parent
-    # A library that is not a folder came as an archive, which Spark has distributed already.
-    if shipped or not root.is_dir():
-        return
+def _archive(package: Path) -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
-        for source in root.rglob("*.py"):
-            archive.writestr(source.relative_to(root.parent).as_posix(), source.read_bytes())
-    folder = Folder(spark, scratch_folder(spark, "code"))
-    folder.create("starclean-code.zip", content.getvalue())
-    shipped.append(f"{folder.path}/starclean-code.zip")
-    spark.sparkContext.addPyFile(shipped[0])
-
-
-@cache
-def _shipped_archives(context: SparkContext) -> list[str]:
-    return []
+        for source in sorted(package.rglob("*.py")):
+            archive.writestr(zipfile.ZipInfo(source.relative_to(package.parent).as_posix()), source.read_bytes())
+    return content.getvalue()
