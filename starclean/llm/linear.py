@@ -34,20 +34,32 @@ def sigmoid(margins):
 
 
 def fit_ftrl(
-    examples: Examples, labels: np.ndarray, size: int, *, epochs: int, l1: float, alpha: float = 1.0, beta: float = 1.0
+    examples: Examples,
+    labels: np.ndarray,
+    size: int,
+    *,
+    epochs: int,
+    l1: float,
+    alpha: float = 1.0,
+    beta: float = 1.0,
+    dropout: float = 0.0,
 ) -> np.ndarray:
     """Logistic regression for labels 0 and 1 by FTRL-proximal, algorithm 1 of McMahan et al. (2013).
 
     Each of the ``size`` coordinates learns at the rate ``alpha / (beta + root of its squared gradients)``.
-    Its weight is exactly zero while its adjusted sum of gradients is within ``l1`` of zero.
+    Its weight is exactly zero while its adjusted sum of gradients is within ``l1`` of zero. In each
+    step, features are hidden with the chance ``dropout``. The last, which is meant for the intercept,
+    always stays, and so does one of the weightiest, lest the label be blamed on chance features.
     """
-    sums, roots = np.zeros(size), np.zeros(size)
+    sums, roots, random = np.zeros(size), np.zeros(size), np.random.default_rng(1)
 
     def weights(of) -> np.ndarray:
         return (np.clip(sums[of], -l1, l1) - sums[of]) * alpha / (beta + roots[of])
 
     for row, features, values in examples.shuffled(epochs):
-        current = weights(features)
+        current, draws = weights(features), random.random(len(values))
+        claims = current * values * draws
+        values = values * ((draws >= dropout) | (features == size - 1) | (claims == claims.max(initial=0)))
         gradient = (sigmoid(current @ values) - labels[row]) * values
         grown = np.hypot(roots[features], gradient)
         sums[features] += gradient - (grown - roots[features]) / alpha * current

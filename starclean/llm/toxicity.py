@@ -27,10 +27,13 @@ _BUCKET_MASK = (1 << _BUCKET_BITS) - 1
 _SIEVE_MASK = (1 << 20) - 1
 
 # The least log-likelihood gain with which a bucket alone must explain the labels to take part in training.
-_MIN_GAIN = 6.0
-_MOST_BUCKETS = 50_000
+_MIN_GAIN = 4.0
+_MOST_BUCKETS = 100_000
 _TRAINING_STEPS = 20_000
 
+# Toxic texts mostly hold several insults. Hiding some in each step teaches the model that one is enough.
+_DROPOUT = 0.3
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -45,7 +48,7 @@ class ToxicityModel:
         return pa.array(sigmoid(np.bincount(owners, self.weights[features], len(texts)) + self.intercept))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_chars: int = 24_000_000, l1: float = 3.0) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_chars: int = 24_000_000, l1: float = 8.0) -> ToxicityModel:
     """Learn from the documents that ``labels`` (``doc_id``, ``toxic``) marks as 0 or 1.
 
     Training reads a sample of about ``sample_chars`` characters at most, half of them for each label.
@@ -140,4 +143,4 @@ def _fit_weights(features: pa.ListArray, labels: np.ndarray, ratios: np.ndarray,
     with_intercept = np.insert(features.flatten().to_numpy(), bounds[1:], len(ratios))
     examples = Examples(bounds + np.arange(len(bounds)), with_intercept, values[with_intercept])
     epochs = int(np.clip(_TRAINING_STEPS // len(labels), 3, 50))
-    return fit_ftrl(examples, labels, len(values), epochs=epochs, l1=l1) * values
+    return fit_ftrl(examples, labels, len(values), epochs=epochs, l1=l1, dropout=_DROPOUT) * values
