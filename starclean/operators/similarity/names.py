@@ -11,6 +11,9 @@ from starclean.operators.staging import Staged, stage
 NAME = ("first_id", "name")
 PAIR = ("a_first_id", "a_name", "b_first_id", "b_name")
 
+# Each byte of a name gives at most two grams or tokens, and a row about one takes at most 64 bytes.
+PIECES_FACTOR = 128
+
 # Taking a name apart costs far more than reading it, so few names already fill a task.
 _NAMES_PER_TASK = 400
 

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from starclean.functions.text import letter_pairs, padded_words
 from starclean.operators.joins import lookup
-from starclean.operators.similarity.names import NAME, spread
-from starclean.operators.staging import Staged, stage
+from starclean.operators.similarity.names import NAME, PIECES_FACTOR, spread
+from starclean.operators.staging import Staged
 
 # Windows over the grams of one name, commonest first. All names share this order, so equal
 # vectors are summed alike and get equal weights down to the last bit.
@@ -24,7 +24,8 @@ def fit_vocabulary(names: Staged) -> Staged:
     """Every ``gram`` with ``df``, the number of rows that have it, and its smoothed ``idf``."""
     occurrences = _grams(names).selectExpr("explode(array_distinct(grams)) AS gram", "row_count")
     frequencies = occurrences.groupBy("gram").agg(F.sum("row_count").alias("df"))
-    return stage(frequencies.selectExpr("*", f"ln({1 + names.metrics['total_rows']}D / (1 + df)) + 1 AS idf"))
+    idf = f"ln({1 + names.metrics['total_rows']}D / (1 + df)) + 1 AS idf"
+    return names.bounding(frequencies.selectExpr("*", idf), PIECES_FACTOR)
 
 
 def gram_scores(names: Staged, vocabulary: Staged) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from starclean.functions.text import common_subsequence_length, letter_pairs, padded_words
 from starclean.operators.joins import lookup, signature_join
-from starclean.operators.similarity.names import NAME, PAIR, ordered_pairs, spread
+from starclean.operators.similarity.names import NAME, PAIR, PIECES_FACTOR, ordered_pairs, spread
 from starclean.operators.staging import Staged, evaluate_once, materialize
 
 _PAIR_WORDS = 2
@@ -67,7 +67,7 @@ class TokenSetIndex:
         # Below two thirds, names that share no letter pair could reach the score.
         if not 68 <= threshold <= 100:
             raise ValueError(f"the token-set threshold must lie between 68 and 100, not {threshold}")
-        return cls(materialize(_signatures(_pieces(names), _Tolerance(threshold))), names.rows, threshold)
+        return cls(materialize(_signatures(names, _Tolerance(threshold))), names.rows, threshold)
 
     def pairs(self) -> DataFrame:
         """Every two distinct names that reach the threshold, with their ``score``."""
@@ -140,13 +140,14 @@ def _pieces(names: Staged) -> DataFrame:
     return described.selectExpr("* EXCEPT (pieces)", "explode(pieces) AS piece")
 
 
-def _signatures(pieces: DataFrame, tolerance: _Tolerance) -> DataFrame:
+def _signatures(names: Staged, tolerance: _Tolerance) -> DataFrame:
     """All tokens, and the letter pairs that are rare.
 
     A piece ``is_rare`` if a match could survive losing all of the name's rarer pieces of that kind,
     so that it may be the rarest one that the two names share.
     """
-    frequencies = pieces.groupBy("piece").agg(F.count("*").alias("frequency"))
+    pieces = _pieces(names)
+    frequencies = names.bounding(pieces.groupBy("piece").agg(F.count("*").alias("frequency")), PIECES_FACTOR)
     rarer_weight = """coalesce(sum(if(is_token, length(piece), 1)) OVER (
         PARTITION BY first_id, name, is_token ORDER BY frequency, piece
         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)"""

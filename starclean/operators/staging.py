@@ -28,9 +28,9 @@ class Staged:
     metrics: Mapping[str, Any]
     is_estimate: bool = False
 
-    def bounding(self, derived: DataFrame) -> "Staged":
-        """A frame that cannot be larger than this one, so that it needs no measuring of its own."""
-        return replace(self, frame=derived, is_estimate=True)
+    def bounding(self, derived: DataFrame, factor: int = 1) -> "Staged":
+        """A frame that cannot be over ``factor`` times as large as this one, so that it needs no measuring."""
+        return replace(self, frame=derived, bytes=factor * self.bytes, is_estimate=True)
 
     def narrowed(self, change: Callable[[DataFrame], DataFrame]) -> "Staged":
         """A filtered or aggregated view, for which the measured size is an upper bound."""

@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import lru_cache
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -87,6 +88,7 @@ class StoredTable:
         self._partitioning = Partitioning(partition_by) if isinstance(partition_by, str) else partition_by
         self._format = file_format
         self._newest_seen: int | None = None
+        self._read_unchanging = lru_cache(maxsize=1)(self._home.read_text)
 
     def version(self) -> Version | None:
         """The current version, or None if the table was never published."""
@@ -97,7 +99,7 @@ class StoredTable:
             self._newest_seen += 1
         if self._newest_seen == 0:
             return None
-        return Version(**json.loads(self._home.read_text(_version_file(self._newest_seen))))
+        return Version(**json.loads(self._read_unchanging(_version_file(self._newest_seen))))
 
     def exists(self) -> bool:
         return self.version() is not None
