@@ -1,9 +1,10 @@
 """Drawing a bounded, repeatable training sample from labelled texts."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starclean.llm.columns import text_of
+from starclean.llm.ranking import with_running_total
 from starclean.operators.staging import store
 
 MOST_LABELS = 1_000
@@ -25,18 +26,11 @@ def bounded_sample(docs: DataFrame, labelled: DataFrame, max_chars: int) -> tupl
     are taken in the order of their hashes, so the sample does not depend on partitioning.
     """
     candidates = store(labelled.where("label IS NOT NULL").select("label", "card.*").distinct())
-    totals = candidates.groupBy("label").agg(F.sum("chars"), F.count("*")).limit(MOST_LABELS + 1).collect()
-    if len(totals) > MOST_LABELS:
+    labels = sorted(label for (label,) in candidates.select("label").distinct().take(MOST_LABELS + 1))
+    if len(labels) > MOST_LABELS:
         raise ValueError(f"a classifier can learn at most {MOST_LABELS} labels")
-    share = max_chars / max(len(totals), 1)
-
-    # Only about twice the share of each label goes on to the window, which then cuts it exactly.
-    rates = [F.lit(x) for label, chars, rows in totals for x in (label, max(2 * share / chars, 32 / rows))]
-    draw = F.col("text_hash") / 2.0**64 + 0.5
-    thinned = candidates.where(draw <= F.create_map(*rates)[F.col("label")]) if totals else candidates
-    before = F.sum("chars").over(Window.partitionBy("label").orderBy("text_hash")) - F.col("chars")
-    chosen = thinned.withColumn("before", before).where(F.col("before") < share).select("text_hash", "label")
+    placed = with_running_total(candidates, "before", F.col("chars"), ["text_hash"], ["label"])
+    chosen = placed.where(F.col("before") * len(labels) < max_chars).select("text_hash", "label")
 
     texts = docs.select(text_of().alias("text")).withColumn("text_hash", F.xxhash64("text"))
-    sample = texts.join(F.broadcast(chosen), "text_hash").select("text_hash", "label", "text").distinct()
-    return sample, sorted(label for label, _, _ in totals)
+    return texts.join(F.broadcast(chosen), "text_hash").select("text_hash", "label", "text").distinct(), labels
