@@ -19,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starclean.llm.columns import document_key, free_name, text_of
+from starclean.llm.columns import KEY_TYPE, document_key, free_name, text_of
 from starclean.llm.tokens import MARK, OTHER, SPACE, Characters, bounds_of, hash_spans, owners_of, ranges, raw_bytes
 from starclean.llm.workers import Batches, blocks, per_block, per_partition, summed_counts
 from starclean.operators.staging import freeing_shuffles, store
@@ -198,7 +198,7 @@ def _rare_ids(texts: DataFrame, dictionary: DataFrame, frequent: Broadcast) -> D
             columns = [batch["key"].take(owners), places - bounds[owners], words.flatten().take(places)]
             yield pa.record_batch(columns, ["key", "position", "word"])
 
-    rare = per_partition(texts, explode, "key struct<id: bigint, text_hash: bigint>, position bigint, word binary")
+    rare = per_partition(texts, explode, f"key {KEY_TYPE}, position bigint, word binary")
     by_position = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
     return rare.join(dictionary.hint("merge"), "word").groupBy("key").agg(by_position.alias("ids"))
 

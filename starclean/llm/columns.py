@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 LARGEST_ID = 2**63 - 1
 
+# Keys get the type that they have after a trip through Parquet. A cast in a join would cost another shuffle.
+KEY_TYPE = "struct<id: bigint, text_hash: bigint>"
+
 
 def text_of(column: str = "text") -> Column:
     """The text as valid UTF-8, empty in place of null."""
@@ -24,7 +27,7 @@ def document_key() -> Column:
     return F.struct(
         F.coalesce(F.col("doc_id").cast("bigint"), F.lit(LARGEST_ID)).alias("id"),
         F.xxhash64(text_of()).alias("text_hash"),
-    )
+    ).cast(KEY_TYPE)
 
 
 def is_held_out() -> Column:

@@ -13,7 +13,7 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starclean.llm.columns import document_key, free_name, text_of, words_of
+from starclean.llm.columns import KEY_TYPE, document_key, free_name, text_of, words_of
 from starclean.llm.ranking import with_running_total
 from starclean.operators.joins import lookup
 from starclean.operators.staging import Staged, evaluate_once, stage, store
@@ -99,7 +99,7 @@ def plan_mix(
 
 
 def _row_key() -> Column:
-    return F.struct(document_key().alias("document"), F.col("source").cast("string").alias("source"))
+    return F.struct(document_key(), "source").cast(f"struct<document: {KEY_TYPE}, source: string>")
 
 
 def _source_targets(sized: DataFrame, weights: Weights, volume: float, max_repeats: int) -> DataFrame:

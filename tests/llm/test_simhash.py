@@ -37,11 +37,14 @@ def test_classes_of_copies_near_copies_and_odd_rows(documents, prose, configure,
     )
 
 
-def test_one_row_of_each_class_stays(documents):
+def test_one_row_of_each_class_stays(documents, configure, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
     rows = [(5, "same"), (4, "SAME"), (4, "SAME"), (None, "same"), (None, "alone"), (4, "other"), (8, None), (9, "")]
     kept = drop_near_duplicates(with_clashing_columns(documents(rows)))
     assert rows_of(kept, "doc_id", "text") == in_order([(4, "SAME"), (None, "alone"), (4, "other"), (8, None)])
     assert_extras_survive(kept)
+    kept.explain()
+    assert "hashpartitioning(cast(" not in capsys.readouterr().out
 
 
 def test_an_empty_table(documents):
