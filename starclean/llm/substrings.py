@@ -13,7 +13,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starclean.llm.columns import document_key, free_name, text_of, with_fields
+from starclean.llm.columns import KEY_TYPE, document_key, free_name, text_of, with_fields
 from starclean.llm.fm_index import FmIndex, Sequences
 from starclean.llm.tokens import (
     Hashes,
@@ -31,7 +31,10 @@ from starclean.operators.joins import lookup
 from starclean.operators.staging import Staged, freeing_shuffles, stage, stage_large, store
 from starclean.session import task_slots
 
-_KEY = "key struct<id: bigint, text_hash: bigint>"
+_KEY = f"key {KEY_TYPE}"
+
+# Shards shrink until every task has one, but no further than this.
+_SMALLEST_SHARD_WORDS = 20_000
 
 
 def remove_repeats(docs: DataFrame, window: int = 20, shard_words: int = 300_000) -> DataFrame:
@@ -142,12 +145,13 @@ def _deal_to_shards(passages: Staged, window: int, shard_words: int) -> DataFram
     An anchor with too many different passages is dissolved: its windows go to shards one by one. A
     shard with too many copies is dealt out over salts, each of which also gets the earliest copies.
     """
+    words, tasks = passages.metrics["words"] or 0, task_slots(passages.frame.sparkSession)
+    shard_words = min(shard_words, max(words // tasks, _SMALLEST_SHARD_WORDS))
     variety = passages.frame.groupBy("anchor").agg(F.count_distinct(F.xxhash64("text")).alias("texts"))
     crowded = variety.where(F.col("texts") * window * 8 > shard_words).selectExpr("anchor", "true AS is_crowded")
     singles = f"""transform(sequence(0, words - {window}), step -> named_struct('start', start + step,
         'words', {window}, 'text', array_join(slice(split(text, ' '), step + 1, {window}), ' ')))"""
-    n_shards = max((passages.metrics["words"] or 0) // shard_words, task_slots(passages.frame.sparkSession))
-    shard = f"pmod(if(is_crowded, xxhash64(text), xxhash64(anchor)), {n_shards}) AS shard"
+    shard = f"pmod(if(is_crowded, xxhash64(text), xxhash64(anchor)), {words // shard_words + 1}) AS shard"
     routed = (
         lookup(passages.frame, crowded, "anchor", spread_by=["key", "start"])
         .selectExpr("anchor", "is_crowded", "key", f"inline(if(is_crowded, {singles}, array((start, words, text))))")
