@@ -62,16 +62,19 @@ def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     return warehouse
 
 
+def _target(args: argparse.Namespace) -> Database | None:
+    if args.in_database and not args.jdbc_url:
+        raise SystemExit("--in-database needs --jdbc-url")
+    return _database(args) if args.in_database else None
+
+
 def _daily_options(args: argparse.Namespace) -> dict:
     return {"job_name": args.job_name, "lookback": args.lookback_hours, "snapshots": args.snapshots}
 
 
 def _clean_layer(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish clean places, products and facts, incrementally. The raw tables are left alone."""
-    if args.in_database and not args.jdbc_url:
-        raise SystemExit("--in-database needs --jdbc-url")
-    target = _database(args) if args.in_database else None
-    clean_layer.run_clean_layer(_warehouse(spark, args), args.merge_types, target=target, **_daily_options(args))
+    clean_layer.run_clean_layer(_warehouse(spark, args), args.merge_types, target=_target(args), **_daily_options(args))
 
 
 def _soft_delete(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -81,8 +84,8 @@ def _soft_delete(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep the clean facts current from files that land in a folder, or by polling the raw fact table."""
-    cleaner = FactCleaner(_warehouse(spark, args), args.clean_all, args.merge_types, args.job_name, args.landing)
-    trigger = Trigger(args.interval, args.once)
+    warehouse, trigger = _warehouse(spark, args), Trigger(args.interval, args.once)
+    cleaner = FactCleaner(warehouse, args.clean_all, args.merge_types, args.job_name, args.landing, _target(args))
     if args.landing:
         start_fact_stream(cleaner, arrivals(spark, args.landing, "price_fact"), trigger).awaitTermination()
     else:
@@ -159,6 +162,10 @@ def _add_mark(parser: argparse.ArgumentParser, job_name: str, lookback: timedelt
     parser.add_argument("--adopt-marks", action="store_true", help="continue from the marks among the raw tables")
 
 
+def _add_target(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--in-database", action="store_true", help="keep the clean tables and the mark in the database")
+
+
 def _add_trigger(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--interval", type=int, default=60, help="seconds between batches (default: %(default)s)")
     parser.add_argument("--once", action="store_true", help="stop when all rows that have arrived are processed")
@@ -176,7 +183,7 @@ def _add_daily_commands(commands) -> None:
     layer = _add_command(commands, "clean-layer", _clean_layer)
     _add_mark(layer, clean_layer.JOB_NAME, domain.LOOKBACK)
     layer.add_argument("--merge-types", action="store_true", help="merge products that are equal after cleaning")
-    layer.add_argument("--in-database", action="store_true", help="keep the clean tables and the mark in the database")
+    _add_target(layer)
 
     in_place = _add_command(commands, "soft-delete", _soft_delete)
     _add_mark(in_place, domain.DAILY_JOB, domain.LOOKBACK)
@@ -197,6 +204,7 @@ def _add_streaming_commands(commands) -> None:
     stream = _add_command(commands, "stream", _stream)
     _add_mark(stream, domain.STREAM_JOB, timedelta(0))
     _add_trigger(stream)
+    _add_target(stream)
     stream.add_argument("--landing", help="the folder in which fact files land; without it the raw table is polled")
     stream.add_argument("--clean-all", action="store_true", help="clean both dimensions too, and use their mappings")
     stream.add_argument("--merge-types", action="store_true", help="with --clean-all, merge products that are equal")

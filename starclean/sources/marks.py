@@ -76,10 +76,11 @@ class DatabaseMarks:
         self._spark = spark
         self._database = database
 
+    def stored(self, job: str) -> datetime | None:
+        return stored_mark(self._rows(), job) if self._database.has_table(self._spark, MARK_TABLE) else None
+
     def get(self, job: str) -> datetime:
-        if not self._database.has_table(self._spark, MARK_TABLE):
-            return INITIAL_MARK
-        return mark_of(self._rows(), job)
+        return self.stored(job) or INITIAL_MARK
 
     def _rows(self) -> DataFrame:
         """Spark compares the names, because some databases cannot compare long texts."""

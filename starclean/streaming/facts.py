@@ -15,10 +15,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starclean.domain import INITIAL_MARK, STREAM_JOB
 from starclean.jobs.dimensions import refresh_dimensions
-from starclean.jobs.fact_table import CLEAN_FACTS, CleanFactTable, upsert_newest
+from starclean.jobs.fact_table import CLEAN_FACTS, upsert_newest
+from starclean.jobs.layers import Layer, layer_in
 from starclean.operators.facts import FLAGS, after_mark, drop_incomplete, newest_time
 from starclean.operators.remap import Mappings, saved_mappings
 from starclean.session import concurrently
+from starclean.sources.database import Database
+from starclean.sources.marks import DatabaseMarks, MarkTable
 from starclean.sources.tables import by_quote_time
 from starclean.sources.warehouse import Warehouse
 from starclean.streaming.sources import EVERY_MINUTE, Trigger, decided_once, for_each_batch, landed
@@ -36,7 +39,7 @@ class FactCleaner:
     brought up to date first and give fresh mappings, and ``merge_types`` then merges duplicate
     products too. Stored facts follow any change of the mappings. If it undoes a merge, the quotes
     that were displaced are read again: from ``landing`` if the stream's files lie there, and
-    otherwise from the raw fact table.
+    otherwise from the raw fact table. With a ``target``, the clean tables and the mark are kept there.
     """
 
     warehouse: Warehouse
@@ -44,12 +47,17 @@ class FactCleaner:
     merge_types: bool = False
     job_name: str = STREAM_JOB
     landing: str | None = None
+    target: Database | None = None
+
+    @property
+    def layer(self) -> Layer:
+        return layer_in(self.warehouse, self.target)
 
     def __call__(self, batch: DataFrame) -> None:
         counting = _counting(batch)
         mappings, newest_read = concurrently(batch.sparkSession, self._mappings, partial(newest_time, counting))
-        CleanFactTable(self.warehouse).merge(counting, mappings, self._history)
-        self.warehouse.marks.advance([self.job_name], newest_read)
+        self.layer.merge(counting, mappings, self._history)
+        self.layer.marks.advance([self.job_name], newest_read)
 
     def _mappings(self) -> Mappings:
         if self.clean_all:
@@ -81,11 +89,11 @@ def start_table_poll(
     Facts that arrive with an older time are seen only within ``lookback``. A poll that finds nothing
     new publishes nothing.
     """
-    warehouse = cleaner.warehouse
-    _save_first_mark(warehouse, cleaner.job_name, start)
+    warehouse, marks = cleaner.warehouse, cleaner.layer.marks
+    _save_first_mark(warehouse, marks, cleaner.job_name, start)
 
     def poll(_tick: DataFrame, _batch_id: int) -> None:
-        since = warehouse.marks.get(cleaner.job_name) - lookback
+        since = marks.get(cleaner.job_name) - lookback
         arrived = warehouse.facts_since(since).where(after_mark(since))
         if not arrived.isEmpty():
             cleaner(arrived)
@@ -106,7 +114,8 @@ def start_from_mark(
     The saved mark moves with every publish. Rows are admitted by the mark of the very first start,
     though, so that a restart does not shut out rows that arrive after newer ones.
     """
-    first_mark = decided_once(warehouse, RECENT_FACTS, lambda: _save_first_mark(warehouse, job_name, start).isoformat())
+    decide = partial(_save_first_mark, warehouse, warehouse.marks, job_name, start)
+    first_mark = decided_once(warehouse, RECENT_FACTS, lambda: decide().isoformat())
     table = warehouse.table(RECENT_FACTS, by_quote_time(warehouse.spark))
 
     def publish(batch: DataFrame) -> None:
@@ -117,12 +126,12 @@ def start_from_mark(
     return trigger.start(for_each_batch(counting, publish), warehouse, RECENT_FACTS)
 
 
-def _save_first_mark(warehouse: Warehouse, job_name: str, start: Start) -> datetime:
+def _save_first_mark(warehouse: Warehouse, marks: MarkTable | DatabaseMarks, job_name: str, start: Start) -> datetime:
     """The job's stored mark. Without one, a mark before all raw facts, or at the newest, is stored."""
     if start not in ("earliest", "latest"):
         raise ValueError(f"start must be 'earliest' or 'latest', not {start!r}")
-    mark = warehouse.marks.stored(job_name)
+    mark = marks.stored(job_name)
     if mark is None:
         mark = (newest_time(warehouse.raw("price_fact")) if start == "latest" else None) or INITIAL_MARK
-        warehouse.marks.advance([job_name], mark)
+        marks.advance([job_name], mark)
     return mark

@@ -26,7 +26,7 @@ HOT_KEY_ROWS = Limit("spark.starclean.hotKeyRows", 5_000)
 TILE_ROWS = Limit("spark.starclean.tileRows", 2_000)
 
 # Names are grouped in waves if there are more than this many, with more than this many matches on average.
-UNCHECKED_NAMES = Limit("spark.starclean.uncheckedNames", 20_000)
+UNCHECKED_NAMES = Limit("spark.starclean.uncheckedNames", 5_000)
 PARTNERS_PER_NAME = Limit("spark.starclean.partnersPerName", 100)
 
 # The most values of one group that are sorted in a single task. Larger groups are ranked across tasks.

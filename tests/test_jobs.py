@@ -9,9 +9,9 @@ import pytest
 from starclean import cli
 from starclean.errors import CountMismatch
 from starclean.jobs import dimensions, fact_table, soft_delete
-from starclean.jobs.clean_layer import FolderLayer, run_clean_layer
-from starclean.jobs.database_layer import DatabaseLayer
+from starclean.jobs.clean_layer import run_clean_layer
 from starclean.jobs.fact_table import CleanFactTable
+from starclean.jobs.layers import layer_in
 from starclean.jobs.soft_delete import TypeMerge, run_soft_delete
 from starclean.jobs.table_check import run_table_check
 from starclean.schemas import PRICE_FACT, TABLES
@@ -85,7 +85,7 @@ def test_clean_layer_from_a_database_without_rules_and_back(spark, warehouse):
 @pytest.mark.parametrize("in_database", [False, True], ids=["in a folder", "in a database"])
 def test_a_block_rule_undoes_a_merge_and_brings_displaced_quotes_back(spark, raw, in_database):
     target = Database.embedded(spark) if in_database else None
-    layer = DatabaseLayer(raw.warehouse, target) if in_database else FolderLayer(raw.warehouse)
+    layer = layer_in(raw.warehouse, target)
 
     def run():
         run_clean_layer(raw.warehouse, target=target, snapshots=False)

@@ -108,6 +108,15 @@ def test_polling_a_database(spark, raw, frame):
     assert cleaner.warehouse.marks.get("stream") == day(5)
 
 
+def test_a_poll_can_keep_its_facts_and_mark_in_the_database(spark, raw, frame):
+    database = Database.embedded(spark)
+    for delivery in ([fact(1, 1), fact(2, 2, time=2)], [fact(3, 3), fact(4, 0, time=3)]):
+        database.write(frame(delivery, **PRICE_FACT), "price_fact", "append")
+        cli.main(["stream", "--jdbc-url", database.url, "--in-database", "--output", raw.output, "--once"])
+    assert rows_of(database.read(spark, CLEAN_FACTS), "id") == [(2,), (3,)]
+    assert rows_of(database.read(spark, "etl_checkpoint")) == [("stream", day(3))]
+
+
 def test_a_restart_still_takes_rows_that_are_older_than_the_saved_mark(raw, catch_up):
     raw.put(etl_checkpoint=[("stream", day(2)), ("daily", day(1))])
     raw.warehouse.adopt_raw_marks()
