@@ -11,6 +11,7 @@ from starclean.functions.text import padded_words, rule_key
 from starclean.operators.graphs import connected_components, follow_leaders
 from starclean.operators.joins import lookup, signature_join
 from starclean.operators.remap import remap
+from starclean.operators.sequences import with_consecutive_ids
 from starclean.operators.similarity.cosine import CosineIndex
 from starclean.operators.similarity.names import NAME, PAIR, distinct_names
 from starclean.operators.similarity.token_set import TokenSetIndex, token_set
@@ -21,6 +22,7 @@ from starclean.tuning import PARTNERS_PER_NAME, UNCHECKED_NAMES
 # What can be said about two names, strongest first. All but a block make them match.
 REASONS = ("block", "force", "cosine", "token_set")
 _PROBE_NAMES = 1_500
+_FAMILY_BUCKETS = 1_000
 
 
 @dataclass(frozen=True)
@@ -115,15 +117,39 @@ class NameMatcher:
             undecided = self.only(later._without(claimed).names)
         return union_all([*found, undecided._followers_within()])
 
+    def links(self) -> DataFrame:
+        """Enough of the matching pairs to connect the same names as all of them do.
+
+        Where names have many matches, they are grouped first. A follower is then linked to its leader,
+        so the other matches within a group add nothing, and a large group is compared only with the
+        names outside it.
+        """
+        if self._is_small() or not self._is_crowded():
+            return self.edges()
+        followers = materialize(self.followers())
+        members, families = _large_families(followers)
+        others = self._without(members)
+        found = [followers, materialize(others.edges())]
+        if families:
+            found.append(materialize(others.edges(self._among(members))))
+        # Any two families differ in some bit of their numbers, and no family differs from itself.
+        for bit in range(max(families - 1, 0).bit_length()):
+            clear, marked = (self._among(members.where(f"getbit(family, {bit}) = {value}")) for value in (0, 1))
+            found.append(materialize(clear.edges(marked)))
+        return union_all(pairs.toDF("a_first_id", "b_first_id") for pairs in found)
+
     def _followers_within(self) -> DataFrame:
         return follow_leaders(self.edges()).toDF("first_id", "leader_id")
 
+    def _among(self, names: DataFrame) -> "NameMatcher":
+        return self.only(stage(self.names.frame.join(names.select("first_id"), "first_id", "left_semi")))
+
     def _without(self, names: DataFrame) -> "NameMatcher":
         return self.only(stage(self.names.frame.join(names.select("first_id"), "first_id", "left_anti")))
 
     def _first_wave(self) -> "NameMatcher":
         """All names or, if they have too many pairs, the earlier half, as often as that takes."""
-        if self.names.rows <= UNCHECKED_NAMES.of(self.names.frame.sparkSession):
+        if self._is_small():
             return self
         wave = self
         while wave._is_crowded():
@@ -134,6 +160,9 @@ class NameMatcher:
             wave = self.only(earlier)
         return wave
 
+    def _is_small(self) -> bool:
+        return self.names.rows <= UNCHECKED_NAMES.of(self.names.frame.sparkSession)
+
     def _is_crowded(self) -> bool:
         """Whether the average name has too many matches, going by the matches among a few names."""
         spark, names = self.names.frame.sparkSession, self.names.rows
@@ -151,6 +180,16 @@ class NameMatcher:
         return evidence.groupBy("first_id").agg(alone).where("alone")
 
 
+def _large_families(followers: DataFrame) -> tuple[DataFrame, int]:
+    """``first_id`` and the ``family`` number from 0 of each name in a large group, and the number of those groups."""
+    most = PARTNERS_PER_NAME.of(followers.sparkSession)
+    leaders = stage(followers.groupBy("leader_id").count().where(F.col("count") > most).drop("count"))
+    bucket = F.pmod(F.xxhash64("leader_id"), F.lit(_FAMILY_BUCKETS))
+    numbered = stage(with_consecutive_ids(leaders.frame, bucket, ["leader_id"], "family", after=-1))
+    led = lookup(followers, numbered, "leader_id", "inner", spread_by=["first_id"]).select("first_id", "family")
+    return materialize(led.union(numbered.frame)), leaders.rows
+
+
 def with_leader(
     rows: DataFrame, name: Column, rules: DataFrame | None, cosine: float | None, order: str = "id"
 ) -> DataFrame:
@@ -172,7 +211,7 @@ def with_leader(
 
 def name_components(matcher: NameMatcher) -> DataFrame:
     """Each ``name`` with the smallest name, ``name_count`` and ``row_count`` of its chain of matches."""
-    names = remap(matcher.names.frame, {"first_id": connected_components(matcher.edges())}, spread_by=["name"])
+    names = remap(matcher.names.frame, {"first_id": connected_components(matcher.links())}, spread_by=["name"])
     components = names.groupBy("first_id").agg(
         F.min("name").alias("component"), F.count("*").alias("name_count"), F.sum("row_count").alias("row_count")
     )

@@ -104,3 +104,14 @@ def leaders(ids, matches):
 def name_leaders(name_of, rules, threshold):
     reason = match_reasons(list(name_of.values()), rules, threshold)
     return leaders(name_of, lambda a, b: reason(name_of[a], name_of[b]) not in (None, "block"))
+
+
+def components(edges) -> set[frozenset]:
+    """The sets of nodes that chains of edges connect."""
+    component = {node: {node} for edge in edges for node in edge}
+    for a, b in edges:
+        smaller, larger = sorted((component[a], component[b]), key=len)
+        if smaller is not larger:
+            larger |= smaller
+            component.update(dict.fromkeys(smaller, larger))
+    return set(map(frozenset, {id(members): members for members in component.values()}.values()))

@@ -34,13 +34,7 @@ def test_follow_leaders(frame, edges):
 
 @pytest.mark.parametrize("edges", GRAPHS.values(), ids=GRAPHS)
 def test_connected_components(frame, edges):
-    component = {node: {node} for edge in edges for node in edge}
-    for a, b in edges:
-        smaller, larger = sorted((component[a], component[b]), key=len)
-        if smaller is not larger:
-            larger |= smaller
-            component.update(dict.fromkeys(smaller, larger))
-    components = {id(members): members for members in component.values()}.values()
+    components = brute_force.components(edges)
     expected = sorted((node, root) for root, *others in map(sorted, components) for node in others)
     assert rows_of(connected_components(frame(edges, a="bigint", b="bigint")).frame) == expected
 

@@ -175,3 +175,25 @@ def test_matching_is_not_transitive_but_components_are(frame, staged):
         ("red ring", "red", 3, 4),
         ("ring", "red", 3, 4),
     ]
+
+
+def test_families_are_linked_to_each_other_without_their_inner_pairs(staged, configure):
+    configure(UNCHECKED_NAMES, 100)
+    configure(PARTNERS_PER_NAME, 20)
+    stems = ("plain gold wedding ring with an engraving", "heavy silver bracelet from the old workshop")
+    stems += ("sealed bullion ingot of highest fineness",)
+    names = [f"{stem} {family}{number:02}" for family, stem in enumerate(stems) for number in range(40)]
+    # The first follows the rings and also matches the ingots. The next three hang on a bracelet that does not lead.
+    names += [f"{stems[0]} 000 {stems[2]} 211", "133", "133 pendant", "pendant", "coin"]
+    matcher = NameMatcher.build(staged(names), None, None)
+    links, edges = ({frozenset(pair) for pair in rows_of(pairs)} for pairs in (matcher.links(), matcher.edges()))
+    assert links <= edges and len(links) < len(edges) / 10
+    assert brute_force.components(links) == brute_force.components(edges)
+
+
+def test_components_do_not_depend_on_the_limits(staged, rule_table, configure):
+    matcher = NameMatcher.build(staged(misspelt_names(2, 120) + RULED_NAMES), rule_table(RULES), 0.9)
+    expected = rows_of(name_components(matcher))
+    configure(UNCHECKED_NAMES, 100)
+    configure(PARTNERS_PER_NAME, 4)
+    assert rows_of(name_components(matcher)) == expected
