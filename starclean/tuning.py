@@ -26,6 +26,7 @@ HOT_KEY_ROWS = Limit("spark.starclean.hotKeyRows", 5_000)
 TILE_ROWS = Limit("spark.starclean.tileRows", 2_000)
 
 # Names are grouped in waves if there are more than this many, with more than this many matches on average.
+# Components then skip the pairs within each group that has more followers than the second number.
 UNCHECKED_NAMES = Limit("spark.starclean.uncheckedNames", 5_000)
 PARTNERS_PER_NAME = Limit("spark.starclean.partnersPerName", 100)
 
