@@ -21,9 +21,13 @@ from starclean.tuning import PARTNERS_PER_NAME, UNCHECKED_NAMES
 
 # What can be said about two names, strongest first. All but a block make them match.
 REASONS = ("block", "force", "cosine", "token_set")
-_PROBE_NAMES = 1_500
 _FAMILY_BUCKETS = 1_000
 
+# A probe lists all pairs of a family among its names. So a small one goes first, and decides if it finds enough.
+_PROBE_NAMES = 1_500
+_FIRST_PROBE_NAMES = 150
+_CONVINCING_PAIRS = 100
+
 
 @dataclass(frozen=True)
 class RuleIndex:
@@ -165,9 +169,17 @@ class NameMatcher:
 
     def _is_crowded(self) -> bool:
         """Whether the average name has too many matches, going by the matches among a few names."""
-        spark, names = self.names.frame.sparkSession, self.names.rows
-        probes = stage(self.names.frame.where(f"pmod(xxhash64(name), {names}) < {_PROBE_NAMES}"))
-        return 2 * self.only(probes).edges().count() * names > PARTNERS_PER_NAME.of(spark) * probes.rows**2
+        most = PARTNERS_PER_NAME.of(self.names.frame.sparkSession)
+        pairs, partners = self._probe(_FIRST_PROBE_NAMES)
+        if self.names.rows > _FIRST_PROBE_NAMES and (pairs < _CONVINCING_PAIRS or partners <= most):
+            _, partners = self._probe(_PROBE_NAMES)
+        return partners > most
+
+    def _probe(self, size: int) -> tuple[int, float]:
+        """The matching pairs among about ``size`` names, and the matches per name that they suggest among all."""
+        probes = stage(self.names.frame.where(f"pmod(xxhash64(name), {self.names.rows}) < {size}"))
+        pairs = self.only(probes).edges().count()
+        return pairs, 2 * pairs * self.names.rows / max(probes.rows, 1) ** 2
 
     def loners(self) -> DataFrame:
         """``first_id`` of the names that do not match themselves: blank ones, or by a rule."""
