@@ -38,3 +38,28 @@ def test_hits_equal_those_of_an_exhaustive_search(documents, prose, sizes):
 @pytest.mark.parametrize(("rows", "asked"), [([], [(1, "a")]), ([(1, "a")], []), ([(1, None)], [(1, "")])])
 def test_nothing_to_search_or_to_ask(documents, rows, asked):
     assert search_top_k(documents(rows), documents(asked).withColumnRenamed("doc_id", "query_id")).collect() == []
+
+
+def test_lists_of_middling_length_are_not_walked(monkeypatch):
+    random = np.random.default_rng(1)
+    scores = (random.random((300, 2_000)) < 0.3) * random.integers(1, 2**34, (300, 2_000))
+    index = ShardIndex(*np.nonzero(scores), scores[np.nonzero(scores)], *scores.shape)
+    walked, walk = [], index._walk
+    monkeypatch.setattr(index, "_walk", lambda terms, sums: walked.extend(terms) or walk(terms, sums))
+    docs, found = index.search(np.arange(300), k=10)
+    assert sorted(found)[-10:] == sorted(scores.sum(axis=0))[-10:] and (found == scores.sum(axis=0)[docs]).all()
+    assert not walked and index.table.nbytes <= 8 * np.count_nonzero(scores)
+
+
+@pytest.mark.parametrize("known_threshold", [False, True])
+def test_rounded_bounds_lose_no_hit_that_leads_by_one_unit(known_threshold):
+    random = np.random.default_rng(2)
+    held = random.random((400, 999)) < 1 / np.arange(1, 401)[:, None] ** 0.5
+    held[:, :30] = True
+    scores = held * (2**27 * np.arange(1, 401)[:, None] + random.integers(0, 2, held.shape))
+    index = ShardIndex(*np.nonzero(scores), scores[np.nonzero(scores)], *scores.shape)
+    for query in held.T[25:75]:
+        full = scores[query].sum(axis=0)
+        tenth = np.sort(full)[-10]
+        docs, found = index.search(np.flatnonzero(query), 10, tenth if known_threshold else None)
+        assert set(np.flatnonzero(full >= tenth)) <= set(docs) and (found == full[docs]).all()
