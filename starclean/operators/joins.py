@@ -9,6 +9,9 @@ from starclean.operators.staging import Staged, stage
 from starclean.session import task_slots
 from starclean.tuning import BROADCAST_BYTES, HOT_KEY_ROWS, TILE_ROWS
 
+# A task holds one side of a tile in memory, so tiles never grow beyond this many rows.
+_LARGEST_TILE = 100_000
+
 
 def lookup(
     rows: DataFrame,
@@ -80,13 +83,20 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return loads.where("load > 1").selectExpr("_key_hash", "ceil(4 * load) AS _salts")
 
 
-def signature_join(left: DataFrame, right: DataFrame, condition: Column, names: int) -> DataFrame:
+def signature_join(
+    left: DataFrame, right: DataFrame, condition: Column, names: int, screen: Column | None = None
+) -> DataFrame:
     """Pair rows that have the same ``signature`` and meet ``condition``.
 
     Both sides have the columns ``signature`` and ``name``, and ``names`` bounds the number of
     distinct names on either side. In ``condition`` and in the result, the other columns carry
-    the prefixes ``a_`` (left) and ``b_`` (right). A signature with many names is cut into a grid
-    of tiles, so that a join key never holds much more than a tile's rows of either side.
+    the prefixes ``a_`` (left) and ``b_`` (right). A signature with over a quarter of one task's share
+    of all comparisons is cut into a grid of tiles. Tiles thus grow with the input, and the number of
+    tiles to which a row is copied does not.
+
+    ``screen`` is a cheap further condition that reads only ``b_block`` and ``b_sketch`` of the right side.
+    In a large join, rows of one block are packed together, so that the screen rules out a whole block at
+    once or runs over its sketches, and only the rows that pass it are unpacked.
     """
     tile = TILE_ROWS.of(left.sparkSession)
     keys = ["signature"]
@@ -99,19 +109,27 @@ def signature_join(left: DataFrame, right: DataFrame, condition: Column, names:
     def prefixed(side: DataFrame, prefix: str) -> DataFrame:
         return side.toDF(*(name if name in keys else prefix + name for name in side.columns))
 
-    return prefixed(left, "a_").join(prefixed(right, "b_").hint("merge"), keys).where(condition)
+    left, right = prefixed(left, "a_"), prefixed(right, "b_")
+    if screen is not None and names > tile:
+        return _screened_join(left, right, keys, screen).where(condition)
+    return left.join(right.hint("merge"), keys).where(condition if screen is None else screen & condition)
 
 
-def _tile_grids(left: DataFrame, right: DataFrame, tile: int) -> DataFrame:
+def _screened_join(left: DataFrame, right: DataFrame, keys: list[str], screen: Column) -> DataFrame:
+    row = F.struct(*right.drop(*keys, "b_block", "b_sketch").columns, F.col("b_sketch").alias("_sketch"))
+    grouped = right.repartition(task_slots(right.sparkSession), *keys).groupBy(*keys, "b_block")
+    blocks = grouped.agg(F.collect_list(row).alias("_rows")).selectExpr("*", "_rows._sketch AS _sketches")
+    pairs = left.join(blocks.hint("merge"), keys).selectExpr("*", "posexplode(_sketches) AS (_place, b_sketch)")
+    return pairs.where(screen).selectExpr(*left.columns, "b_block", "b_sketch", "inline(array(_rows[_place]))")
+
+
+def _tile_grids(left: DataFrame, right: DataFrame, least_tile: int) -> DataFrame:
     sides = left.selectExpr("signature", "true AS is_left").union(right.selectExpr("signature", "false"))
-    return (
-        sides.groupBy("signature")
-        .agg(
-            F.expr(f"ceil(count_if(is_left) / {tile}) AS tile_rows"),
-            F.expr(f"ceil(count_if(NOT is_left) / {tile}) AS tile_columns"),
-        )
-        .where("tile_rows * tile_columns > 1")
-    )
+    counts = sides.groupBy("signature").agg(F.expr("count_if(is_left) AS a"), F.expr("count_if(NOT is_left) AS b"))
+    quarter_share = f"sum(double(a) * b) / {4 * task_slots(left.sparkSession)}"
+    side = counts.selectExpr(f"greatest(least(sqrt({quarter_share}), {_LARGEST_TILE}), {least_tile})").scalar()
+    lines = F.ceil(F.col("a") / side).alias("tile_rows"), F.ceil(F.col("b") / side).alias("tile_columns")
+    return counts.select("signature", *lines).where("tile_rows * tile_columns > 1")
 
 
 def _place_on_grid(side: DataFrame, grids: Staged, own: str, across: str) -> DataFrame:

@@ -13,7 +13,7 @@ from starclean.operators.joins import lookup, signature_join
 from starclean.operators.remap import remap
 from starclean.operators.sequences import with_consecutive_ids
 from starclean.operators.similarity.cosine import CosineIndex
-from starclean.operators.similarity.names import NAME, PAIR, distinct_names
+from starclean.operators.similarity.names import NAME, PAIR, distinct_names, spread
 from starclean.operators.similarity.token_set import TokenSetIndex, token_set
 from starclean.operators.staging import Staged, materialize, stage, union_all
 from starclean.session import concurrently
@@ -40,7 +40,7 @@ class RuleIndex:
     def build(cls, names: Staged, rules: DataFrame) -> "RuleIndex":
         known = rules.where("kind IN ('block', 'force')")
         both_ways = known.selectExpr("stack(2, a, b, b, a) AS (own_key, other_key)", "kind").distinct()
-        keyed = names.frame.select(*NAME, rule_key("name").alias("own_key"))
+        keyed = spread(names).select(*NAME, rule_key("name").alias("own_key"))
         covered = stage(lookup(keyed, both_ways, "own_key", "inner", spread_by=NAME))
         return cls(covered.frame, covered.rows)
 

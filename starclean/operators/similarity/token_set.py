@@ -9,7 +9,9 @@ pair can only score high in one of two ways, and each gives signatures that such
 * A and B are few deletions apart. A deletion destroys at most two letter pairs, whatever the
   order of the tokens, so the names share one of their rarest letter pairs.
 
-Bitmaps of letters and letter pairs reject most candidates inside the join; the rest are scored.
+Bitmaps of letters and letter pairs reject most candidates inside the join; the rest are scored. For the
+second way, each item flips a bit rather than setting it. Shared items then cancel out and cannot hide a
+difference, and two bitmaps still differ in no more bits than the names do in items.
 """
 
 from dataclasses import dataclass
@@ -71,7 +73,8 @@ class TokenSetIndex:
 
     def pairs(self) -> DataFrame:
         """Every two distinct names that reach the threshold, with their ``score``."""
-        candidates = self._candidates(self, "if(a_is_token, a_first_id != b_first_id, a_first_id < b_first_id)")
+        once = "if(a_is_token OR a_length < b_block, a_first_id != b_first_id, a_first_id < b_first_id)"
+        candidates = self._candidates(self, once, blocks="a_is_token OR a_length <= b_block")
         # The score is symmetric, so the tokens need not stay with their names; they only need a fixed order.
         tokens = ("least(a_tokens, b_tokens) AS a_tokens", "greatest(a_tokens, b_tokens) AS b_tokens")
         return self._scored(ordered_pairs(candidates, *tokens))
@@ -83,20 +86,23 @@ class TokenSetIndex:
         mirrored = contained_here.toDF("b_first_id", "b_name", "a_first_id", "a_name", "b_tokens", "a_tokens")
         return self._scored(self._candidates(other, "true").unionByName(mirrored))
 
-    def _candidates(self, other: "TokenSetIndex", wanted: str) -> DataFrame:
-        """Pairs that share a signature, meet the SQL condition ``wanted`` and pass the bitmaps; with repeats."""
+    def _candidates(self, other: "TokenSetIndex", wanted: str, blocks: str = "true") -> DataFrame:
+        """Pairs that share a signature, meet two SQL conditions and pass the bitmaps; with repeats.
+
+        Of the other name, ``blocks`` may read only ``b_block``, which is its length.
+        """
         tolerance = _Tolerance(self.threshold)
-        deletions = f"{tolerance.deletions}D * (a_length + b_length)"
+        deletions = f"{tolerance.deletions}D * (double(a_length) + b_block)"
+        screen = f"""({blocks}) AND (a_is_token OR abs(a_length - b_block) <= {deletions})
+            AND (a_is_token OR bit_count(a_sketch ^ b_sketch) <= {deletions})"""
         only_in_a = " + ".join(f"bit_count(a_pairs{word} & ~b_pairs{word})" for word in range(_PAIR_WORDS))
         not_in_both = " + ".join(f"bit_count(a_pairs{word} ^ b_pairs{word})" for word in range(_PAIR_WORDS))
         filters = f"""({wanted}) AND if(
             a_is_token,
             {only_in_a} <= {tolerance.own_deletions}D * a_length,
-            abs(a_length - b_length) <= {deletions}
-                AND bit_count(a_letters ^ b_letters) <= {deletions}
-                AND {not_in_both} <= 3 * {deletions})"""
-        size = max(self.size, other.size)
-        joined = signature_join(self.profiles.where("is_rare"), other.profiles, F.expr(filters), size)
+            bit_count(a_letters ^ b_letters) <= {deletions} AND {not_in_both} <= 3 * floor({deletions}))"""
+        left, right = self.profiles.where("is_rare"), other.profiles.withColumnRenamed("length", "block")
+        joined = signature_join(left, right, F.expr(filters), max(self.size, other.size), F.expr(screen))
         return joined.select(*PAIR, "a_tokens", "b_tokens")
 
     def _scored(self, candidates: DataFrame) -> DataFrame:
@@ -123,17 +129,28 @@ def _bitmap_sql(items: str, word: int = 0, words: int = 1) -> str:
     return f"coalesce(aggregate({items}, 0L, (bits, item) -> bits | {bit}), 0)"
 
 
+def _parity_sql(items: str, word: int = 0, words: int = 1, seed: int = 0) -> str:
+    """SQL for one 64-bit word of a bitmap in which each of an array's items flips a bit."""
+    bit = f"shiftleft(bigint(pmod(xxhash64(item), {words}) = {word}), pmod(hash(item, {seed}), 64))"
+    return f"coalesce(aggregate({items}, 0L, (bits, item) -> bits ^ {bit}), 0)"
+
+
 def _pieces(names: Staged) -> DataFrame:
     """A row for each token and letter pair (``piece``) of a name, with the name's tokens and bitmaps.
 
     A token is marked by a leading ``#``, which no letter pair has and which stands in for its space.
     """
     texts = evaluate_once(spread(names), tokens=F.array_join(token_set("name"), " ")).where("tokens != ''")
-    described = evaluate_once(texts, pairs=F.array_distinct(letter_pairs(padded_words("tokens")))).selectExpr(
+    pairs, in_order = F.array_distinct(letter_pairs(padded_words("tokens"))), F.sort_array(F.split("tokens", ""))
+    # Each further use of a letter is an item of its own.
+    uses = F.expr("transform(in_order, (letter, i) -> xxhash64(letter, i - array_position(in_order, letter)))")
+    described = evaluate_once(evaluate_once(texts, pairs=pairs, in_order=in_order), uses=uses).selectExpr(
         *NAME,
         "tokens",
         "length(tokens) AS length",
-        _bitmap_sql("split(tokens, '')") + " AS letters",
+        f"{_parity_sql('uses')} AS sketch",
+        f"{_parity_sql('uses', seed=1)} AS letters",
+        *(f"{_parity_sql('pairs', word, _PAIR_WORDS)} AS flipped{word}" for word in range(_PAIR_WORDS)),
         *(f"{_bitmap_sql('pairs', word, _PAIR_WORDS)} AS pairs{word}" for word in range(_PAIR_WORDS)),
         "pairs || split('#' || replace(tokens, ' ', ' #'), ' ') AS pieces",
     )
@@ -152,9 +169,12 @@ def _signatures(names: Staged, tolerance: _Tolerance) -> DataFrame:
         PARTITION BY first_id, name, is_token ORDER BY frequency, piece
         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)"""
     bearable_loss = f"length * if(is_token, {tolerance.own_deletions}D, {tolerance.lost_pairs}D)"
+    words = range(_PAIR_WORDS)
     return (
         lookup(pieces, frequencies, "piece", "inner", spread_by=NAME)
         .selectExpr("*", "xxhash64(piece) AS signature", "startswith(piece, '#') AS is_token")
         .selectExpr("* EXCEPT (piece, frequency)", f"{rarer_weight} <= {bearable_loss} AS is_rare")
         .where("is_token OR is_rare")
+        .withColumns({f"pairs{word}": F.expr(f"if(is_token, pairs{word}, flipped{word})") for word in words})
+        .drop(*(f"flipped{word}" for word in words))
     )

@@ -22,7 +22,7 @@ BROADCAST_BYTES = Limit("spark.starclean.broadcastBytes", 64 * 1024 * 1024)
 # A join key with at most this many rows is never salted, whatever its share of the table.
 HOT_KEY_ROWS = Limit("spark.starclean.hotKeyRows", 5_000)
 
-# The names on one side of a tile of a similarity join.
+# The names on one side of the smallest tile of a similarity join. Larger joins get larger tiles.
 TILE_ROWS = Limit("spark.starclean.tileRows", 2_000)
 
 # Names are grouped in waves if there are more than this many, with more than this many matches on average.

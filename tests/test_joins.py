@@ -52,3 +52,24 @@ def test_tiles_pair_every_two_rows_once(spark, configure):
     pairs = signature_join(rows, rows, F.expr("a_name < b_name"), names=60)
     expected = [(a, b) for a in range(60) for b in range(a + 1, 60) if b < 40 or a // 2 == b // 2]
     assert "tile_row" in pairs.columns and rows_of(pairs, "a_name", "b_name") == expected
+
+
+def test_copies_of_a_row_do_not_grow_with_the_join(spark, configure):
+    def tile_columns(names):
+        rows = spark.range(names).selectExpr("id AS name", "id % 3 AS signature")
+        pairs = signature_join(rows, rows, F.expr("a_name < b_name"), names)
+        assert pairs.count() == names * (names // 3 - 1) // 2
+        return pairs.select("tile_column").distinct().count()
+
+    configure(TILE_ROWS, 5)
+    assert tile_columns(1_500) == tile_columns(300) > 1
+
+
+@pytest.mark.parametrize("tile", [7, 1_000])
+def test_a_screen_pairs_the_same_rows_whether_or_not_they_are_packed(spark, configure, tile):
+    configure(TILE_ROWS, tile)
+    rows = spark.range(90).selectExpr("id AS name", "id % 2 AS signature", "id % 5 AS block", "id % 3 AS sketch")
+    screen = F.expr("a_block <= b_block AND a_sketch != b_sketch")
+    pairs = signature_join(rows, rows, F.expr("a_name < b_name"), 90, screen)
+    expected = [(a, b) for a in range(90) for b in range(a + 2, 90, 2) if a % 5 <= b % 5 and a % 3 != b % 3]
+    assert rows_of(pairs, "a_name", "b_name") == expected

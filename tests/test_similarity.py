@@ -197,3 +197,10 @@ def test_components_do_not_depend_on_the_limits(staged, rule_table, configure):
     configure(UNCHECKED_NAMES, 100)
     configure(PARTNERS_PER_NAME, 4)
     assert rows_of(name_components(matcher)) == expected
+
+
+def test_names_that_use_the_same_letters_unequally_often_are_not_scored(staged):
+    names = ["a" * count + "b" * (30 - count) for count in (5, 15, 25, 24)]
+    index = TokenSetIndex.build(staged(names), 90)
+    pairs = index._candidates(index, "a_first_id < b_first_id").distinct()
+    assert rows_of(pairs, "a_first_id", "b_first_id") == [(2, 3)]
