@@ -11,12 +11,13 @@ filters follow from that, and neither can lose a pair:
   few bit planes, their masses rounded down. Counting bits gives a mass that the other name
   surely lacks, which rejects nearly all remaining candidates inside the join.
 
-A pair that passes both is scored once, at its rarest shared gram.
+A name enters the join once for each of its signatures, so it does that as a number with its bitmaps.
+Texts and vectors are fetched only for the distinct pairs that pass both filters.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starclean.operators.joins import signature_join
@@ -31,9 +32,17 @@ _MARGIN = 1e-8
 
 # A bitmap has _WORDS words of 64 bits. The planes count squared TF-IDF in units of _STEP.
 _WORDS = 4
-_PLANES = 4
+_PLANES = 5
 _STEP = 2.0
 
+# Grams whose reaches round up to the same multiple of this are screened together.
+_BLOCK_REACH = 1 / 32
+
+# The vectors that a task holds while it scores pairs.
+_VECTORS_PER_TASK = 50_000
+
+_NUMBERED = ("first_id", "number AS name")
+
 
 @dataclass(frozen=True)
 class CosineIndex:
@@ -49,42 +58,65 @@ class CosineIndex:
         if not 0 < threshold <= 1:
             raise ValueError(f"the cosine threshold must lie in (0, 1], not {threshold}")
         scores = gram_scores(names, vocabulary or fit_vocabulary(names))
-        return cls(materialize(_profiles(scores, threshold)), names.rows, threshold)
+        numbered = _profiles(scores, threshold).withColumn("number", F.monotonically_increasing_id())
+        return cls(materialize(numbered), names.rows, threshold)
 
     def pairs(self) -> DataFrame:
         """Every two distinct names that reach the threshold, with their ``cosine``."""
         # The greater of a pair's two reaches is at least the root of their product, so its side is shorter.
         left, right = self._postings(self.threshold**2), self._postings(self.threshold)
         once = "a_reach < b_reach OR a_reach = b_reach AND a_first_id < b_first_id"
-        return ordered_pairs(self._scored(left, right, once, self.size), "cosine")
+        return ordered_pairs(self._scored(self, left, right, once, self._screen("a_reach <= b_block")), "cosine")
 
     def pairs_sharing(self, signatures: DataFrame) -> DataFrame:
-        """Those pairs whose names share one of the ascending ``signatures`` that are given for each ``name``."""
+        """Those pairs whose names share one of the ``signatures`` that are given for each ``name``."""
         # The rarest gram reaches over the whole name, and so do its bitmaps.
-        whole = self.profiles.selectExpr(*NAME, "vector", "inline(slice(prefix, 1, 1))").drop("signature")
-        side = whole.join(signatures, "name").selectExpr("*", "explode(signatures) AS signature")
-        return ordered_pairs(self._scored(side, side, "a_first_id < b_first_id", self.size), "cosine")
+        signed = self.profiles.join(signatures, "name")
+        whole = signed.selectExpr(*_NUMBERED, "signatures", "inline(slice(prefix, 1, 1))")
+        side = whole.selectExpr("* EXCEPT (signature, signatures)", "explode(signatures) AS signature")
+        return ordered_pairs(self._scored(self, side, side, "a_first_id < b_first_id"), "cosine")
 
     def matches(self, other: "CosineIndex") -> DataFrame:
         """Every name here (``a``) with every name of ``other`` (``b``) that reaches the threshold."""
         least = self.threshold**2
-        return self._scored(self._postings(least), other._postings(least), "true", max(self.size, other.size))
+        return self._scored(other, self._postings(least), other._postings(least), "true", self._screen("true"))
 
     def _postings(self, least_reach: float) -> DataFrame:
-        columns = (*NAME, "vector", "prefix.signature AS signatures", "inline(prefix)")
-        return self.profiles.selectExpr(*columns).where(f"reach >= {least_reach - _MARGIN}D")
-
-    def _scored(self, left: DataFrame, right: DataFrame, wanted: str, size: int) -> DataFrame:
-        filters = f"""a_reach * b_reach >= {self.threshold**2 - _MARGIN}D AND ({wanted})
-            AND {_shared_mass_bound("a", "b")} * {_shared_mass_bound("b", "a")} >= {self.threshold**2 - _MARGIN}D
-            AND get(array_intersect(a_signatures, b_signatures), 0) = signature"""
+        postings = self.profiles.selectExpr(*_NUMBERED, "inline(prefix)").where(f"reach >= {least_reach - _MARGIN}D")
+        block = f"ceil(reach / {_BLOCK_REACH}D) * {_BLOCK_REACH}D AS block"
+        return postings.selectExpr("*", block, f"{_folded('grams')} AS sketch")
+
+    def _screen(self, wanted: str) -> Column:
+        """Both filters in a coarse form: with side ``b``'s reach rounded up, and bitmaps folded into one word."""
+        least = f"{self.threshold**2 - _MARGIN}D"
+        absent = (f"{2**plane}D * bit_count({_folded(f'a_plane{plane}_')} & ~b_sketch)" for plane in range(_PLANES))
+        mass = f"(a_reach - a_step * ({' + '.join(absent)}))"
+        return F.expr(f"({wanted}) AND a_reach * b_block >= {least} AND {mass} * b_block >= {least}")
+
+    def _vectors(self, side: str) -> DataFrame:
+        return self.profiles.selectExpr(*(f"{column} AS {side}_{column}" for column in ("number", *NAME, "vector")))
+
+    def _scored(
+        self, other: "CosineIndex", left: DataFrame, right: DataFrame, wanted: str, screen: Column | None = None
+    ) -> DataFrame:
+        least = f"{self.threshold**2 - _MARGIN}D"
+        a_mass, b_mass = _shared_mass_bound("a", "b"), _shared_mass_bound("b", "a")
+        filters = f"a_reach * b_reach >= {least} AND ({wanted}) AND {a_mass} * {b_mass} >= {least}"
         cosine = f"round(sum(a_vector[gram] * b_vector[gram]), {_DECIMALS}) AS cosine"
+        # With few tasks, the copies of a vector that go to one of them lie together and compress to about one.
+        tasks = max(other.size // _VECTORS_PER_TASK, self.profiles.sparkSession.sparkContext.defaultParallelism)
         return (
-            signature_join(left, right, F.expr(filters), size)
+            signature_join(left, right, F.expr(filters), max(self.size, other.size), screen)
+            .selectExpr("a_name AS a_number", "b_name AS b_number")
+            .distinct()
+            .join(self._vectors("a").hint("merge"), "a_number")
+            .repartition(tasks, "b_number")
+            .join(other._vectors("b").repartition(tasks, "b_number").hint("shuffle_hash"), "b_number")
             .selectExpr("*", "explode(array_intersect(map_keys(a_vector), map_keys(b_vector))) AS gram")
-            .groupBy(*PAIR)
+            .groupBy("b_number", *PAIR)
             .agg(F.expr(cosine))
             .where(f"cosine >= {self.threshold}D")
+            .drop("b_number")
         )
 
 
@@ -120,6 +152,11 @@ def _profiles(scores: DataFrame, threshold: float) -> DataFrame:
     )
 
 
+def _folded(bitmap: str) -> str:
+    """SQL for the words of a bitmap laid over each other."""
+    return f"({' | '.join(f'{bitmap}{word}' for word in range(_WORDS))})"
+
+
 def _shared_mass_bound(own: str, other: str) -> str:
     """SQL for the most mass that side ``own`` of a candidate pair can have on shared grams."""
 

@@ -7,6 +7,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from starclean.operators.joins import signature_join
 from starclean.operators.similarity import matching
 from starclean.operators.similarity.approximate import approximate_pairs
 from starclean.operators.similarity.cosine import CosineIndex, best_matches
@@ -199,6 +200,18 @@ def test_components_do_not_depend_on_the_limits(staged, rule_table, configure):
     assert rows_of(name_components(matcher)) == expected
 
 
+def test_vectors_and_band_lists_are_not_copied_for_every_signature(staged, monkeypatch):
+    def watched(left, right, *rest):
+        kinds.update(kind for _, kind in left.dtypes + right.dtypes)
+        return signature_join(left, right, *rest)
+
+    kinds, names = set(), ["plain gold ring", "plain gold rings", "coin"]
+    monkeypatch.setattr("starclean.operators.similarity.cosine.signature_join", watched)
+    pairs = named_pairs(approximate_pairs(staged(names), 0.75))
+    assert_same_rows(rows_of(pairs), brute_force.cosine_pairs(names, 0.75))
+    assert kinds == {"bigint", "double"}
+
+
 def test_names_that_use_the_same_letters_unequally_often_are_not_scored(staged):
     names = ["a" * count + "b" * (30 - count) for count in (5, 15, 25, 24)]
     index = TokenSetIndex.build(staged(names), 90)
