@@ -9,6 +9,7 @@ from starclean.jobs.fact_table import CleanFactTable
 from starclean.operators import tracked_quartiles
 from starclean.operators.facts import current_quotes
 from starclean.schemas import PRICE_FACT
+from starclean.tuning import BROADCAST_BYTES
 from tests.compare import assert_flags_fit_approximate_fences, rows_of
 from tests.warehouses import fact
 
@@ -60,3 +61,24 @@ def test_stored_facts_follow_redirects_that_come_change_and_go(raw, frame):
         mappings = dict.fromkeys(("type_id", "location_id"), frame(redirects, old_id="bigint", new_id="bigint"))
         clean.merge(history.where("id < 3") if step else history, mappings, lambda: history)
         assert rows_of(clean.read()) == rows_of(current_quotes(history, mappings))
+
+
+@pytest.fixture
+def compared(monkeypatch):
+    """The number of rows in each search for newest versions."""
+    counts, newest = [], fact_table.newest
+    monkeypatch.setattr(fact_table, "newest", lambda rows: counts.append(rows.count()) or newest(rows))
+    return counts
+
+
+@pytest.mark.parametrize(("broadcast_bytes", "contested"), [(2**20, 24), (64 * 4, 44), (0, 200)])
+def test_late_rows_are_compared_only_with_their_own_quotes(raw, frame, configure, compared, broadcast_bytes, contested):
+    stored = [fact(id, type=id // 5, time=id % 5) for id in range(200)]
+    late = [fact(200 + time, 1, time=time, buy=None if time == 4 else 100.0) for time in range(1, 5)]
+    arriving = [*late, *(fact(300 + type, 1, type=type, time=0) for type in range(20))]
+    clean = CleanFactTable(raw.warehouse)
+    clean.merge(frame(stored, **PRICE_FACT), {})
+    configure(BROADCAST_BYTES, broadcast_bytes)
+    clean.merge(frame(arriving, **PRICE_FACT), {})
+    assert compared[1:] == [len(arriving) + contested]
+    assert rows_of(clean.read()) == rows_of(current_quotes(frame(stored + arriving, **PRICE_FACT), {}))
