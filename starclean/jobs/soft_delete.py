@@ -68,8 +68,8 @@ def run_soft_delete(
     facts = tables["price_fact"]
 
     def snapshot_steps(tag: str) -> list:
-        wanted = CLEANED_TABLES if snapshots else ()
-        return [partial(warehouse.snapshots.save, warehouse.current(name), name, tag) for name in wanted]
+        wanted, save = CLEANED_TABLES if snapshots else (), warehouse.snapshots.save
+        return [partial(save, warehouse.current(name), name, tag, compressed=name == "price_fact") for name in wanted]
 
     places, products, quartiles, newest_read, *_ = concurrently(
         spark,

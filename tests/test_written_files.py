@@ -4,6 +4,7 @@ import gzip
 from pathlib import Path
 
 from starclean.jobs.clean_layer import run_clean_layer
+from starclean.jobs.soft_delete import run_soft_delete
 from starclean.schemas import PRICE_FACT
 from tests.compare import rows_of
 from tests.warehouses import fact
@@ -22,3 +23,7 @@ def assert_fact_snapshots_are_compressed(raw, job):
 
 def test_the_clean_layer_job_compresses_its_fact_snapshots(raw):
     assert_fact_snapshots_are_compressed(raw, run_clean_layer)
+
+
+def test_the_in_place_job_compresses_its_fact_snapshots(raw):
+    assert_fact_snapshots_are_compressed(raw, run_soft_delete)
