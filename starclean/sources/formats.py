@@ -21,7 +21,9 @@ class FileFormat:
         return rows.write.format(self.name).options(**self.options, **self.write_options).mode("errorifexists")
 
 
-PARQUET = FileFormat("parquet", write_options={"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"})
+PARQUET = FileFormat(
+    "parquet", write_options={"compression": "zstd", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+)
 
 # UTF-8 with a header. Null and empty text are both an empty field. Values may hold line breaks, so
 # a file cannot be split between tasks, and its size is capped instead.

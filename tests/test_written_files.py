@@ -3,6 +3,8 @@
 import gzip
 from pathlib import Path
 
+import pyarrow.parquet as pq
+
 from starclean.jobs.clean_layer import run_clean_layer
 from starclean.jobs.soft_delete import run_soft_delete
 from starclean.schemas import PRICE_FACT
@@ -27,3 +29,9 @@ def test_the_clean_layer_job_compresses_its_fact_snapshots(raw):
 
 def test_the_in_place_job_compresses_its_fact_snapshots(raw):
     assert_fact_snapshots_are_compressed(raw, run_soft_delete)
+
+
+def test_published_tables_are_compressed_with_zstd(raw, frame):
+    assert rows_of(raw.warehouse.publish("facts", frame(FACTS, **PRICE_FACT))) == FACTS
+    (file,) = Path(raw.output, "facts").rglob("part-*.parquet")
+    assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
