@@ -66,7 +66,7 @@ class CosineIndex:
         # The greater of a pair's two reaches is at least the root of their product, so its side is shorter.
         left, right = self._postings(self.threshold**2), self._postings(self.threshold)
         once = "a_reach < b_reach OR a_reach = b_reach AND a_first_id < b_first_id"
-        return ordered_pairs(self._scored(self, left, right, once, self._screen("a_reach <= b_block")), "cosine")
+        return ordered_pairs(self._scored(None, left, right, once, self._screen("a_reach <= b_block")), "cosine")
 
     def pairs_sharing(self, signatures: DataFrame) -> DataFrame:
         """Those pairs whose names share one of the ``signatures`` that are given for each ``name``."""
@@ -74,7 +74,7 @@ class CosineIndex:
         signed = self.profiles.join(signatures, "name")
         whole = signed.selectExpr(*_NUMBERED, "signatures", "inline(slice(prefix, 1, 1))")
         side = whole.selectExpr("* EXCEPT (signature, signatures)", "explode(signatures) AS signature")
-        return ordered_pairs(self._scored(self, side, side, "a_first_id < b_first_id"), "cosine")
+        return ordered_pairs(self._scored(None, side, side, "a_first_id < b_first_id"), "cosine")
 
     def matches(self, other: "CosineIndex") -> DataFrame:
         """Every name here (``a``) with every name of ``other`` (``b``) that reaches the threshold."""
@@ -97,9 +97,12 @@ class CosineIndex:
         return self.profiles.selectExpr(*(f"{column} AS {side}_{column}" for column in ("number", *NAME, "vector")))
 
     def _scored(
-        self, other: "CosineIndex", left: DataFrame, right: DataFrame, wanted: str, screen: Column | None = None
+        self, other: "CosineIndex | None", left: DataFrame, right: DataFrame, wanted: str, screen: Column | None = None
     ) -> DataFrame:
         least = f"{self.threshold**2 - _MARGIN}D"
+        # Within one index, a pair can meet either way round at its different grams.
+        sides = ("a_name", "b_name") if other else ("least(a_name, b_name)", "greatest(a_name, b_name)")
+        other = other or self
         a_mass, b_mass = _shared_mass_bound("a", "b"), _shared_mass_bound("b", "a")
         filters = f"a_reach * b_reach >= {least} AND ({wanted}) AND {a_mass} * {b_mass} >= {least}"
         cosine = f"round(sum(a_vector[gram] * b_vector[gram]), {_DECIMALS}) AS cosine"
@@ -107,7 +110,8 @@ class CosineIndex:
         tasks = max(other.size // _VECTORS_PER_TASK, self.profiles.sparkSession.sparkContext.defaultParallelism)
         return (
             signature_join(left, right, F.expr(filters), max(self.size, other.size), screen)
-            .selectExpr("a_name AS a_number", "b_name AS b_number")
+            .selectExpr(*sides)
+            .toDF("a_number", "b_number")
             .distinct()
             .join(self._vectors("a").hint("merge"), "a_number")
             .repartition(tasks, "b_number")
