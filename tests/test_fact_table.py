@@ -3,12 +3,16 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from starclean.jobs import fact_table
 from starclean.jobs.fact_table import CleanFactTable
 from starclean.operators import tracked_quartiles
 from starclean.operators.facts import current_quotes
+from starclean.operators.versions import newest
 from starclean.schemas import PRICE_FACT
+from starclean.session import small_splits
+from starclean.sources.formats import FileFormat
 from starclean.tuning import BROADCAST_BYTES
 from tests.compare import assert_flags_fit_approximate_fences, rows_of
 from tests.warehouses import fact
@@ -92,3 +96,35 @@ def test_a_changed_mapping_compares_only_the_facts_of_its_members(raw, frame, co
         clean.merge(history.where("id = 199"), mappings, lambda: history)
         assert rows_of(clean.read()) == rows_of(current_quotes(history, mappings))
     assert compared == [200, 10 + 2, 5 + 10 + 2]
+
+
+def test_a_merge_shuffles_the_facts_once(raw, monkeypatch, capsys):
+    def explained(file_format, rows):
+        if "buy_price" in rows.columns:
+            rows.explain()
+        return writer(file_format, rows)
+
+    writer, rows = FileFormat.writer, [fact(id, id, time=id % 100) for id in range(200)]
+    monkeypatch.setattr(FileFormat, "writer", explained)
+    raw.put(price_fact=rows)
+    clean = CleanFactTable(raw.warehouse)
+    for end in (150, 200):
+        clean.merge(raw.warehouse.raw("price_fact").where(F.col("id") < end), {})
+        assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+        assert rows_of(clean.read()) == rows[end - 100 : end]
+
+
+def test_quotes_whose_ids_differ_only_in_high_bits_stay_apart(frame):
+    rows = [fact(id, type=type) for id, type in enumerate((1, 1 + 2**24, 1 - 2**63, 1))]
+    assert rows_of(newest(frame(rows, **PRICE_FACT))) == rows[1:]
+
+
+def test_small_splits_end_with_their_block_and_yield_to_the_session(spark, configure):
+    key = "spark.sql.files.maxPartitionBytes"
+    usual = spark.conf.get(key)
+    with small_splits(spark, spark):
+        assert spark.conf.get(key) != usual
+    assert spark.conf.get(key) == usual
+    configure(key, "1g")
+    with small_splits(spark):
+        assert spark.conf.get(key) == "1g"
