@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from starclean.jobs import fact_table
@@ -128,3 +129,14 @@ def test_small_splits_end_with_their_block_and_yield_to_the_session(spark, confi
     configure(key, "1g")
     with small_splits(spark):
         assert spark.conf.get(key) == "1g"
+
+
+def test_displaced_quotes_return_straight_from_their_files(raw, frame, monkeypatch):
+    rows = [fact(id, id, type=(id + id // 4) % 2, time=id // 2) for id in range(8)]
+    raw.put(price_fact=rows)
+    clean, history = CleanFactTable(raw.warehouse), raw.warehouse.raw("price_fact")
+    clean.merge(history, {"type_id": frame([(1, 0)], old_id="bigint", new_id="bigint")})
+    assert clean.read().count() == 4
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda *_, **__: pytest.fail("the history was copied"))
+    clean.merge(history.where("id = 0"), {}, lambda: history)
+    assert rows_of(clean.read()) == rows
