@@ -14,6 +14,7 @@ from starclean.operators.versions import newest
 from starclean.schemas import PRICE_FACT
 from starclean.session import small_splits
 from starclean.sources.formats import FileFormat
+from starclean.sources.tables import StoredTable
 from starclean.tuning import BROADCAST_BYTES
 from tests.compare import assert_flags_fit_approximate_fences, rows_of
 from tests.warehouses import fact
@@ -140,3 +141,22 @@ def test_displaced_quotes_return_straight_from_their_files(raw, frame, monkeypat
     monkeypatch.setattr(DataFrameWriter, "parquet", lambda *_, **__: pytest.fail("the history was copied"))
     clean.merge(history.where("id = 0"), {}, lambda: history)
     assert rows_of(clean.read()) == rows
+
+
+def test_a_few_keys_prove_a_large_change_and_no_small_one_is_missed(raw, frame, monkeypatch):
+    def counted(table, rows):
+        sizes = partition_sizes(table, rows)
+        if "winner" in rows.columns:
+            changes.extend(sizes.values())
+        return sizes
+
+    changes, partition_sizes = [], StoredTable.partition_sizes
+    monkeypatch.setattr(StoredTable, "partition_sizes", counted)
+    stored = [fact(id, type=id // 4, time=id % 4) for id in range(1_600)]
+    newer = [fact(2_000 + type, 1, type=type, time=0) for type in range(400)]
+    arriving = frame([*stored, *newer, fact(3_000, 1, time=1), fact(3_001, 1, time=2, buy=None)], **PRICE_FACT)
+    clean = CleanFactTable(raw.warehouse)
+    clean.merge(frame(stored, **PRICE_FACT), {})
+    clean.merge(arriving, {})
+    assert sum(changes) < 40 and clean.table.version().rows_written == 400 + 400 + 399
+    assert rows_of(clean.read()) == rows_of(current_quotes(arriving, {}))
