@@ -94,9 +94,9 @@ def signature_join(
     of all comparisons is cut into a grid of tiles. Tiles thus grow with the input, and the number of
     tiles to which a row is copied does not.
 
-    ``screen`` is a cheap further condition that reads only ``b_block`` and ``b_sketch`` of the right side.
-    In a large join, rows of one block are packed together, so that the screen rules out a whole block at
-    once or runs over its sketches, and only the rows that pass it are unpacked.
+    ``screen`` is a cheap further condition that is tested first. In a large join, the right side's rows of one
+    ``block`` are packed together, so that the screen can rule out a whole block at once. If that side has a
+    ``sketch``, the screen may read only these two of its columns, and only the rows that pass are unpacked.
     """
     tile = TILE_ROWS.of(left.sparkSession)
     keys = ["signature"]
@@ -116,9 +116,12 @@ def signature_join(
 
 
 def _screened_join(left: DataFrame, right: DataFrame, keys: list[str], screen: Column) -> DataFrame:
-    row = F.struct(*right.drop(*keys, "b_block", "b_sketch").columns, F.col("b_sketch").alias("_sketch"))
-    grouped = right.repartition(task_slots(right.sparkSession), *keys).groupBy(*keys, "b_block")
-    blocks = grouped.agg(F.collect_list(row).alias("_rows")).selectExpr("*", "_rows._sketch AS _sketches")
+    rows = right.withColumnRenamed("b_sketch", "_sketch").repartition(task_slots(right.sparkSession), *keys)
+    row = F.struct(*rows.drop(*keys, "b_block").columns)
+    blocks = rows.groupBy(*keys, "b_block").agg(F.collect_list(row).alias("_rows"))
+    if "b_sketch" not in right.columns:
+        return left.join(blocks.hint("merge"), keys).selectExpr(*left.columns, "b_block", "inline(_rows)").where(screen)
+    blocks = blocks.selectExpr("*", "_rows._sketch AS _sketches")
     pairs = left.join(blocks.hint("merge"), keys).selectExpr("*", "posexplode(_sketches) AS (_place, b_sketch)")
     return pairs.where(screen).selectExpr(*left.columns, "b_block", "b_sketch", "inline(array(_rows[_place]))")
 

@@ -12,7 +12,9 @@ filters follow from that, and neither can lose a pair:
   surely lacks, which rejects nearly all remaining candidates inside the join.
 
 A name enters the join once for each of its signatures, so it does that as a number with its bitmaps.
-Texts and vectors are fetched only for the distinct pairs that pass both filters.
+The distinct pairs that pass both filters go to where one name's vector lies, with only the other name's text
+and a short mark for each of its grams. Marks hardly ever collide, so they give the same bound far more tightly
+than bitmaps, and few pairs are scored in vain.
 """
 
 from dataclasses import dataclass
@@ -20,10 +22,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starclean.functions.text import padded_words
 from starclean.operators.joins import signature_join
 from starclean.operators.similarity.names import NAME, PAIR, ordered_pairs
 from starclean.operators.similarity.tfidf import THIS_AND_COMMONER, WHOLE_NAME, fit_vocabulary, gram_scores
-from starclean.operators.staging import Staged, materialize
+from starclean.operators.staging import Staged, evaluate_once, materialize
 from starclean.session import concurrently
 
 # Cosines are compared after rounding, and the filters leave a margin for that.
@@ -35,6 +38,10 @@ _WORDS = 4
 _PLANES = 5
 _STEP = 2.0
 
+# A gram's mark is its hash, followed by _MARK_BITS bits that count its squared IDF in units of _MARK_STEP.
+_MARK_BITS = 12
+_MARK_STEP = 1 / 16
+
 # Grams whose reaches round up to the same multiple of this are screened together.
 _BLOCK_REACH = 1 / 32
 
@@ -42,6 +49,7 @@ _BLOCK_REACH = 1 / 32
 _VECTORS_PER_TASK = 50_000
 
 _NUMBERED = ("first_id", "number AS name")
+_SUMMARY = ("number", *NAME, "total", "marks", "marked")
 
 
 @dataclass(frozen=True)
@@ -84,17 +92,15 @@ class CosineIndex:
     def _postings(self, least_reach: float) -> DataFrame:
         postings = self.profiles.selectExpr(*_NUMBERED, "inline(prefix)").where(f"reach >= {least_reach - _MARGIN}D")
         block = f"ceil(reach / {_BLOCK_REACH}D) * {_BLOCK_REACH}D AS block"
-        return postings.selectExpr("*", block, f"{_folded('grams')} AS sketch")
+        return postings.selectExpr("*", block)
 
     def _screen(self, wanted: str) -> Column:
-        """Both filters in a coarse form: with side ``b``'s reach rounded up, and bitmaps folded into one word."""
-        least = f"{self.threshold**2 - _MARGIN}D"
-        absent = (f"{2**plane}D * bit_count({_folded(f'a_plane{plane}_')} & ~b_sketch)" for plane in range(_PLANES))
-        mass = f"(a_reach - a_step * ({' + '.join(absent)}))"
+        """Both filters in a coarse form: with side ``b``'s reach rounded up, and none of its mass found absent."""
+        least, mass = f"{self.threshold**2 - _MARGIN}D", _shared_mass_bound("a", "b")
         return F.expr(f"({wanted}) AND a_reach * b_block >= {least} AND {mass} * b_block >= {least}")
 
-    def _vectors(self, side: str) -> DataFrame:
-        return self.profiles.selectExpr(*(f"{column} AS {side}_{column}" for column in ("number", *NAME, "vector")))
+    def _side(self, side: str, *columns: str) -> DataFrame:
+        return self.profiles.selectExpr(*(f"{column} AS {side}_{column}" for column in (*_SUMMARY, *columns)))
 
     def _scored(
         self, other: "CosineIndex | None", left: DataFrame, right: DataFrame, wanted: str, screen: Column | None = None
@@ -105,27 +111,43 @@ class CosineIndex:
         other = other or self
         a_mass, b_mass = _shared_mass_bound("a", "b"), _shared_mass_bound("b", "a")
         filters = f"a_reach * b_reach >= {least} AND ({wanted}) AND {a_mass} * {b_mass} >= {least}"
-        cosine = f"round(sum(a_vector[gram] * b_vector[gram]), {_DECIMALS}) AS cosine"
-        # With few tasks, the copies of a vector that go to one of them lie together and compress to about one.
+        # With few tasks, the copies of a name that go to one of them lie together and compress to about one.
         tasks = max(other.size // _VECTORS_PER_TASK, self.profiles.sparkSession.sparkContext.defaultParallelism)
-        return (
+        candidates = (
             signature_join(left, right, F.expr(filters), max(self.size, other.size), screen)
             .selectExpr(*sides)
             .toDF("a_number", "b_number")
             .distinct()
-            .join(self._vectors("a").hint("merge"), "a_number")
+            .join(self._side("a").hint("merge"), "a_number")
             .repartition(tasks, "b_number")
-            .join(other._vectors("b").repartition(tasks, "b_number").hint("shuffle_hash"), "b_number")
-            .selectExpr("*", "explode(array_intersect(map_keys(a_vector), map_keys(b_vector))) AS gram")
-            .groupBy("b_number", *PAIR)
-            .agg(F.expr(cosine))
-            .where(f"cosine >= {self.threshold}D")
-            .drop("b_number")
+            .join(other._side("b", "vector").repartition(tasks, "b_number").hint("shuffle_hash"), "b_number")
         )
+        return _cosines(_close_by_marks(candidates, least)).where(f"cosine >= {self.threshold}D")
+
+
+def _close_by_marks(pairs: DataFrame, least: str) -> DataFrame:
+    """The pairs whose masses, less those of the marks that only one name has, have at least this product."""
+    compared = evaluate_once(pairs, only_in_a=F.array_except("a_marks", "b_marks")).drop("a_marks", "b_marks")
+    weighed = evaluate_once(compared, absent=F.expr(_marked_mass("only_in_a")))
+    return weighed.where(f"(1 - absent / a_total) * (1 - (b_marked - a_marked + absent) / b_total) >= {least}")
+
+
+def _cosines(pairs: DataFrame) -> DataFrame:
+    """Look up each of the grams in side ``a``'s text in side ``b``'s vector."""
+    letters = F.transform(F.split(padded_words("a_name"), ""), lambda letter: F.ascii(letter))
+    grams = _gram_number("letter", "0", "1"), _gram_number("letter", "get(letters, place + 1)", "2")
+    gains = " + ".join(f"coalesce(b_vector[{gram}], 0)" for gram in grams)
+    cosine = F.expr(f"round(sum({gains}) / sqrt(max(a_total)), {_DECIMALS}) AS cosine")
+    spelt = evaluate_once(pairs, letters=letters).selectExpr("*", "posexplode(letters) AS (place, letter)")
+    return spelt.groupBy("b_number", *PAIR).agg(cosine).drop("b_number")
 
 
 def _profiles(scores: DataFrame, threshold: float) -> DataFrame:
-    """One row per name with its ``vector`` and its ``prefix``: the grams to join it on, rarest first."""
+    """One row per name with its ``marks`` and its ``prefix``: the grams to join it on, rarest first.
+
+    ``total`` is its squared norm, of which the marks account for ``marked``. Its ``vector`` says what
+    each use of a gram in another name adds to their cosine, times that name's norm.
+    """
     hashed = scores.selectExpr(
         "*",
         f"pmod(xxhash64(gram), {_WORDS}) AS word",
@@ -139,9 +161,9 @@ def _profiles(scores: DataFrame, threshold: float) -> DataFrame:
     }
     summed = hashed.selectExpr(
         *NAME,
-        "tfidf",
-        # A gram's one or two code points, packed into a number without loss.
-        "shiftleft(bigint(ascii(gram)), 22) + ascii(substr(gram, 2)) + length(gram) AS signature",
+        "tfidf * idf AS gain",
+        f"shiftleft(hash(gram, 1), {_MARK_BITS}) | least(int(idf * idf / {_MARK_STEP}D), {2**_MARK_BITS - 1}) AS mark",
+        f"{_gram_number('ascii(gram)', 'ascii(substr(gram, 2))', 'length(gram)')} AS signature",
         f"sum(tfidf * tfidf) {WHOLE_NAME} AS total",
         f"sum(tfidf * tfidf) {THIS_AND_COMMONER} AS reached",
         *(f"bit_or(if({test}, bit, 0)) {THIS_AND_COMMONER} AS {name}" for name, test in in_bitmap.items()),
@@ -150,22 +172,34 @@ def _profiles(scores: DataFrame, threshold: float) -> DataFrame:
     bitmaps = ", ".join(f"coalesce({name}, 0) AS {name}" for name in in_bitmap)
     posting = f"struct(reached / total AS reach, signature, {_STEP}D / total AS step, {bitmaps})"
     in_prefix = f"reached / total >= {threshold**2 - _MARGIN}D"
-    return summed.groupBy(*NAME).agg(
-        F.expr("map_from_entries(sort_array(collect_list(struct(signature, tfidf / sqrt(total))))) AS vector"),
+    profiles = summed.groupBy(*NAME).agg(
+        F.expr("max(total) AS total"),
+        F.expr("array_distinct(collect_list(mark)) AS marks"),
+        F.expr("map_from_entries(collect_list(struct(signature, gain / sqrt(total)))) AS vector"),
         F.expr(f"sort_array(collect_list({posting}) FILTER (WHERE {in_prefix}), false) AS prefix"),
     )
+    return profiles.withColumn("marked", F.expr(_marked_mass("marks")))
+
 
+def _marked_mass(marks: str) -> str:
+    """SQL for the least squared TF-IDF that a name has on the grams with these marks."""
+    return f"aggregate({marks}, 0D, (steps, mark) -> steps + (mark & {2**_MARK_BITS - 1})) * {_MARK_STEP}D"
 
-def _folded(bitmap: str) -> str:
-    """SQL for the words of a bitmap laid over each other."""
-    return f"({' | '.join(f'{bitmap}{word}' for word in range(_WORDS))})"
+
+def _gram_number(first: str, second: str, length: str) -> str:
+    """SQL for a gram's one or two code points, packed into a number without loss."""
+    return f"shiftleft(bigint({first}), 23) | shiftleft(bigint({second}), 2) | {length}"
 
 
 def _shared_mass_bound(own: str, other: str) -> str:
-    """SQL for the most mass that side ``own`` of a candidate pair can have on shared grams."""
+    """SQL for the most mass that side ``own`` of a candidate pair can have on shared grams.
+
+    Counts are added as doubles, because Spark's overflow checks on integers cost more than the counting.
+    """
 
     def absent(plane: int) -> str:
-        return " + ".join(f"bit_count({own}_plane{plane}_{word} & ~{other}_grams{word})" for word in range(_WORDS))
+        lacking = (f"{own}_plane{plane}_{word} & ~{other}_grams{word}" for word in range(_WORDS))
+        return " + ".join(f"double(bit_count({bits}))" for bits in lacking)
 
     steps = " + ".join(f"{2**plane} * ({absent(plane)})" for plane in range(_PLANES))
     return f"({own}_reach - {own}_step * ({steps}))"

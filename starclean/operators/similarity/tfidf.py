@@ -29,13 +29,13 @@ def fit_vocabulary(names: Staged) -> Staged:
 
 
 def gram_scores(names: Staged, vocabulary: Staged) -> DataFrame:
-    """One row per name and ``gram`` with ``tf``, ``df`` and the unscaled ``tfidf``.
+    """One row per name and ``gram`` with ``tf``, ``df``, ``idf`` and the unscaled ``tfidf``.
 
     Grams that the vocabulary lacks are ignored.
     """
     counts = _grams(names).selectExpr(*NAME, "explode(grams) AS gram").groupBy(*NAME, "gram").count()
     known = lookup(counts, vocabulary, "gram", "inner", spread_by=NAME)
-    return known.selectExpr(*NAME, "gram", "count AS tf", "df", "count * idf AS tfidf")
+    return known.selectExpr(*NAME, "gram", "count AS tf", "df", "idf", "count * idf AS tfidf")
 
 
 def gram_weights(names: Staged, vocabulary: Staged) -> DataFrame:

@@ -9,7 +9,9 @@ pair can only score high in one of two ways, and each gives signatures that such
 * A and B are few deletions apart. A deletion destroys at most two letter pairs, whatever the
   order of the tokens, so the names share one of their rarest letter pairs.
 
-Bitmaps of letters and letter pairs reject most candidates inside the join; the rest are scored. For the
+The two lengths say how many deletions there can be, and so how rare that shared letter pair has to be.
+
+Bitmaps of tokens, letters and letter pairs reject most candidates inside the join; the rest are scored. For the
 second way, each item flips a bit rather than setting it. Shared items then cancel out and cannot hide a
 difference, and two bitmaps still differ in no more bits than the names do in items.
 """
@@ -93,14 +95,18 @@ class TokenSetIndex:
         """
         tolerance = _Tolerance(self.threshold)
         deletions = f"{tolerance.deletions}D * (double(a_length) + b_block)"
-        screen = f"""({blocks}) AND (a_is_token OR abs(a_length - b_block) <= {deletions})
-            AND (a_is_token OR bit_count(a_sketch ^ b_sketch) <= {deletions})"""
+        # A deletion from the other text parts only one of this text's letter pairs.
+        common = f"shiftright(a_length + b_block - int({deletions}) + 1, 1)"
+        a_loses, b_loses = f"2 * a_length + b_block - 3 * {common}", f"a_length + 2 * b_block - 3 * {common}"
+        screen = f"""({blocks}) AND (a_is_token OR abs(a_length - b_block) <= {deletions} AND a_rarer <= {a_loses})
+            AND if(a_is_token, (a_letters & ~b_sketch) = 0, bit_count(a_sketch ^ b_sketch) <= {deletions})"""
         only_in_a = " + ".join(f"bit_count(a_pairs{word} & ~b_pairs{word})" for word in range(_PAIR_WORDS))
         not_in_both = " + ".join(f"bit_count(a_pairs{word} ^ b_pairs{word})" for word in range(_PAIR_WORDS))
         filters = f"""({wanted}) AND if(
             a_is_token,
             {only_in_a} <= {tolerance.own_deletions}D * a_length,
-            bit_count(a_letters ^ b_letters) <= {deletions} AND {not_in_both} <= 3 * floor({deletions}))"""
+            b_rarer <= {b_loses} AND bit_count(a_letters ^ b_letters) <= {deletions}
+                AND {not_in_both} <= {a_loses} + {b_loses})"""
         left, right = self.profiles.where("is_rare"), other.profiles.withColumnRenamed("length", "block")
         joined = signature_join(left, right, F.expr(filters), max(self.size, other.size), F.expr(screen))
         return joined.select(*PAIR, "a_tokens", "b_tokens")
@@ -135,7 +141,7 @@ def _parity_sql(items: str, word: int = 0, words: int = 1, seed: int = 0) -> str
     return f"coalesce(aggregate({items}, 0L, (bits, item) -> bits ^ {bit}), 0)"
 
 
-def _pieces(names: Staged) -> DataFrame:
+def _pieces(names: Staged, tolerance: _Tolerance) -> DataFrame:
     """A row for each token and letter pair (``piece``) of a name, with the name's tokens and bitmaps.
 
     A token is marked by a leading ``#``, which no letter pair has and which stands in for its space.
@@ -144,12 +150,16 @@ def _pieces(names: Staged) -> DataFrame:
     pairs, in_order = F.array_distinct(letter_pairs(padded_words("tokens"))), F.sort_array(F.split("tokens", ""))
     # Each further use of a letter is an item of its own.
     uses = F.expr("transform(in_order, (letter, i) -> xxhash64(letter, i - array_position(in_order, letter)))")
+    words = "split(tokens, ' ')"
+    too_long_to_lose = f"filter({words}, word -> length(word) + 1 > {tolerance.own_deletions}D * length(tokens))"
     described = evaluate_once(evaluate_once(texts, pairs=pairs, in_order=in_order), uses=uses).selectExpr(
         *NAME,
         "tokens",
         "length(tokens) AS length",
         f"{_parity_sql('uses')} AS sketch",
         f"{_parity_sql('uses', seed=1)} AS letters",
+        f"{_bitmap_sql(words)} AS all_tokens",
+        f"{_bitmap_sql(too_long_to_lose)} AS vital_tokens",
         *(f"{_parity_sql('pairs', word, _PAIR_WORDS)} AS flipped{word}" for word in range(_PAIR_WORDS)),
         *(f"{_bitmap_sql('pairs', word, _PAIR_WORDS)} AS pairs{word}" for word in range(_PAIR_WORDS)),
         "pairs || split('#' || replace(tokens, ' ', ' #'), ' ') AS pieces",
@@ -161,9 +171,10 @@ def _signatures(names: Staged, tolerance: _Tolerance) -> DataFrame:
     """All tokens, and the letter pairs that are rare.
 
     A piece ``is_rare`` if a match could survive losing all of the name's rarer pieces of that kind,
-    so that it may be the rarest one that the two names share.
+    so that it may be the rarest one that the two names share. In a token's row, ``sketch`` holds all
+    of the name's tokens, and ``letters`` those that any name which nearly contains it must have.
     """
-    pieces = _pieces(names)
+    pieces = _pieces(names, tolerance)
     frequencies = names.bounding(pieces.groupBy("piece").agg(F.count("*").alias("frequency")), PIECES_FACTOR)
     rarer_weight = """coalesce(sum(if(is_token, length(piece), 1)) OVER (
         PARTITION BY first_id, name, is_token ORDER BY frequency, piece
@@ -173,8 +184,11 @@ def _signatures(names: Staged, tolerance: _Tolerance) -> DataFrame:
     return (
         lookup(pieces, frequencies, "piece", "inner", spread_by=NAME)
         .selectExpr("*", "xxhash64(piece) AS signature", "startswith(piece, '#') AS is_token")
-        .selectExpr("* EXCEPT (piece, frequency)", f"{rarer_weight} <= {bearable_loss} AS is_rare")
+        .selectExpr("* EXCEPT (piece, frequency)", f"{rarer_weight} AS rarer")
+        .selectExpr("*", f"rarer <= {bearable_loss} AS is_rare")
         .where("is_token OR is_rare")
         .withColumns({f"pairs{word}": F.expr(f"if(is_token, pairs{word}, flipped{word})") for word in words})
-        .drop(*(f"flipped{word}" for word in words))
+        .withColumn("sketch", F.expr("if(is_token, all_tokens, sketch)"))
+        .withColumn("letters", F.expr("if(is_token, vital_tokens, letters)"))
+        .drop("all_tokens", "vital_tokens", *(f"flipped{word}" for word in words))
     )

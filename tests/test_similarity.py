@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starclean.operators.joins import signature_join
+from starclean.operators.similarity import cosine as cosine_join
 from starclean.operators.similarity import matching
 from starclean.operators.similarity.approximate import approximate_pairs
 from starclean.operators.similarity.cosine import CosineIndex, best_matches
@@ -217,3 +218,20 @@ def test_names_that_use_the_same_letters_unequally_often_are_not_scored(staged):
     index = TokenSetIndex.build(staged(names), 90)
     pairs = index._candidates(index, "a_first_id < b_first_id").distinct()
     assert rows_of(pairs, "a_first_id", "b_first_id") == [(2, 3)]
+
+
+def test_long_names_that_fill_their_bitmaps_are_not_scored_in_vain(staged, monkeypatch):
+    pick, letters = random.Random(6), [chr(0x4E00 + at) for at in range(300)]
+    names = ["".join(pick.choices(letters, k=600)) for _ in range(12)]
+    names.append(names[0][:-5])
+    scored, cosines = [], cosine_join._cosines
+    monkeypatch.setattr(cosine_join, "_cosines", lambda pairs: scored.append(pairs) or cosines(pairs))
+    pairs = named_pairs(CosineIndex.build(staged(names), 0.75).pairs())
+    assert_same_rows(rows_of(pairs), brute_force.cosine_pairs(names, 0.75))
+    assert scored[0].count() == 1 and "a_vector" not in scored[0].columns
+
+
+def test_names_that_lack_a_long_token_of_each_other_are_not_tried_for_containment(staged):
+    index = TokenSetIndex.build(staged(["aa abababab", "aa ababababab", "abababab", "ababababab"]), 90)
+    pairs = index._candidates(index, "a_is_token AND a_first_id != b_first_id").distinct()
+    assert rows_of(pairs, "a_first_id", "b_first_id") == [(2, 0), (3, 1)]
